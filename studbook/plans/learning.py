@@ -11,6 +11,7 @@ from studbook.functions.numbers import finite_or_null
 from studbook.functions.statistics import intercept, slope, varies
 from studbook.functions.text import words
 from studbook.operators.kmeans import refine_clusters
+from studbook.operators.ranking import commonest
 from studbook.operators.rows import complete_cases
 from studbook.plans.marts import HEIGHT, LIFE_SPAN, WEIGHT
 from studbook.plans.staging import WEIGHT_CLASSES, trait_list
@@ -57,12 +58,6 @@ def _split(breeds: DataFrame, name: str) -> DataFrame:
     return breeds.where(F.col("split_name") == name)
 
 
-def commonest(values: DataFrame, limit: int, min_count: int = 1) -> list[str]:
-    """The ``limit`` commonest texts of a one-column frame; ties go to the first by code point."""
-    counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= min_count)
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
-
-
 def _vectorizer(training: DataFrame, tokens: str, limit: int) -> CountVectorizerModel:
     """Turns the array ``tokens`` into ``token_counts``, over the training rows' vocabulary."""
     vocabulary = commonest(training.select(F.explode(tokens)), limit, MIN_FEATURE_BREEDS)

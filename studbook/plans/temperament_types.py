@@ -1,19 +1,137 @@
-"""Temperament types."""
+"""Temperament types, learned as a mixture in which each type draws traits at its own rates.
 
-from pyspark.ml.clustering import LDA
+A breed has about six traits, too few for a topic model such as LDA to find the types. The mixture
+is fitted by expectation-maximisation: each pass is one Spark aggregate over all breeds, and only
+the table of traits by types comes back.
+"""
+
+import json
+import math
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Correlation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studbook.plans.learning import commonest
+from studbook.operators.ranking import commonest
+from studbook.operators.rows import complete_cases
 from studbook.session import checkpointed
 
+# The model knows the commonest traits; rarer ones, mostly misspellings, say nothing about a type.
+MAX_TRAITS = 200
+MIN_TRAIT_BREEDS = 3
+MIN_TRAIT_SHARE = 0.005
+
+# Two traits go together if their correlation is this many standard errors above zero.
+MIN_Z_SCORE = 2.0
+
+# Fitting ends when a pass moves less than this share of all trait mentions to another type.
+TOLERANCE = 0.01
+MAX_PASSES = 30
+
+SMOOTHING = 0.5
+TRAITS_IN_LABEL = 4
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """The expected ``mentions`` of each trait (rows) by the breeds of each type (columns)."""
+
+    mentions: np.ndarray
+
+    def rates(self) -> np.ndarray:
+        smoothed = self.mentions + SMOOTHING
+        return smoothed / smoothed.sum(axis=0)
+
+    def with_shares(self, bags: DataFrame) -> DataFrame:
+        """Add ``shares``: the probability of each type, given the row's ``trait_numbers``."""
+        log_rates = _literal(np.log(self.rates()), "array<array<double>>")
+        log_sizes = _literal(np.log(self.mentions.sum(axis=0) + SMOOTHING), "array<double>")
+        scores = F.aggregate(
+            "trait_numbers",
+            log_sizes,
+            lambda total, trait: F.zip_with(total, F.get(log_rates, trait), lambda a, b: a + b),
+        )
+        odds = [f"exp(scores[{t}] - array_max(scores))" for t in range(self.mentions.shape[1])]
+        shares = ", ".join(f"{each} / ({' + '.join(odds)})" for each in odds)
+        return bags.withColumn("scores", scores).withColumn("shares", F.expr(f"array({shares})"))
+
+    def labels(self, traits: list[str]) -> list[str]:
+        """Each type's most telling traits: those it has often, and more often than all breeds."""
+        rates, overall = self.rates(), Mixture(self.mentions.sum(axis=1, keepdims=True)).rates()
+        telling = np.argsort(-rates * np.log(rates / overall), axis=0, kind="stable")
+        return [", ".join(traits[i] for i in column) for column in telling[:TRAITS_IN_LABEL].T]
+
+
+def type_shares(bridge: DataFrame, n_types: int) -> DataFrame:
+    """One row per breed and type: ``type_no``, ``type_label``, ``share`` and ``is_main_type``.
+
+    A breed's shares sum to 1. Types are numbered from the largest. There are fewer than
+    ``n_types`` only if the catalogue has fewer common traits than that.
+    """
+    bridge = checkpointed(complete_cases(bridge, "breed_id").select("breed_id", "trait_key"))
+    n_breeds = bridge.select("breed_id").distinct().count()
+    enough = max(MIN_TRAIT_BREEDS, math.ceil(MIN_TRAIT_SHARE * n_breeds))
+    traits = commonest(bridge.select("trait_key"), MAX_TRAITS, enough) or [""]
+    number = F.array_position(_literal(traits, "array<string>"), F.col("trait_key")) - 1
+    bags = checkpointed(
+        bridge.withColumn("number", number.cast("int"))
+        .groupBy("breed_id")
+        .agg(F.collect_list(F.when(F.col("number") >= 0, F.col("number"))).alias("trait_numbers"))
+    )
+    mixture = _fit(bags, _first_guess(bags, n_breeds, len(traits), n_types))
+    type_no, main = F.col("place") + 1, F.array_position("shares", F.array_max("shares"))
+    return (
+        mixture.with_shares(bags)
+        .select("breed_id", main.alias("main"), F.posexplode("shares").alias("place", "share"))
+        .select(
+            "breed_id",
+            type_no.alias("type_no"),
+            F.get(F.lit(mixture.labels(traits)), "place").alias("type_label"),
+            "share",
+            (type_no == F.col("main")).alias("is_main_type"),
+        )
+    )
+
+
+def _first_guess(bags: DataFrame, n_breeds: int, n_traits: int, n_types: int) -> Mixture:
+    """Start each type from the trait most tied to traits that no earlier type has claimed."""
+    if n_breeds < 2:
+        return Mixture(np.ones((n_traits, 1)))
+    names = [str(number) for number in range(n_traits)]
+    vectors = CountVectorizerModel.from_vocabulary(names, "names", "vector").transform(
+        bags.select(F.col("trait_numbers").cast("array<string>").alias("names"))
+    )
+    correlations = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
+    ties = (correlations * np.sqrt(n_breeds)).clip(min=0).round(6)
+    np.fill_diagonal(ties, 0)
+
+    unclaimed, columns, seeds = np.ones(n_traits), [], []
+    for _ in range(min(n_types, n_traits)):
+        appeal = unclaimed * (ties**2 @ unclaimed)
+        appeal[seeds] = -1
+        seeds.append(seed := int(appeal.argmax()))
+        claimed = (ties[seed] > MIN_Z_SCORE) | (np.arange(n_traits) == seed)
+        unclaimed[claimed] = 0
+        columns.append(np.where(np.arange(n_traits) == seed, ties[seed].max() + 1, ties[seed]))
+    return Mixture(np.column_stack(columns))
+
+
+def _fit(bags: DataFrame, mixture: Mixture) -> Mixture:
+    sums = F.array(*(F.sum(F.get("shares", t)) for t in range(mixture.mentions.shape[1])))
+    for _ in range(MAX_PASSES):
+        expected = mixture.with_shares(bags).select(F.explode("trait_numbers"), "shares")
+        mentions = np.zeros_like(mixture.mentions)
+        for trait, by_type in expected.groupBy("col").agg(sums).collect():
+            mentions[trait] = by_type
+        moved, mixture = np.abs(mentions - mixture.mentions).sum() / 2, Mixture(mentions)
+        if moved <= TOLERANCE * mentions.sum():
+            break
+    return Mixture(mentions[:, np.argsort(-mentions.sum(axis=0).round(6), kind="stable")])
+
 
-def type_shares(bridge: DataFrame, n_types: int, **kw) -> DataFrame:
-    bridge = checkpointed(bridge.where("breed_id is not null"))
-    vocab = commonest(bridge.select("trait_key"), 130, 3)
-    bags = bridge.where(F.col("trait_key").isin(vocab)).groupBy("breed_id").agg(F.collect_list("trait_key").alias("t"))
-    docs = checkpointed(CountVectorizerModel.from_vocabulary(vocab, "t", "features").transform(bags).repartition(8))
-    model = LDA(k=n_types, seed=1, **kw).fit(docs)
-    return model.transform(docs).select("breed_id", F.posexplode(vector_to_array("topicDistribution")).alias("type_no", "share"))
+def _literal(values: np.ndarray | list, data_type: str) -> Column:
+    """A constant array, handed to Spark in one call and not in one per element."""
+    return F.from_json(F.lit(json.dumps(np.asarray(values).tolist())), data_type)

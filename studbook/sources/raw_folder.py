@@ -1,26 +1,37 @@
-"""The raw folder: one untouched JSON file per shard and day."""
+"""The raw folder: one untouched JSON file per shard and day.
+
+Tasks list, read and write the files themselves, through PyArrow. Spark's file sink cannot choose a
+file's name, and its file source would index all of millions of small files on one machine and
+pass over the empty ones, which have to be reported as broken.
+"""
 
 import posixpath
+import sys
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studbook.functions.paths import RAW_PREFIX, SNAPSHOT_NAME, is_snapshot
-from studbook.operators.rows import small_frame
 from studbook.session import apply_read_defaults, checkpointed, scratch_folder
-from studbook.sources import schemas
 from studbook.sources.folders import Folder
 
+# The task functions below travel with the job, so executors need PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": SNAPSHOT_NAME}
+_LISTING = "file_path string, micros long"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class RawFolder:
-    """A folder of ``shard=S/run_date=D/breeds.json`` files, read and written by the executors.
+    """A folder of ``shard=S/run_date=D/breeds.json`` files.
 
     Its files are seen as rows of ``(file_path, written_at, payload)``. ``file_path`` starts with
     ``raw/`` wherever the folder lives, so moving the folder does not change any table.
@@ -37,16 +48,30 @@ class RawFolder:
         return cls(spark, scratch_folder(spark, "raw"))
 
     def read(self) -> DataFrame:
-        """The snapshot files. A filter on ``file_path`` skips the other files unopened."""
-        if not self._folder.exists():
-            return small_frame(self.spark, [], schemas.RAW_FILES)
-        reader = self.spark.read.format("binaryFile").options(**_LISTING)
-        return self._as_files(reader.load(self._folder.uri))
+        """The snapshot files that exist now. A file is opened only if its payload is used."""
+        uri, n_tasks = self._folder.uri, self.spark.sparkContext.defaultParallelism
+        top = self.spark.range(0, 1, numPartitions=1).select(F.lit(RAW_PREFIX).alias("file_path"))
+        shards = top.mapInArrow(partial(_list, uri, deep=False), _LISTING)
+        listing = shards.repartition(n_tasks).mapInArrow(partial(_list, uri, deep=True), _LISTING)
+
+        @F.arrow_udf("binary")
+        def content(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _contents(uri, paths)
+
+        snapshots = checkpointed(listing.where(is_snapshot("file_path")).repartition(n_tasks))
+        return _as_files(snapshots, F.col("file_path"), F.col("micros"), content("file_path"))
 
     def stream(self, **options: str | int) -> DataFrame:
-        """Each snapshot file once, when it first appears."""
+        """Each snapshot file once, when it first appears. Empty files are not seen."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return self._as_files(reader.options(**_LISTING, **options).load(self._folder.uri))
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=SNAPSHOT_NAME, **options)
+        below_folder = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{self._folder.depth}}}/(.*)"
+        return _as_files(
+            reader.load(self._folder.uri),
+            F.concat(F.lit(RAW_PREFIX), F.regexp_extract("path", below_folder, 1)),
+            F.unix_micros("modificationTime"),
+            F.col("content"),
+        ).where(is_snapshot("file_path"))
 
     def write(self, files: DataFrame) -> DataFrame:
         """Store each ``payload`` at its ``file_path``, which must be unique.
@@ -57,48 +82,69 @@ class RawFolder:
         """
         files = files.where(is_snapshot("file_path"))
         receipts = files.drop("payload").withColumn("outcome", F.lit(None).cast("string"))
-        return checkpointed(files.mapInArrow(_file_writer(self._folder.uri), receipts.schema))
-
-    def _as_files(self, listing: DataFrame) -> DataFrame:
-        below_folder = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{self._folder.depth}}}/(.*)"
-        relative_path = F.regexp_extract("_metadata.file_path", below_folder, 1)
-        since_epoch = F.unix_micros("modificationTime") * F.expr("interval 1 microsecond")
-        return listing.select(
-            F.concat(F.lit(RAW_PREFIX), relative_path).alias("file_path"),
-            (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("written_at"),
-            F.col("content").cast("string").alias("payload"),
-        ).where(is_snapshot("file_path"))
-
-
-def _file_writer(folder_uri: str):
-    """The task that stores files. It is a closure so that executors need only PyArrow."""
-
-    def connect() -> tuple[arrow_fs.FileSystem, str]:
-        if folder_uri.startswith("file:"):
-            return arrow_fs.LocalFileSystem(), folder_uri.removeprefix("file:")
-        return arrow_fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-
-    def store(files: arrow_fs.FileSystem, path: str, content: pa.Buffer) -> str:
-        earlier = files.get_file_info(path)
-        if earlier.is_file and earlier.size == content.size:
-            with files.open_input_file(path) as stored:
-                if stored.read_buffer().equals(content):
-                    return "unchanged"
-        files.create_dir(posixpath.dirname(path))
-        pending = f"{path}.{uuid.uuid4().hex}.tmp"
-        with files.open_output_stream(pending) as stream:
-            stream.write(content)
-        files.move(pending, path)
-        return "replaced" if earlier.is_file else "added"
-
-    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = connect()
-        for batch in batches:
-            outcomes = [
-                store(files, f"{root}/{path.as_py().removeprefix(RAW_PREFIX)}", text.as_buffer())
-                for path, text in zip(batch["file_path"], batch["payload"])
-            ]
-            receipts = batch.drop_columns("payload")
-            yield receipts.append_column("outcome", pa.array(outcomes, pa.string()))
-
-    return write_batches
+        return checkpointed(files.mapInArrow(partial(_write, self._folder.uri), receipts.schema))
+
+
+def _as_files(rows: DataFrame, path: Column, epoch_micros: Column, content: Column) -> DataFrame:
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return rows.select(
+        path.alias("file_path"),
+        (epoch + epoch_micros * F.expr("interval 1 microsecond")).alias("written_at"),
+        content.cast("string").alias("payload"),
+    )
+
+
+def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _locate(root: str, file_path: pa.StringScalar) -> str:
+    return f"{root}/{file_path.as_py().removeprefix(RAW_PREFIX)}"
+
+
+def _list(uri: str, folders: Batches, deep: bool) -> Batches:
+    """All files below each folder if ``deep``, else the folders directly in it."""
+    files, root = _connect(uri)
+    for batch in folders:
+        for folder in batch["file_path"]:
+            below = arrow_fs.FileSelector(_locate(root, folder), allow_not_found=True, recursive=deep)
+            if found := [entry for entry in files.get_file_info(below) if entry.is_file == deep]:
+                paths = [RAW_PREFIX + posixpath.relpath(entry.path, root) for entry in found]
+                micros = [(entry.mtime_ns or 0) // 1000 for entry in found]
+                yield pa.record_batch({"file_path": paths, "micros": micros})
+
+
+def _contents(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The bytes at each path, one file at a time, so that a task holds no more than one."""
+    files, root = _connect(uri)
+    for paths in batches:
+        for path in paths:
+            with files.open_input_file(_locate(root, path)) as stored:
+                yield pa.array([stored.read()], pa.binary())
+
+
+def _write(uri: str, batches: Batches) -> Batches:
+    files, root = _connect(uri)
+    for batch in batches:
+        outcomes = [
+            store_file(files, _locate(root, path), payload.as_buffer())
+            for path, payload in zip(batch["file_path"], batch["payload"])
+        ]
+        yield batch.drop_columns("payload").append_column("outcome", pa.array(outcomes, pa.string()))
+
+
+def store_file(files: arrow_fs.FileSystem, path: str, content: pa.Buffer) -> str:
+    """Put ``content`` at ``path`` in one step, unless it is there already, and tell which it was."""
+    earlier = files.get_file_info(path)
+    if earlier.is_file and earlier.size == content.size:
+        with files.open_input_file(path) as stored:
+            if stored.read_buffer().equals(content):
+                return "unchanged"
+    files.create_dir(posixpath.dirname(path))
+    pending = f"{path}.{uuid.uuid4().hex}.tmp"
+    with files.open_output_stream(pending) as stream:
+        stream.write(content)
+    files.move(pending, path)
+    return "replaced" if earlier.is_file else "added"

@@ -111,9 +111,6 @@ class Warehouse:
             log.warning("Target %s has %d findings in %s.", self.target, n_findings, name)
         return n_findings
 
-    def register_views(self) -> list[str]:
-        """Make every published table available to ``spark.sql`` under its name."""
-        versions = {name: version for name in LAYER_OF if (version := self.table(name).current())}
-        for name, version in versions.items():
-            version.read().createOrReplaceTempView(name)
-        return list(versions)
+    def table_names(self) -> list[str]:
+        """The names of the tables that have been published."""
+        return [name for name in LAYER_OF if self.table(name).current()]

@@ -7,6 +7,7 @@ from studbook.operators.rows import small_frame
 from studbook.plans.landing import broken_files_in, records_in, snapshot_entries
 from studbook.plans.staging import stage_records
 from studbook.sources import schemas
+from studbook.sources.folders import Folder
 from studbook.sources.warehouse import Warehouse
 from studbook.streaming.sinks import stream_writer
 
@@ -29,6 +30,10 @@ def start_staging(
     return writer.format("parquet").partitionBy("entry", "run_date").start(warehouse.path(*_HISTORY))
 
 
+def has_history(warehouse: Warehouse) -> bool:
+    return Folder(warehouse.spark, warehouse.path(*_HISTORY)).exists()
+
+
 def staged_history(warehouse: Warehouse) -> DataFrame:
     """The rows that ``start_staging`` has appended."""
     return records_in(_stored_entries(warehouse))

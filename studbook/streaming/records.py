@@ -43,6 +43,11 @@ def start_weight_distribution(
     return writer.outputMode("complete").foreachBatch(refresh).start()
 
 
+def id_tallies(warehouse: Warehouse) -> BatchLog:
+    """The counts per day and id behind ``quality_counters``."""
+    return BatchLog(warehouse, "live_id_tallies", quality.add_tallies)
+
+
 def quality_counters(warehouse: Warehouse) -> BatchLog:
     """The check report that ``start_quality_counters`` keeps."""
     return BatchLog.upserting(warehouse, "live_quality_counters", ["run_date", "check_name"])
@@ -57,8 +62,7 @@ def start_quality_counters(
     since any day may get late rows. The tallies are kept in a table and not as streaming state,
     and a batch reads back only those of its own days.
     """
-    tallies = BatchLog(warehouse, "live_id_tallies", quality.add_tallies)
-    report = quality_counters(warehouse)
+    tallies, report = id_tallies(warehouse), quality_counters(warehouse)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(tallies.add(quality.id_tallies(batch), batch_id))

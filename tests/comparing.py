@@ -1,11 +1,13 @@
 """Comparing Spark results with each other and with SQL definitions."""
 
 import math
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from studbook.operators.rows import small_frame
 from studbook.queries.definitions import sql_definition
 
 INPUT_TABLES = ["breed_records", "raw_files", "api_responses", "allowed_values"]
@@ -51,3 +53,23 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: Path) -> N
     columns, expected = run_definition(name, data_dir)
     assert result.dtypes == columns
     assert_same_rows(rows_of(result), expected)
+
+
+def apply_to(
+    spark: SparkSession, function: Callable, values: Iterable, data_type: str = "string"
+) -> list:
+    """The results of a column function for each value, in order."""
+    column = small_frame(spark, [(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in column.select(function(column["value"])).collect()]
+
+
+def assert_maps(
+    spark: SparkSession, function: Callable, cases: dict, data_type: str = "string"
+) -> None:
+    assert dict(zip(cases, apply_to(spark, function, cases, data_type))) == cases
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as adaptive execution finally ran it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from studbook.session import session_builder
 from studbook.sources.raw_folder import RawFolder
 from studbook.sources.warehouse import Warehouse
+from tests.samples import write_empty_data, write_odd_data
 
 
 @pytest.fixture(scope="session")
@@ -24,11 +26,41 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def configured(spark):
+    """A context in which the session has other settings."""
+
+    @contextmanager
+    def with_settings(settings: dict[str, str]):
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+    return with_settings
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> Path:
+    write_odd_data(folder := tmp_path_factory.mktemp("odd"))
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> Path:
+    write_empty_data(folder := tmp_path_factory.mktemp("empty"))
+    return folder
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
