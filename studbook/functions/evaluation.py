@@ -1,9 +1,16 @@
-"""Control over how often a costly expression runs."""
+"""Control over what an expression costs to build and to run."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A constant array of any depth, handed to Spark in one call and not in one per element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def computed_once(expression: Column) -> Column:
     """The same value, but never copied into a later filter.
 

@@ -20,7 +20,7 @@ def read_integer(text: Column, data_type: str = "int") -> Column:
 
 def integer_range(text: Column) -> tuple[Column, Column]:
     """The first two hyphen-separated integers of ``text``, in the order written."""
-    lower, upper = (F.split_part(text, F.lit("-"), F.lit(piece)) for piece in (1, 2))
+    lower, upper = F.substring_index(text, "-", 1), F.get(F.split(text, "-"), 1)
     return read_integer(lower), read_integer(upper)
 
 

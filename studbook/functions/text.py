@@ -10,22 +10,34 @@ SPACE_SEPARATORS = (
 )
 
 
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+
+
+def _if_plainly_unpadded(text: Column) -> Column:
+    """``text`` if it starts and ends with visible ASCII, which spares it the costly trim."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return F.when(text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~")), text)
+
+
 def trim_spaces(text: Column | str) -> Column:
-    """``text`` without space separators at either end. ASCII text takes the far cheaper trim."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
+    """``text`` without space separators at either end."""
+    text = F.col(text) if isinstance(text, str) else text
+    return _if_plainly_unpadded(text).otherwise(_trimmed(text))
 
 
 def blank_to_null(text: Column | str) -> Column:
     """Trimmed text, or null if nothing is left of it."""
+    text = F.col(text) if isinstance(text, str) else text
     # Inside a generator, ``nullif`` makes Spark 4.1 lose the columns that are selected beside it.
-    trimmed = trim_spaces(text)
-    return F.when(F.octet_length(trimmed) > 0, trimmed)
+    return _if_plainly_unpadded(text).when(_trimmed(text) != "", _trimmed(text))
 
 
 def comma_tokens(text: Column | str) -> Column:
     """The distinct comma-separated pieces of ``text``, trimmed and in lower case."""
-    return F.array_distinct(F.transform(F.split(F.lower(text), ","), trim_spaces))
+    pieces, is_ascii = F.split(F.lower(text), ","), F.octet_length(text) == F.length(text)
+    cheaply_trimmed = F.when(is_ascii, F.transform(pieces, lambda piece: F.trim(piece)))
+    return F.array_distinct(cheaply_trimmed.otherwise(F.transform(pieces, _trimmed)))
 
 
 def display_label(text: Column | str) -> Column:

@@ -3,11 +3,12 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studbook.functions.hashing import fingerprint
 from studbook.operators.joins import broadcast_if_small, join_lookup
+from studbook.operators.ranking import first_rows
 from studbook.operators.rows import union_all
 from studbook.session import checkpointed
 
@@ -57,10 +58,8 @@ def frequent_pairs(
 
 def _item_profiles(members: DataFrame, set_aside: int) -> DataFrame:
     """Each item with more than ``set_aside`` owners: their number ``n`` and the ``widest``."""
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("width"), "owner"))
     widest = (
-        members.withColumn("place", place)
-        .where(F.col("place") <= set_aside + 1)
+        first_rows(members, set_aside + 1, ["item"], F.desc("width"), "owner")
         .groupBy("item")
         .agg(F.collect_list(F.when(F.col("place") <= set_aside, F.col("owner"))).alias("widest"))
     )

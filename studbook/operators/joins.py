@@ -20,6 +20,16 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
+def prefiltered(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The rows that have one of ``keys`` if those can be broadcast, and otherwise all rows.
+
+    It saves work on wide rows that a later join would drop, and never shuffles them to do so.
+    """
+    if keys.count() > max_rows:
+        return rows
+    return join_lookup(rows, F.broadcast(keys), keys.columns, "left_semi")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

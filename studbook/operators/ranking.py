@@ -72,6 +72,15 @@ def rank_by(
     return join_lookup(rows, broadcast_if_small(ranks.where(F.col(name) <= top)), [*groups, value])
 
 
+def first_rows(rows: DataFrame, n: int, groups: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each group's first ``n`` rows, with their ``place`` from 1.
+
+    Spark applies the limit in every task before the shuffle, so a hot group arrives small.
+    """
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n)
+
+
 def commonest(values: DataFrame, limit: int, min_count: int = 1) -> list[str]:
     """The ``limit`` commonest texts of a one-column frame; ties go to the first by code point."""
     counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= min_count)

@@ -1,21 +1,28 @@
 """Exact nearest neighbours by Jaccard similarity, without comparing all sets that share an item.
 
-Owners of equal sets are first folded into one. Two similar short sets then meet on their exact
-intersection, which each reaches by leaving out an item or two. Long sets have too many such
-subsets, and meet on a nearly equal slice instead (Deng, Li, Wen and Feng, VLDB 2015).
+Owners of equal sets are folded into one. Different sets then find each other in one of three ways:
 
-A set is named by the XOR of its items' 128-bit hashes, so leaving out an item is one more XOR and
-a long set is never collected.
+* Short sets meet at their intersection, which each reaches by leaving out an item or two.
+* Long sets have too many such subsets. They are cut into slices, and two that have a nearly equal
+  slice are compared (Deng, Li, Wen and Feng, VLDB 2015).
+* Where a crowd of long near-copies has the same slice, they are not compared. They meet as short
+  sets do, on their way to one of them.
+
+A set's ``digest`` is the XOR of its items' 128-bit hashes, so adding or leaving out an item is one
+more XOR, and no long set is ever collected.
 """
 
 import math
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studbook.functions.evaluation import constant
 from studbook.functions.hashing import fingerprint
 from studbook.operators.joins import join_lookup
+from studbook.operators.ranking import first_rows
 from studbook.operators.rows import union_all
 from studbook.session import checkpointed
 
@@ -25,6 +32,14 @@ MAX_LEFT_OUT = 2
 # Long sets whose sizes lie within this factor are cut into the same number of slices.
 SIZE_CLASS_GROWTH = 1.3
 
+# More long sets than this with the same slice are a crowd.
+MAX_UNCROWDED = 16
+
+# A near-copy differs from its crowd's pivot in no more items than this.
+MAX_DIFFERENCES = 8
+
+_PAIR = ["set_id", "size", "other_id", "other_size"]
+
 
 def nearest_sets(members: DataFrame, threshold: Fraction, top: int, min_size: int = 1) -> DataFrame:
     """Each owner's ``top`` most similar other owners at or above ``threshold``.
@@ -32,34 +47,30 @@ def nearest_sets(members: DataFrame, threshold: Fraction, top: int, min_size: in
     ``members`` holds distinct ``(owner, item)`` rows. The result has ``owner``, ``neighbour``,
     ``match_rank``, ``n_shared`` and ``jaccard``. Ties go to the smaller neighbour.
     """
+    # One more than ``top`` is kept throughout, because an owner is not its own neighbour.
+    keep = top + 1
     items = checkpointed(members.select("owner", fingerprint("item").alias("item")))
     owners = (
         items.groupBy("owner")
         .agg(_xor_of(F.col("item")).alias("digest"), F.count("*").alias("size"))
         .where(F.col("size") >= min_size)
     )
-    # One more than ``top`` is kept throughout, because an owner is not its own neighbour.
     sets = checkpointed(
-        _first(owners, top + 1, ["digest", "size"], "owner")
+        first_rows(owners, keep, ["digest", "size"], "owner")
         .groupBy("digest", "size")
         .agg(F.min("owner").alias("set_id"), F.collect_list("owner").alias("first_owners"))
     )
-    sizes = sets.select("set_id", "size")
-    elements = join_lookup(items.withColumnRenamed("owner", "set_id"), sizes, ["set_id"])
-    elements = checkpointed(elements)
-
-    longest_short = math.ceil((MAX_LEFT_OUT + 1) / (1 - threshold)) - 1
-    pairs = union_all(
-        [
-            sizes.select("set_id", F.col("set_id").alias("other_id"), "size")
-            .withColumns({"other_size": F.col("size"), "n_shared": F.col("size")}),
-            _short_pairs(elements, threshold, longest_short, top + 1),
-            _long_pairs(elements, sizes, threshold, longest_short),
-        ]
-    )
+    heads = sets.drop("first_owners")
+    elements = join_lookup(items.withColumnRenamed("owner", "set_id"), heads, ["set_id"])
+
+    itself = heads.select("set_id", "size", "set_id", "size", "size").toDF(*_PAIR, "n_shared")
+    found = [itself, _short_pairs(elements, threshold, keep)]
+    found += _long_pairs(elements, heads, threshold, keep)
+    pairs = union_all(found).where(_at_least(F.col("n_shared"), _union_size(), threshold))
+
     others = F.filter("matches", lambda match: match["neighbour"] != F.col("owner"))
     return (
-        join_lookup(owners, _best_matches(pairs, sets, top + 1), ["digest"])
+        join_lookup(owners, _best_matches(pairs, sets, keep), ["digest"])
         .select("owner", F.posexplode(F.slice(others, 1, top)).alias("place", "match"))
         .select(
             "owner",
@@ -71,85 +82,76 @@ def nearest_sets(members: DataFrame, threshold: Fraction, top: int, min_size: in
     )
 
 
-def _short_pairs(elements: DataFrame, threshold: Fraction, longest: int, keep: int) -> DataFrame:
-    """Similar pairs of short sets, among them each set's best ``keep``.
+def _longest_short(threshold: Fraction) -> int:
+    return math.ceil((MAX_LEFT_OUT + 1) / (1 - threshold)) - 1
+
+
+def _short_pairs(elements: DataFrame, threshold: Fraction, keep: int) -> DataFrame:
+    longest = _longest_short(threshold)
+    short = elements.where(F.col("size") <= longest).groupBy("set_id", "size", "digest")
+    spare = [math.floor(size * (1 - threshold)) for size in range(longest + 1)]
+    return _meeting_pairs(_visits(short.agg(F.collect_list("item").alias("flippable")), spare), keep)
 
-    Sets of one size that contain the same core are at least as similar to a probing set as one
-    whose intersection is just that core. So only the first ``keep`` of them can be among its best,
-    and a core that a million sets contain costs ``keep`` rows per set.
+
+def _visits(sets: DataFrame, max_flips: list[int]) -> DataFrame:
+    """Every ``point`` that a set reaches by adding or leaving out some of its ``flippable`` items.
+
+    A set with ``n`` such items makes up to ``max_flips[n]`` ``flips``.
     """
-    cores = (
-        elements.where(F.col("size") <= longest)
-        .groupBy("set_id", "size")
-        .agg(_xor_of(F.col("item")).alias("core"), F.collect_list("item").alias("rest"))
-        .withColumn("n_shared", F.col("size"))
-    )
-    for _ in range(MAX_LEFT_OUT):
-        cores = _leave_out_one_or_stop(cores, threshold)
-    cores = cores.drop("rest")
-    first = _as_other(_first(cores, keep, ["core", "size"], "set_id").drop("n_shared"))
-    return (
-        join_lookup(cores, first, ["core"])
-        .where((F.col("set_id") != F.col("other_id")) & _is_similar(threshold))
-        .groupBy("set_id", "other_id", "size", "other_size")
-        .agg(F.max("n_shared").alias("n_shared"))
+    choices = [
+        [chosen for n_flips in range(most + 1) for chosen in combinations(range(n), n_flips)]
+        for n, most in enumerate(max_flips)
+    ]
+    own_choices = F.get(constant(choices, "array<array<array<int>>>"), F.array_size("flippable"))
+    point = F.aggregate("chosen", "digest", lambda digest, i: _xor(digest, F.get("flippable", i)))
+    return sets.withColumn("chosen", F.explode(own_choices)).select(
+        "set_id", "size", point.alias("point"), F.array_size("chosen").alias("flips")
     )
 
 
-def _leave_out_one_or_stop(cores: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each core as it is, now final, and without each item of its ``rest`` that it can spare."""
-    can_spare = _at_least(F.col("n_shared") - 1, F.col("size"), threshold)
-    spare = F.when(can_spare, F.col("rest")).otherwise(F.array())
-    chosen = cores.select("*", F.posexplode(F.array_append(spare, None)).alias("place", "item"))
-    stops = F.isnull("item")
-    return chosen.select(
-        "set_id",
-        "size",
-        F.when(stops, F.col("core")).otherwise(_xor(F.col("core"), F.col("item"))).alias("core"),
-        F.when(stops, F.array())
-        .otherwise(F.slice("rest", F.col("place") + 2, F.array_size("rest")))
-        .alias("rest"),
-        (F.col("n_shared") - (~stops).cast("int")).alias("n_shared"),
+def _meeting_pairs(visits: DataFrame, keep: int) -> DataFrame:
+    """Pairs of sets among distinct ``visits`` to the same point.
+
+    ``n_shared`` is a lower bound, and exact at the point for which the two flip no item in common.
+    Sets of one size that come with equally many flips get the same bound, so only the first
+    ``keep`` of them can be among another's best. A point that a million sets reach therefore
+    costs a few rows per set.
+    """
+    first = _as_other(first_rows(visits, keep, ["point", "size", "flips"], "set_id"))
+    unflipped = F.col("size") + F.col("other_size") - F.col("flips") - F.col("other_flips")
+    return (
+        join_lookup(visits, first, ["point"])
+        .where(F.col("set_id") != F.col("other_id"))
+        .select(*_PAIR, F.shiftright(unflipped, 1).alias("n_shared"))
     )
 
 
 def _long_pairs(
-    elements: DataFrame, sizes: DataFrame, threshold: Fraction, longest_short: int
-) -> DataFrame:
-    """All similar pairs in which at least one set is long, in both orders."""
-    takes_part = F.col("size") >= math.ceil((longest_short + 1) * threshold)
-    elements = elements.where(takes_part)
-    slices = checkpointed(
-        _slice_signatures(elements, sizes.where(takes_part), threshold, longest_short)
-    )
-    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
-    whole = _as_other(slices.where("is_whole").drop("is_whole"))
-    as_found = F.struct("set_id", "size", "other_id", "other_size")
-    mirrored = F.struct(
-        F.col("other_id").alias("set_id"),
-        F.col("other_size").alias("size"),
-        F.col("set_id").alias("other_id"),
-        F.col("size").alias("other_size"),
-    )
-    candidates = (
-        join_lookup(slices, whole, ["signature"])
-        .where(F.col("set_id") != F.col("other_id"))
-        .where((larger > longest_short) & _at_least(smaller, larger, threshold))
-        .select(F.inline(F.array(as_found, mirrored)))
-        .distinct()
-    )
-    own_items = join_lookup(candidates, elements, ["set_id", "size"])
-    return (
-        join_lookup(own_items, _as_other(elements), ["other_id", "item"], "left_semi")
-        .groupBy("set_id", "other_id", "size", "other_size")
-        .agg(F.count("*").alias("n_shared"))
-        .where(_is_similar(threshold))
+    elements: DataFrame, heads: DataFrame, threshold: Fraction, keep: int
+) -> list[DataFrame]:
+    """The pairs that are wanted among the sets that are long, or could be similar to a long one."""
+    takes_part = F.col("size") >= math.ceil((_longest_short(threshold) + 1) * threshold)
+    elements, heads = checkpointed(elements.where(takes_part)), heads.where(takes_part)
+    slices = checkpointed(_slice_signatures(elements, heads, threshold))
+    crowds = (
+        slices.where("is_whole")
+        .groupBy("signature")
+        .agg(F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("set_id")).alias("pivot"))
+        .where(F.col("n") > MAX_UNCROWDED)
     )
+    if crowds.isEmpty():
+        return [_compared(_sharing_a_slice(slices, slices), elements, threshold)]
+
+    slices = checkpointed(join_lookup(slices, crowds, ["signature"], "left"))
+    near_copies = checkpointed(_near_copies(slices, elements))
+    marked = join_lookup(slices, near_copies, ["pivot", "set_id"], "left")
+    near, apart = marked.where(F.isnotnull("flippable")), marked.where(F.isnull("flippable"))
+    candidates = _sharing_a_slice(apart, slices).unionByName(_sharing_a_slice(near, apart))
+    visits = _visits(near_copies.join(heads, "set_id"), list(range(MAX_DIFFERENCES + 1)))
+    return [_compared(candidates, elements, threshold), _meeting_pairs(visits.distinct(), keep)]
 
 
-def _slice_signatures(
-    elements: DataFrame, sizes: DataFrame, threshold: Fraction, longest_short: int
-) -> DataFrame:
+def _slice_signatures(elements: DataFrame, heads: DataFrame, threshold: Fraction) -> DataFrame:
     """A ``signature`` of every slice of every set, once whole and once without each item.
 
     Items are dealt into more slices than half the number of items in which two similar sets can
@@ -161,7 +163,7 @@ def _slice_signatures(
         return F.ceil(F.log(SIZE_CLASS_GROWTH, size))
 
     classes = F.sequence(
-        size_class(F.greatest("size", F.lit(longest_short + 1))),
+        size_class(F.greatest("size", F.lit(_longest_short(threshold) + 1))),
         size_class(F.floor(F.col("size") * threshold.denominator / threshold.numerator)),
     )
     differing_share = float((1 - threshold) / (1 + threshold))
@@ -174,7 +176,7 @@ def _slice_signatures(
     )
     # A zero in every slice stands for leaving out nothing, and gives empty slices a row.
     blanks = (
-        sizes.withColumn("size_class", F.explode(classes))
+        heads.withColumn("size_class", F.explode(classes))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
         .select(*place, F.lit(0).cast("long").alias("hash"), F.lit(True).alias("is_whole"))
     )
@@ -183,31 +185,64 @@ def _slice_signatures(
     return filled.unionByName(blanks).select("set_id", "size", "is_whole", signature)
 
 
+def _sharing_a_slice(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs, in both orders, in which a ``left`` signature is a whole slice on the right."""
+    columns = ["set_id", "size", "signature"]
+    whole = _as_other(right.where("is_whole").select(*columns))
+    return (
+        join_lookup(left.select(*columns), whole, ["signature"])
+        .where(F.col("set_id") != F.col("other_id"))
+        .select(F.stack(F.lit(2), *_PAIR, *_PAIR[2:], *_PAIR[:2]).alias(*_PAIR))
+    )
+
+
+def _compared(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates of fitting sizes, with their exact ``n_shared``."""
+    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+    fitting = (larger > _longest_short(threshold)) & _at_least(smaller, larger, threshold)
+    items = elements.select("set_id", "item")
+    own_items = join_lookup(candidates.where(fitting).distinct(), items, ["set_id"])
+    shared = join_lookup(own_items, _as_other(items), ["other_id", "item"], "left_semi")
+    return shared.groupBy(*_PAIR).agg(F.count("*").alias("n_shared"))
+
+
+def _near_copies(slices: DataFrame, elements: DataFrame) -> DataFrame:
+    """Each crowd's sets that differ little from its ``pivot``, and in which ``flippable`` items."""
+    key = ["pivot", "set_id"]
+    crowded = slices.where(F.isnotnull("pivot")).select(*key).distinct()
+    items = elements.select(F.col("set_id").alias("holder"), "item")
+    of_either = join_lookup(crowded.withColumn("holder", F.explode(F.array(*key))), items, ["holder"])
+    differences = of_either.groupBy(*key, "item").count().where(F.col("count") == 1)
+    listed = first_rows(differences, MAX_DIFFERENCES + 1, key, "item")
+    return (
+        crowded.join(listed, key, "left")
+        .groupBy(*key)
+        .agg(F.collect_list("item").alias("flippable"))
+        .where(F.array_size("flippable") <= MAX_DIFFERENCES)
+    )
+
+
 def _best_matches(pairs: DataFrame, sets: DataFrame, keep: int) -> DataFrame:
     """Each set's ``digest`` with ``matches``, its ``keep`` most similar owners in order."""
-    neighbours = sets.select(
-        F.col("set_id").alias("other_id"), F.explode("first_owners").alias("neighbour")
-    )
-    scored = join_lookup(pairs, neighbours, ["other_id"]).withColumn(
-        "jaccard", F.col("n_shared") / _union_size()
+    scored = (
+        pairs.groupBy(*_PAIR)
+        .agg(F.max("n_shared").alias("n_shared"))
+        .withColumn("jaccard", F.col("n_shared") / _union_size())
     )
+    owners = sets.select("set_id", F.explode("first_owners").alias("neighbour"))
+    neighbours = join_lookup(scored, _as_other(owners), ["other_id"])
     match = F.struct((-F.col("jaccard")).alias("order"), "neighbour", "n_shared", "jaccard")
     return (
-        _first(scored, keep, ["set_id"], F.desc("jaccard"), "neighbour")
+        first_rows(neighbours, keep, ["set_id"], F.desc("jaccard"), "neighbour")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(match)).alias("matches"))
         .join(sets.select("set_id", "digest"), "set_id")
     )
 
 
-def _first(rows: DataFrame, keep: int, groups: list[str], *order: Column | str) -> DataFrame:
-    """Each group's first rows. Spark limits them before the shuffle, so a hot group stays small."""
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= keep).drop("_place")
-
-
 def _as_other(sets: DataFrame) -> DataFrame:
-    return sets.withColumnsRenamed({"set_id": "other_id", "size": "other_size"})
+    names = {"set_id": "other_id", "size": "other_size", "flips": "other_flips"}
+    return sets.withColumnsRenamed(names)
 
 
 def _xor_of(digest: Column) -> Column:
@@ -222,9 +257,5 @@ def _union_size() -> Column:
     return F.col("size") + F.col("other_size") - F.col("n_shared")
 
 
-def _is_similar(threshold: Fraction) -> Column:
-    return _at_least(F.col("n_shared"), _union_size(), threshold)
-
-
 def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator

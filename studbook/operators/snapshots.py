@@ -31,9 +31,9 @@ def newest_day(records: DataFrame) -> str | None:
 
 def snapshot_of(records: DataFrame, day: str | None) -> DataFrame:
     """The records of one day; none for ``None``."""
-    on_day = records.where(run_date_of("source_file") == F.lit(day))
-    # Parquet cannot evaluate the pattern, but this weaker test lets it skip other days' row groups.
-    return on_day.where(F.col("source_file").contains(f"run_date={day}")) if day else on_day
+    # Parquet cannot evaluate the pattern, but a weaker test lets it skip other days' row groups.
+    mentions_day = F.col("source_file").contains(f"run_date={day}" if day else "")
+    return records.where(mentions_day & (run_date_of("source_file") == F.lit(day)))
 
 
 def snapshots_of(records: DataFrame, days: list[str]) -> DataFrame:

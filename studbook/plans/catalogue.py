@@ -58,7 +58,7 @@ def country_group_rollup(staged: DataFrame) -> DataFrame:
 def longest_lived_per_country(staged: DataFrame, top: int = 3) -> DataFrame:
     """Each country's breeds up to rank ``top`` by life span, with their lead over its mean."""
     columns = ["country_code", "breed_id", "breed_name", LIFE_SPAN]
-    breeds = complete_cases(staged.select(*columns), "country_code", LIFE_SPAN)
+    breeds = checkpointed(complete_cases(staged.select(*columns), "country_code", LIFE_SPAN))
     leaders = rank_by(breeds, LIFE_SPAN, "country_rank", ["country_code"], top)
     means = breeds.groupBy("country_code").agg(F.avg(LIFE_SPAN).alias("mean"))
     lead = (F.col(LIFE_SPAN) - F.col("mean")).alias("years_above_mean")
@@ -70,7 +70,8 @@ def measure_correlations(staged: DataFrame) -> DataFrame:
     key = ["measure_a", "measure_b"]
     cells = [cell for a, b in MEASURE_PAIRS for cell in (F.lit(a), F.lit(b), a, b)]
     each_pair = F.stack(F.lit(len(MEASURE_PAIRS)), *cells).alias(*key, "x", "y")
-    pairs = complete_cases(staged.select(each_pair), "x", "y")
+    measures = checkpointed(staged.select(HEIGHT, WEIGHT, LIFE_SPAN))
+    pairs = complete_cases(measures.select(each_pair), "x", "y")
     linear = pairs.groupBy(*key).agg(
         F.count("*").alias("n_breeds"), pearson("x", "y").alias("pearson_r")
     )
@@ -132,8 +133,9 @@ def alias_clusters(staged: DataFrame) -> DataFrame:
         link("code", F.col("alt_breed_code")),
         link("picture", F.col("breed_image_id")),
     )
-    breeds = complete_cases(staged, "breed_id")
-    links = complete_cases(breeds.select("breed_id", F.inline(F.array_distinct(every_link))), "value")
+    identified = complete_cases(staged, "breed_id")
+    breeds = checkpointed(identified.select("breed_id", F.array_distinct(every_link).alias("links")))
+    links = complete_cases(breeds.select("breed_id", F.inline("links")), "value")
     linked = clusters_by_shared_keys(links, "breed_id", ["kind", "value"])
     return (
         breeds.select("breed_id")

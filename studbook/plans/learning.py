@@ -193,7 +193,7 @@ def size_classes(staged: DataFrame) -> DataFrame:
     starts from the weight classes, so the learned classes are at least as tight as those.
     """
     sized = staged.select("breed_id", WEIGHT, HEIGHT, "weight_class")
-    sized = complete_cases(sized, WEIGHT, HEIGHT)
+    sized = checkpointed(complete_cases(sized, WEIGHT, HEIGHT))
     axes = {"x": finite_or_null(F.log1p(WEIGHT)), "y": finite_or_null(F.col(HEIGHT))}
     points = checkpointed(sized.groupBy(WEIGHT, HEIGHT, "weight_class").count())
 

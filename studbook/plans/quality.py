@@ -12,16 +12,18 @@ from studbook.functions.hashing import fingerprint
 from studbook.functions.paths import run_date_of
 from studbook.functions.text import blank_to_null
 from studbook.operators.checks import any_inverted, pass_or_fail
-from studbook.operators.joins import join_lookup, unmatched_keys
+from studbook.operators.joins import join_lookup, prefiltered, unmatched_keys
 from studbook.operators.rows import complete_cases, repeat_rows, stacked
 from studbook.operators.snapshots import Calendar
 from studbook.plans.staging import (
     RANGES,
+    breed_id,
     range_midpoint,
     stage_records,
     trait_mentions,
     unreadable_fields,
 )
+from studbook.session import checkpointed
 from studbook.sources.schemas import TEXT_FIELDS
 
 # Kilograms to the pound and centimetres to the inch.
@@ -40,7 +42,8 @@ TALLIES = ["n_rows", "null_names", "inverted_rows", "unreadable_rows"]
 
 
 def _is_inverted() -> Column:
-    return any_inverted(list(RANGES.values()))
+    """Only a life span can be. Staging takes the other bounds as least and greatest number."""
+    return any_inverted([RANGES["life_span"]])
 
 
 def unreadable_integers(records: DataFrame) -> DataFrame:
@@ -69,21 +72,22 @@ def inverted_ranges(history: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_ids(history: DataFrame) -> DataFrame:
-    """The ids that come more than once in a day, with their numbers of files and of variants."""
+def duplicate_ids(records: DataFrame) -> DataFrame:
+    """The ids that come more than once in a day, with their numbers of files and of variants.
+
+    The ids are found first, from two columns, so that other records need not be staged in full.
+    """
     key = ["run_date", "breed_id"]
-    variant = fingerprint(*history.drop(*key, "source_file").columns)
-    return (
-        complete_cases(history, "breed_id")
-        .select(*key, "source_file", variant.alias("variant"))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_distinct("source_file").alias("n_files"),
-            F.count_distinct("variant").alias("n_variants"),
-        )
+    keyed = records.withColumns({"run_date": run_date_of("source_file"), "breed_id": breed_id()})
+    repeated = checkpointed(
+        keyed.groupBy(*key)
+        .agg(F.count("breed_id").alias("n_records"), F.count_distinct("source_file").alias("n_files"))
         .where(F.col("n_records") > 1)
     )
+    suspects = stage_records(prefiltered(keyed, repeated.select(*key)))
+    variant = fingerprint(*suspects.drop(*key, "source_file").columns)
+    variants = suspects.groupBy(*key).agg(F.count_distinct(variant).alias("n_variants"))
+    return repeated.join(variants, key)
 
 
 def unaccepted_values(records: DataFrame, allowed: DataFrame) -> DataFrame:

@@ -88,11 +88,13 @@ def stage_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 @cache
 def _staging_steps() -> list[dict[str, Column]]:
     """The columns that each step adds. Building them takes a thousand calls into the JVM."""
-    cleaned = {name: blank_to_null(field) for name, field in TEXT_SOURCES.items()}
-    cleaned["life_span"] = blank_to_null("life_span")
-    parsed = {name: read_integer(F.col(field), kind) for field, (name, kind) in INTEGERS.items()}
+    texts = {name: blank_to_null(field) for name, field in TEXT_SOURCES.items()}
+    texts["life_span"] = blank_to_null("life_span")
+    # Struct fields are lifted out first, so that the scan can leave out the unused ones.
+    texts |= {_flat(field): F.col(field) for field in [*INTEGERS, *MEASURE_FIELDS]}
+    parsed = {name: read_integer(F.col(_flat(f)), kind) for f, (name, kind) in INTEGERS.items()}
     parsed |= zip(RANGES["life_span"], integer_range(F.col("life_span")))
-    parsed |= {_flat(field): extract_numbers(field) for field in MEASURE_FIELDS}
+    parsed |= {_flat(field): extract_numbers(_flat(field)) for field in MEASURE_FIELDS}
     parsed["run_date"] = run_date_of("source_file")
     bounds = {
         name: bound
@@ -100,7 +102,7 @@ def _staging_steps() -> list[dict[str, Column]]:
         for name, bound in zip(RANGES[field], envelope(_flat(field)))
     }
     return [
-        cleaned,
+        texts,
         {name: computed_once(value) for name, value in parsed.items()},
         bounds,
         {name: range_midpoint(field) for name, field in MIDPOINTS.items()},
@@ -108,6 +110,11 @@ def _staging_steps() -> list[dict[str, Column]]:
     ]
 
 
+def breed_id() -> Column:
+    """The staged id of a landing record."""
+    return read_integer(F.col("id"), "bigint")
+
+
 def range_midpoint(field: str) -> Column:
     """The midpoint of the staged bounds of a landing field."""
     return midpoint(*map(F.col, RANGES[field]))

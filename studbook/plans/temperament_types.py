@@ -5,7 +5,6 @@ is fitted by expectation-maximisation: each pass is one Spark aggregate over all
 the table of traits by types comes back.
 """
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studbook.functions.evaluation import constant
 from studbook.operators.ranking import commonest
 from studbook.operators.rows import complete_cases
 from studbook.session import checkpointed
@@ -47,11 +47,11 @@ class Mixture:
 
     def with_shares(self, bags: DataFrame) -> DataFrame:
         """Add ``shares``: the probability of each type, given the row's ``trait_numbers``."""
-        log_rates = _literal(np.log(self.rates()), "array<array<double>>")
-        log_sizes = _literal(np.log(self.mentions.sum(axis=0) + SMOOTHING), "array<double>")
+        log_rates = constant(np.log(self.rates()).tolist(), "array<array<double>>")
+        log_sizes = np.log(self.mentions.sum(axis=0) + SMOOTHING)
         scores = F.aggregate(
             "trait_numbers",
-            log_sizes,
+            constant(log_sizes.tolist(), "array<double>"),
             lambda total, trait: F.zip_with(total, F.get(log_rates, trait), lambda a, b: a + b),
         )
         odds = [f"exp(scores[{t}] - array_max(scores))" for t in range(self.mentions.shape[1])]
@@ -75,7 +75,7 @@ def type_shares(bridge: DataFrame, n_types: int) -> DataFrame:
     n_breeds = bridge.select("breed_id").distinct().count()
     enough = max(MIN_TRAIT_BREEDS, math.ceil(MIN_TRAIT_SHARE * n_breeds))
     traits = commonest(bridge.select("trait_key"), MAX_TRAITS, enough) or [""]
-    number = F.array_position(_literal(traits, "array<string>"), F.col("trait_key")) - 1
+    number = F.array_position(constant(traits, "array<string>"), F.col("trait_key")) - 1
     bags = checkpointed(
         bridge.withColumn("number", number.cast("int"))
         .groupBy("breed_id")
@@ -130,8 +130,3 @@ def _fit(bags: DataFrame, mixture: Mixture) -> Mixture:
         if moved <= TOLERANCE * mentions.sum():
             break
     return Mixture(mentions[:, np.argsort(-mentions.sum(axis=0).round(6), kind="stable")])
-
-
-def _literal(values: np.ndarray | list, data_type: str) -> Column:
-    """A constant array, handed to Spark in one call and not in one per element."""
-    return F.from_json(F.lit(json.dumps(np.asarray(values).tolist())), data_type)

@@ -19,7 +19,7 @@ def missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_breed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids listed more than once in a day; one variant means copies, more mean a conflict."""
-    return quality.duplicate_ids(breed_history(spark, data_dir))
+    return quality.duplicate_ids(BREED_RECORDS.read(spark, data_dir))
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

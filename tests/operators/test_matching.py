@@ -53,6 +53,7 @@ def test_frequent_sets_stop_at_the_size_limit_for_a_long_repeated_basket(spark):
 def related_sets(rng: random.Random) -> list[set]:
     """Families of near copies at sizes on both sides of every limit, and many exact copies."""
     sets = [{1, 2, 3, 4}] * 20 + [{1, 2, 3, 4, extra} for extra in range(5, 25)]
+    sets += [{*range(100, 120), *rng.sample(range(12), rng.randrange(5))} for _ in range(120)]
     for size in [*range(1, 21), 26, 40, 90]:
         base = rng.sample(range(2 * size + 5), size)
         for _ in range(rng.choice([4, 14])):
@@ -72,11 +73,11 @@ def nearest_by_brute_force(sets: list[set], threshold: Fraction, top: int) -> li
     return expected
 
 
-@pytest.mark.parametrize(
-    ("seed", "threshold", "top"), [(0, Fraction(4, 5), 5), (1, Fraction(2, 3), 2)]
-)
-def test_nearest_sets_are_exact(spark, seed, threshold, top):
-    sets = related_sets(random.Random(seed))
+@pytest.mark.parametrize("max_uncrowded", [2, 1000])
+@pytest.mark.parametrize(("threshold", "top"), [(Fraction(4, 5), 5), (Fraction(2, 3), 2)])
+def test_nearest_sets_are_exact(spark, monkeypatch, threshold, top, max_uncrowded):
+    monkeypatch.setattr("studbook.operators.set_similarity.MAX_UNCROWDED", max_uncrowded)
+    sets = related_sets(random.Random(top))
     found = nearest_sets(members_of(spark, sets), threshold, top, min_size=3)
     assert_same_rows(rows_of(found), nearest_by_brute_force(sets, threshold, top))
 

@@ -2,7 +2,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from studbook.operators.joins import broadcast_if_small, join_lookup, unmatched_keys
+from studbook.operators.joins import broadcast_if_small, join_lookup, prefiltered, unmatched_keys
 from studbook.operators.rows import (
     count_differing_rows,
     flatten_structs,
@@ -75,6 +75,11 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, configured):
         assert "Broadcast" not in plan(max_rows=9)
 
 
+def test_a_prefilter_gives_way_when_its_keys_are_many(spark):
+    rows, keys = spark.range(10), spark.range(3)
+    assert [prefiltered(rows, keys, max_rows).count() for max_rows in (3, 2)] == [3, 10]
+
+
 def test_unmatched_keys_follow_not_in(spark):
     lists = [[], [1], [1, 1, 2], [2, 3], [None, 1, 4]]
     cases = dict(enumerate(itertools.product(lists, lists)))
