@@ -21,8 +21,9 @@ from studbook.jobs.views import register_views
 from studbook.plans import marts
 from studbook.plans.fetching import MIN_RECORDS
 from studbook.queries.registry import QUERIES
-from studbook.session import apply_read_defaults, session_builder
+from studbook.session import apply_defaults, session_builder
 from studbook.sources import schemas
+from studbook.sources.inputs import MissingInputError
 from studbook.sources.raw_folder import RawFolder
 from studbook.sources.warehouse import DEFAULT_TARGET, LAYER_OF, NotBuiltError, Warehouse
 from studbook.streaming import files, records, responses
@@ -42,6 +43,7 @@ OPTIONS = {
     "--target": {"default": DEFAULT_TARGET, "help": "the target to use (default: %(default)s)"},
     "--min-records": {"type": int, "default": MIN_RECORDS, "help": "the smallest payload to store"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "a date, as yyyy-mm-dd"},
+    "--incremental": {"action": "store_true", "help": "load only new and rewritten files"},
     "--output": {"help": "a new folder to write the whole result to, as Parquet"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to print (default: %(default)s)"},
 }
@@ -58,14 +60,15 @@ def ingest(spark: SparkSession, args: Arguments) -> bool:
 
 def build(spark: SparkSession, args: Arguments) -> bool:
     """Rebuild and check landing, staging and marts from the raw folder."""
-    warehouse = _warehouse(spark, args)
-    return _passed(build_warehouse(RawFolder(spark, args.raw).read(), warehouse), warehouse, args)
+    warehouse, raw = _warehouse(spark, args), RawFolder(spark, args.raw)
+    return _passed(build_warehouse(raw.read(), warehouse, args.incremental), warehouse, args)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> bool:
     """Ingest, then build: the daily job."""
     warehouse, raw = _warehouse(spark, args), RawFolder(spark, args.raw)
-    result = releases.daily_refresh(_responses(spark, args), raw, warehouse, args.min_records)
+    fetched = _responses(spark, args)
+    result = releases.daily_refresh(fetched, raw, warehouse, args.min_records, args.incremental)
     print(f"Snapshot files added or changed: {result.changed_files}")
     return _passed(result.build, warehouse, args)
 
@@ -122,11 +125,11 @@ def sql(spark: SparkSession, args: Arguments) -> bool:
 
 
 def query(spark: SparkSession, args: Arguments) -> bool:
-    """Run a named query over a data folder."""
+    """Run a named query over a data folder, or over a target's landing table and raw folder."""
     function, options = QUERIES[args.name], {}
     if args.warehouse and "warehouse" in inspect.signature(function).parameters:
         options["warehouse"] = _warehouse(spark, args)
-    _deliver(function(spark, args.data, **options), args)
+    _deliver(function(spark, args.data or _live_inputs(spark, args), **options), args)
     return True
 
 
@@ -166,6 +169,19 @@ def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(args.responses)
 
 
+def _live_inputs(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
+    tables = {}
+    if args.warehouse and (landing := _warehouse(spark, args).table("load_landing").current()):
+        tables["breed_records"] = landing.read()
+    if args.raw:
+        tables["raw_files"] = RawFolder(spark, args.raw).read()
+    if args.responses:
+        tables["api_responses"] = _responses(spark, args)
+    if args.allowed:
+        tables["allowed_values"] = spark.read.schema(schemas.ALLOWED_VALUES).parquet(args.allowed)
+    return tables
+
+
 def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.rows, truncate=60)
 
@@ -199,8 +215,8 @@ def _parser() -> argparse.ArgumentParser:
 
     target = ("--warehouse", "--target")
     add(ingest, "--responses", "--raw", *target, "--min-records")
-    add(build, "--raw", *target)
-    add(refresh, "--responses", "--raw", *target, "--min-records")
+    add(build, "--raw", *target, "--incremental")
+    add(refresh, "--responses", "--raw", *target, "--min-records", "--incremental")
     add(check, *target)
     add(deploy, "--raw", "--warehouse")
     add(merge, "--raw", *target)
@@ -213,8 +229,10 @@ def _parser() -> argparse.ArgumentParser:
     plain = argparse.RawDescriptionHelpFormatter
     named = add(query, "--target", "--output", epilog="\n".join(summaries), formatter_class=plain)
     named.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
-    named.add_argument("--data", required=True, help="the folder of the four input tables")
-    named.add_argument("--warehouse", help="where to store tables (default: a scratch folder)")
+    named.add_argument("--data", help="a folder of all four input tables, as Parquet")
+    named.add_argument("--allowed", help="the accepted values of fields, as Parquet")
+    for option in ("--warehouse", "--raw", "--responses"):
+        named.add_argument(option, help=OPTIONS[option]["help"])
 
     live = add(stream, *target, "--min-records")
     live.add_argument("name", choices=["ingest", "fetch-health", "staging", *RECORD_STREAMS])
@@ -229,9 +247,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("studbook").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    apply_read_defaults(spark)
+    apply_defaults(spark)
     try:
         return 0 if args.run(spark, args) else 1
-    except NotBuiltError as error:
+    except (NotBuiltError, MissingInputError) as error:
         print(error, file=sys.stderr)
         return 1

@@ -23,7 +23,7 @@ def replace_staging(newest: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def replace_history(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage every day into ``stage_history``, and offer its newest as the view ``current_breeds``."""
+    """Stage every day into ``stage_history``, with the newest as the view ``current_breeds``."""
     history = warehouse.table("stage_history").draft(stage_records(records)).publish()
     history.read_last_partition().createOrReplaceTempView("current_breeds")
     return history.read()

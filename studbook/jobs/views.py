@@ -19,6 +19,8 @@ def register_views(warehouse: Warehouse) -> list[str]:
         name: BATCH_LOGS[name](warehouse).read() if name in BATCH_LOGS else warehouse.read(name)
         for name in warehouse.table_names()
     }
+    if "stage_history" in tables:
+        tables["current_breeds"] = warehouse.published("stage_history").read_last_partition()
     if files.has_history(warehouse):
         tables["live_history"] = files.staged_history(warehouse)
         tables["live_broken_files"] = files.broken_files(warehouse)

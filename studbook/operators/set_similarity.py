@@ -90,7 +90,8 @@ def _short_pairs(elements: DataFrame, threshold: Fraction, keep: int) -> DataFra
     longest = _longest_short(threshold)
     short = elements.where(F.col("size") <= longest).groupBy("set_id", "size", "digest")
     spare = [math.floor(size * (1 - threshold)) for size in range(longest + 1)]
-    return _meeting_pairs(_visits(short.agg(F.collect_list("item").alias("flippable")), spare), keep)
+    visits = _visits(short.agg(F.collect_list("item").alias("flippable")), spare)
+    return _meeting_pairs(visits, keep)
 
 
 def _visits(sets: DataFrame, max_flips: list[int]) -> DataFrame:
@@ -211,7 +212,8 @@ def _near_copies(slices: DataFrame, elements: DataFrame) -> DataFrame:
     key = ["pivot", "set_id"]
     crowded = slices.where(F.isnotnull("pivot")).select(*key).distinct()
     items = elements.select(F.col("set_id").alias("holder"), "item")
-    of_either = join_lookup(crowded.withColumn("holder", F.explode(F.array(*key))), items, ["holder"])
+    holders = crowded.withColumn("holder", F.explode(F.array(*key)))
+    of_either = join_lookup(holders, items, ["holder"])
     differences = of_either.groupBy(*key, "item").count().where(F.col("count") == 1)
     listed = first_rows(differences, MAX_DIFFERENCES + 1, key, "item")
     return (

@@ -1,8 +1,12 @@
-"""Choosing snapshot days and relating them to each other."""
+"""Choosing snapshot days and relating them to each other.
+
+A record's day is named in its ``source_file``. Records that are stored by day also have it as the
+column ``run_date``, which is then used instead, so that other days' partitions are pruned.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studbook.functions.paths import run_date_of
@@ -12,8 +16,8 @@ from studbook.operators.rows import small_frame
 MAX_DAYS = 36_525
 
 
-def _days_of(records: DataFrame) -> DataFrame:
-    return records.select(run_date_of("source_file").alias("run_date"))
+def _day_of(records: DataFrame) -> Column:
+    return F.col("run_date") if "run_date" in records.columns else run_date_of("source_file")
 
 
 def distinct_days(rows: DataFrame) -> list[str]:
@@ -25,22 +29,22 @@ def distinct_days(rows: DataFrame) -> list[str]:
 
 
 def newest_day(records: DataFrame) -> str | None:
-    """The greatest day in ``source_file``, which is the only column read."""
-    return _days_of(records).agg(F.max("run_date")).first()[0]
+    """The greatest day, for which no more than one column is read."""
+    return records.agg(F.max(_day_of(records))).first()[0]
 
 
 def snapshot_of(records: DataFrame, day: str | None) -> DataFrame:
     """The records of one day; none for ``None``."""
     # Parquet cannot evaluate the pattern, but a weaker test lets it skip other days' row groups.
     mentions_day = F.col("source_file").contains(f"run_date={day}" if day else "")
-    return records.where(mentions_day & (run_date_of("source_file") == F.lit(day)))
+    return records.where(mentions_day & (_day_of(records) == F.lit(day)))
 
 
 def snapshots_of(records: DataFrame, days: list[str]) -> DataFrame:
     """The records of any of ``days``."""
     if len(days) == 1:
         return snapshot_of(records, days[0])
-    return records.where(run_date_of("source_file").isin(days))
+    return records.where(_day_of(records).isin(days))
 
 
 def latest_snapshot(records: DataFrame) -> DataFrame:
@@ -57,8 +61,9 @@ class Calendar:
 
     @classmethod
     def of(cls, records: DataFrame) -> "Calendar":
-        """The days in ``source_file``."""
-        return cls(records.sparkSession, distinct_days(_days_of(records)))
+        """The days on which there is any record."""
+        days = records.select(_day_of(records).alias("run_date"))
+        return cls(records.sparkSession, distinct_days(days))
 
     def frame(self) -> DataFrame:
         """``run_date``, its ``day_no`` from 0, ``previous_run_date`` and ``next_run_date``."""

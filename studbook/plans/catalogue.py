@@ -36,7 +36,7 @@ def group_class_crosstab(staged: DataFrame) -> DataFrame:
 
 
 def country_group_rollup(staged: DataFrame) -> DataFrame:
-    """Counts, mean weight and exact median life span by country and group, by country, and in all."""
+    """Counts, mean weight and exact median life span by country and group, with subtotals."""
     key = ["grain", "country_code", "breed_group"]
     summed_over = F.lit(None).cast("string")
     grains = F.stack(
@@ -133,8 +133,8 @@ def alias_clusters(staged: DataFrame) -> DataFrame:
         link("code", F.col("alt_breed_code")),
         link("picture", F.col("breed_image_id")),
     )
-    identified = complete_cases(staged, "breed_id")
-    breeds = checkpointed(identified.select("breed_id", F.array_distinct(every_link).alias("links")))
+    with_links = staged.select("breed_id", F.array_distinct(every_link).alias("links"))
+    breeds = checkpointed(complete_cases(with_links, "breed_id"))
     links = complete_cases(breeds.select("breed_id", F.inline("links")), "value")
     linked = clusters_by_shared_keys(links, "breed_id", ["kind", "value"])
     return (

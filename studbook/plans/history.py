@@ -65,9 +65,10 @@ def weight_distribution_by_day(history: DataFrame, calendar: Calendar) -> DataFr
     """The weight-class mart of every day, with each class's growth since the day before."""
     daily = with_class_shares(weight_class_totals(history))
     by_day = Window.partitionBy("weight_class").orderBy("day_no")
+    occurred_the_day_before = F.lag("day_no").over(by_day) == F.col("day_no") - 1
     count_before = (
         F.when(F.col("day_no") == 0, None)
-        .when(F.lag("day_no").over(by_day) == F.col("day_no") - 1, F.lag("breed_count").over(by_day))
+        .when(occurred_the_day_before, F.lag("breed_count").over(by_day))
         .otherwise(0)
     )
     change = (F.col("breed_count") - count_before).alias("count_change")

@@ -16,18 +16,13 @@ from studbook.operators.distributions import ks_distance
 from studbook.operators.joins import join_lookup
 from studbook.operators.ranking import histogram
 from studbook.operators.rows import complete_cases, stacked
+from studbook.operators.sketches import approximate_quantiles, distinct_sketches
 from studbook.operators.snapshots import Calendar
 from studbook.plans.staging import MAX_TRAIT_LENGTH, MIDPOINTS, RANGES, range_midpoint
 from studbook.sources.schemas import LEAF_FIELDS, MEASURE_FIELDS
 
 DOG_SPECIES_ID = "2"
 
-# 2**14 registers give a standard error of 0.8 percent.
-SKETCH_SIZE_LOG2 = 14
-
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 1000
-
 
 def _field_values(records: DataFrame, fields: Sequence[str], *columns: str) -> DataFrame:
     values = {field: F.col(field) for field in fields}
@@ -117,7 +112,7 @@ def dropped_field_audit(records: DataFrame) -> DataFrame:
 
 def rejected_trait_tokens(history: DataFrame) -> DataFrame:
     """The pieces of temperaments that are too long to be traits, and how widespread each is."""
-    has_long_piece = F.col("temperament").rlike(rf"(?:\A|,)[^,]{{{MAX_TRAIT_LENGTH + 1}}}")
+    has_long_piece = F.lower("temperament").rlike(rf"(?:\A|,)[^,]{{{MAX_TRAIT_LENGTH + 1}}}")
     return (
         history.where(has_long_piece)
         .select("breed_id", "run_date", F.explode(comma_tokens("temperament")).alias("token"))
@@ -205,31 +200,24 @@ def measure_drift(history: DataFrame, calendar: Calendar) -> DataFrame:
 def measure_quantiles(
     history: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Approximate quantiles of each measure per day, from one mergeable summary each."""
-    shares = [percent / 100 for percent in percents]
-    summaries = (
-        _measure_values(history)
-        .groupBy("run_date", "measure_name")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("quantiles"),
-        )
-    )
+    """Approximate percentiles of each measure per day."""
+    key, shares = ["run_date", "measure_name"], [percent / 100 for percent in percents]
     each = F.inline(F.arrays_zip(F.lit(list(percents)), "quantiles")).alias("pct", "quantile_value")
-    return summaries.select("*", each).select(
-        "run_date", "measure_name", "pct", "n_values", "quantile_value"
+    return (
+        approximate_quantiles(_measure_values(history), key, "value", shares)
+        .select(*key, F.col("n").alias("n_values"), each)
+        .select(*key, "pct", "n_values", "quantile_value")
     )
 
 
 def distinct_breed_estimates(history: DataFrame) -> DataFrame:
-    """Distinct ids and names per day and to date, from one HyperLogLog sketch each per day."""
+    """Distinct ids and names per day and to date. The running union sees one sketch a day."""
     counted = {"ids": "breed_id", "names": "breed_name"}
-    daily = history.groupBy("run_date").agg(
-        F.count("*").alias("n_records"),
-        *(F.hll_sketch_agg(c, SKETCH_SIZE_LOG2).alias(name) for name, c in counted.items()),
-    )
     days_so_far = Window.orderBy("run_date")
-    sketches = {f"{name}_on_day": F.col(name) for name in counted}
-    sketches |= {f"{name}_to_date": F.hll_union_agg(name).over(days_so_far) for name in counted}
-    estimates = [F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()]
-    return daily.select("run_date", "n_records", *estimates)
+    sketches = {f"{name}_on_day": F.col(column) for name, column in counted.items()}
+    sketches |= {f"{n}_to_date": F.hll_union_agg(c).over(days_so_far) for n, c in counted.items()}
+    return distinct_sketches(history, ["run_date"], list(counted.values())).select(
+        "run_date",
+        F.col("n").alias("n_records"),
+        *(F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()),
+    )

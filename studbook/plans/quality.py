@@ -81,7 +81,9 @@ def duplicate_ids(records: DataFrame) -> DataFrame:
     keyed = records.withColumns({"run_date": run_date_of("source_file"), "breed_id": breed_id()})
     repeated = checkpointed(
         keyed.groupBy(*key)
-        .agg(F.count("breed_id").alias("n_records"), F.count_distinct("source_file").alias("n_files"))
+        .agg(
+            F.count("breed_id").alias("n_records"), F.count_distinct("source_file").alias("n_files")
+        )
         .where(F.col("n_records") > 1)
     )
     suspects = stage_records(prefiltered(keyed, repeated.select(*key)))
@@ -200,7 +202,10 @@ def fault_report(faults: DataFrame) -> DataFrame:
 
 
 def publish_decisions(faults: DataFrame) -> DataFrame:
-    """``daily_faults`` with whether each day is published, and which day is served after it."""
+    """``daily_faults`` with whether each day is published, and which day is served after it.
+
+    The window over all days sees one row a day.
+    """
     days_so_far = Window.orderBy("run_date")
     offer = F.when(F.col("published"), F.struct("run_date", "n_rows"))
     serving = F.max(offer).over(days_so_far)

@@ -1,8 +1,9 @@
 """From all-text landing records to typed breeds, their traits and their ranges by sex."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,34 +81,30 @@ def stage_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     null. This is a plain projection, so it also applies to a stream, and a query pays only for
     the columns that it uses.
     """
-    for step in _staging_steps():
+    for step in _staging_steps(records.sparkSession.sparkContext):
         records = records.withColumns(step)
     return records.selectExpr(*STAGED_COLUMNS, *keep)
 
 
-@cache
-def _staging_steps() -> list[dict[str, Column]]:
-    """The columns that each step adds. Building them takes a thousand calls into the JVM."""
+@lru_cache(maxsize=1)
+def _staging_steps(_context: SparkContext) -> list[dict[str, Column]]:
+    """The columns that each step adds. They take many calls into the JVM, so they are kept."""
     texts = {name: blank_to_null(field) for name, field in TEXT_SOURCES.items()}
     texts["life_span"] = blank_to_null("life_span")
     # Struct fields are lifted out first, so that the scan can leave out the unused ones.
     texts |= {_flat(field): F.col(field) for field in [*INTEGERS, *MEASURE_FIELDS]}
+
     parsed = {name: read_integer(F.col(_flat(f)), kind) for f, (name, kind) in INTEGERS.items()}
     parsed |= zip(RANGES["life_span"], integer_range(F.col("life_span")))
     parsed |= {_flat(field): extract_numbers(_flat(field)) for field in MEASURE_FIELDS}
     parsed["run_date"] = run_date_of("source_file")
-    bounds = {
-        name: bound
-        for field in MEASURE_FIELDS
-        for name, bound in zip(RANGES[field], envelope(_flat(field)))
-    }
-    return [
-        texts,
-        {name: computed_once(value) for name, value in parsed.items()},
-        bounds,
-        {name: range_midpoint(field) for name, field in MIDPOINTS.items()},
-        {"weight_class": WEIGHT_CLASSES.label_of(F.col("weight_avg_kg"))},
-    ]
+
+    bounds = {field: envelope(_flat(field)) for field in MEASURE_FIELDS}
+    derived = {name: end for field in bounds for name, end in zip(RANGES[field], bounds[field])}
+    bounds["life_span"] = tuple(map(F.col, RANGES["life_span"]))
+    derived |= {name: midpoint(*bounds[field]) for name, field in MIDPOINTS.items()}
+    derived["weight_class"] = WEIGHT_CLASSES.label_of(derived["weight_avg_kg"])
+    return [texts, {name: computed_once(value) for name, value in parsed.items()}, derived]
 
 
 def breed_id() -> Column:

@@ -4,7 +4,6 @@ Functions of ``staged`` count rows, each with its own traits. Functions of ``bri
 ids, for which rows that share an id have pooled their traits.
 """
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -17,6 +16,7 @@ from studbook.operators.joins import join_lookup
 from studbook.operators.ranking import rank_by
 from studbook.operators.rows import complete_cases
 from studbook.operators.set_similarity import nearest_sets
+from studbook.operators.sketches import heavy_hitters
 from studbook.plans.marts import HEIGHT, LIFE_SPAN, WEIGHT
 from studbook.plans.staging import trait_list, trait_mentions
 from studbook.session import checkpointed
@@ -65,7 +65,7 @@ def top_traits_by_weight_class(staged: DataFrame, top: int = 5) -> DataFrame:
 
 
 def breeds_matching(staged: DataFrame, wanted: Sequence[str], unwanted: Sequence[str]) -> DataFrame:
-    """The breeds with every wanted trait and no unwanted one, ranked by life span in their class."""
+    """The breeds with every wanted trait and no unwanted one, ranked by life span per class."""
 
     def keys(traits: Sequence[str]) -> Column:
         return F.lit([trait.lower() for trait in traits]).cast("array<string>")
@@ -121,17 +121,6 @@ def similar_breeds(
 
 
 def dominant_traits(history: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Every trait with ``min_share`` of all mentions, from a frequent-items sketch.
-
-    The sketch has a fixed size however long the tail of rare spellings is. Its counts are off by
-    less than a tenth of ``min_share``, so the cut is lowered by that much to miss no trait.
-    """
-    error = min_share / 10
-    reported, tracked = math.ceil(1 / (min_share - 2 * error)), math.ceil(4 / error)
-    sketch = F.call_function("approx_top_k", F.col("trait_key"), F.lit(reported), F.lit(tracked))
-    return (
-        trait_mentions(history)
-        .agg(sketch.alias("top"), F.count("*").alias("total_mentions"))
-        .select(F.inline("top").alias("trait_key", "est_mentions"), "total_mentions")
-        .where(F.col("est_mentions") >= (min_share - error) * F.col("total_mentions"))
-    )
+    """Every trait with ``min_share`` of all mentions, however long the tail of rare spellings."""
+    dominant = heavy_hitters(trait_mentions(history), "trait_key", min_share)
+    return dominant.toDF("trait_key", "est_mentions", "total_mentions")

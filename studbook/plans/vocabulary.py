@@ -29,7 +29,7 @@ THESAURUS = {
 }
 
 # Qualifiers are learned from the data; these are taken for granted even in a small catalogue.
-COMMON_QUALIFIERS = ("always", "extremely", "mostly", "often", "quite", "rather", "somewhat", "very")
+COMMON_QUALIFIERS = ("always", "mostly", "often", "quite", "rather", "somewhat", "very")
 
 # These turn a trait into its opposite, so they are never taken off.
 NEGATIONS = ("never", "no", "non", "not")
@@ -58,8 +58,8 @@ def canonical_traits(
         .withColumn("tidy", F.coalesce(F.nullif(tidy, F.lit("")), "trait_key"))
     )
     stemmed = checkpointed(_without_qualifiers(checkpointed(spellings)))
-    entries = {word: head for head, synonyms in thesaurus.items() for word in synonyms}
-    synonyms = small_frame(bridge.sparkSession, [*entries.items()], "base_trait string, head string")
+    heads = {word: head for head, synonyms in thesaurus.items() for word in synonyms}
+    synonyms = small_frame(bridge.sparkSession, [*heads.items()], "base_trait string, head string")
     steps = {
         "spacing": F.col("tidy") != F.col("trait_key"),
         "qualifier": F.isnotnull("qualifier"),
@@ -106,8 +106,8 @@ def _without_qualifiers(spellings: DataFrame) -> DataFrame:
         .where(F.col("n_qualified") >= MIN_QUALIFIED_TRAITS)
     )
     lead = F.col("lead")
-    qualifies = (F.isnotnull("n_qualified") | lead.isin(*COMMON_QUALIFIERS)) & ~lead.isin(*NEGATIONS)
-    is_qualified = qualifies & F.isnotnull("rest")
+    qualifies = F.isnotnull("n_qualified") | lead.isin(*COMMON_QUALIFIERS)
+    is_qualified = qualifies & ~lead.isin(*NEGATIONS) & F.isnotnull("rest")
     return join_lookup(split, learned, ["lead"], "left").select(
         *spellings.columns,
         F.when(is_qualified, lead).alias("qualifier"),

@@ -1,8 +1,9 @@
-"""Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
+"""Every job and report as a function of ``(spark, data)`` that returns a DataFrame.
 
-``data_dir`` holds the Parquet tables ``breed_records``, ``raw_files``, ``api_responses`` and
-``allowed_values``, and is only read. A query that stores tables also takes a ``warehouse``;
-without one it works in a new warehouse in the session's shared folder.
+``data`` is a folder with the Parquet tables ``breed_records``, ``raw_files``, ``api_responses``
+and ``allowed_values``, or a mapping from those names to DataFrames. It is only read. A query that
+stores tables also takes a ``warehouse``; without one it works in a scratch warehouse that lasts as
+long as the application.
 
 ``sql/`` states in DuckDB's SQL what each query with an exact answer returns.
 """

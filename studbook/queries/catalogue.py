@@ -5,48 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from studbook.plans import catalogue
 from studbook.plans.marts import height_lifespan_pairs
 from studbook.queries.shared import current_breeds
+from studbook.sources.inputs import Data
 
 
-def group_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_class_crosstab(spark: SparkSession, data: Data) -> DataFrame:
     """Breed groups against weight classes, with one column per class."""
-    return catalogue.group_class_crosstab(current_breeds(spark, data_dir))
+    return catalogue.group_class_crosstab(current_breeds(spark, data))
 
 
-def country_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_group_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """The catalogue by country and group, with subtotals, a total and exact medians."""
-    return catalogue.country_group_rollup(current_breeds(spark, data_dir))
+    return catalogue.country_group_rollup(current_breeds(spark, data))
 
 
-def longest_lived_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_lived_per_country(spark: SparkSession, data: Data) -> DataFrame:
     """Each country's three longest-lived breeds, ties kept, and their lead over its mean."""
-    return catalogue.longest_lived_per_country(current_breeds(spark, data_dir))
+    return catalogue.longest_lived_per_country(current_breeds(spark, data))
 
 
-def size_lifespan_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_lifespan_rank_correlation(spark: SparkSession, data: Data) -> DataFrame:
     """Linear and rank correlation of height, weight and life span; a gap points to outliers."""
-    return catalogue.measure_correlations(current_breeds(spark, data_dir))
+    return catalogue.measure_correlations(current_breeds(spark, data))
 
 
-def life_span_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def life_span_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """The breeds that live far longer or shorter than their height predicts."""
-    return catalogue.life_span_outliers(height_lifespan_pairs(current_breeds(spark, data_dir)))
+    return catalogue.life_span_outliers(height_lifespan_pairs(current_breeds(spark, data)))
 
 
-def robust_lifespan_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_lifespan_trend(spark: SparkSession, data: Data) -> DataFrame:
     """A line of life span on height that mistyped life spans cannot pull far."""
-    return catalogue.robust_trend(height_lifespan_pairs(current_breeds(spark, data_dir)))
+    return catalogue.robust_trend(height_lifespan_pairs(current_breeds(spark, data)))
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, per_class: int = 100) -> DataFrame:
+def scatter_sample(spark: SparkSession, data: Data, per_class: int = 100) -> DataFrame:
     """A repeatable, weighted sample of scatter points, small enough to plot, from every class."""
-    return catalogue.scatter_sample(current_breeds(spark, data_dir), per_class)
+    return catalogue.scatter_sample(current_breeds(spark, data), per_class)
 
 
-def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_names(spark: SparkSession, data: Data) -> DataFrame:
     """The pairs of names that differ by a single typing slip."""
-    return catalogue.near_duplicate_names(current_breeds(spark, data_dir))
+    return catalogue.near_duplicate_names(current_breeds(spark, data))
 
 
-def breed_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def breed_alias_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """The ids that stand for one breed or its varieties, linked by names, codes or pictures."""
-    return catalogue.alias_clusters(current_breeds(spark, data_dir))
+    return catalogue.alias_clusters(current_breeds(spark, data))

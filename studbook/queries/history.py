@@ -6,54 +6,54 @@ from studbook.jobs.staging import merge_dimension
 from studbook.operators.snapshots import Calendar
 from studbook.plans import history
 from studbook.queries.shared import breed_history, history_and_calendar, or_scratch
-from studbook.sources.inputs import BREED_RECORDS
+from studbook.sources.inputs import BREED_RECORDS, Data
 from studbook.sources.warehouse import Warehouse
 
 
 def breed_version_history(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Every version of every breed, with the days from which and until which it held."""
-    versions = history.version_history(*history_and_calendar(spark, data_dir))
+    versions = history.version_history(*history_and_calendar(spark, data))
     return or_scratch(warehouse, spark).replace("breed_version_history", versions)
 
 
 def upsert_breed_dimension(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """One stored row for every breed ever listed; withdrawn breeds are marked and kept.
 
     The dimension first catches up on the earlier days that it lacks, then takes in the newest.
     """
-    warehouse, records = or_scratch(warehouse, spark), BREED_RECORDS.read(spark, data_dir)
+    warehouse, records = or_scratch(warehouse, spark), BREED_RECORDS.read(spark, data)
     days = Calendar.of(records).days
     merge_dimension(records, warehouse, days[:-1])
     return merge_dimension(records, warehouse, days[-1:])
 
 
-def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_change_feed(spark: SparkSession, data: Data) -> DataFrame:
     """The breeds added, removed or changed each day, and the columns that changed."""
-    return history.breed_changes(*history_and_calendar(spark, data_dir))
+    return history.breed_changes(*history_and_calendar(spark, data))
 
 
 def weight_distribution_by_day(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The weight-class mart for every snapshot day, with each class's gain or loss."""
-    mart = history.weight_distribution_by_day(*history_and_calendar(spark, data_dir))
+    mart = history.weight_distribution_by_day(*history_and_calendar(spark, data))
     return or_scratch(warehouse, spark).replace("weight_distribution_by_day", mart)
 
 
-def weight_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_class_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """How many breeds stayed in or moved between weight classes from one snapshot to the next."""
-    return history.weight_class_transitions(*history_and_calendar(spark, data_dir))
+    return history.weight_class_transitions(*history_and_calendar(spark, data))
 
 
-def life_span_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def life_span_rank_moves(spark: SparkSession, data: Data) -> DataFrame:
     """Where each breed began and now stands in the life-span ranking, and its best and worst."""
-    return history.life_span_rank_moves(breed_history(spark, data_dir))
+    return history.life_span_rank_moves(breed_history(spark, data))
 
 
-def trend_by_day_and_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_by_day_and_group(spark: SparkSession, data: Data) -> DataFrame:
     """Whether life span falls with height within each breed group, day after day."""
-    return history.trend_by_day_and_group(breed_history(spark, data_dir))
+    return history.trend_by_day_and_group(breed_history(spark, data))

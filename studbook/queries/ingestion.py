@@ -7,26 +7,26 @@ from studbook.jobs.ingest import ingest_responses
 from studbook.operators.rows import flatten_structs
 from studbook.plans import fetching, landing
 from studbook.queries.shared import or_scratch, unpacked_raw_folder
-from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES
+from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES, Data
 from studbook.sources.raw_folder import RawFolder
 from studbook.sources.warehouse import Warehouse
 
 
 def validate_payloads(
-    spark: SparkSession, data_dir: str, min_records: int = fetching.MIN_RECORDS
+    spark: SparkSession, data: Data, min_records: int = fetching.MIN_RECORDS
 ) -> DataFrame:
     """Whether each body that came with HTTP 200 is malformed, no array, too short, or ok."""
-    return fetching.payload_statuses(API_RESPONSES.read(spark, data_dir), min_records)
+    return fetching.payload_statuses(API_RESPONSES.read(spark, data), min_records)
 
 
-def fetch_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_run_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """How each fetch run ended, after how many attempts and how much time."""
-    return fetching.run_outcomes(API_RESPONSES.read(spark, data_dir))
+    return fetching.run_outcomes(API_RESPONSES.read(spark, data))
 
 
 def ingest_daily_snapshots(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     raw: RawFolder | None = None,
     warehouse: Warehouse | None = None,
     min_records: int = fetching.MIN_RECORDS,
@@ -36,36 +36,36 @@ def ingest_daily_snapshots(
     Sizes and digests are read back from the files. ``response_id`` is null for a file that was not
     fetched again. Without ``raw``, the job works on an unpacked copy of ``raw_files``.
     """
-    raw = raw or unpacked_raw_folder(spark, data_dir)
-    responses = API_RESPONSES.read(spark, data_dir)
+    raw = raw or unpacked_raw_folder(spark, data)
+    responses = API_RESPONSES.read(spark, data)
     stored = ingest_responses(responses, raw, or_scratch(warehouse, spark), min_records)
     files = landing.file_digests(raw.read()).join(stored, "file_path", "left")
     return files.select("file_path", "response_id", "n_bytes", "sha256")
 
 
-def detect_changed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_changed_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each snapshot file differs from its shard's one before, and by how many bytes."""
-    return landing.changed_snapshots(RAW_FILES.read(spark, data_dir))
+    return landing.changed_snapshots(RAW_FILES.read(spark, data))
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, data: Data) -> DataFrame:
     """The JSON keys and types sent each day, which loading everything as text would hide."""
-    return landing.schema_drift(RAW_FILES.read(spark, data_dir))
+    return landing.schema_drift(RAW_FILES.read(spark, data))
 
 
 def load_landing(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the landing table from all snapshot files, and give its rows with flat columns.
 
     If a file is broken the table is not replaced, but the other files' rows are still returned.
     """
-    load = landing_jobs.load_landing(RAW_FILES.read(spark, data_dir), or_scratch(warehouse, spark))
+    load = landing_jobs.load_landing(RAW_FILES.read(spark, data), or_scratch(warehouse, spark))
     return flatten_structs(load.records())
 
 
 def incremental_landing(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Merge new and rewritten files into the landing table, and tell what became of each file.
 
@@ -73,5 +73,5 @@ def incremental_landing(
     """
     warehouse = or_scratch(warehouse, spark)
     if warehouse.table("load_landing").current() is None:
-        landing_jobs.import_landing(BREED_RECORDS.read(spark, data_dir), warehouse)
-    return landing_jobs.merge_landing(RAW_FILES.read(spark, data_dir), warehouse).by_file()
+        landing_jobs.import_landing(BREED_RECORDS.read(spark, data), warehouse)
+    return landing_jobs.merge_landing(RAW_FILES.read(spark, data), warehouse).by_file()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studbook.plans import learning, temperament_types
 from studbook.plans.staging import trait_bridge
 from studbook.queries.shared import current_breeds, or_scratch
+from studbook.sources.inputs import Data
 from studbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,34 +24,34 @@ def _named(predictions: DataFrame, unit: str) -> DataFrame:
 
 
 def predict_life_span(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """A life span for every breed from its size, group and traits, also where it states none.
 
     The test error is logged and stored beside that of the line on height alone.
     """
-    predictions = learning.life_span_predictions(current_breeds(spark, data_dir))
+    predictions = learning.life_span_predictions(current_breeds(spark, data))
     _report("life_span_model_score", learning.regression_score(predictions), warehouse)
     return _named(predictions, "years")
 
 
 def predict_breed_group(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """A group for every breed from its size, traits, name and description.
 
     The test error is logged and stored beside that of always answering the commonest group.
     """
-    predictions = learning.breed_group_predictions(current_breeds(spark, data_dir))
+    predictions = learning.breed_group_predictions(current_breeds(spark, data))
     _report("breed_group_model_score", learning.classification_score(predictions), warehouse)
     return _named(predictions, "group")
 
 
-def learn_size_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_size_classes(spark: SparkSession, data: Data) -> DataFrame:
     """Five size classes found in weight and height together, beside the fixed weight classes."""
-    return learning.size_classes(current_breeds(spark, data_dir))
+    return learning.size_classes(current_breeds(spark, data))
 
 
-def learn_temperament_types(spark: SparkSession, data_dir: str, n_types: int = 8) -> DataFrame:
+def learn_temperament_types(spark: SparkSession, data: Data, n_types: int = 8) -> DataFrame:
     """A few types of temperament, named by their telling traits, and each breed's mix of them."""
-    return temperament_types.type_shares(trait_bridge(current_breeds(spark, data_dir)), n_types)
+    return temperament_types.type_shares(trait_bridge(current_breeds(spark, data)), n_types)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studbook.jobs import dashboard
-from studbook.jobs.build import build_unchecked
 from studbook.plans import marts
-from studbook.queries.shared import current_breeds, newest_records, or_scratch
+from studbook.queries.shared import built_target, current_breeds, or_scratch
+from studbook.sources.inputs import Data
 from studbook.sources.warehouse import Warehouse
 
 
@@ -15,56 +15,54 @@ def _publish(name: str, rows: DataFrame, warehouse: Warehouse | None) -> DataFra
 
 
 def weight_distribution(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """How breeds spread over the weight classes, from Toy to Giant, with weights and life spans."""
-    mart = marts.weight_distribution(current_breeds(spark, data_dir))
+    mart = marts.weight_distribution(current_breeds(spark, data))
     return _publish("weight_distribution", mart, warehouse)
 
 
 def longest_lived_ranking(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """All breeds from the longest life span to the shortest; equal ones share a rank."""
-    mart = marts.longest_lived_ranking(current_breeds(spark, data_dir))
+    mart = marts.longest_lived_ranking(current_breeds(spark, data))
     return _publish("longest_lived_ranking", mart, warehouse)
 
 
 def height_lifespan_pairs(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Height against life span for each breed that has both, shortest breed first."""
-    mart = marts.height_lifespan_pairs(current_breeds(spark, data_dir))
+    mart = marts.height_lifespan_pairs(current_breeds(spark, data))
     return _publish("height_lifespan_pairs", mart, warehouse)
 
 
 def height_lifespan_correlation(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Whether taller breeds live shorter lives, as the correlation of the scatter points."""
-    pairs = marts.height_lifespan_pairs(current_breeds(spark, data_dir))
+    pairs = marts.height_lifespan_pairs(current_breeds(spark, data))
     mart = marts.height_lifespan_correlation(pairs)
     return _publish("height_lifespan_correlation", mart, warehouse)
 
 
-def height_lifespan_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def height_lifespan_trend(spark: SparkSession, data: Data) -> DataFrame:
     """The least-squares line to draw over the scatter plot, with its two ends."""
-    return marts.height_lifespan_trend(marts.height_lifespan_pairs(current_breeds(spark, data_dir)))
+    return marts.height_lifespan_trend(marts.height_lifespan_pairs(current_breeds(spark, data)))
 
 
-def joint_longest_lived(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_longest_lived(spark: SparkSession, data: Data) -> DataFrame:
     """All breeds that tie for the longest life span."""
-    return marts.joint_longest_lived(current_breeds(spark, data_dir))
+    return marts.joint_longest_lived(current_breeds(spark, data))
 
 
 def dashboard_headline(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The number of breeds, the day of the data and the correlation, read from stored marts.
 
     A given ``warehouse`` is only read. Without one, the marts are first built from the data.
     """
-    if warehouse is None:
-        warehouse = Warehouse.scratch(spark)
-        build_unchecked(newest_records(spark, data_dir), warehouse)
+    warehouse, _ = built_target(spark, data, warehouse)
     return dashboard.headline(warehouse)

@@ -4,54 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studbook.plans import profiling
 from studbook.queries.shared import breed_history, history_and_calendar
-from studbook.sources.inputs import BREED_RECORDS
+from studbook.sources.inputs import BREED_RECORDS, Data
 
 
-def parse_life_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_life_spans(spark: SparkSession, data: Data) -> DataFrame:
     """Every spelling of a life span, with the bounds read from it and how often it occurs."""
-    return profiling.life_span_spellings(BREED_RECORDS.read(spark, data_dir))
+    return profiling.life_span_spellings(BREED_RECORDS.read(spark, data))
 
 
-def parse_measure_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_measure_ranges(spark: SparkSession, data: Data) -> DataFrame:
     """Every spelling of a weight or height, with the range read from it and how often it occurs."""
-    return profiling.measure_spellings(BREED_RECORDS.read(spark, data_dir))
+    return profiling.measure_spellings(BREED_RECORDS.read(spark, data))
 
 
-def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Nulls, blanks, padding, distinct values and the longest text of each field on each day."""
-    return profiling.column_profile(BREED_RECORDS.read(spark, data_dir))
+    return profiling.column_profile(BREED_RECORDS.read(spark, data))
 
 
-def dropped_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_field_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the five fields that staging drops were still constant, empty or copies each day."""
-    return profiling.dropped_field_audit(BREED_RECORDS.read(spark, data_dir))
+    return profiling.dropped_field_audit(BREED_RECORDS.read(spark, data))
 
 
-def rejected_trait_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_trait_tokens(spark: SparkSession, data: Data) -> DataFrame:
     """The temperament text that is left out of the bridge as prose."""
-    return profiling.rejected_trait_tokens(breed_history(spark, data_dir))
+    return profiling.rejected_trait_tokens(breed_history(spark, data))
 
 
-def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_snapshot_days(spark: SparkSession, data: Data) -> DataFrame:
     """The runs of dates on which a shard's snapshot did not reach the landing table."""
-    return profiling.missing_days(BREED_RECORDS.read(spark, data_dir))
+    return profiling.missing_days(BREED_RECORDS.read(spark, data))
 
 
-def adaptive_size_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+def adaptive_size_floor(spark: SparkSession, data: Data) -> DataFrame:
     """Each snapshot's size against its shard's recent sizes, to catch partial ones."""
-    return profiling.suspect_sizes(breed_history(spark, data_dir))
+    return profiling.suspect_sizes(breed_history(spark, data))
 
 
-def measure_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_drift_by_day(spark: SparkSession, data: Data) -> DataFrame:
     """How far the distributions of weight, height and life span moved from day to day."""
-    return profiling.measure_drift(*history_and_calendar(spark, data_dir))
+    return profiling.measure_drift(*history_and_calendar(spark, data))
 
 
-def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven percentiles of weight, height and life span per day, to a tenth of a percent in rank."""
-    return profiling.measure_quantiles(breed_history(spark, data_dir))
+def approx_measure_quantiles(spark: SparkSession, data: Data) -> DataFrame:
+    """Seven percentiles of weight, height and life span per day, to about 0.1 percent in rank."""
+    return profiling.measure_quantiles(breed_history(spark, data))
 
 
-def approx_distinct_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_breeds(spark: SparkSession, data: Data) -> DataFrame:
     """About how many different ids and names there are each day, and have been up to that day."""
-    return profiling.distinct_breed_estimates(breed_history(spark, data_dir))
+    return profiling.distinct_breed_estimates(breed_history(spark, data))

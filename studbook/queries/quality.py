@@ -4,45 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studbook.plans import quality
 from studbook.queries.shared import breed_history, current_breeds, history_and_calendar
-from studbook.sources.inputs import ALLOWED_VALUES, BREED_RECORDS
+from studbook.sources.inputs import ALLOWED_VALUES, BREED_RECORDS, Data
 
 
-def unreadable_integers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_integers(spark: SparkSession, data: Data) -> DataFrame:
     """The ids, life spans and picture sizes that would stop a build, with their files."""
-    return quality.unreadable_integers(BREED_RECORDS.read(spark, data_dir))
+    return quality.unreadable_integers(BREED_RECORDS.read(spark, data))
 
 
-def missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_required_fields(spark: SparkSession, data: Data) -> DataFrame:
     """The records without an id or without a name, with their files."""
-    return quality.missing_required_fields(breed_history(spark, data_dir))
+    return quality.missing_required_fields(breed_history(spark, data))
 
 
-def duplicate_breed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_breed_ids(spark: SparkSession, data: Data) -> DataFrame:
     """The ids listed more than once in a day; one variant means copies, more mean a conflict."""
-    return quality.duplicate_ids(BREED_RECORDS.read(spark, data_dir))
+    return quality.duplicate_ids(BREED_RECORDS.read(spark, data))
 
 
-def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unaccepted_values(spark: SparkSession, data: Data) -> DataFrame:
     """The values that ``allowed_values`` does not list for their field, and when they were seen."""
-    records, allowed = BREED_RECORDS.read(spark, data_dir), ALLOWED_VALUES.read(spark, data_dir)
+    records, allowed = BREED_RECORDS.read(spark, data), ALLOWED_VALUES.read(spark, data)
     return quality.unaccepted_values(records, allowed)
 
 
-def orphan_trait_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_trait_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The traits on record for breeds that have since left the catalogue."""
-    return quality.orphan_traits(breed_history(spark, data_dir), current_breeds(spark, data_dir))
+    return quality.orphan_traits(breed_history(spark, data), current_breeds(spark, data))
 
 
-def inverted_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverted_ranges(spark: SparkSession, data: Data) -> DataFrame:
     """The records with a range that runs backwards, such as a life span of ``15-12``."""
-    return quality.inverted_ranges(breed_history(spark, data_dir))
+    return quality.inverted_ranges(breed_history(spark, data))
 
 
-def reconcile_breed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_breed_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The ids that a staging table one snapshot behind would lack, or hold in excess, each day."""
-    return quality.keys_against_previous_day(*history_and_calendar(spark, data_dir))
+    return quality.keys_against_previous_day(*history_and_calendar(spark, data))
 
 
-def unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_mismatches(spark: SparkSession, data: Data) -> DataFrame:
     """The weights and heights whose metric and imperial values cannot both be right."""
-    return quality.unit_mismatches(breed_history(spark, data_dir))
+    return quality.unit_mismatches(breed_history(spark, data))

@@ -2,40 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studbook.jobs.build import build_unchecked
 from studbook.operators.snapshots import Calendar, latest_snapshot
 from studbook.plans.staging import stage_records
-from studbook.sources.inputs import BREED_RECORDS, RAW_FILES
+from studbook.sources.inputs import BREED_RECORDS, RAW_FILES, Data
 from studbook.sources.raw_folder import RawFolder
 from studbook.sources.warehouse import Warehouse
 
 
-def newest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_records(spark: SparkSession, data: Data) -> DataFrame:
     """The landing records of the newest day."""
-    return latest_snapshot(BREED_RECORDS.read(spark, data_dir))
+    return latest_snapshot(BREED_RECORDS.read(spark, data))
 
 
-def current_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_breeds(spark: SparkSession, data: Data) -> DataFrame:
     """The staged rows of the newest day."""
-    return stage_records(newest_records(spark, data_dir))
+    return stage_records(newest_records(spark, data))
 
 
-def breed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def breed_history(spark: SparkSession, data: Data) -> DataFrame:
     """The staged rows of all days."""
-    return stage_records(BREED_RECORDS.read(spark, data_dir))
+    return stage_records(BREED_RECORDS.read(spark, data))
 
 
-def history_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calendar]:
+def history_and_calendar(spark: SparkSession, data: Data) -> tuple[DataFrame, Calendar]:
     """The staged rows of all days, and the list of those days."""
-    records = BREED_RECORDS.read(spark, data_dir)
+    records = BREED_RECORDS.read(spark, data)
     return stage_records(records), Calendar.of(records)
 
 
-def unpacked_raw_folder(spark: SparkSession, data_dir: str) -> RawFolder:
+def unpacked_raw_folder(spark: SparkSession, data: Data) -> RawFolder:
     """The snapshots packed in ``raw_files`` as files in a new folder, for jobs that change them."""
     raw = RawFolder.scratch(spark)
-    raw.write(RAW_FILES.read(spark, data_dir).select("file_path", "payload"))
+    raw.write(RAW_FILES.read(spark, data).select("file_path", "payload"))
     return raw
 
 
+def built_target(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None
+) -> tuple[Warehouse, DataFrame | None]:
+    """``warehouse`` as it is, or else a scratch one built unchecked, with its landing records."""
+    if warehouse is not None:
+        return warehouse, None
+    warehouse, newest = Warehouse.scratch(spark), newest_records(spark, data)
+    build_unchecked(newest, warehouse)
+    return warehouse, newest
+
+
 def or_scratch(warehouse: Warehouse | None, spark: SparkSession) -> Warehouse:
     return warehouse or Warehouse.scratch(spark)

@@ -5,45 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from studbook.jobs import staging as staging_jobs
 from studbook.plans import staging
 from studbook.queries.shared import current_breeds, newest_records, or_scratch
-from studbook.sources.inputs import BREED_RECORDS
+from studbook.sources.inputs import BREED_RECORDS, Data
 from studbook.sources.warehouse import Warehouse
 
 
 def stage_breeds(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The newest day's records with clean text, numeric ranges, midpoints and weight classes.
 
     The rows replace the staging table unless that day holds an unreadable integer.
     """
-    newest = newest_records(spark, data_dir)
+    newest = newest_records(spark, data)
     return staging_jobs.replace_staging(newest, or_scratch(warehouse, spark))
 
 
 def stage_breed_traits(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The bridge table of one row per breed and trait, so that traits can be joined and counted."""
-    bridge = staging.trait_bridge(current_breeds(spark, data_dir))
+    bridge = staging.trait_bridge(current_breeds(spark, data))
     return or_scratch(warehouse, spark).replace("stage_breed_traits", bridge)
 
 
 def stage_history(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """All days staged and stored by day, with the newest as the view ``current_breeds``."""
-    records = BREED_RECORDS.read(spark, data_dir)
+    records = BREED_RECORDS.read(spark, data)
     return staging_jobs.replace_history(records, or_scratch(warehouse, spark))
 
 
-def sex_specific_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def sex_specific_ranges(spark: SparkSession, data: Data) -> DataFrame:
     """The weights and heights of males and females, which staging merges into one range."""
-    return staging.ranges_by_sex(newest_records(spark, data_dir))
+    return staging.ranges_by_sex(newest_records(spark, data))
 
 
 def guarded_publish(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Serve the last day that passes the staging checks, and tell why others were refused."""
-    records = BREED_RECORDS.read(spark, data_dir)
+    records = BREED_RECORDS.read(spark, data)
     return staging_jobs.publish_last_good_day(records, or_scratch(warehouse, spark))

@@ -3,21 +3,25 @@
 Given the same ``warehouse`` again, a stream takes in only the files that were added since.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studbook.plans.fetching import latest_accepted
 from studbook.plans.history import STATE
 from studbook.plans.landing import file_digests
 from studbook.queries.shared import or_scratch
-from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES
+from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES, Data
 from studbook.sources.raw_folder import RawFolder
 from studbook.sources.warehouse import Warehouse
 from studbook.streaming import files, records, responses
 
+log = logging.getLogger(__name__)
+
 
 def stream_ingest_snapshots(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     raw: RawFolder | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
@@ -27,52 +31,54 @@ def stream_ingest_snapshots(
     """
     warehouse = or_scratch(warehouse, spark)
     raw = raw or RawFolder(spark, warehouse.path("raw"))
-    responses.start_ingest(API_RESPONSES.stream(spark, data_dir), raw, warehouse).awaitTermination()
+    responses.start_ingest(API_RESPONSES.stream(spark, data), raw, warehouse).awaitTermination()
     days = latest_accepted(responses.verdict_log(warehouse).read())
     return days.join(file_digests(raw.read()), "file_path", "left").drop("file_path", "n_bytes")
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The source's successes, retries, failures and slowest answer, hour by hour."""
-    warehouse, arriving = or_scratch(warehouse, spark), API_RESPONSES.stream(spark, data_dir)
+    warehouse, arriving = or_scratch(warehouse, spark), API_RESPONSES.stream(spark, data)
     responses.start_fetch_health(arriving, warehouse).awaitTermination()
     return responses.fetch_health(warehouse).read()
 
 
 def stream_stage_new_files(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Stage each snapshot file as it appears, and give the main columns of the history."""
     warehouse = or_scratch(warehouse, spark)
-    files.start_staging(RAW_FILES.stream(spark, data_dir), warehouse).awaitTermination()
+    files.start_staging(RAW_FILES.stream(spark, data), warehouse).awaitTermination()
+    if n_broken := files.broken_files(warehouse).count():
+        log.warning("%d broken files gave no rows; see the view live_broken_files.", n_broken)
     history = files.staged_history(warehouse)
     return history.select("run_date", "source_file", "breed_id", *STATE, "weight_class")
 
 
 def stream_breed_dimension(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Each breed's latest known state, whatever the order in which its records arrive."""
-    warehouse, arriving = or_scratch(warehouse, spark), BREED_RECORDS.stream(spark, data_dir)
+    warehouse, arriving = or_scratch(warehouse, spark), BREED_RECORDS.stream(spark, data)
     records.start_breed_dimension(arriving, warehouse).awaitTermination()
     return records.breed_dimension(warehouse).read()
 
 
 def stream_weight_distribution(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The weight-class mart of the newest day of which any record has arrived."""
-    warehouse, arriving = or_scratch(warehouse, spark), BREED_RECORDS.stream(spark, data_dir)
+    warehouse, arriving = or_scratch(warehouse, spark), BREED_RECORDS.stream(spark, data)
     records.start_weight_distribution(arriving, warehouse).awaitTermination()
     return warehouse.read("live_weight_distribution").orderBy("weight_rank")
 
 
 def stream_quality_counters(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The staging checks of every day, so that a bad snapshot is known before a build meets it."""
-    warehouse, arriving = or_scratch(warehouse, spark), BREED_RECORDS.stream(spark, data_dir)
+    warehouse, arriving = or_scratch(warehouse, spark), BREED_RECORDS.stream(spark, data)
     records.start_quality_counters(arriving, warehouse).awaitTermination()
     return records.quality_counters(warehouse).read()

@@ -7,53 +7,54 @@ from pyspark.sql import DataFrame, SparkSession
 from studbook.plans import traits, vocabulary
 from studbook.plans.staging import trait_bridge
 from studbook.queries.shared import breed_history, current_breeds
+from studbook.sources.inputs import Data
 
 
-def trait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def trait_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Each trait's frequency and rank, and the mean size and life span of its breeds."""
-    return traits.trait_summary(current_breeds(spark, data_dir))
+    return traits.trait_summary(current_breeds(spark, data))
 
 
-def top_traits_by_weight_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_traits_by_weight_class(spark: SparkSession, data: Data) -> DataFrame:
     """The five commonest traits of each weight class, and how typical of the class they are."""
-    return traits.top_traits_by_weight_class(current_breeds(spark, data_dir))
+    return traits.top_traits_by_weight_class(current_breeds(spark, data))
 
 
-def trait_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def trait_pair_affinity(spark: SparkSession, data: Data) -> DataFrame:
     """The pairs of traits that three or more breeds share, with confidence and lift."""
-    return traits.pair_affinity(trait_bridge(current_breeds(spark, data_dir)))
+    return traits.pair_affinity(trait_bridge(current_breeds(spark, data)))
 
 
-def frequent_trait_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_trait_sets(spark: SparkSession, data: Data) -> DataFrame:
     """The sets of up to four traits that at least three breeds, and one in 500, have."""
-    return traits.frequent_trait_sets(current_breeds(spark, data_dir))
+    return traits.frequent_trait_sets(current_breeds(spark, data))
 
 
 def breeds_matching_traits(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     wanted: Sequence[str] = ("loyal", "friendly"),
     unwanted: Sequence[str] = ("stubborn", "aloof"),
 ) -> DataFrame:
     """The breeds with all wanted traits and no unwanted one, ranked by life span per class."""
-    return traits.breeds_matching(current_breeds(spark, data_dir), wanted, unwanted)
+    return traits.breeds_matching(current_breeds(spark, data), wanted, unwanted)
 
 
-def similar_breeds_by_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_breeds_by_traits(spark: SparkSession, data: Data) -> DataFrame:
     """For each breed, up to five others that share at least four fifths of their joint traits."""
-    return traits.similar_breeds(trait_bridge(current_breeds(spark, data_dir)))
+    return traits.similar_breeds(trait_bridge(current_breeds(spark, data)))
 
 
-def approx_frequent_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_traits(spark: SparkSession, data: Data) -> DataFrame:
     """The traits that make up a percent or more of all mentions ever, with estimated counts."""
-    return traits.dominant_traits(breed_history(spark, data_dir))
+    return traits.dominant_traits(breed_history(spark, data))
 
 
-def merge_trait_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_trait_synonyms(spark: SparkSession, data: Data) -> DataFrame:
     """The canonical trait of every misspelled, qualified or synonymous one, and the reason."""
-    return vocabulary.canonical_traits(trait_bridge(current_breeds(spark, data_dir)))
+    return vocabulary.canonical_traits(trait_bridge(current_breeds(spark, data)))
 
 
-def canonical_trait_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_trait_bridge(spark: SparkSession, data: Data) -> DataFrame:
     """The bridge table over canonical traits, in which all spellings of a trait count together."""
-    return vocabulary.canonical_bridge(trait_bridge(current_breeds(spark, data_dir)))
+    return vocabulary.canonical_bridge(trait_bridge(current_breeds(spark, data)))

@@ -6,16 +6,19 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from studbook.sources.folders import Folder
+
+_OWN_FOLDER = f"studbook-{uuid.uuid4().hex}"
+
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Applied to a session only where its owner has not set the key.
-READ_DEFAULTS = {
+DEFAULTS = {
     # Snapshots are half a megabyte each and compress thirtyfold. Spark's assumed cost of 4 MB a
     # file would leave tasks nearly empty on a raw folder and cores idle on a packed one.
     "spark.sql.files.openCostInBytes": "131072",
@@ -36,14 +39,15 @@ def session_builder(app_name: str = "studbook") -> SparkSession.Builder:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
-def apply_read_defaults(spark: SparkSession) -> None:
-    """Fill in ``READ_DEFAULTS`` without overriding anything the session already sets."""
-    for key, value in READ_DEFAULTS.items():
+def apply_defaults(spark: SparkSession) -> None:
+    """Fill in ``DEFAULTS`` without overriding anything the session already sets."""
+    for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -67,8 +71,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is put there lasts until the application ends."""
+    own = Folder(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    own.create_until_exit()
+    return f"{own.uri}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -84,10 +90,8 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit the Spark jobs of independent actions side by side, under the caller's job group."""
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+    """The results of independent actions, run side by side in the caller's job group."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -23,6 +23,12 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def create_until_exit(self) -> None:
+        """Create the folder and have it removed when the application ends, unless it exists."""
+        if not self.exists():
+            self._files.mkdirs(self._root)
+            self._files.deleteOnExit(self._root)
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         path = self._child(subfolder)

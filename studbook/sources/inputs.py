@@ -1,32 +1,50 @@
-"""The Parquet tables of a data folder, read at once or as a stream."""
+"""The four input tables, read at once or as a stream."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from studbook.session import apply_read_defaults
+from studbook.session import apply_defaults
 from studbook.sources import schemas
 
+Data = str | Mapping[str, DataFrame]
+"""A folder that has each table as ``<name>.parquet``, or the tables themselves by name."""
+
+
+class MissingInputError(LookupError):
+    """A query needs a table that it was not given."""
+
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table kept as ``<data folder>/<name>.parquet``, which is one file or a folder of them."""
+    """An input table. In a data folder it is one Parquet file or a folder of them."""
 
     name: str
     schema: StructType | str
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read(self, spark: SparkSession, data: Data) -> DataFrame:
         """All rows of the table."""
-        apply_read_defaults(spark)
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
-
-    def stream(self, spark: SparkSession, data_dir: str, **options: str | int) -> DataFrame:
-        """The rows as their files appear. ``options`` such as ``maxBytesPerTrigger`` pace them."""
-        apply_read_defaults(spark)
-        reader = spark.readStream.schema(self.schema).options(**options)
+        apply_defaults(spark)
+        if isinstance(data, Mapping):
+            return self._among(data)
+        return spark.read.schema(self.schema).parquet(f"{data}/{self.name}.parquet")
+
+    def stream(self, spark: SparkSession, data: Data) -> DataFrame:
+        """The rows as their files appear. A table that is given by name must be a stream."""
+        apply_defaults(spark)
+        if isinstance(data, Mapping):
+            if not self._among(data).isStreaming:
+                raise MissingInputError(f"The query needs {self.name} as a stream.")
+            return data[self.name]
         # The file source takes a folder or a glob; the braces let it take a single file too.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return spark.readStream.schema(self.schema).parquet(f"{data}/{{{self.name}.parquet}}")
+
+    def _among(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        if self.name not in tables:
+            raise MissingInputError(f"The query needs {self.name}, but has only {sorted(tables)}.")
+        return tables[self.name]
 
 
 BREED_RECORDS = InputTable("breed_records", schemas.LANDING)

@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studbook.functions.paths import RAW_PREFIX, SNAPSHOT_NAME, is_snapshot
-from studbook.session import apply_read_defaults, checkpointed, scratch_folder
+from studbook.session import apply_defaults, checkpointed, scratch_folder
 from studbook.sources.folders import Folder
 
 # The task functions below travel with the job, so executors need PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FILES_PER_TASK = 256
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = "file_path string, micros long"
 
@@ -38,7 +40,7 @@ class RawFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        apply_read_defaults(spark)
+        apply_defaults(spark)
         self.spark = spark
         self._folder = Folder(spark, path)
 
@@ -58,8 +60,9 @@ class RawFolder:
         def content(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return _contents(uri, paths)
 
-        snapshots = checkpointed(listing.where(is_snapshot("file_path")).repartition(n_tasks))
-        return _as_files(snapshots, F.col("file_path"), F.col("micros"), content("file_path"))
+        snapshots = checkpointed(listing.where(is_snapshot("file_path")))
+        dealt_out = snapshots.repartition(max(n_tasks, snapshots.count() // FILES_PER_TASK))
+        return _as_files(dealt_out, F.col("file_path"), F.col("micros"), content("file_path"))
 
     def stream(self, **options: str | int) -> DataFrame:
         """Each snapshot file once, when it first appears. Empty files are not seen."""
@@ -109,7 +112,8 @@ def _list(uri: str, folders: Batches, deep: bool) -> Batches:
     files, root = _connect(uri)
     for batch in folders:
         for folder in batch["file_path"]:
-            below = arrow_fs.FileSelector(_locate(root, folder), allow_not_found=True, recursive=deep)
+            path = _locate(root, folder)
+            below = arrow_fs.FileSelector(path, allow_not_found=True, recursive=deep)
             if found := [entry for entry in files.get_file_info(below) if entry.is_file == deep]:
                 paths = [RAW_PREFIX + posixpath.relpath(entry.path, root) for entry in found]
                 micros = [(entry.mtime_ns or 0) // 1000 for entry in found]
@@ -132,11 +136,12 @@ def _write(uri: str, batches: Batches) -> Batches:
             store_file(files, _locate(root, path), payload.as_buffer())
             for path, payload in zip(batch["file_path"], batch["payload"])
         ]
-        yield batch.drop_columns("payload").append_column("outcome", pa.array(outcomes, pa.string()))
+        receipts = batch.drop_columns("payload")
+        yield receipts.append_column("outcome", pa.array(outcomes, pa.string()))
 
 
 def store_file(files: arrow_fs.FileSystem, path: str, content: pa.Buffer) -> str:
-    """Put ``content`` at ``path`` in one step, unless it is there already, and tell which it was."""
+    """Put ``content`` at ``path`` in one step, unless it is there already; tell the outcome."""
     earlier = files.get_file_info(path)
     if earlier.is_file and earlier.size == content.size:
         with files.open_input_file(path) as stored:

@@ -26,8 +26,8 @@ def start_staging(
     Spark's file sink commits a batch as a whole. A broken file is noted in a partition of its own
     in the same commit, and the stream goes on.
     """
-    writer = stream_writer(_staged_entries(files), warehouse, "staging", every)
-    return writer.format("parquet").partitionBy("entry", "run_date").start(warehouse.path(*_HISTORY))
+    writer = stream_writer(_staged_entries(files), warehouse, "staging", every).format("parquet")
+    return writer.partitionBy("entry", "run_date").start(warehouse.path(*_HISTORY))
 
 
 def has_history(warehouse: Warehouse) -> bool:

@@ -12,7 +12,7 @@ from studbook.streaming.sinks import BatchLog, stream_writer
 
 
 def verdict_log(warehouse: Warehouse) -> BatchLog:
-    """Every response that ``start_ingest`` has seen, with ``ok`` or the reason for its rejection."""
+    """Every response that ``start_ingest`` has seen, with ``ok`` or why it was rejected."""
     return BatchLog.upserting(warehouse, "live_responses", ["response_id"])
 
 

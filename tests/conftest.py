@@ -16,7 +16,7 @@ def spark():
     session = (
         session_builder("studbook-tests")
         .master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "2g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.log.level", "ERROR")

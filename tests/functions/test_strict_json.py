@@ -6,9 +6,9 @@ import random
 from studbook.functions.strict_json import array_length, is_json
 from tests.comparing import assert_maps
 
-MALFORMED = [None, "", " ", "[1] junk", "[1] [2]", "[1]]", "[1],", "[1],[2]", "1],[2", "1,2", "[1,]"]
+MALFORMED = [None, "", " ", "[1] junk", "[1] [2]", "[1]]", "[1],", "[1],[2]", "1],[2"]
 MALFORMED += ["[{'a': 1}]", "[{a: 1}]", "[01]", "[1.]", '["a\tb"]', "\ufeff[1]", "[1]\x0c", '["a']
-MALFORMED += ['[1],[0]],"x":[[2]', "[1],[2]]}", "[/* note */]", '["\\x"]', "tru"]
+MALFORMED += ["1,2", "[1,]", '[1],[0]],"x":[[2]', "[1],[2]]}", "[/* note */]", '["\\x"]', "tru"]
 
 
 def test_only_one_whole_value_is_json(spark):
@@ -22,7 +22,8 @@ def test_array_length_counts_any_elements(spark):
 
 
 def test_damaged_documents_get_the_verdict_of_pythons_parser(spark):
-    rng, document = random.Random(0), '[{"id": 1, "w": {"m": "2-4"}}, [true, -1.5e3], "a\\"b", null]'
+    rng = random.Random(0)
+    document = '[{"id": 1, "w": {"m": "2-4"}}, [true, -1.5e3], "a\\"b", null]'
 
     def damaged() -> str:
         start = rng.randrange(len(document) + 1)

@@ -26,7 +26,8 @@ def test_space_separators_are_unicode_category_zs():
 
 def test_blank_to_null_trims_spaces_but_not_tabs(spark):
     cases = {None: None, "": None, "  ": None, "\u00a0": None, "\t": "\t", " a b ": "a b"}
-    assert_maps(spark, text.blank_to_null, cases | {"\u3000 é\n\u2003": "é\n", "\u200ba": "\u200ba"})
+    cases |= {"\u3000 é\n\u2003": "é\n", "\u200ba": "\u200ba", "a\u00a0": "a", "~a~": "~a~"}
+    assert_maps(spark, text.blank_to_null, cases)
 
 
 def test_tokens_are_trimmed_folded_and_distinct(spark):
@@ -114,7 +115,8 @@ def test_clock_times_ignore_the_sessions_summer_time(spark):
 
 
 def test_fingerprint_tells_where_a_null_is(spark):
-    rows = small_frame(spark, [("a", None), (None, "a"), ("a", ""), ("", "a")], "x string, y string")
+    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a")]
+    rows = small_frame(spark, pairs, "x string, y string")
     assert rows.select(fingerprint("x", "y")).distinct().count() == 4
 
 

@@ -54,7 +54,8 @@ def test_a_newer_day_supersedes_the_mart_even_if_it_is_unclassified(spark, wareh
 
 
 def test_a_watched_folder_is_staged_past_broken_files(raw, raw_dir, warehouse):
-    for new_files in ([raw_file("2", [breed(1)]), raw_file("3", "{}")], [raw_file("1", [breed(2)])]):
+    on_time, late = [raw_file("2", [breed(1)]), raw_file("3", "{}")], [raw_file("1", [breed(2)])]
+    for new_files in (on_time, late):
         put_files(raw_dir, *new_files)
         files.start_staging(raw.stream(maxFilesPerTrigger=1), warehouse).awaitTermination()
     assert rows_of(files.staged_history(warehouse), "breed_id", "run_date") == [(1, "2"), (2, "1")]

@@ -8,6 +8,9 @@ from tests.comparing import assert_matches_definition
 
 EXACT = [name for name in QUERIES if has_definition(name)]
 
+# The trend is one row of nulls, and so is the correlation, which fails a check.
+ONE_ROW_WITHOUT_DATA = ["robust_lifespan_trend", "failed_check_rows"]
+
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_the_catalogue(spark, data_root, name):
@@ -26,4 +29,4 @@ def test_on_empty_tables(spark, empty_data, name):
     if name in EXACT:
         assert_matches_definition(result, name, empty_data)
     else:
-        assert result.count() == (name == "robust_lifespan_trend")
+        assert result.count() == (name in ONE_ROW_WITHOUT_DATA)

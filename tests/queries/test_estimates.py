@@ -45,7 +45,8 @@ def test_no_dominant_trait_is_missed(spark, data_dir, history):
     exact = history.traits.explode().value_counts()
     shares = exact / exact.sum()
     found = traits.approx_frequent_traits(spark, str(data_dir)).toPandas().set_index("trait_key")
-    assert set(shares.index[shares >= 0.01]) <= set(found.index) <= set(shares.index[shares >= 0.008])
+    required, allowed = (set(shares.index[shares >= least]) for least in (0.01, 0.008))
+    assert required <= set(found.index) <= allowed
     assert (found.total_mentions == exact.sum()).all()
     assert (found.est_mentions - exact[found.index]).abs().max() <= 0.001 * exact.sum()
 

@@ -85,7 +85,8 @@ def test_planted_temperament_types_are_found(spark):
     rng = random.Random(8)
     planted = [[f"{kind}{i}" for i in range(5)] for kind in ("bold", "calm", "keen")]
     records = [
-        breed(i, temperament=",".join(["loyal", *rng.sample(planted[i % 3], 3)])) for i in range(300)
+        breed(i, temperament=",".join(["loyal", *rng.sample(planted[i % 3], 3)]))
+        for i in range(300)
     ]
     bridge = trait_bridge(staged(spark, *records, breed(-1, temperament="one of a kind")))
     found = temperament_types.type_shares(bridge, n_types=3).toPandas()

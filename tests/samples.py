@@ -93,15 +93,18 @@ def put_files(raw_dir: Path, *files: dict) -> None:
 
 ODD_INTEGERS = [None, "", " ", " 7 ", "+7", "007", "6.5", "-2.5", "7.", ".5", "1e3", "n/a", "\t8\n"]
 ODD_INTEGERS += ["\u00a09", "٣", "2147483647.5", "9223372036854775807", "9223372036854775808"]
-ODD_TEXTS = [None, "", "  ", "\u00a0", "\t", " Elm\u3000", "Elm", "elm", "Élm", "Elms", "El🐕", "El\uffee"]
+ODD_TEXTS = [None, "", "  ", "\u00a0", "\t", " Elm\u3000"]
+ODD_TEXTS += ["Elm", "elm", "Élm", "Elms", "El🐕", "El\uffee"]
 ODD_LIFE_SPANS = [None, " ", "12", "15-12", "12 - 15", "10.5-12", "10-12-14", "12-15 years", "-12"]
 ODD_LIFE_SPANS += ["\u20039-11\u00a0", "9\u00a0-11", "10–12", "11-11", "8-10", "13-14"]
-ODD_MEASURES = [None, "", "unknown", "5", "10.", "25-20", "4,5-6", ".5", "up to 45", "20–25 kg", "-3"]
-ODD_MEASURES += ["Male: 30-36; Female: 26-32", "\u00a0FEMALE: 7;3;\u2003male: n/a", "\tMale: 2; 9"]
-ODD_TRAITS = ["loyal", "LOYAL", " Friendly", "friendly\u00a0", "aloof", "calm", "\tcalm", "élan", ""]
-ODD_TRAITS += ["very loyal", "bold", "x" * 30, "🐕" * 31]
+ODD_MEASURES = [None, "", "unknown", "5", "10.", "25-20", "4,5-6", ".5", "up to 45", "-3"]
+ODD_MEASURES += ["20–25 kg", "Male: 30-36; Female: 26-32"]
+ODD_MEASURES += ["\u00a0FEMALE: 7;3;\u2003male: n/a", "\tMale: 2; 9"]
+ODD_TRAITS = ["loyal", "LOYAL", " Friendly", "friendly\u00a0", "aloof", "calm", "\tcalm"]
+ODD_TRAITS += ["élan", "", "very loyal", "bold", "x" * 30, "🐕" * 31]
 ODD_PAYLOADS = [None, "", " ", "null", "0", '"busy"', '{"id": 1}', "[]", "[1,]", "[{'id': 1}]"]
-ODD_PAYLOADS += ['[{"id": 1}', "[1] junk", "[1] [2]", "<html></html>", "[null]", '[{"weight": "9"}]']
+ODD_PAYLOADS += ['[{"id": 1}', "[1] junk", "[1] [2]", "<html></html>"]
+ODD_PAYLOADS += ["[null]", '[{"weight": "9"}]']
 
 
 def odd_record(rng: random.Random) -> dict:
@@ -145,7 +148,8 @@ def write_odd_data(data_dir: Path, seed: int = 0) -> None:
     drifted = [{"id": 5, "ID": 6, "name": True, "origin": ["XA"], "image": {"dpi": {"x": 1}}}, {}]
     files = [raw_file("2026-03-10", text or "", f"x{i}") for i, text in enumerate(ODD_PAYLOADS)]
     files += [raw_file(day, pool) for day in ("2026-02-01", "2026-03-09", "2026-03-11")]
-    files += [raw_file("2026-03-02", []), raw_file("2026-03-08", "[{"), raw_file("2026-03-12", drifted)]
+    files += [raw_file("2026-03-02", []), raw_file("2026-03-08", "[{")]
+    files += [raw_file("2026-03-12", drifted)]
     files += [raw_file("2026-03-13", pool) | {"file_path": path_of("2026-03-13") + ".tmp"}]
     add_rows(data_dir, RAW_FILES, files)
 
@@ -165,7 +169,8 @@ def write_odd_data(data_dir: Path, seed: int = 0) -> None:
     ]
     add_rows(data_dir, API_RESPONSES, responses + rng.choices(responses, k=20))
 
-    rules = [("breed_group", "Spitz")] * 2 + [("country_code", " XB"), ("image.id", "x"), ("Name", "")]
+    rules = [("breed_group", "Spitz")] * 2 + [("country_code", " XB")]
+    rules += [("image.id", "x"), ("Name", "")]
     add_rows(data_dir, ALLOWED_VALUES, [{"field_name": f, "allowed_value": v} for f, v in rules])
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from studbook.jobs.views import register_views
 from studbook.operators.rows import small_frame
-from studbook.session import apply_read_defaults, shared_folder
+from studbook.session import apply_defaults, shared_folder
 from studbook.sources.tables import Table
 from studbook.sources.warehouse import NotBuiltError
 from tests.comparing import rows_of
@@ -82,5 +82,5 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_defaults_do_not_override_the_session(spark, configured):
     with configured({"spark.sql.files.openCostInBytes": "1000"}):
-        apply_read_defaults(spark)
+        apply_defaults(spark)
         assert spark.conf.get("spark.sql.files.openCostInBytes") == "1000"
