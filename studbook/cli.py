@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studbook.jobs import dashboard, releases
-from studbook.jobs.build import Build, build_warehouse, check_warehouse
+from studbook.jobs.build import Build, build_warehouse, check_warehouse, update_warehouse
 from studbook.jobs.ingest import ingest_responses
 from studbook.jobs.landing import merge_landing
 from studbook.jobs.views import register_views
@@ -22,8 +22,7 @@ from studbook.plans import marts
 from studbook.plans.fetching import MIN_RECORDS
 from studbook.queries.registry import QUERIES
 from studbook.session import apply_defaults, session_builder
-from studbook.sources import schemas
-from studbook.sources.inputs import MissingInputError
+from studbook.sources import inputs
 from studbook.sources.raw_folder import RawFolder
 from studbook.sources.warehouse import DEFAULT_TARGET, LAYER_OF, NotBuiltError, Warehouse
 from studbook.streaming import files, records, responses
@@ -61,7 +60,9 @@ def ingest(spark: SparkSession, args: Arguments) -> bool:
 def build(spark: SparkSession, args: Arguments) -> bool:
     """Rebuild and check landing, staging and marts from the raw folder."""
     warehouse, raw = _warehouse(spark, args), RawFolder(spark, args.raw)
-    return _passed(build_warehouse(raw.read(), warehouse, args.incremental), warehouse, args)
+    if args.incremental:
+        return _passed(update_warehouse(raw, warehouse), warehouse, args)
+    return _passed(build_warehouse(raw.read(), warehouse), warehouse, args)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> bool:
@@ -89,7 +90,7 @@ def deploy(spark: SparkSession, args: Arguments) -> bool:
 
 def merge(spark: SparkSession, args: Arguments) -> bool:
     """Merge new and rewritten raw files into the landing table."""
-    result = merge_landing(RawFolder(spark, args.raw).read(), _warehouse(spark, args))
+    result = merge_landing(RawFolder(spark, args.raw), _warehouse(spark, args))
     print(f"Files merged: {result.merged.count()}; broken: {result.n_broken}")
     return not result.n_broken
 
@@ -139,10 +140,10 @@ def stream(spark: SparkSession, args: Arguments) -> bool:
     if args.name == "staging":
         running = files.start_staging(RawFolder(spark, args.source).stream(), warehouse, args.every)
     elif args.name in RECORD_STREAMS:
-        arriving = spark.readStream.schema(schemas.LANDING).parquet(args.source)
+        arriving = inputs.BREED_RECORDS.stream_path(spark, args.source)
         running = RECORD_STREAMS[args.name](arriving, warehouse, args.every)
     else:
-        arriving = spark.readStream.schema(schemas.RESPONSES).parquet(args.source)
+        arriving = inputs.API_RESPONSES.stream_path(spark, args.source)
         if args.name == "ingest":
             raw = RawFolder(spark, args.raw or warehouse.path("raw"))
             running = responses.start_ingest(arriving, raw, warehouse, args.every, args.min_records)
@@ -166,7 +167,7 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 
 def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
-    return spark.read.schema(schemas.RESPONSES).parquet(args.responses)
+    return inputs.API_RESPONSES.read_path(spark, args.responses)
 
 
 def _live_inputs(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
@@ -178,7 +179,7 @@ def _live_inputs(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
     if args.responses:
         tables["api_responses"] = _responses(spark, args)
     if args.allowed:
-        tables["allowed_values"] = spark.read.schema(schemas.ALLOWED_VALUES).parquet(args.allowed)
+        tables["allowed_values"] = inputs.ALLOWED_VALUES.read_path(spark, args.allowed)
     return tables
 
 
@@ -250,6 +251,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     apply_defaults(spark)
     try:
         return 0 if args.run(spark, args) else 1
-    except (NotBuiltError, MissingInputError) as error:
+    except (NotBuiltError, inputs.MissingInputError) as error:
         print(error, file=sys.stderr)
         return 1

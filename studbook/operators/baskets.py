@@ -117,16 +117,16 @@ def frequent_sets(
         .withColumn("itemset", F.array("item"))
     )
     levels = [broadcast_if_small(frequent(singles))]
-    occurrences = (
-        checkpointed(
-            join_lookup(singles, levels[0], ["itemset"], "left_semi")
-            .groupBy("basket", "copies")
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
-            .drop("basket")
-        )
-        .select("items", "copies", F.posexplode("items").alias("last", "item"))
-        .withColumn("itemset", F.array("item"))
+    # Without their rare items, more baskets are equal.
+    pruned = checkpointed(
+        join_lookup(singles, levels[0], ["itemset"], "left_semi")
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .groupBy("items")
+        .agg(F.sum("copies").alias("copies"))
     )
+    occurrences = pruned.select("*", F.posexplode("items").alias("last", "item"))
+    occurrences = occurrences.withColumn("itemset", F.array("item"))
     for size in range(2, max_size + 1):
         occurrences = _add_later_item(occurrences)
         if size == max_size:

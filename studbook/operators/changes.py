@@ -49,22 +49,28 @@ def validity_periods(states: DataFrame, calendar: Calendar, key: str) -> DataFra
     )
 
 
+def distinct_over_days(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each distinct row once per ``block``, with the set of its ``days`` in place of its day."""
+    dated = _with_day_bits(history, calendar)
+    variants = dated.groupBy(*history.drop("run_date").columns, "block")
+    return variants.agg(F.bit_or("days").alias("days"))
+
+
 def change_feed(
-    history: DataFrame, calendar: Calendar, key: str, tracked: Sequence[str]
+    variants: DataFrame, calendar: Calendar, key: str, tracked: Sequence[str]
 ) -> DataFrame:
     """Which keys were ``added``, ``removed`` or ``changed`` since the snapshot day before.
 
-    A key may have any number of rows a day; a column has changed if its set of values has. No two
-    days are joined and no set is collected. Each value of each key gets the set of days on which
-    it occurs, and a change is a day on which some value comes or goes.
+    ``variants`` comes from ``distinct_over_days``. A key may have any number of rows a day; a
+    column has changed if its set of values has. No two days are joined and no set is collected.
+    Each value of each key gets the set of days on which it occurs, and a change is a day on which
+    some value comes or goes.
     """
     # A constant beside the tracked values comes and goes exactly when the key does.
     hashes = F.array(*map(value_hash, tracked), F.lit(0).cast("long"))
-    rows = history.where(F.isnotnull(key)).select(key, "run_date", hashes.alias("hashes"))
-    variants = _with_day_bits(rows, calendar).groupBy(key, "block", "hashes")
     values = (
-        variants.agg(F.bit_or("days").alias("days"))
-        .select(key, "block", "days", F.posexplode("hashes").alias("column_no", "hash"))
+        variants.where(F.isnotnull(key))
+        .select(key, "block", "days", F.posexplode(hashes).alias("column_no", "hash"))
         .groupBy(key, "block", "column_no", "hash")
         .agg(F.bit_or("days").alias("days"))
     )

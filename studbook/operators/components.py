@@ -4,11 +4,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studbook.operators.joins import join_lookup
-from studbook.session import checkpointed
+from studbook.session import scratch_table
 
 # Contraction goes on until no more than this many edges, 4 MB of them, are left.
 MAX_RESIDUAL_EDGES = 250_000
@@ -42,6 +42,8 @@ def connected_components(
 
     In each pass every node merges into the neighbour with the least hash. That shrinks any graph,
     a long chain too, by a constant factor, so the number of passes is logarithmic in its size.
+    Each pass is written as a table. A checkpoint would keep Spark's estimate of its size, a product
+    that has three times as many digits after every pass.
     """
     edges = _distinct_edges(edges)
     passes: list[DataFrame] = []
@@ -53,25 +55,26 @@ def connected_components(
         edges = _distinct_edges(edges)
         passes.append(leaders)
 
-    labels = checkpointed(_label_residue(edges))
+    labels = scratch_table(_label_residue(edges))
     for leaders in reversed(passes):
         known = join_lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = checkpointed(known.select("node", F.coalesce("label", "leader").alias("label")))
+        labels = scratch_table(known.select("node", F.coalesce("label", "leader").alias("label")))
     return labels
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(ordered.where(F.col("a") < F.col("b")).distinct())
+    return scratch_table(ordered.where(F.col("a") < F.col("b")).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(column: str):
+    def lot(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     better_end = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
-    return checkpointed(offers.groupBy("node").agg(F.min_by("offer", lot("offer")).alias("leader")))
+    leader = F.min_by("offer", lot("offer")).alias("leader")
+    return scratch_table(offers.groupBy("node").agg(leader))
 
 
 def _label_residue(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from studbook.operators.joins import join_lookup
 
+BLOCK_LENGTH = 128
+
 
 def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     """Pairs of rows whose ``text`` differs by one inserted, deleted or replaced character.
@@ -17,12 +19,7 @@ def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     is that of the characters and of the answer, however alike the other texts are.
     """
     named = texts.withColumn("text_id", F.xxhash64(text))
-    cut = F.shiftright("slot", 1)
-    before = F.substr(text, F.lit(1), cut)
-    after = F.substr(text, cut + 1 + F.col("slot").bitwiseAND(1))
-    patterns = named.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text)))).select(
-        F.xxhash64(before, after).alias("pattern"), "text_id"
-    )
+    patterns = _wildcard_patterns(named.select("text_id", F.col(text).alias("text")))
     # Spark estimates the patterns as no more numerous than the texts, and would broadcast them.
     pairs = (
         patterns.toDF("pattern", "id_a")
@@ -38,3 +35,24 @@ def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     return pairs.where(F.levenshtein(F.col("a")[text], F.col("b")[text], 1) == 1).select(
         F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second")
     )
+
+
+def _wildcard_patterns(texts: DataFrame) -> DataFrame:
+    """The hash of each ``pattern`` with its ``text_id``.
+
+    ``added`` is 1 where the wildcard stands between characters and 0 where it replaces one. What
+    lies outside the wildcard's block is hashed once for the whole block, so long texts stay cheap.
+    """
+    added, start, cut = F.col("added"), F.col("start"), F.col("cut")
+    pattern_length, in_block = F.length("text") + added, BLOCK_LENGTH - added
+    outside = F.xxhash64(F.left("text", start), F.substr("text", start + in_block + 1))
+    starts = F.sequence(F.lit(0), pattern_length - 1, F.lit(BLOCK_LENGTH))
+    blocks = (
+        texts.withColumn("added", F.explode(F.lit([0, 1])))
+        .where(pattern_length > 0)
+        .withColumn("start", F.explode(starts))
+        .withColumns({"outside": outside, "block": F.substr("text", start + 1, in_block)})
+    )
+    pattern = F.xxhash64("outside", F.left("block", cut), F.substr("block", cut + 2 - added))
+    cuts = F.explode(F.sequence(F.lit(0), F.length("block") + added - 1))
+    return blocks.withColumn("cut", cuts).select(pattern.alias("pattern"), "text_id")

@@ -3,13 +3,26 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studbook.functions.hashing import value_hash
 from studbook.functions.statistics import intercept, pearson, slope
-from studbook.operators.changes import change_feed, daily_states, validity_periods
+from studbook.operators.changes import (
+    change_feed,
+    daily_states,
+    distinct_over_days,
+    validity_periods,
+)
 from studbook.operators.ranking import rank_by
 from studbook.operators.rows import complete_cases
 from studbook.operators.snapshots import Calendar
 from studbook.plans.marts import HEIGHT, LIFE_SPAN, WEIGHT, weight_class_totals, with_class_shares
-from studbook.plans.staging import WEIGHT_CLASSES
+from studbook.plans.staging import (
+    NUMBER_TEXTS,
+    STAGED_COLUMNS,
+    TEXT_SOURCES,
+    WEIGHT_CLASSES,
+    with_clean_texts,
+    with_numbers,
+)
 
 # What versions and dimensions record of a breed. Of conflicting rows, the greatest tuple counts.
 STATE = ["breed_name", "breed_group", LIFE_SPAN, WEIGHT, HEIGHT]
@@ -20,10 +33,18 @@ def version_history(history: DataFrame, calendar: Calendar) -> DataFrame:
     return validity_periods(daily_states(history, "breed_id", STATE), calendar, "breed_id")
 
 
-def breed_changes(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """The breeds added, removed or changed each day, over every staged column."""
-    tracked = history.drop("breed_id", "run_date", "source_file").columns
-    return change_feed(history, calendar, "breed_id", tracked)
+def breed_changes(records: DataFrame) -> DataFrame:
+    """The breeds added, removed or changed each day, over every staged column.
+
+    Few landing records differ from the day before, so numbers are parsed only for distinct ones.
+    Texts are replaced by their hashes before those are found.
+    """
+    calendar = Calendar.of(records)
+    hashed_texts = (value_hash(column).alias(column) for column in TEXT_SOURCES)
+    abridged = with_clean_texts(records).select("run_date", *NUMBER_TEXTS, *hashed_texts)
+    variants = with_numbers(distinct_over_days(abridged, calendar))
+    tracked = [c for c in STAGED_COLUMNS if c not in ("breed_id", "run_date", "source_file")]
+    return change_feed(variants, calendar, "breed_id", tracked)
 
 
 def _latest_states(rows: DataFrame, first: str, last: str, name: str, count: Column) -> DataFrame:

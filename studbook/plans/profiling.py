@@ -24,14 +24,10 @@ from studbook.sources.schemas import LEAF_FIELDS, MEASURE_FIELDS
 DOG_SPECIES_ID = "2"
 
 
-def _field_values(records: DataFrame, fields: Sequence[str], *columns: str) -> DataFrame:
-    values = {field: F.col(field) for field in fields}
-    return records.select(*columns, stacked(values, "field_name", "value"))
-
-
 def _spellings(records: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
     """``n_records`` per field and cleaned text. Counting comes first, so each is cleaned once."""
-    as_stored = _field_values(records, fields).groupBy("field_name", "value").count()
+    values = stacked({field: F.col(field) for field in fields}, "field_name", "value")
+    as_stored = records.select(values).groupBy("field_name", "value").count()
     cleaned = as_stored.groupBy("field_name", blank_to_null("value").alias(name))
     return complete_cases(cleaned.agg(F.sum("count").alias("n_records")), name)
 
@@ -77,12 +73,13 @@ def column_profile(records: DataFrame) -> DataFrame:
     }
     dated = records.withColumn("run_date", run_date_of("source_file"))
     per_value = (
-        _field_values(dated, LEAF_FIELDS, "run_date")
+        dated.select("run_date", F.posexplode(F.array(*LEAF_FIELDS)).alias("field_no", "value"))
         .withColumn("cleaned", trim_spaces("value"))
-        .groupBy("run_date", "field_name", F.when(cleaned != "", fingerprint(cleaned)).alias("key"))
+        .groupBy("run_date", "field_no", F.when(cleaned != "", fingerprint(cleaned)).alias("key"))
         .agg(*(c.alias(n) for n, c in counters.items()), F.max(F.length(value)).alias("length"))
     )
-    return per_value.groupBy("run_date", "field_name").agg(
+    field_name = F.get(F.lit(LEAF_FIELDS), "field_no").alias("field_name")
+    return per_value.groupBy("run_date", field_name).agg(
         *(F.sum(name).alias(name) for name in counters),
         F.count("key").alias("n_distinct"),
         F.max("length").alias("max_length"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,14 @@ INTEGERS = {
 }
 
 
+def _flat(field: str) -> str:
+    return field.replace(".", "_")
+
+
+# The texts that numbers are read from, lifted out of their structs so that scans can skip the rest.
+NUMBER_TEXTS = [_flat(field) for field in [*INTEGERS, *RANGES]]
+
+
 def stage_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per landing record, of whatever days are given, followed by ``keep``.
 
@@ -81,30 +90,43 @@ def stage_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     null. This is a plain projection, so it also applies to a stream, and a query pays only for
     the columns that it uses.
     """
-    for step in _staging_steps(records.sparkSession.sparkContext):
-        records = records.withColumns(step)
-    return records.selectExpr(*STAGED_COLUMNS, *keep)
+    return with_numbers(with_clean_texts(records)).selectExpr(*STAGED_COLUMNS, *keep)
+
+
+def with_clean_texts(records: DataFrame) -> DataFrame:
+    """The first half of staging: add ``run_date``, the staged texts and the ``NUMBER_TEXTS``."""
+    return records.withColumns(_expressions(records.sparkSession.sparkContext).texts)
+
+
+def with_numbers(cleaned: DataFrame) -> DataFrame:
+    """The second half of staging: add every column that comes from the ``NUMBER_TEXTS``."""
+    expressions = _expressions(cleaned.sparkSession.sparkContext)
+    return cleaned.withColumns(expressions.parsed).withColumns(expressions.derived)
+
+
+class _Expressions(NamedTuple):
+    texts: dict[str, Column]
+    parsed: dict[str, Column]
+    derived: dict[str, Column]
 
 
 @lru_cache(maxsize=1)
-def _staging_steps(_context: SparkContext) -> list[dict[str, Column]]:
-    """The columns that each step adds. They take many calls into the JVM, so they are kept."""
+def _expressions(_context: SparkContext) -> _Expressions:
+    """Building these takes thousands of calls into the JVM, so it is done once per context."""
     texts = {name: blank_to_null(field) for name, field in TEXT_SOURCES.items()}
-    texts["life_span"] = blank_to_null("life_span")
-    # Struct fields are lifted out first, so that the scan can leave out the unused ones.
     texts |= {_flat(field): F.col(field) for field in [*INTEGERS, *MEASURE_FIELDS]}
+    texts |= {"life_span": blank_to_null("life_span"), "run_date": run_date_of("source_file")}
 
     parsed = {name: read_integer(F.col(_flat(f)), kind) for f, (name, kind) in INTEGERS.items()}
     parsed |= zip(RANGES["life_span"], integer_range(F.col("life_span")))
     parsed |= {_flat(field): extract_numbers(_flat(field)) for field in MEASURE_FIELDS}
-    parsed["run_date"] = run_date_of("source_file")
 
     bounds = {field: envelope(_flat(field)) for field in MEASURE_FIELDS}
     derived = {name: end for field in bounds for name, end in zip(RANGES[field], bounds[field])}
     bounds["life_span"] = tuple(map(F.col, RANGES["life_span"]))
     derived |= {name: midpoint(*bounds[field]) for name, field in MIDPOINTS.items()}
     derived["weight_class"] = WEIGHT_CLASSES.label_of(derived["weight_avg_kg"])
-    return [texts, {name: computed_once(value) for name, value in parsed.items()}, derived]
+    return _Expressions(texts, {name: computed_once(c) for name, c in parsed.items()}, derived)
 
 
 def breed_id() -> Column:
@@ -179,7 +201,3 @@ def ranges_by_sex(records: DataFrame) -> DataFrame:
         .select("breed_id", "sex", *map(numbers_for_sex, MEASURE_FIELDS))
         .select("breed_id", "sex", *bounds)
     )
-
-
-def _flat(field: str) -> str:
-    return field.replace(".", "_")

@@ -33,7 +33,7 @@ def upsert_breed_dimension(
 
 def snapshot_change_feed(spark: SparkSession, data: Data) -> DataFrame:
     """The breeds added, removed or changed each day, and the columns that changed."""
-    return history.breed_changes(*history_and_calendar(spark, data))
+    return history.breed_changes(BREED_RECORDS.read(spark, data))
 
 
 def weight_distribution_by_day(

@@ -8,7 +8,7 @@ from studbook.operators.rows import flatten_structs
 from studbook.plans import fetching, landing
 from studbook.queries.shared import or_scratch, unpacked_raw_folder
 from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES, Data
-from studbook.sources.raw_folder import RawFolder
+from studbook.sources.raw_folder import PackedFolder, RawFolder
 from studbook.sources.warehouse import Warehouse
 
 
@@ -74,4 +74,5 @@ def incremental_landing(
     warehouse = or_scratch(warehouse, spark)
     if warehouse.table("load_landing").current() is None:
         landing_jobs.import_landing(BREED_RECORDS.read(spark, data), warehouse)
-    return landing_jobs.merge_landing(RAW_FILES.read(spark, data), warehouse).by_file()
+    raw = PackedFolder(RAW_FILES.read(spark, data))
+    return landing_jobs.merge_landing(raw, warehouse).by_file()

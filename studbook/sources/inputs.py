@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from studbook.session import apply_defaults
 from studbook.sources import schemas
 
+# A stream works off a backlog in batches of this size, so that a failure repeats no more.
+MAX_BATCH_BYTES = 256 * 1024**3
+
 Data = str | Mapping[str, DataFrame]
 """A folder that has each table as ``<name>.parquet``, or the tables themselves by name."""
 
@@ -29,7 +32,10 @@ class InputTable:
         apply_defaults(spark)
         if isinstance(data, Mapping):
             return self._among(data)
-        return spark.read.schema(self.schema).parquet(f"{data}/{self.name}.parquet")
+        return self.read_path(spark, f"{data}/{self.name}.parquet")
+
+    def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(path)
 
     def stream(self, spark: SparkSession, data: Data) -> DataFrame:
         """The rows as their files appear. A table that is given by name must be a stream."""
@@ -39,7 +45,11 @@ class InputTable:
                 raise MissingInputError(f"The query needs {self.name} as a stream.")
             return data[self.name]
         # The file source takes a folder or a glob; the braces let it take a single file too.
-        return spark.readStream.schema(self.schema).parquet(f"{data}/{{{self.name}.parquet}}")
+        return self.stream_path(spark, f"{data}/{{{self.name}.parquet}}")
+
+    def stream_path(self, spark: SparkSession, path: str) -> DataFrame:
+        reader = spark.readStream.schema(self.schema)
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
     def _among(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         if self.name not in tables:

@@ -14,11 +14,13 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studbook.functions.paths import RAW_PREFIX, SNAPSHOT_NAME, is_snapshot
-from studbook.session import apply_defaults, checkpointed, scratch_folder
+from studbook.operators.joins import broadcast_if_small
+from studbook.session import apply_defaults, checkpointed, scratch_folder, scratch_table
+from studbook.sources import schemas
 from studbook.sources.folders import Folder
 
 # The task functions below travel with the job, so executors need PyArrow but not this package.
@@ -27,7 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FILES_PER_TASK = 256
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_LISTING = "file_path string, micros long"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,32 +50,39 @@ class RawFolder:
         """A new, empty raw folder in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "raw"))
 
-    def read(self) -> DataFrame:
-        """The snapshot files that exist now. A file is opened only if its payload is used."""
+    def listing(self) -> DataFrame:
+        """``file_path`` and ``written_at`` of the snapshot files that exist now."""
         uri, n_tasks = self._folder.uri, self.spark.sparkContext.defaultParallelism
         top = self.spark.range(0, 1, numPartitions=1).select(F.lit(RAW_PREFIX).alias("file_path"))
-        shards = top.mapInArrow(partial(_list, uri, deep=False), _LISTING)
-        listing = shards.repartition(n_tasks).mapInArrow(partial(_list, uri, deep=True), _LISTING)
+        shards = top.mapInArrow(partial(_list, uri, deep=False), schemas.FILE_LISTING)
+        files = shards.repartition(n_tasks).mapInArrow(partial(_list, uri), schemas.FILE_LISTING)
+        return scratch_table(files.where(is_snapshot("file_path")))
+
+    def with_payloads(self, listing: DataFrame) -> DataFrame:
+        """The listed files with their ``payload``. Those filtered out later are never opened."""
+        uri, min_tasks = self._folder.uri, self.spark.sparkContext.defaultParallelism
 
         @F.arrow_udf("binary")
         def content(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return _contents(uri, paths)
 
-        snapshots = checkpointed(listing.where(is_snapshot("file_path")))
-        dealt_out = snapshots.repartition(max(n_tasks, snapshots.count() // FILES_PER_TASK))
-        return _as_files(dealt_out, F.col("file_path"), F.col("micros"), content("file_path"))
+        dealt_out = listing.repartition(max(min_tasks, listing.count() // FILES_PER_TASK))
+        return dealt_out.withColumn("payload", content("file_path").cast("string"))
+
+    def read(self) -> DataFrame:
+        """All snapshot files."""
+        return self.with_payloads(self.listing())
 
     def stream(self, **options: str | int) -> DataFrame:
-        """Each snapshot file once, when it first appears. Empty files are not seen."""
+        """``file_path`` and ``payload`` of each non-empty snapshot file, when it first appears."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=SNAPSHOT_NAME, **options)
-        below_folder = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{self._folder.depth}}}/(.*)"
-        return _as_files(
-            reader.load(self._folder.uri),
-            F.concat(F.lit(RAW_PREFIX), F.regexp_extract("path", below_folder, 1)),
-            F.unix_micros("modificationTime"),
-            F.col("content"),
-        ).where(is_snapshot("file_path"))
+        folder_uri = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{self._folder.depth}}}/"
+        files = reader.load(self._folder.uri).select(
+            F.regexp_replace("path", folder_uri, RAW_PREFIX).alias("file_path"),
+            F.col("content").cast("string").alias("payload"),
+        )
+        return files.where(is_snapshot("file_path"))
 
     def write(self, files: DataFrame) -> DataFrame:
         """Store each ``payload`` at its ``file_path``, which must be unique.
@@ -88,13 +96,17 @@ class RawFolder:
         return checkpointed(files.mapInArrow(partial(_write, self._folder.uri), receipts.schema))
 
 
-def _as_files(rows: DataFrame, path: Column, epoch_micros: Column, content: Column) -> DataFrame:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return rows.select(
-        path.alias("file_path"),
-        (epoch + epoch_micros * F.expr("interval 1 microsecond")).alias("written_at"),
-        content.cast("string").alias("payload"),
-    )
+class PackedFolder:
+    """A raw folder that is kept as a table of ``(file_path, written_at, payload)``."""
+
+    def __init__(self, files: DataFrame) -> None:
+        self._files = files.where(is_snapshot("file_path"))
+
+    def listing(self) -> DataFrame:
+        return self._files.select("file_path", "written_at")
+
+    def with_payloads(self, listing: DataFrame) -> DataFrame:
+        return self._files.join(broadcast_if_small(listing), "file_path", "left_semi")
 
 
 def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -107,7 +119,7 @@ def _locate(root: str, file_path: pa.StringScalar) -> str:
     return f"{root}/{file_path.as_py().removeprefix(RAW_PREFIX)}"
 
 
-def _list(uri: str, folders: Batches, deep: bool) -> Batches:
+def _list(uri: str, folders: Batches, deep: bool = True) -> Batches:
     """All files below each folder if ``deep``, else the folders directly in it."""
     files, root = _connect(uri)
     for batch in folders:
@@ -117,7 +129,8 @@ def _list(uri: str, folders: Batches, deep: bool) -> Batches:
             if found := [entry for entry in files.get_file_info(below) if entry.is_file == deep]:
                 paths = [RAW_PREFIX + posixpath.relpath(entry.path, root) for entry in found]
                 micros = [(entry.mtime_ns or 0) // 1000 for entry in found]
-                yield pa.record_batch({"file_path": paths, "micros": micros})
+                written_at = pa.array(micros, pa.timestamp("us"))
+                yield pa.record_batch({"file_path": paths, "written_at": written_at})
 
 
 def _contents(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -42,7 +42,8 @@ def _text_field(name: str, keys: tuple[str, ...] = ()) -> StructField:
 RECORD = StructType([_text_field(name, keys) for name, keys in RECORD_FIELDS.items()])
 LANDING = StructType([*RECORD, _text_field("source_file")])
 
-RAW_FILES = "file_path string, written_at timestamp_ntz, payload string"
+FILE_LISTING = "file_path string, written_at timestamp_ntz"
+RAW_FILES = f"{FILE_LISTING}, payload string"
 
 RESPONSES = (
     "response_id bigint, run_id bigint, shard string, started_at timestamp_ntz, attempt_no int, "

@@ -35,8 +35,8 @@ class Version:
     schema: StructType
     folders: dict[str, str]
     """The folder of each partition value; an unpartitioned table has one, under the empty text."""
-    follows: int
-    """The number of the version that was current when this one was begun."""
+    number: int
+    """Counts from 1. Of two drafts with the same number, only one can be published."""
     origin: str
     """Names the last write that replaced the whole table."""
     notes: dict = field(default_factory=dict)
@@ -58,6 +58,11 @@ class Version:
         """The rows with the greatest partition value, compared as text."""
         return self.read(sorted(self.folders)[-1:])
 
+    def revised(self, rows: DataFrame, emptied: Iterable[str] = ()) -> "Version":
+        """A draft with new partitions from ``rows``, without ``emptied``, otherwise the same."""
+        kept = {value: self.folders[value] for value in self.folders.keys() - set(emptied)}
+        return replace(self, folders=kept | self.table.draft(rows).folders, number=self.number + 1)
+
     def publish(self) -> "Version":
         """Make this the table's contents. Fails if another writer has published meanwhile."""
         pointer = {
@@ -66,7 +71,7 @@ class Version:
             "origin": self.origin,
             "notes": self.notes,
         }
-        self.table.folder.create_text(_pointer_name(self.follows + 1), json.dumps(pointer))
+        self.table.folder.create_text(_pointer_name(self.number), json.dumps(pointer))
         return self
 
 
@@ -85,21 +90,13 @@ class Table:
             return None
         pointer = json.loads(self.folder.read_text(_pointer_name(number)))
         schema = StructType.fromJson(pointer.pop("schema"))
-        return Version(self, schema, follows=number - 1, **pointer)
+        return Version(self, schema, number=number, **pointer)
 
     def draft(self, rows: DataFrame, **notes) -> Version:
         """Write ``rows`` where no reader of the table sees them until they are published."""
-        follows, write = self._last_number(), f"write=w{uuid.uuid4().hex}"
+        number, write = self._last_number() + 1, f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder.uri}/{write}", partitionBy=self.partition_by)
-        return Version(self, rows.schema, self._folders_of(write), follows, write, notes)
-
-    def replace_partitions(self, rows: DataFrame, emptied: Iterable[str] = ()) -> Version:
-        """Replace the partitions that occur in ``rows`` or ``emptied``; others keep their files."""
-        current, draft = self.current(), self.draft(rows)
-        if current is None:
-            return replace(draft, follows=0).publish()
-        kept = {value: current.folders[value] for value in current.folders.keys() - set(emptied)}
-        return replace(current, folders=kept | draft.folders, follows=current.follows + 1).publish()
+        return Version(self, rows.schema, self._folders_of(write), number, write, notes)
 
     def unused_folders(self) -> list[str]:
         """Replaced versions and refused drafts, which may be expired while no job is running."""

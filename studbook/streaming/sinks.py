@@ -26,6 +26,10 @@ def stream_writer(
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 class BatchLog:
     """A table with one partition per batch, read as the net effect of all batches.
 
@@ -55,9 +59,10 @@ class BatchLog:
         current = table.current()
         if current and len(current.folders) >= FOLD_AFTER_BATCHES:
             settled = self._fold(current.read(current.folders.keys() - {str(batch_id)}))
-            table.draft(settled.withColumn("batch_id", F.lit(_FOLDED).cast("long"))).publish()
-        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        return table.replace_partitions(numbered).read([str(batch_id)]).drop("batch_id")
+            current = table.draft(_numbered(settled, _FOLDED)).publish()
+        batch = _numbered(rows, batch_id)
+        draft = current.revised(batch) if current else table.draft(batch)
+        return draft.publish().read([str(batch_id)]).drop("batch_id")
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The net rows; ``where`` may narrow them by columns that ``fold`` groups on."""

@@ -14,6 +14,7 @@ from studbook.jobs.staging import (
     replace_staging,
 )
 from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES
+from studbook.sources.raw_folder import PackedFolder
 from tests.comparing import rows_of
 from tests.samples import NOON, breed, frame, landed, path_of, put_files, raw_file, response
 
@@ -54,7 +55,7 @@ MERGED_IDS = [("1",), ("3",), ("5",), ("5",), ("6",)]
 
 def test_merge_replaces_rows_by_file_and_rewrites_only_their_days(spark, warehouse, archived):
     import_landing(archived, warehouse)
-    merge = merge_landing(frame(spark, RAW_FILES, FILES), warehouse)
+    merge = merge_landing(PackedFolder(frame(spark, RAW_FILES, FILES)), warehouse)
     assert rows_of(merge.by_file()) == [
         (path_of("0"), "added", 0, 1, 1),
         (path_of("1"), "kept", 1, 1, 1),
@@ -69,15 +70,25 @@ def test_merge_replaces_rows_by_file_and_rewrites_only_their_days(spark, warehou
 
 def test_merge_takes_only_files_written_since_the_last(raw, raw_dir, warehouse, archived):
     put_files(raw_dir, *FILES)
-    first = merge_landing(raw.read(), warehouse)
-    assert merge_landing(raw.read(), warehouse).after.folders == first.after.folders
+    first = merge_landing(raw, warehouse)
+    assert merge_landing(raw, warehouse).after.folders == first.after.folders
 
     put_files(raw_dir, raw_file("1", [breed(7)]))
-    assert rows_of(merge_landing(raw.read(), warehouse).merged) == [(path_of("1"),)]
+    assert rows_of(merge_landing(raw, warehouse).merged) == [(path_of("1"),)]
     assert warehouse.read("broken_files").isEmpty()
 
     import_landing(archived, warehouse)
-    assert merge_landing(raw.read(), warehouse).merged.count() == len(FILES)
+    assert merge_landing(raw, warehouse).merged.count() == len(FILES)
+
+
+def test_merge_does_not_open_a_loaded_file_of_the_same_day(raw, raw_dir, warehouse, monkeypatch):
+    put_files(raw_dir, raw_file("1", [breed(1)]))
+    merge_landing(raw, warehouse)
+    put_files(raw_dir, raw_file("1", [breed(2)], shard="late"))
+    listing = raw.listing()
+    monkeypatch.setattr(raw, "listing", lambda: listing)
+    (raw_dir / "shard=a/run_date=1/breeds.json").unlink()
+    assert rows_of(merge_landing(raw, warehouse).after.read(), "id") == [("1",), ("2",)]
 
 
 @pytest.mark.parametrize("table", ["load_landing", "loaded_files"])
@@ -86,8 +97,8 @@ def test_a_stopped_merge_loses_and_doubles_nothing(
 ):
     import_landing(archived, warehouse)
     with stopped_before(table):
-        merge_landing(frame(spark, RAW_FILES, FILES), warehouse)
-    merge_landing(frame(spark, RAW_FILES, FILES), warehouse)
+        merge_landing(PackedFolder(frame(spark, RAW_FILES, FILES)), warehouse)
+    merge_landing(PackedFolder(frame(spark, RAW_FILES, FILES)), warehouse)
     assert rows_of(warehouse.read("load_landing"), "id") == MERGED_IDS
 
 

@@ -3,7 +3,13 @@ import random
 
 import pytest
 
-from studbook.operators.changes import DAYS_PER_BLOCK, change_feed, daily_states, validity_periods
+from studbook.operators.changes import (
+    DAYS_PER_BLOCK,
+    change_feed,
+    daily_states,
+    distinct_over_days,
+    validity_periods,
+)
 from studbook.operators.rows import small_frame
 from studbook.operators.snapshots import Calendar
 from tests.comparing import assert_same_rows, rows_of
@@ -41,5 +47,7 @@ def test_change_feed_matches_comparing_sets_day_by_day(spark, n_days):
             expected.append((later, key, "added" if new else "removed", None))
 
     rows = [(*place, *cell) for place, found in cells.items() for cell in found]
-    feed = change_feed(small_frame(spark, rows, SCHEMA), Calendar(spark, days), "key", ["b", "a"])
+    calendar = Calendar(spark, days)
+    variants = distinct_over_days(small_frame(spark, rows, SCHEMA), calendar)
+    feed = change_feed(variants, calendar, "key", ["b", "a"])
     assert_same_rows(rows_of(feed), expected)

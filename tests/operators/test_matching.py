@@ -82,9 +82,11 @@ def test_nearest_sets_are_exact(spark, monkeypatch, threshold, top, max_uncrowde
     assert_same_rows(rows_of(found), nearest_by_brute_force(sets, threshold, top))
 
 
-def test_one_edit_pairs_count_code_points(spark):
+@pytest.mark.parametrize("block_length", [2, 128])
+def test_one_edit_pairs_count_code_points(spark, monkeypatch, block_length):
+    monkeypatch.setattr("studbook.operators.edit_distance.BLOCK_LENGTH", block_length)
     texts = ["".join(t) for n in range(4) for t in itertools.product("aé\uffee🐕", repeat=n)]
-    texts += ["a" * 300 + "bc", "a" * 300 + "cb", "a" * 300 + "bd"]
+    texts += ["a" * 300 + "bc", "a" * 300 + "cb", "a" * 300 + "bd", "a" * 299 + "bd"]
 
     def one_apart(a: str, b: str) -> bool:
         if len(a) == len(b):

@@ -53,7 +53,7 @@ def test_partition_values_stay_text(spark, tmp_path):
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path):
     table = Table(spark, str(tmp_path), "run_date")
     before = table.draft(days(spark, ("1", 1), ("2", 2), ("3", 3))).publish()
-    after = table.replace_partitions(days(spark, ("2", 20), ("4", 40)), emptied=["3"])
+    after = before.revised(days(spark, ("2", 20), ("4", 40)), emptied=["3"]).publish()
     assert rows_of(table.current().read()) == [("1", 1), ("2", 20), ("4", 40)]
     assert after.folders["1"] == before.folders["1"]
     assert [Path(folder).name for folder in table.unused_folders()] == ["run_date=2", "run_date=3"]
