@@ -35,7 +35,7 @@ def publish_last_good_day(records: DataFrame, warehouse: Warehouse) -> DataFrame
     All days are judged in one pass. Only the last passing day is written, since it would replace
     the earlier ones at once; if none passes, the table stays as it was.
     """
-    faults = quality.daily_faults(quality.id_tallies(records))
+    faults = quality.daily_faults(quality.id_tallies(quality.fault_flags(records)))
     decisions = warehouse.replace("publish_decisions", quality.publish_decisions(faults))
     serving_date = decisions.agg(F.max("serving_date")).first()[0]
     if serving_date is not None:

@@ -6,6 +6,7 @@ from studbook.streaming import files, records, responses
 # Tables that are stored batch by batch, and must be read as the net effect of their batches.
 BATCH_LOGS = {
     "live_responses": responses.verdict_log,
+    "live_attempts": responses.attempt_log,
     "live_fetch_health": responses.fetch_health,
     "live_breed_dimension": records.breed_dimension,
     "live_id_tallies": records.id_tallies,

@@ -31,6 +31,9 @@ MIN_FEATURE_BREEDS = 3
 # Each regression weight is pulled to zero as hard as by this many breeds that show no effect.
 RIDGE_BREEDS = 30.0
 
+# The low end, middle and high end of a measure. Values beyond the ends are taken to be mistyped.
+USUAL_RANGE = [0.002, 0.5, 0.998]
+
 # Clustering ends when no centre is further than this from its mean, in standard deviations.
 CENTRE_TOLERANCE = 0.01
 
@@ -84,7 +87,7 @@ def life_span_predictions(staged: DataFrame) -> DataFrame:
         F.avg("actual").alias("mean"),
         slope("height", with_height).alias("slope"),
         intercept("height", with_height).alias("intercept"),
-        *(F.percentile_approx(c, [0.001, 0.5, 0.999]).alias(c) for c in ("height", "bulk")),
+        *(F.percentile_approx(c, USUAL_RANGE).alias(c) for c in ("height", "bulk", "actual")),
     ).first()
     line = F.lit(known.intercept) + F.lit(known.slope) * F.col("height")
     breeds = breeds.withColumn("baseline", F.coalesce(line, F.lit(known.mean)))
@@ -95,14 +98,19 @@ def life_span_predictions(staged: DataFrame) -> DataFrame:
     counted = _vectorizer(training, "tokens", MAX_TRAIT_FEATURES).transform(breeds)
     assembler = VectorAssembler(inputCols=[*sizes, "token_counts"], outputCol="features")
     examples = assembler.transform(counted.withColumns(sizes))
+    lessons = _split(examples, "train").withColumn("label", _usual("actual", known.actual))
     ridge = LinearRegression(
-        labelCol="actual",
         predictionCol="predicted",
         regParam=RIDGE_BREEDS / known.n,
         standardization=False,
         solver="normal",
     )
-    return ridge.fit(_split(examples, "train")).transform(examples)
+    return ridge.fit(lessons).transform(examples)
+
+
+def _usual(measure: str, quantiles: list[float]) -> Column:
+    low, _, high = quantiles
+    return F.when(F.isnotnull(measure), F.greatest(F.least(measure, F.lit(high)), F.lit(low)))
 
 
 def _scaled(size: str, quantiles: list[float] | None) -> Column:
@@ -110,8 +118,7 @@ def _scaled(size: str, quantiles: list[float] | None) -> Column:
     if not quantiles or quantiles[0] == quantiles[2]:
         return F.lit(None).cast("double")
     low, median, high = quantiles
-    usual = F.when(F.isnotnull(size), F.greatest(F.least(size, F.lit(high)), F.lit(low)))
-    return 10 * (usual - median) / (high - low)
+    return 10 * (_usual(size, quantiles) - median) / (high - low)
 
 
 def _size_features(height: Column, bulk: Column) -> dict[str, Column]:
@@ -197,7 +204,8 @@ def size_classes(staged: DataFrame) -> DataFrame:
     axes = {"x": finite_or_null(F.log1p(WEIGHT)), "y": finite_or_null(F.col(HEIGHT))}
     points = checkpointed(sized.groupBy(WEIGHT, HEIGHT, "weight_class").count())
 
-    spreads = sized.agg(*(F.when(varies(a), F.stddev_pop(a)) for a in axes.values())).first()
+    deviations = (F.when(varies(a), finite_or_null(F.stddev_pop(a))) for a in axes.values())
+    spreads = sized.agg(*deviations).first()
     scaled = {name: axes[name] / (spread or 1.0) for name, spread in zip(axes, spreads)}
     size_class = refine_clusters(
         complete_cases(points.withColumns(scaled), *scaled),

@@ -164,20 +164,23 @@ def unit_mismatches(history: DataFrame, tolerance: float = 0.25) -> DataFrame:
     )
 
 
-def id_tallies(records: DataFrame) -> DataFrame:
-    """``TALLIES`` per day and id. Those of separate batches can be added with ``add_tallies``."""
+def fault_flags(records: DataFrame) -> DataFrame:
+    """Each record's day, id and ``TALLIES``, which are 0 or 1; also works on a stream."""
     is_unreadable = reduce(lambda a, b: a | b, unreadable_fields().values())
     staged = stage_records(records.withColumn("is_unreadable", is_unreadable), ["is_unreadable"])
-    return staged.groupBy("run_date", "breed_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("breed_name")).alias("null_names"),
-        F.count_if(_is_inverted()).alias("inverted_rows"),
-        F.count_if("is_unreadable").alias("unreadable_rows"),
+    return staged.select(
+        "run_date",
+        "breed_id",
+        F.lit(1).alias("n_rows"),
+        F.isnull("breed_name").cast("int").alias("null_names"),
+        _is_inverted().cast("int").alias("inverted_rows"),
+        F.col("is_unreadable").cast("int").alias("unreadable_rows"),
     )
 
 
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("run_date", "breed_id").agg(*(F.sum(n).alias(n) for n in TALLIES))
+def id_tallies(flags: DataFrame) -> DataFrame:
+    """The sums of ``fault_flags``, or of earlier tallies, per day and id."""
+    return flags.groupBy("run_date", "breed_id").agg(*(F.sum(n).alias(n) for n in TALLIES))
 
 
 def daily_faults(tallies: DataFrame) -> DataFrame:

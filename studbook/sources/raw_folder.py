@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studbook.functions.paths import RAW_PREFIX, SNAPSHOT_NAME, is_snapshot
+from studbook.functions.paths import RAW_PREFIX, SNAPSHOT_NAME, is_snapshot, run_date_of
 from studbook.operators.joins import broadcast_if_small
 from studbook.session import apply_defaults, checkpointed, scratch_folder, scratch_table
 from studbook.sources import schemas
@@ -26,7 +26,7 @@ from studbook.sources.folders import Folder
 # The task functions below travel with the job, so executors need PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FILES_PER_TASK = 256
+FILES_PER_TASK = 1024
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -59,14 +59,18 @@ class RawFolder:
         return scratch_table(files.where(is_snapshot("file_path")))
 
     def with_payloads(self, listing: DataFrame) -> DataFrame:
-        """The listed files with their ``payload``. Those filtered out later are never opened."""
+        """The listed files with their ``payload``. Those filtered out later are never opened.
+
+        Names are dealt out in order of day, so a table can be written by day without a shuffle.
+        """
         uri, min_tasks = self._folder.uri, self.spark.sparkContext.defaultParallelism
 
         @F.arrow_udf("binary")
         def content(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return _contents(uri, paths)
 
-        dealt_out = listing.repartition(max(min_tasks, listing.count() // FILES_PER_TASK))
+        n_tasks = max(min_tasks, listing.count() // FILES_PER_TASK)
+        dealt_out = listing.repartitionByRange(n_tasks, run_date_of("file_path"), "file_path")
         return dealt_out.withColumn("payload", content("file_path").cast("string"))
 
     def read(self) -> DataFrame:

@@ -34,6 +34,7 @@ LAYERS = {
     },
     "live": {
         "live_responses": "batch_id",
+        "live_attempts": "batch_id",
         "live_fetch_health": "batch_id",
         "live_breed_dimension": "batch_id",
         "live_weight_distribution": None,

@@ -1,7 +1,6 @@
 """Streams over landing records, which may arrive in any order and split in any way."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studbook.operators.ranking import joint_greatest
@@ -45,7 +44,7 @@ def start_weight_distribution(
 
 def id_tallies(warehouse: Warehouse) -> BatchLog:
     """The counts per day and id behind ``quality_counters``."""
-    return BatchLog(warehouse, "live_id_tallies", quality.add_tallies)
+    return BatchLog(warehouse, "live_id_tallies", quality.id_tallies)
 
 
 def quality_counters(warehouse: Warehouse) -> BatchLog:
@@ -66,7 +65,8 @@ def start_quality_counters(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(tallies.add(quality.id_tallies(batch), batch_id))
-        faults = quality.daily_faults(tallies.read(F.col("run_date").isin(days)))
+        faults = quality.daily_faults(tallies.read(days))
         report.add(quality.fault_report(faults), batch_id)
 
-    return stream_writer(records, warehouse, "quality_counters", every).foreachBatch(count).start()
+    writer = stream_writer(quality.fault_flags(records), warehouse, "quality_counters", every)
+    return writer.foreachBatch(count).start()

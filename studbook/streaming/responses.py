@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studbook.operators.snapshots import distinct_days
-from studbook.plans.fetching import MIN_RECORDS, files_to_store, hourly_health, response_verdicts
+from studbook.plans import fetching
 from studbook.sources.raw_folder import RawFolder
 from studbook.sources.warehouse import Warehouse
 from studbook.streaming.sinks import BatchLog, stream_writer
@@ -21,7 +21,7 @@ def start_ingest(
     raw: RawFolder,
     warehouse: Warehouse,
     every: str | None = None,
-    min_records: int = MIN_RECORDS,
+    min_records: int = fetching.MIN_RECORDS,
 ) -> StreamingQuery:
     """Keep the raw folder at the latest accepted payload of each shard and day.
 
@@ -31,13 +31,18 @@ def start_ingest(
     verdicts = verdict_log(warehouse)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = verdicts.add(response_verdicts(batch, min_records), batch_id)
+        arrived = verdicts.add(fetching.response_verdicts(batch, min_records), batch_id)
         if days := distinct_days(arrived.where(F.col("verdict") == "ok")):
-            raw.write(files_to_store(batch, verdicts.read(F.col("run_date").isin(days))))
+            raw.write(fetching.files_to_store(batch, verdicts.read(days)))
 
     return stream_writer(responses, warehouse, "ingest", every).foreachBatch(store).start()
 
 
+def attempt_log(warehouse: Warehouse) -> BatchLog:
+    """The distinct attempts behind ``fetch_health``."""
+    return BatchLog.upserting(warehouse, "live_attempts", ["response_id"])
+
+
 def fetch_health(warehouse: Warehouse) -> BatchLog:
     """The table of hours that ``start_fetch_health`` keeps."""
     return BatchLog.upserting(warehouse, "live_fetch_health", ["hour_start"])
@@ -48,8 +53,14 @@ def start_fetch_health(
 ) -> StreamingQuery:
     """Keep the successes, retries and failures of every hour up to date.
 
-    There is no watermark, so that a response counts once however late it is delivered again. The
-    price is state of one id per response.
+    A response counts once however late it is delivered again, so no watermark could bound the
+    state. The attempts are kept in a table instead, and a batch counts its own days anew.
     """
-    writer = stream_writer(hourly_health(responses), warehouse, "fetch_health", every)
-    return writer.outputMode("update").foreachBatch(fetch_health(warehouse).add).start()
+    attempts, hours = attempt_log(warehouse), fetch_health(warehouse)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        days = distinct_days(attempts.add(batch.distinct(), batch_id))
+        hours.add(fetching.hourly_health(attempts.read(days)), batch_id)
+
+    writer = stream_writer(fetching.timed_attempts(responses), warehouse, "fetch_health", every)
+    return writer.foreachBatch(count).start()

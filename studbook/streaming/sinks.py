@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -59,13 +59,18 @@ class BatchLog:
         current = table.current()
         if current and len(current.folders) >= FOLD_AFTER_BATCHES:
             settled = self._fold(current.read(current.folders.keys() - {str(batch_id)}))
+            if "run_date" in settled.columns:
+                # Lets ``read`` skip the row groups of other days.
+                settled = settled.sortWithinPartitions("run_date")
             current = table.draft(_numbered(settled, _FOLDED)).publish()
         batch = _numbered(rows, batch_id)
         draft = current.revised(batch) if current else table.draft(batch)
         return draft.publish().read([str(batch_id)]).drop("batch_id")
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The net rows; ``where`` may narrow them by columns that ``fold`` groups on."""
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The net rows, or only those whose ``run_date`` is among ``days``."""
         version = self._warehouse.published(self._name)
-        rows = version.read() if where is None else version.read().where(where)
+        rows = version.read()
+        if days is not None:
+            rows = rows.where(F.col("run_date").isin(list(days)))
         return self._fold(rows) if len(version.folders) > 1 else rows.drop("batch_id")

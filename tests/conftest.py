@@ -12,13 +12,14 @@ from tests.samples import write_empty_data, write_odd_data
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone changes to summer time within the test data's days."""
+    """A session that refuses cross joins, in a zone whose clocks change within the data's days."""
     session = (
         session_builder("studbook-tests")
         .master("local[*]")
         .config("spark.driver.memory", "2g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.log.level", "ERROR")
         .getOrCreate()
     )
