@@ -25,6 +25,8 @@ DAMPINGS = [4.0**-power for power in (0, 1, 2, 3, 4, 5, 6, 8, 10, 15)]
 
 
 class HuberFit(NamedTuple):
+    """A line and its mean loss, or only the number of points if there is no line."""
+
     n_points: int
     slope: float | None = None
     intercept: float | None = None

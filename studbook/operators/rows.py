@@ -47,6 +47,7 @@ def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, with columns matched by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

@@ -8,10 +8,14 @@ from studbook.functions.statistics import intercept, pearson, slope
 from studbook.operators.joins import join_lookup
 from studbook.operators.ranking import joint_greatest, rank_by
 from studbook.operators.rows import complete_cases
-from studbook.plans.staging import WEIGHT_CLASSES
+from studbook.plans.staging import RANGES, WEIGHT_CLASSES
 
 HEIGHT, WEIGHT, LIFE_SPAN = "height_avg_cm", "weight_avg_kg", "life_span_avg_years"
 
+# The staged columns that any mart uses.
+SOURCE_COLUMNS = ["run_date", "breed_id", "breed_name", "breed_group", "weight_class"]
+SOURCE_COLUMNS += [HEIGHT, WEIGHT, LIFE_SPAN, *RANGES["life_span"], *RANGES["weight.metric"]]
+
 
 def weight_class_totals(staged: DataFrame) -> DataFrame:
     """Statistics per day and weight class, null included; also works on a stream."""

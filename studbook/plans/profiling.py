@@ -128,7 +128,7 @@ def rejected_trait_tokens(history: DataFrame) -> DataFrame:
 def missing_days(records: DataFrame) -> DataFrame:
     """Each shard's runs of dates without a snapshot, between the first and last date of any."""
     text = run_date_of("source_file")
-    date = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+    date = F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
     files = records.select("source_file").distinct().where(is_snapshot("source_file"))
     present = complete_cases(
         files.select(shard_of("source_file").alias("shard"), date.alias("day")), "day"

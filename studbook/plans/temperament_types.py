@@ -42,6 +42,7 @@ class Mixture:
     mentions: np.ndarray
 
     def rates(self) -> np.ndarray:
+        """The chance of each trait within each type."""
         smoothed = self.mentions + SMOOTHING
         return smoothed / smoothed.sum(axis=0)
 

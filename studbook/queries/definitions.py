@@ -12,6 +12,7 @@ _FOLDER = files(__package__) / "sql"
 
 
 def has_definition(name: str) -> bool:
+    """Whether SQL states the query. It does not for estimates, samples and learned models."""
     return (_FOLDER / f"{name}.sql").is_file()
 
 

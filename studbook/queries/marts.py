@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studbook.jobs import dashboard
 from studbook.plans import marts
-from studbook.queries.shared import built_target, current_breeds, or_scratch
+from studbook.queries.shared import current_breeds, or_scratch
 from studbook.sources.inputs import Data
 from studbook.sources.warehouse import Warehouse
 
@@ -64,5 +64,7 @@ def dashboard_headline(
 
     A given ``warehouse`` is only read. Without one, the marts are first built from the data.
     """
-    warehouse, _ = built_target(spark, data, warehouse)
+    if warehouse is None:
+        warehouse = Warehouse.scratch(spark)
+        dashboard.publish_headline_marts(current_breeds(spark, data), warehouse)
     return dashboard.headline(warehouse)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studbook.jobs.build import build_unchecked
 from studbook.operators.snapshots import Calendar, latest_snapshot
 from studbook.plans.staging import stage_records
 from studbook.sources.inputs import BREED_RECORDS, RAW_FILES, Data
@@ -38,16 +37,6 @@ def unpacked_raw_folder(spark: SparkSession, data: Data) -> RawFolder:
     return raw
 
 
-def built_target(
-    spark: SparkSession, data: Data, warehouse: Warehouse | None
-) -> tuple[Warehouse, DataFrame | None]:
-    """``warehouse`` as it is, or else a scratch one built unchecked, with its landing records."""
-    if warehouse is not None:
-        return warehouse, None
-    warehouse, newest = Warehouse.scratch(spark), newest_records(spark, data)
-    build_unchecked(newest, warehouse)
-    return warehouse, newest
-
-
 def or_scratch(warehouse: Warehouse | None, spark: SparkSession) -> Warehouse:
+    """The given warehouse, or else a new scratch one."""
     return warehouse or Warehouse.scratch(spark)

@@ -20,8 +20,9 @@ class Folder:
         """How many names lead from the root of the file system to this folder."""
         return self._root.depth()
 
-    def exists(self) -> bool:
-        return self._files.exists(self._root)
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or the named entry in it, exists."""
+        return self._files.exists(self._child(name))
 
     def create_until_exit(self) -> None:
         """Create the folder and have it removed when the application ends, unless it exists."""
@@ -37,6 +38,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
     def read_text(self, name: str) -> str:
+        """The whole of a small file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

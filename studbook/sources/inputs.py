@@ -35,6 +35,7 @@ class InputTable:
         return self.read_path(spark, f"{data}/{self.name}.parquet")
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        """The table from Parquet that is kept under any name."""
         return spark.read.schema(self.schema).parquet(path)
 
     def stream(self, spark: SparkSession, data: Data) -> DataFrame:
@@ -48,6 +49,7 @@ class InputTable:
         return self.stream_path(spark, f"{data}/{{{self.name}.parquet}}")
 
     def stream_path(self, spark: SparkSession, path: str) -> DataFrame:
+        """The table as a stream of the Parquet files that appear at ``path``."""
         reader = spark.readStream.schema(self.schema)
         return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 

@@ -7,6 +7,7 @@ pass over the empty ones, which have to be reported as broken.
 
 import posixpath
 import sys
+import time
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -97,7 +98,8 @@ class RawFolder:
         """
         files = files.where(is_snapshot("file_path"))
         receipts = files.drop("payload").withColumn("outcome", F.lit(None).cast("string"))
-        return checkpointed(files.mapInArrow(partial(_write, self._folder.uri), receipts.schema))
+        write = partial(_write, self._folder.uri, time.time_ns())
+        return checkpointed(files.mapInArrow(write, receipts.schema))
 
 
 class PackedFolder:
@@ -107,9 +109,11 @@ class PackedFolder:
         self._files = files.where(is_snapshot("file_path"))
 
     def listing(self) -> DataFrame:
+        """``file_path`` and ``written_at`` of the snapshot files."""
         return self._files.select("file_path", "written_at")
 
     def with_payloads(self, listing: DataFrame) -> DataFrame:
+        """The listed files with their ``payload``."""
         return self._files.join(broadcast_if_small(listing), "file_path", "left_semi")
 
 
@@ -146,24 +150,27 @@ def _contents(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                 yield pa.array([stored.read()], pa.binary())
 
 
-def _write(uri: str, batches: Batches) -> Batches:
+def _write(uri: str, started_ns: int, batches: Batches) -> Batches:
     files, root = _connect(uri)
     for batch in batches:
         outcomes = [
-            store_file(files, _locate(root, path), payload.as_buffer())
+            store_file(files, _locate(root, path), payload.as_buffer(), started_ns)
             for path, payload in zip(batch["file_path"], batch["payload"])
         ]
         receipts = batch.drop_columns("payload")
         yield receipts.append_column("outcome", pa.array(outcomes, pa.string()))
 
 
-def store_file(files: arrow_fs.FileSystem, path: str, content: pa.Buffer) -> str:
-    """Put ``content`` at ``path`` in one step, unless it is there already; tell the outcome."""
+def store_file(files: arrow_fs.FileSystem, path: str, content: pa.Buffer, started_ns: int) -> str:
+    """Put ``content`` at ``path`` in one step, unless it is there already; tell the outcome.
+
+    If it has only been there since the job started, a lost attempt of the same task put it there.
+    """
     earlier = files.get_file_info(path)
     if earlier.is_file and earlier.size == content.size:
         with files.open_input_file(path) as stored:
             if stored.read_buffer().equals(content):
-                return "unchanged"
+                return "unchanged" if earlier.mtime_ns < started_ns else "replaced"
     files.create_dir(posixpath.dirname(path))
     pending = f"{path}.{uuid.uuid4().hex}.tmp"
     with files.open_output_stream(pending) as stream:

@@ -12,6 +12,7 @@ Nothing is ever deleted; ``Table.unused_folders`` tells what may be expired.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
@@ -21,8 +22,6 @@ from pyspark.sql.types import StructType
 from studbook.operators.rows import small_frame
 from studbook.sources.folders import Folder
 
-_PUBLISHED = "_published"
-
 # Spark's folder name for an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -107,8 +106,15 @@ class Table:
         return [f"{self.folder.uri}/{folder}" for folder in folders if folder not in used]
 
     def _last_number(self) -> int:
-        pointers = [name for name in self.folder.names(_PUBLISHED) if name.endswith(".json")]
-        return int(pointers[-1].removesuffix(".json")) if pointers else 0
+        """Found by bisection, because a stream publishes far too many versions to list."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_pointer_name(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_free)
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.partition_by:
@@ -122,4 +128,4 @@ class Table:
 
 
 def _pointer_name(number: int) -> str:
-    return f"{_PUBLISHED}/{number:010d}.json"
+    return f"_published/{number:010d}.json"

@@ -77,12 +77,15 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def with_target(self, target: str) -> "Warehouse":
+        """Another target of the same warehouse."""
         return Warehouse(self.spark, self.root, target)
 
     def path(self, *names: str) -> str:
+        """A path within the target."""
         return "/".join([self.root, self.target, *names])
 
     def table(self, name: str) -> Table:
+        """One of the tables in ``LAYERS``, built or not."""
         layer = LAYER_OF[name]
         return Table(self.spark, self.path(layer, name), LAYERS[layer][name])
 
@@ -97,6 +100,7 @@ class Warehouse:
         return version
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table that must have been built."""
         return self.published(name).read()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

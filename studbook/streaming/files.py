@@ -31,6 +31,7 @@ def start_staging(
 
 
 def has_history(warehouse: Warehouse) -> bool:
+    """Whether ``start_staging`` has ever run in the target."""
     return Folder(warehouse.spark, warehouse.path(*_HISTORY)).exists()
 
 

@@ -137,6 +137,7 @@ def write_odd_data(data_dir: Path, seed: int = 0) -> None:
     with_ids = [record for record in pool if record["id"] in map(str, range(30))]
     records = [rng.choice(pool) | {"source_file": "loose/breeds.json"}]
     records += landed("2026-02-30", *sound_breeds()) + landed("2026-03-02", breed(1, kg=None))
+    records += landed("0000-01-01", breed(2))
     for day in ("2026-03-03", "2026-03-04", "2026-03-06"):
         records += landed(day, *rng.choices(with_ids, k=40), shard=rng.choice("ab"))
     for day, shard in (("2026-03-08", "a"), ("2026-03-09", "a"), ("2026-03-09", "c")):

@@ -50,11 +50,16 @@ def test_files_that_are_filtered_out_are_not_opened(raw, raw_dir):
     assert rows_of(files.where(F.col("file_path") == path_of("1")), "payload") == [("[1]",)]
 
 
+def test_a_retried_task_still_reports_the_change(tmp_path):
+    arguments = pyarrow.fs.LocalFileSystem(), str(tmp_path / "breeds.json"), pa.py_buffer(b"[1]")
+    assert [store_file(*arguments, started_ns=0) for _ in range(2)] == ["added", "replaced"]
+
+
 def test_a_stop_before_the_rename_leaves_the_previous_file(tmp_path):
     path = tmp_path / "breeds.json"
     path.write_text("[1]")
     dying = Mock(wraps=pyarrow.fs.LocalFileSystem())
     dying.move.side_effect = OSError
     with pytest.raises(OSError):
-        store_file(dying, str(path), pa.py_buffer(b"[2]"))
+        store_file(dying, str(path), pa.py_buffer(b"[2]"), started_ns=0)
     assert path.read_text() == "[1]"

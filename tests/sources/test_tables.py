@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -26,6 +27,14 @@ def test_a_draft_is_invisible_until_it_is_published(spark, tmp_path):
     assert first.read().count() == 1
 
 
+def test_the_last_of_many_versions_is_found(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    draft = table.draft(spark.range(1))
+    for number in range(1, 20):
+        replace(draft, number=number).publish()
+        assert table.current().number == number
+
+
 def test_a_write_that_dies_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.draft(spark.range(1)).publish()
