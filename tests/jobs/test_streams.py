@@ -9,7 +9,7 @@ import pytest
 from studbook.operators.rows import small_frame
 from studbook.queries import streams
 from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES
-from studbook.streaming import files, sinks
+from studbook.streaming import files, records, sinks
 from tests.comparing import assert_matches_definition, rows_of
 from tests.samples import add_rows, breed, landed, path_of, put_files, raw_file
 
@@ -69,3 +69,19 @@ def test_folding_old_batches_keeps_totals_when_batches_repeat(spark, warehouse,
         log.add(small_frame(spark, [(10**batch_id,)], "n long"), batch_id)
     assert rows_of(log.read()) == [(11111,)]
     assert len(warehouse.published("live_id_tallies").folders) <= 3
+
+
+def test_a_running_stream_takes_in_files_as_they_come(spark, warehouse, tmp_path):
+    add_rows(tmp_path, BREED_RECORDS, landed("2", breed(1, "New")))
+    arriving = BREED_RECORDS.stream(spark, str(tmp_path))
+    running = records.start_breed_dimension(arriving, warehouse, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        add_rows(tmp_path, BREED_RECORDS, landed("1", breed(1, "Old")))
+        # The first wait may end with a trigger that had listed the folder just before.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    dimension = records.breed_dimension(warehouse).read()
+    assert rows_of(dimension, "breed_name", "first_seen", "n_records") == [("New", "1", 2)]

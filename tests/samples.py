@@ -78,10 +78,11 @@ def staged(spark: SparkSession, *records: dict) -> DataFrame:
 
 
 def add_rows(data_dir: Path, table: InputTable, rows: list[dict]) -> None:
-    """Add one Parquet file to a table of a data folder."""
+    """Add one Parquet file to a table of a data folder. It appears whole, as streams need."""
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(_arrow(table, rows), pending := folder / "_pending")
+    pending.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def put_files(raw_dir: Path, *files: dict) -> None:
