@@ -6,8 +6,8 @@ from studbook.jobs import landing as landing_jobs
 from studbook.jobs.ingest import ingest_responses
 from studbook.operators.rows import flatten_structs
 from studbook.plans import fetching, landing
-from studbook.queries.shared import or_scratch, unpacked_raw_folder
-from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES, Data
+from studbook.queries.shared import or_scratch, unpacked_raw_folder, with_landing_table
+from studbook.sources.inputs import API_RESPONSES, RAW_FILES, Data
 from studbook.sources.raw_folder import PackedFolder, RawFolder
 from studbook.sources.warehouse import Warehouse
 
@@ -53,9 +53,7 @@ def schema_drift_report(spark: SparkSession, data: Data) -> DataFrame:
     return landing.schema_drift(RAW_FILES.read(spark, data))
 
 
-def load_landing(
-    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
-) -> DataFrame:
+def load_landing(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the landing table from all snapshot files, and give its rows with flat columns.
 
     If a file is broken the table is not replaced, but the other files' rows are still returned.
@@ -71,8 +69,6 @@ def incremental_landing(
 
     A warehouse that has no landing table yet starts from ``breed_records``.
     """
-    warehouse = or_scratch(warehouse, spark)
-    if warehouse.table("load_landing").current() is None:
-        landing_jobs.import_landing(BREED_RECORDS.read(spark, data), warehouse)
+    warehouse = with_landing_table(spark, data, warehouse)
     raw = PackedFolder(RAW_FILES.read(spark, data))
     return landing_jobs.merge_landing(raw, warehouse).by_file()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studbook.jobs.landing import import_landing
 from studbook.operators.snapshots import Calendar, latest_snapshot
 from studbook.plans.staging import stage_records
 from studbook.sources.inputs import BREED_RECORDS, RAW_FILES, Data
@@ -37,6 +38,14 @@ def unpacked_raw_folder(spark: SparkSession, data: Data) -> RawFolder:
     return raw
 
 
+def with_landing_table(spark: SparkSession, data: Data, warehouse: Warehouse | None) -> Warehouse:
+    """The warehouse, which starts from ``breed_records`` if it has no landing table yet."""
+    warehouse = or_scratch(warehouse, spark)
+    if warehouse.table("load_landing").current() is None:
+        import_landing(BREED_RECORDS.read(spark, data), warehouse)
+    return warehouse
+
+
 def or_scratch(warehouse: Warehouse | None, spark: SparkSession) -> Warehouse:
     """The given warehouse, or else a new scratch one."""
     return warehouse or Warehouse.scratch(spark)

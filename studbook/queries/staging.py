@@ -9,9 +9,7 @@ from studbook.sources.inputs import BREED_RECORDS, Data
 from studbook.sources.warehouse import Warehouse
 
 
-def stage_breeds(
-    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
-) -> DataFrame:
+def stage_breeds(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """The newest day's records with clean text, numeric ranges, midpoints and weight classes.
 
     The rows replace the staging table unless that day holds an unreadable integer.
@@ -28,9 +26,7 @@ def stage_breed_traits(
     return or_scratch(warehouse, spark).replace("stage_breed_traits", bridge)
 
 
-def stage_history(
-    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
-) -> DataFrame:
+def stage_history(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """All days staged and stored by day, with the newest as the view ``current_breeds``."""
     records = BREED_RECORDS.read(spark, data)
     return staging_jobs.replace_history(records, or_scratch(warehouse, spark))
