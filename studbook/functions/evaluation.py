@@ -20,3 +20,12 @@ def computed_once(expression: Column) -> Column:
     expression as one. Unused columns are still pruned down to the scan.
     """
     return F.when(F.spark_partition_id() >= 0, expression)
+
+
+def compiled_apart(expression: Column) -> Column:
+    """The same value, but a projection that needs it is not fused with the steps around it.
+
+    Fusing a scan, a filter and dozens of columns gives one method that is too long for the JVM to
+    compile. Spark does not fuse a projection that has a lambda in it.
+    """
+    return F.get(F.transform(F.array(expression), lambda value: value), 0)

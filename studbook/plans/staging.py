@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studbook.functions.bands import Bands
-from studbook.functions.evaluation import computed_once
+from studbook.functions.evaluation import compiled_apart, computed_once
 from studbook.functions.numbers import (
     envelope,
     extract_numbers,
@@ -116,6 +116,8 @@ def _expressions(_context: SparkContext) -> _Expressions:
     texts = {name: blank_to_null(field) for name, field in TEXT_SOURCES.items()}
     texts |= {_flat(field): F.col(field) for field in [*INTEGERS, *MEASURE_FIELDS]}
     texts |= {"life_span": blank_to_null("life_span"), "run_date": run_date_of("source_file")}
+    # Only queries that want every column read this one.
+    texts["history"] = compiled_apart(texts["history"])
 
     parsed = {name: read_integer(F.col(_flat(f)), kind) for f, (name, kind) in INTEGERS.items()}
     parsed |= zip(RANGES["life_span"], integer_range(F.col("life_span")))

@@ -20,11 +20,11 @@ _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 # Applied to a session only where its owner has not set the key.
 DEFAULTS = {
     # Snapshots are half a megabyte each and compress thirtyfold. Spark's assumed cost of 4 MB a
-    # file would leave tasks nearly empty on a raw folder and cores idle on a packed one.
+    # file would give one task 120 MB of JSON while other cores stand idle.
     "spark.sql.files.openCostInBytes": "131072",
     # A row can hold a whole snapshot, so the usual batch of 4,096 rows would take 2 GB.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # The JVM only interprets longer methods, and staging all thirty columns would generate one.
+    # The JVM only interprets longer methods, such as the one that fingerprints a whole record.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The last of two equal JSON keys wins, as it does when a snapshot is loaded.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -86,7 +86,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, for wide rows of which readers want few columns."""
+    """Like ``checkpointed``, but as Parquet: readers can skip columns and learn the true size."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from studbook.jobs.landing import import_landing
 from studbook.plans import fetching, landing, marts
 from studbook.queries.shared import current_breeds
-from studbook.sources.inputs import API_RESPONSES, RAW_FILES
+from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES
 from tests.comparing import executed_plan
 
 
@@ -28,6 +29,18 @@ def test_the_weight_mart_reads_three_fields_of_one_day_and_parses_once(spark, od
     assert "partial_count" in plan and "Python" not in plan
 
 
+def test_staging_all_columns_generates_only_methods_that_the_jvm_compiles(spark, odd_data, capsys):
+    current_breeds(spark, str(odd_data)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+def test_a_stored_landing_table_is_pruned_to_its_newest_day(spark, odd_data, warehouse, plan_of):
+    stored = import_landing(BREED_RECORDS.read(spark, str(odd_data)), warehouse).read()
+    plan = plan_of(current_breeds(spark, {"breed_records": stored}))
+    assert re.search(r"PartitionFilters: \[[^\]]*2026-03-09", plan)
+
+
 def test_ranking_does_not_shuffle_the_breeds(spark, odd_data, plan_of):
     plan = plan_of(marts.longest_lived_ranking(current_breeds(spark, str(odd_data))))
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
