@@ -74,21 +74,23 @@ def change_feed(
         .groupBy(key, "block", "column_no", "hash")
         .agg(F.bit_or("days").alias("days"))
     )
-    column = F.get(F.lit(list(tracked)), F.col("column_no"))
-    move = F.when(F.col("arrives"), "added").otherwise("removed")
+    column_no = F.col("column_no")
     changes = (
         _arrivals_and_departures(values, len(calendar.days))
         .groupBy("day_no", key)
         .agg(
-            F.max(F.when(column.isNull(), move)).alias("move"),
-            F.concat_ws(",", F.sort_array(F.collect_set(column))).alias("columns"),
+            F.max(F.when(column_no == len(tracked), F.col("arrives"))).alias("key_arrives"),
+            *(F.bool_or(column_no == number).alias(name) for number, name in enumerate(tracked)),
         )
     )
+    key_stays = F.isnull("key_arrives")
+    kind = F.when(key_stays, "changed").when(F.col("key_arrives"), "added").otherwise("removed")
+    names = F.concat_ws(",", *(F.when(F.col(name), name) for name in sorted(tracked)))
     return calendar.attach(changes, on="day_no").select(
         "run_date",
         key,
-        F.coalesce("move", F.lit("changed")).alias("change_kind"),
-        F.when(F.isnull("move"), F.col("columns")).alias("changed_columns"),
+        kind.alias("change_kind"),
+        F.when(key_stays, names).alias("changed_columns"),
     )
 
 
