@@ -138,7 +138,8 @@ def stream(spark: SparkSession, args: Arguments) -> bool:
     """Run a stream over a folder: of raw files for staging, else of Parquet files."""
     warehouse = _warehouse(spark, args)
     if args.name == "staging":
-        running = files.start_staging(RawFolder(spark, args.source).stream(), warehouse, args.every)
+        arriving = RawFolder(spark, args.source).stream(maxBytesPerTrigger=inputs.MAX_BATCH_BYTES)
+        running = files.start_staging(arriving, warehouse, args.every)
     elif args.name in RECORD_STREAMS:
         arriving = inputs.BREED_RECORDS.stream_path(spark, args.source)
         running = RECORD_STREAMS[args.name](arriving, warehouse, args.every)
