@@ -1,22 +1,15 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studbook.operators.joins import join_lookup
 from studbook.session import scratch_table
 
-# Contraction goes on until no more than this many edges, 4 MB of them, are left.
-MAX_RESIDUAL_EDGES = 250_000
 
-
-def clusters_by_shared_keys(
-    links: DataFrame, node: str, keys: Sequence[str], max_residual_edges: int = MAX_RESIDUAL_EDGES
-) -> DataFrame:
+def clusters_by_shared_keys(links: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """``cluster_id`` (the least node) and ``cluster_size`` of each node that shares a key.
 
     ``links`` pairs integer nodes with keys. The holders of a key are each tied to its least
@@ -28,38 +21,36 @@ def clusters_by_shared_keys(
         .where(F.col("hub") < F.col("last"))
     )
     edges = join_lookup(links, hubs, keys).select(F.col("hub").alias("a"), F.col(node).alias("b"))
-    labels = connected_components(edges, max_residual_edges)
+    labels = connected_components(edges)
     clusters = labels.groupBy("label").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return join_lookup(labels, clusters, ["label"]).drop("label").withColumnRenamed("node", node)
 
 
-def connected_components(
-    edges: DataFrame, max_residual_edges: int = MAX_RESIDUAL_EDGES
-) -> DataFrame:
-    """A ``label`` for each ``node`` of the edges ``(a, b)``, equal exactly within a component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``label`` for each ``node`` that an edge ``(a, b)`` ties to another: one of its component.
+
+    In each pass every node merges into its best neighbour, until no edge is left. In every other
+    pass the best is the one with the least hash. That shrinks any graph, a long chain too, by a
+    constant factor, so the number of passes is logarithmic in its size. In between it is the least
+    node, which collapses a star around its least node at once.
 
-    In each pass every node merges into the neighbour with the least hash. That shrinks any graph,
-    a long chain too, by a constant factor, so the number of passes is logarithmic in its size.
     Each pass is written as a table. A checkpoint would keep Spark's estimate of its size, a product
     that has three times as many digits after every pass.
     """
     edges = _distinct_edges(edges)
-    passes: list[DataFrame] = []
-    while edges.count() > max_residual_edges:
-        leaders = _choose_leaders(edges, seed=len(passes))
-        for end in ("a", "b"):
-            merged = join_lookup(edges, leaders.withColumnRenamed("node", end), [end])
-            edges = merged.drop(end).withColumnRenamed("leader", end)
-        edges = _distinct_edges(edges)
-        passes.append(leaders)
-
-    labels = scratch_table(_label_residue(edges))
+    passes = [_choose_leaders(edges, 0)]
+    while not (edges := _contract(edges, passes[-1])).isEmpty():
+        passes.append(_choose_leaders(edges, len(passes)))
+
+    labels = passes.pop().withColumnRenamed("leader", "label")
+    if not passes:
+        return labels
     for leaders in reversed(passes):
         known = join_lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = scratch_table(known.select("node", F.coalesce("label", "leader").alias("label")))
-    return labels
+        labels = known.select("node", F.coalesce("label", "leader").alias("label"))
+    return scratch_table(labels)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -67,9 +58,9 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return scratch_table(ordered.where(F.col("a") < F.col("b")).distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, number: int) -> DataFrame:
     def lot(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column)
+        return F.xxhash64(F.lit(number), column) if number % 2 else F.col(column)
 
     better_end = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
@@ -77,20 +68,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return scratch_table(offers.groupBy("node").agg(leader))
 
 
-def _label_residue(edges: DataFrame) -> DataFrame:
-    """Label the few edges that are left by pointer jumping, which saves some twenty passes."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, index = np.unique(np.hstack(ends).astype("int64"), return_inverse=True)
-        a, b = index.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node long, label long")
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        merged = join_lookup(edges, leaders.withColumnRenamed("node", end), [end])
+        edges = merged.drop(end).withColumnRenamed("leader", end)
+    return _distinct_edges(edges)

@@ -99,13 +99,12 @@ def test_one_edit_pairs_count_code_points(spark, monkeypatch, block_length):
     assert rows_of(found, "first.text", "second.text") == expected
 
 
-@pytest.mark.parametrize("max_residual_edges", [0, 40, 10_000])
-def test_clusters_follow_long_chains_and_hubs(spark, max_residual_edges):
+def test_clusters_follow_long_chains_and_hubs(spark):
     nodes = random.Random(5).sample(range(-(2**61), 2**61), 503)
     chain, star, couple, alone = nodes[:300], nodes[300:500], nodes[500:502], nodes[502]
     links = [(node, f"link {i + step}") for i, node in enumerate(chain) for step in (0, 1)]
     links += [(node, "hub") for node in star] + [(node, "pair") for node in couple * 2]
     table = small_frame(spark, [*links, (alone, "own"), (alone, "own")], "id long, key string")
-    found = clusters_by_shared_keys(table, "id", ["key"], max_residual_edges)
+    found = clusters_by_shared_keys(table, "id", ["key"])
     expected = [(node, min(group), len(group)) for group in (chain, star, couple) for node in group]
     assert rows_of(found) == sorted(expected)
