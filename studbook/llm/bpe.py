@@ -40,6 +40,10 @@ _LOCAL_NORMALISERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
+# After a space, these letters are one word and are normalised one by one under all such settings.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_PHRASE = re.compile(f" [{_PLAIN_LETTERS}]+")
+
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -144,6 +148,8 @@ class _Encoder:
         without_model = definition | {"model": model | {"vocab": {}, "merges": []}}
         splitter = Tokenizer.from_str(json.dumps(without_model | {"added_tokens": []}))
         self._normaliser, self._splitter = splitter.normalizer, splitter.pre_tokenizer
+        plain = re.findall(f"[ {_PLAIN_LETTERS}]", bytes(range(256)).decode("latin-1"))
+        self._plain_symbols = {ord(letter): "".join(self._words(letter)) for letter in plain}
         self._phrases = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -176,6 +182,8 @@ class _Encoder:
 
     def _words(self, phrase: str) -> list[str]:
         """The added tokens and, in byte-level symbols, the words of a phrase."""
+        if _PLAIN_PHRASE.fullmatch(phrase):
+            return [phrase.translate(self._plain_symbols)]
         words = []
         for part in self._added_pattern.split(phrase):
             if part in self._added:

@@ -68,7 +68,7 @@ class MergeTable:
         """The ids of each distinct word, as little-endian unsigned 32-bit integers."""
         encoded = {}
         last_tokens: list[int] = []
-        pending = [(0, edge) for edge in build_trie(set(words)).values()]
+        pending = [(0, edge) for edge in build_trie(sorted(set(words))).values()]
         while pending:
             depth, (label, below) = pending.pop()
             del last_tokens[depth:]
