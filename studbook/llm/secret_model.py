@@ -16,10 +16,12 @@ from studbook.llm.columns import let
 from studbook.llm.sampling import distinct_sample
 
 SAMPLE_DOCUMENTS = 1000
-SAMPLE_TOKENS = 40_000
+SAMPLE_TOKENS = 20_000
 
 _N_CODES = 128
 _TOKEN_START = 0
+_NATS_PER_LEVEL = 0.125
+_ZERO_LEVEL = 64
 
 # Added to the count of every transition, so that an unseen one is unlikely but possible.
 _SMOOTHING = 0.25
@@ -49,17 +51,23 @@ class SecretModel:
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of a token, in nats. Above 0 it is more likely random."""
-        ratios = constant(list(self.log_ratios), "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, at: sum_ + F.get(ratios, at))
+        # One byte per ratio makes the whole model a small literal that is indexed in constant time.
+        levels = (round(ratio / _NATS_PER_LEVEL) + _ZERO_LEVEL for ratio in self.log_ratios)
+        table = F.lit(bytes(min(max(level, 0), _N_CODES - 1) for level in levels))
+
+        def add(total: Column, step: Column) -> Column:
+            return total + F.ascii(F.substring(table, step + 1, 1).cast("string")) - _ZERO_LEVEL
+
+        return F.aggregate(_transitions(token), F.lit(0).cast("long"), add) * _NATS_PER_LEVEL
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
     """Fit both chains on rows of ``token`` and ``is_secret``. Rows with a null are ignored."""
-    steps = samples.dropna(subset="is_secret").select(
+    taken = samples.dropna(subset="is_secret").select(
         "is_secret", F.explode(_transitions(F.col("token"))).alias("step")
     )
     seen, seen_from = Counter(), Counter()
-    for is_secret, step, count in steps.groupBy("is_secret", "step").count().collect():
+    for is_secret, step, count in taken.groupBy("is_secret", "step").count().collect():
         seen[is_secret, step] = count
         seen_from[is_secret, step // _N_CODES] += count
     if {is_secret for is_secret, _ in seen} != {False, True}:
@@ -69,9 +77,8 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
         total = seen_from[is_secret, step // _N_CODES] + _SMOOTHING * _N_CODES
         return math.log((seen[is_secret, step] + _SMOOTHING) / total)
 
-    return SecretModel(
-        tuple(round(log_chance(True, at) - log_chance(False, at), 3) for at in range(_N_CODES**2))
-    )
+    steps = range(_N_CODES**2)
+    return SecretModel(tuple(log_chance(True, step) - log_chance(False, step) for step in steps))
 
 
 def labelled_samples(
@@ -115,7 +122,7 @@ def _one_of(choices: list[Column], key: Column) -> Column:
 
 
 def _identifier(words: Column) -> Column:
-    """Words that are separated by spaces, written in one of the usual naming styles."""
+    """Words that are separated by spaces, in a usual naming style, or else a number or a filler."""
 
     def joined(text: Column, separator: str) -> Column:
         return F.replace(text, F.lit(" "), F.lit(separator))
@@ -133,6 +140,8 @@ def _identifier(words: Column) -> Column:
         F.concat_ws("-", F.right(digits, F.lit(4)), joined(words, "-")),
         F.regexp_replace(digits, r"(\d{4})(?=\d)", _one_of([F.lit("$1-"), F.lit("$1/")], digits)),
         digits,
+        F.repeat(F.substring(F.base64(F.unhex(F.md5(words))), 1, 1), 6),
+        F.repeat(_one_of(list(map(F.lit, "-_/+0")), digits), 6),
     ]
     return _one_of(styles, words)
 
