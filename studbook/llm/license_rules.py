@@ -36,6 +36,7 @@ EQUIVALENT_PHRASES = {
     r"\b(?:gnu )?(?:(?:lesser|library) general public license|lgpl)\b": "lgpl",
     r"\b(?:gnu )?(?:affero general public license|agpl)\b": "agpl",
     r"\b(?:gnu )?(?:general public license|gpl)\b": "gpl",
+    r" as published by the free software foundation(?: either)?": "",
     r"\bcreative commons attribution\b": "cc by",
     r"\bnon ?commercial\b": "nc",
     r"\bshare ?alike\b": "sa",
