@@ -31,8 +31,8 @@ THESAURUS = {
 # Qualifiers are learned from the data; these are taken for granted even in a small catalogue.
 COMMON_QUALIFIERS = ("always", "mostly", "often", "quite", "rather", "somewhat", "very")
 
-# These turn a trait into its opposite, so they are never taken off.
-NEGATIONS = ("never", "no", "non", "not")
+# These deny a trait, or all but deny it, so they are never taken off.
+NEGATIONS = "barely hardly less never no non not rarely scarcely seldom".split()
 
 # A leading word is a qualifier once it stands before this many different traits.
 MIN_QUALIFIED_TRAITS = 3
