@@ -5,18 +5,15 @@ large residuals at a given number. Here every pass is one Spark aggregate over t
 that scores several trial lines at once; only their sums come back.
 """
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from studbook.functions.statistics import slope
+from studbook.operators.convergence import until_converged
 from studbook.session import checkpointed
 
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 200
 RELATIVE_TOLERANCE = 1e-10
 
 # How much the large residuals count towards the curvature of a trial step. At 1 the step is that
@@ -50,12 +47,10 @@ def huber_line(pairs: DataFrame, x: str, y: str, limit: float) -> HuberFit:
 
     centred = points.withColumn("x", F.col("x") - start.x)
     best = _best_of(centred, {(start.y, 0.0), (start.y, start.slope)}, limit)
-    for _ in range(MAX_PASSES):
+    for _ in until_converged("the robust line"):
         earlier, best = best, _best_of(centred, _trial_lines(best), limit)
         if earlier.loss - best.loss <= RELATIVE_TOLERANCE * best.loss + 1e-15 * start.n:
             break
-    else:
-        log.warning("The robust line was still improving after %d passes.", MAX_PASSES)
     return HuberFit(start.n, best.slope, best.level - best.slope * start.x, best.loss / start.n)
 
 

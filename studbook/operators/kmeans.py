@@ -4,17 +4,13 @@ MLlib's K-means picks its own start and may return fewer clusters than asked for
 known grouping guarantees a result that is at least as tight, because no step can loosen it.
 """
 
-import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from studbook.functions.statistics import varies
-
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 300
+from studbook.operators.convergence import until_converged
 
 Point = tuple[float, float]
 
@@ -27,7 +23,7 @@ def refine_clusters(points: DataFrame, start: Column, k: int, tolerance: float)
     point, and no centre is further than ``tolerance`` from the mean of its cluster.
     """
     centres: list[Point] = []
-    for _ in range(MAX_PASSES):
+    for _ in until_converged("the clusters"):
         assignment = _nearest(centres) if centres else start
         clusters = _summarise(points, assignment)
         if not clusters:
@@ -37,8 +33,6 @@ def refine_clusters(points: DataFrame, start: Column, k: int, tolerance: float)
             if all(math.dist(centres[c.cluster], c.mean) <= tolerance for c in clusters):
                 break
         centres = [tuple(c.mean) for c in clusters] + spare
-    else:
-        log.warning("The clusters were still moving after %d passes.", MAX_PASSES)
     return F.array_position(F.lit([c.cluster for c in clusters]), assignment).cast("int")
 
 

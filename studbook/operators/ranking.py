@@ -81,12 +81,6 @@ def first_rows(rows: DataFrame, n: int, groups: Sequence[str], *order: Column |
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def commonest(values: DataFrame, limit: int, min_count: int = 1) -> list[str]:
-    """The ``limit`` commonest texts of a one-column frame; ties go to the first by code point."""
-    counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= min_count)
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
-
-
 def joint_greatest(rows: DataFrame, value: str) -> DataFrame:
     """Every row that has the greatest value. It needs neither ranks nor a shuffle of the rows."""
     return rows.where(F.col(value) == rows.select(F.max(value)).scalar())

@@ -1,7 +1,6 @@
 """Models that fill gaps in one day's catalogue, and classes learned from it."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +9,9 @@ from studbook.functions.hashing import fingerprint
 from studbook.functions.numbers import finite_or_null
 from studbook.functions.statistics import intercept, slope, varies
 from studbook.functions.text import words
+from studbook.operators.convergence import MAX_PASSES, NotConvergedError
 from studbook.operators.kmeans import refine_clusters
-from studbook.operators.ranking import commonest
+from studbook.operators.naive_bayes import likeliest_labels
 from studbook.operators.rows import complete_cases
 from studbook.plans.marts import HEIGHT, LIFE_SPAN, WEIGHT
 from studbook.plans.staging import WEIGHT_CLASSES, trait_list
@@ -20,13 +20,10 @@ from studbook.session import checkpointed
 # Breeds whose id is a multiple of this are held out of training, on every day alike.
 TEST_EVERY = 5
 
-# Bounds on the size of a model, which Spark sends to every task. All rows are used regardless.
-MAX_TRAIT_FEATURES = 1000
-MAX_CLUE_FEATURES = 20_000
-MAX_GROUPS = 200
-
-# A feature has to occur in this many training breeds.
-MIN_FEATURE_BREEDS = 3
+# Tokens are hashed to this many features each, which keeps collisions rare. Beyond the most
+# features that a task should hold, collisions grow more frequent, but no token is left out.
+FEATURES_PER_TOKEN = 16
+MAX_FEATURES = 2**20
 
 # Each regression weight is pulled to zero as hard as by this many breeds that show no effect.
 RIDGE_BREEDS = 30.0
@@ -61,10 +58,11 @@ def _split(breeds: DataFrame, name: str) -> DataFrame:
     return breeds.where(F.col("split_name") == name)
 
 
-def _vectorizer(training: DataFrame, tokens: str, limit: int) -> CountVectorizerModel:
-    """Turns the array ``tokens`` into ``token_counts``, over the training rows' vocabulary."""
-    vocabulary = commonest(training.select(F.explode(tokens)), limit, MIN_FEATURE_BREEDS)
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], tokens, "token_counts")
+def _hasher(training: DataFrame) -> HashingTF:
+    """Turns the array ``tokens`` into ``token_counts``."""
+    n_tokens = training.select(F.explode("tokens")).distinct().count()
+    n_features = min(MAX_FEATURES, FEATURES_PER_TOKEN * (n_tokens + 1))
+    return HashingTF(numFeatures=n_features, inputCol="tokens", outputCol="token_counts")
 
 
 def life_span_predictions(staged: DataFrame) -> DataFrame:
@@ -95,7 +93,7 @@ def life_span_predictions(staged: DataFrame) -> DataFrame:
         return breeds.withColumn("predicted", F.col("baseline"))
 
     sizes = _size_features(_scaled("height", known.height), _scaled("bulk", known.bulk))
-    counted = _vectorizer(training, "tokens", MAX_TRAIT_FEATURES).transform(breeds)
+    counted = _hasher(training).transform(breeds)
     assembler = VectorAssembler(inputCols=[*sizes, "token_counts"], outputCol="features")
     examples = assembler.transform(counted.withColumns(sizes))
     lessons = _split(examples, "train").withColumn("label", _usual("actual", known.actual))
@@ -103,9 +101,13 @@ def life_span_predictions(staged: DataFrame) -> DataFrame:
         predictionCol="predicted",
         regParam=RIDGE_BREEDS / known.n,
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
+        maxIter=MAX_PASSES,
     )
-    return ridge.fit(lessons).transform(examples)
+    model = ridge.fit(checkpointed(lessons.select("features", "label")))
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise NotConvergedError("life spans")
+    return model.transform(examples)
 
 
 def _usual(measure: str, quantiles: list[float]) -> Column:
@@ -153,18 +155,15 @@ def breed_group_predictions(staged: DataFrame) -> DataFrame:
     )
     breeds = labelled_breeds(staged, F.lower("breed_group"), clues=clues)
     training = _split(breeds, "train")
-    groups = commonest(training.select("actual"), MAX_GROUPS)
-    known_groups = F.lit(groups).cast("array<string>")
-    breeds = breeds.withColumn("baseline", F.get(known_groups, 0))
-    if len(groups) < 2:
-        return breeds.withColumn("predicted", F.col("baseline"))
-
-    examples = _vectorizer(training, "clues", MAX_CLUE_FEATURES).transform(breeds)
-    label = F.array_position(known_groups, F.col("actual")) - 1
-    lessons = _split(examples, "train").withColumn("label", label).where(F.col("label") >= 0)
-    model = NaiveBayes(featuresCol="token_counts", smoothing=0.5).fit(lessons)
-    predicted = F.get(known_groups, F.col("prediction").cast("int"))
-    return model.transform(examples).withColumn("predicted", predicted)
+    commonest = training.groupBy("actual").count().orderBy(F.desc("count"), "actual").first()
+    baseline = F.lit(commonest and commonest.actual).cast("string")
+    likeliest = likeliest_labels(
+        training.select("actual", "clues").toDF("label", "tokens"),
+        breeds.select("breed_id", "clues").toDF("id", "tokens"),
+    )
+    return breeds.join(likeliest.toDF("breed_id", "predicted"), "breed_id", "left").withColumns(
+        {"baseline": baseline, "predicted": F.coalesce("predicted", baseline)}
+    )
 
 
 def _all_of(*arrays: Column) -> Column:

@@ -1,133 +1,157 @@
 """Temperament types, learned as a mixture in which each type draws traits at its own rates.
 
 A breed has about six traits, too few for a topic model such as LDA to find the types. The mixture
-is fitted by expectation-maximisation: each pass is one Spark aggregate over all breeds, and only
-the table of traits by types comes back.
+is fitted by expectation-maximisation on every trait of every breed. The model is a table that is
+joined to the bridge, and only each type's total is collected.
 """
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studbook.functions.evaluation import constant
-from studbook.operators.ranking import commonest
-from studbook.operators.rows import complete_cases
-from studbook.session import checkpointed
+from studbook.operators.baskets import frequent_pairs
+from studbook.operators.convergence import until_converged
+from studbook.operators.joins import join_lookup
+from studbook.operators.ranking import first_rows
+from studbook.operators.rows import complete_cases, small_frame
+from studbook.session import scratch_table
 
-# The model knows the commonest traits; rarer ones, mostly misspellings, say nothing about a type.
-MAX_TRAITS = 200
-MIN_TRAIT_BREEDS = 3
-MIN_TRAIT_SHARE = 0.005
-
-# Two traits go together if their correlation is this many standard errors above zero.
+# The fit starts from the traits that go together: in this many breeds at least, and with a
+# correlation that is this many standard errors above zero.
+MIN_PAIR_BREEDS = 3
 MIN_Z_SCORE = 2.0
 
 # Fitting ends when a pass moves less than this share of all trait mentions to another type.
 TOLERANCE = 0.01
-MAX_PASSES = 30
 
 SMOOTHING = 0.5
 TRAITS_IN_LABEL = 4
 
+_SHARES = "breed_id bigint, type_no int, type_label string, share double, is_main_type boolean"
+
 
 @dataclass(frozen=True)
 class Mixture:
-    """The expected ``mentions`` of each trait (rows) by the breeds of each type (columns)."""
-
-    mentions: np.ndarray
-
-    def rates(self) -> np.ndarray:
-        """The chance of each trait within each type."""
-        smoothed = self.mentions + SMOOTHING
-        return smoothed / smoothed.sum(axis=0)
-
-    def with_shares(self, bags: DataFrame) -> DataFrame:
-        """Add ``shares``: the probability of each type, given the row's ``trait_numbers``."""
-        log_rates = constant(np.log(self.rates()).tolist(), "array<array<double>>")
-        log_sizes = np.log(self.mentions.sum(axis=0) + SMOOTHING)
-        scores = F.aggregate(
-            "trait_numbers",
-            constant(log_sizes.tolist(), "array<double>"),
-            lambda total, trait: F.zip_with(total, F.get(log_rates, trait), lambda a, b: a + b),
-        )
-        odds = [f"exp(scores[{t}] - array_max(scores))" for t in range(self.mentions.shape[1])]
+    """For each ``trait_key`` of ``traits``, its expected ``mentions`` within each type."""
+
+    traits: DataFrame
+    n_traits: int
+    totals: list[float]
+
+    @classmethod
+    def of(cls, traits: DataFrame, n_types: int) -> "Mixture":
+        """Store the table and sum it up."""
+        traits = scratch_table(traits)
+        sums = (F.sum(F.col("mentions")[t]) for t in range(n_types))
+        n_traits, *totals = traits.agg(F.count("*"), *sums).first()
+        return cls(traits, n_traits, totals)
+
+    def rates(self) -> list[Column]:
+        """The chance of a trait within each type."""
+        return [
+            (F.col("mentions")[t] + SMOOTHING) / (total + SMOOTHING * self.n_traits)
+            for t, total in enumerate(self.totals)
+        ]
+
+    def shares(self, bridge: DataFrame) -> DataFrame:
+        """Each breed's ``shares``: the probability of each type, given its traits."""
+        scores = [
+            F.sum(F.log(rate)) + math.log(total + SMOOTHING)
+            for rate, total in zip(self.rates(), self.totals)
+        ]
+        rated = join_lookup(bridge, self.traits, ["trait_key"])
+        odds = [f"exp(scores[{t}] - array_max(scores))" for t in range(len(scores))]
         shares = ", ".join(f"{each} / ({' + '.join(odds)})" for each in odds)
-        return bags.withColumn("scores", scores).withColumn("shares", F.expr(f"array({shares})"))
+        scored = rated.groupBy("breed_id").agg(F.array(*scores).alias("scores"))
+        return scored.selectExpr("breed_id", f"array({shares}) AS shares")
+
+    def refined(self, bridge: DataFrame) -> tuple["Mixture", float]:
+        """The mixture after one more pass, and the number of mentions that the pass moved."""
+        types = range(len(self.totals))
+        expected = (
+            join_lookup(bridge, self.shares(bridge), ["breed_id"])
+            .groupBy("trait_key")
+            .agg(F.array(*(F.sum(F.col("shares")[t]) for t in types)).alias("expected"))
+        )
+        moved = sum(F.abs(F.col("expected")[t] - F.col("mentions")[t]) for t in types) / 2
+        compared = expected.join(self.traits, "trait_key").select("trait_key", "expected", moved)
+        mixture = Mixture.of(compared.toDF("trait_key", "mentions", "moved"), len(types))
+        return mixture, mixture.traits.agg(F.sum("moved")).first()[0]
 
-    def labels(self, traits: list[str]) -> list[str]:
+    def labels(self) -> list[str]:
         """Each type's most telling traits: those it has often, and more often than all breeds."""
-        rates, overall = self.rates(), Mixture(self.mentions.sum(axis=1, keepdims=True)).rates()
-        telling = np.argsort(-rates * np.log(rates / overall), axis=0, kind="stable")
-        return [", ".join(traits[i] for i in column) for column in telling[:TRAITS_IN_LABEL].T]
+        types = range(len(self.totals))
+        overall = (sum(F.col("mentions")[t] for t in types) + SMOOTHING) / (
+            sum(self.totals) + SMOOTHING * self.n_traits
+        )
+        telling = F.array(*(F.round(rate * F.log(rate / overall), 9) for rate in self.rates()))
+        by_type = self.traits.select("trait_key", F.posexplode(telling).alias("type", "telling"))
+        best = first_rows(by_type, TRAITS_IN_LABEL, ["type"], F.desc("telling"), "trait_key")
+        rows = sorted(best.collect(), key=lambda row: row.place)
+        return [", ".join(row.trait_key for row in rows if row.type == t) for t in types]
 
 
 def type_shares(bridge: DataFrame, n_types: int) -> DataFrame:
     """One row per breed and type: ``type_no``, ``type_label``, ``share`` and ``is_main_type``.
 
     A breed's shares sum to 1. Types are numbered from the largest. There are fewer than
-    ``n_types`` only if the catalogue has fewer common traits than that.
+    ``n_types`` only if the catalogue has fewer traits than that.
     """
-    bridge = checkpointed(complete_cases(bridge, "breed_id").select("breed_id", "trait_key"))
-    n_breeds = bridge.select("breed_id").distinct().count()
-    enough = max(MIN_TRAIT_BREEDS, math.ceil(MIN_TRAIT_SHARE * n_breeds))
-    traits = commonest(bridge.select("trait_key"), MAX_TRAITS, enough) or [""]
-    number = F.array_position(constant(traits, "array<string>"), F.col("trait_key")) - 1
-    bags = checkpointed(
-        bridge.withColumn("number", number.cast("int"))
-        .groupBy("breed_id")
-        .agg(F.collect_list(F.when(F.col("number") >= 0, F.col("number"))).alias("trait_numbers"))
-    )
-    mixture = _fit(bags, _first_guess(bags, n_breeds, len(traits), n_types))
-    type_no, main = F.col("place") + 1, F.array_position("shares", F.array_max("shares"))
+    bridge = scratch_table(complete_cases(bridge, "breed_id").select("breed_id", "trait_key"))
+    if bridge.isEmpty():
+        return small_frame(bridge.sparkSession, [], _SHARES)
+    mixture = _first_guess(bridge, n_types)
+    for _ in until_converged("temperament types"):
+        mixture, moved = mixture.refined(bridge)
+        if moved <= TOLERANCE * sum(mixture.totals):
+            break
+
+    by_size = sorted(range(len(mixture.totals)), key=lambda t: -round(mixture.totals[t], 6))
+    labels = mixture.labels()
+    shares = F.array(*(F.col("shares")[t] for t in by_size))
+    type_no, main = F.col("place") + 1, F.array_position(shares, F.array_max(shares))
     return (
-        mixture.with_shares(bags)
-        .select("breed_id", main.alias("main"), F.posexplode("shares").alias("place", "share"))
+        mixture.shares(bridge)
+        .select("breed_id", main.alias("main"), F.posexplode(shares).alias("place", "share"))
         .select(
             "breed_id",
             type_no.alias("type_no"),
-            F.get(F.lit(mixture.labels(traits)), "place").alias("type_label"),
+            F.get(F.lit([labels[t] for t in by_size]), "place").alias("type_label"),
             "share",
             (type_no == F.col("main")).alias("is_main_type"),
         )
     )
 
 
-def _first_guess(bags: DataFrame, n_breeds: int, n_traits: int, n_types: int) -> Mixture:
+def _ties(bridge: DataFrame) -> DataFrame:
+    """Both ways round, the ``z_score`` of each ``trait_key`` and ``other`` that go together."""
+    n_breeds = float(bridge.select("breed_id").distinct().count())
+    a, b, both = (F.col(count) / n_breeds for count in ("n_a", "n_b", "n_both"))
+    z_score = F.try_divide(both - a * b, F.sqrt(a * (1 - a) * b * (1 - b) / n_breeds))
+    ends = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("trait_key", "other")
+    pairs = frequent_pairs(bridge.toDF("owner", "item"), MIN_PAIR_BREEDS)
+    ties = pairs.select(ends, F.round(z_score, 6).alias("z_score"))
+    return ties.where(F.col("z_score") > MIN_Z_SCORE)
+
+
+def _first_guess(bridge: DataFrame, n_types: int) -> Mixture:
     """Start each type from the trait most tied to traits that no earlier type has claimed."""
-    if n_breeds < 2:
-        return Mixture(np.ones((n_traits, 1)))
-    names = [str(number) for number in range(n_traits)]
-    vectors = CountVectorizerModel.from_vocabulary(names, "names", "vector").transform(
-        bags.select(F.col("trait_numbers").cast("array<string>").alias("names"))
-    )
-    correlations = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
-    ties = (correlations * np.sqrt(n_breeds)).clip(min=0).round(6)
-    np.fill_diagonal(ties, 0)
-
-    unclaimed, columns, seeds = np.ones(n_traits), [], []
-    for _ in range(min(n_types, n_traits)):
-        appeal = unclaimed * (ties**2 @ unclaimed)
-        appeal[seeds] = -1
-        seeds.append(seed := int(appeal.argmax()))
-        claimed = (ties[seed] > MIN_Z_SCORE) | (np.arange(n_traits) == seed)
-        unclaimed[claimed] = 0
-        columns.append(np.where(np.arange(n_traits) == seed, ties[seed].max() + 1, ties[seed]))
-    return Mixture(np.column_stack(columns))
-
-
-def _fit(bags: DataFrame, mixture: Mixture) -> Mixture:
-    sums = F.array(*(F.sum(F.get("shares", t)) for t in range(mixture.mentions.shape[1])))
-    for _ in range(MAX_PASSES):
-        expected = mixture.with_shares(bags).select(F.explode("trait_numbers"), "shares")
-        mentions = np.zeros_like(mixture.mentions)
-        for trait, by_type in expected.groupBy("col").agg(sums).collect():
-            mentions[trait] = by_type
-        moved, mixture = np.abs(mentions - mixture.mentions).sum() / 2, Mixture(mentions)
-        if moved <= TOLERANCE * mentions.sum():
-            break
-    return Mixture(mentions[:, np.argsort(-mentions.sum(axis=0).round(6), kind="stable")])
+    trait, other, z_score = F.col("trait_key"), F.col("other"), F.col("z_score")
+    untied = bridge.select(trait, trait.alias("other"), F.lit(0.0).alias("z_score")).distinct()
+    ties, seeds = scratch_table(_ties(bridge).union(untied)), []
+    for _ in range(n_types):
+        claimed = ties.where(trait.isin(seeds)).select(other)
+        open_ties = ties.join(claimed, "other", "left_anti")
+        open_ties = open_ties.join(claimed.toDF("trait_key"), "trait_key", "left_anti")
+        options = open_ties.unionByName(ties.where((trait == other) & ~trait.isin(seeds)))
+        appeals = options.groupBy(trait).agg(F.round(F.sum(z_score**2), 6).alias("appeal"))
+        seeds += [best.trait_key for best in appeals.orderBy(F.desc("appeal"), trait).take(1)]
+
+    def pull_of(seed: str) -> Column:
+        own = F.when(trait == seed, F.max(z_score) + 1)
+        return own.otherwise(F.zeroifnull(F.max(F.when(other == seed, z_score))))
+
+    pulls = F.array(*map(pull_of, seeds)).alias("mentions")
+    return Mixture.of(ties.groupBy(trait).agg(pulls), len(seeds))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studbook.plans import learning, temperament_types
 from studbook.plans.staging import trait_bridge
+from studbook.plans.vocabulary import canonical_bridge
 from studbook.queries.shared import current_breeds, or_scratch
 from studbook.sources.inputs import Data
 from studbook.sources.warehouse import Warehouse
@@ -54,4 +55,5 @@ def learn_size_classes(spark: SparkSession, data: Data) -> DataFrame:
 
 def learn_temperament_types(spark: SparkSession, data: Data, n_types: int = 8) -> DataFrame:
     """A few types of temperament, named by their telling traits, and each breed's mix of them."""
-    return temperament_types.type_shares(trait_bridge(current_breeds(spark, data)), n_types)
+    bridge = canonical_bridge(trait_bridge(current_breeds(spark, data)))
+    return temperament_types.type_shares(bridge, n_types)

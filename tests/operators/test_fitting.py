@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from studbook.operators.convergence import NotConvergedError
 from studbook.operators.huber import huber_line
 from studbook.operators.kmeans import refine_clusters
 from studbook.operators.rows import small_frame
@@ -67,3 +68,12 @@ def test_few_distinct_points_each_get_a_cluster(spark, n_distinct):
     points = small_frame(spark, rows, "x double, y double, count long")
     cluster = refine_clusters(points, start=F.lit("all"), k=5, tolerance=0.01)
     assert rows_of(points.select("y", cluster)) == [(0.7 * i, i + 1) for i in range(n_distinct)]
+
+
+def test_a_fit_that_has_not_converged_is_not_returned(spark, monkeypatch):
+    monkeypatch.setattr("studbook.operators.convergence.MAX_PASSES", 1)
+    points = spark.range(30).selectExpr("double(id) x", "pow(id, 3) y", "1 count")
+    with pytest.raises(NotConvergedError):
+        huber_line(points, "x", "y", limit=1.0)
+    with pytest.raises(NotConvergedError):
+        refine_clusters(points, F.col("x") % 2, k=2, tolerance=0.01)

@@ -35,6 +35,14 @@ def test_groups_beat_the_commonest_group(spark, data_root, warehouse):
     assert set(found.predicted_group) <= set(training.actual_group)
 
 
+def test_every_one_of_many_groups_is_learned(spark):
+    records = [
+        breed(i, temperament=f"trait {i // 3}", breed_group=f"group {i // 3}") for i in range(1800)
+    ]
+    found = learning.breed_group_predictions(staged(spark, *records))
+    assert rows_of(found, "predicted") == rows_of(found.where("predicted = actual"), "actual")
+
+
 @pytest.mark.parametrize("predict", PREDICTORS)
 def test_held_out_labels_do_not_reach_the_model(spark, predict):
     field = "life_span" if predict is learning.life_span_predictions else "breed_group"
@@ -102,6 +110,7 @@ def test_spellings_merge_but_real_neighbours_and_opposites_do_not(spark):
     merged = {"loyall": "loyal", "\tloyal": "loyal", "very loyl": "loyal", "clevr": "intelligent"}
     merged |= {"oddly shy": "shy", "oddly sly": "sly", "oddly clever": "intelligent"}
     kept = ["not loyal", "not shy", "not sly", "camera shy", "thrifty"]
+    kept += [text.replace("not", word) for text in kept[:3] for word in ("seldom", "rarely")]
     texts = ["loyal, shy, clever"] * 12 + ["sly"] * 6 + [*merged, *kept, "loyal, very loyl"]
     bridge = trait_bridge(staged(spark, *(breed(i, temperament=t) for i, t in enumerate(texts))))
 
