@@ -125,10 +125,12 @@ def frequent_sets(
         .groupBy("items")
         .agg(F.sum("copies").alias("copies"))
     )
-    occurrences = pruned.select("*", F.posexplode("items").alias("last", "item"))
-    occurrences = occurrences.withColumn("itemset", F.array("item"))
+    n_tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    occurrences = _add_later_item(pruned.withColumn("itemset", F.slice("items", 1, 0)))
     for size in range(2, max_size + 1):
-        occurrences = _add_later_item(occurrences)
+        # A long basket's sets are dealt out anew before they grow. The number of tasks is fixed,
+        # because adaptive execution would judge the work by the small input and merge them.
+        occurrences = _add_later_item(occurrences.repartition(n_tasks, "itemset", "items"))
         if size == max_size:
             levels.append(frequent(occurrences))
         else:
@@ -138,8 +140,9 @@ def frequent_sets(
 
 
 def _add_later_item(occurrences: DataFrame) -> DataFrame:
-    """Extend each ``itemset`` with every item that follows its ``last`` one in the basket."""
-    final = F.array_size("items") - 1
-    later = F.explode(F.sequence(F.col("last") + 1, final)).alias("last")
-    grown = occurrences.where(F.col("last") < final).select("items", "copies", "itemset", later)
-    return grown.withColumn("itemset", F.concat("itemset", F.array(F.get("items", F.col("last")))))
+    """Extend each ``itemset`` with each of its ``items``, and keep the items after that one."""
+    return occurrences.select("*", F.posexplode("items").alias("place", "item")).select(
+        F.concat("itemset", F.array("item")).alias("itemset"),
+        F.slice("items", F.col("place") + 2, F.array_size("items")).alias("items"),
+        "copies",
+    )

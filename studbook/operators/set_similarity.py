@@ -6,7 +6,8 @@ Owners of equal sets are folded into one. Different sets then find each other in
 * Long sets have too many such subsets. They are cut into slices, and two that have a nearly equal
   slice are compared (Deng, Li, Wen and Feng, VLDB 2015).
 * Where a crowd of long near-copies has the same slice, they are not compared. They meet as short
-  sets do, on their way to one of them.
+  sets do, on their way to one of them. The rest of a crowd are compared only if they also share one
+  of their rarest items (Chaudhuri, Ganti and Kaushik, ICDE 2006).
 
 A set's ``digest`` is the XOR of its items' 128-bit hashes, so adding or leaving out an item is one
 more XOR, and no long set is ever collected.
@@ -146,8 +147,9 @@ def _long_pairs(
     slices = checkpointed(join_lookup(slices, crowds, ["signature"], "left"))
     near_copies = checkpointed(_near_copies(slices, elements))
     marked = join_lookup(slices, near_copies, ["pivot", "set_id"], "left")
+    marked = checkpointed(_split_crowds(marked, elements, threshold))
     near, apart = marked.where(F.isnotnull("flippable")), marked.where(F.isnull("flippable"))
-    candidates = _sharing_a_slice(apart, slices).unionByName(_sharing_a_slice(near, apart))
+    candidates = _sharing_a_slice(apart, marked).unionByName(_sharing_a_slice(near, apart))
     visits = _visits(near_copies.join(heads, "set_id"), list(range(MAX_DIFFERENCES + 1)))
     return [_compared(candidates, elements, threshold), _meeting_pairs(visits.distinct(), keep)]
 
@@ -186,6 +188,26 @@ def _slice_signatures(elements: DataFrame, heads: DataFrame, threshold: Fraction
     return filled.unionByName(blanks).select("set_id", "size", "is_whole", signature)
 
 
+def _split_crowds(slices: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace a crowded ``signature`` by one for each of the set's rarest items.
+
+    A set can lack only so many of a similar set's items, so if both list that many and one more,
+    rarest first, they list some item in common.
+    """
+    crowded = slices.where(F.isnotnull("pivot"))
+    members = elements.join(crowded, "set_id", "left_semi")
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("frequency", "item"))
+    rarest = (
+        join_lookup(members, frequencies, ["item"])
+        .withColumn("n_left", F.col("size") - place + 1)
+        .where(_at_least(F.col("n_left"), F.col("size"), threshold))
+    )
+    split = crowded.join(rarest.select("set_id", "item"), "set_id")
+    split = split.withColumn("signature", F.xxhash64("signature", "item")).drop("item")
+    return slices.where(F.isnull("pivot")).unionByName(split)
+
+
 def _sharing_a_slice(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs, in both orders, in which a ``left`` signature is a whole slice on the right."""
     columns = ["set_id", "size", "signature"]

@@ -6,7 +6,9 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from studbook.operators import baskets, set_similarity
 from studbook.operators.baskets import frequent_pairs, frequent_sets
 from studbook.operators.components import clusters_by_shared_keys
 from studbook.operators.edit_distance import one_edit_pairs
@@ -38,18 +40,45 @@ def test_frequent_pairs_count_wide_owners_in_full(spark, min_owners):
 
 def test_frequent_sets_stop_at_the_size_limit_for_a_long_repeated_basket(spark):
     rng = random.Random(4)
-    baskets = [rng.sample(range(9), rng.randint(1, 6)) for _ in range(195)] + [[*range(22)]] * 5
+    filled = [rng.sample(range(9), rng.randint(1, 6)) for _ in range(195)] + [[*range(22)]] * 5
     counts = Counter(
         subset
-        for basket, size in itertools.product(baskets, range(1, 5))
+        for basket, size in itertools.product(filled, range(1, 5))
         for subset in itertools.combinations(sorted(basket), size)
     )
-    table = small_frame(spark, [(items,) for items in [*baskets, [], None]], "items array<int>")
+    table = small_frame(spark, [(items,) for items in [*filled, [], None]], "items array<int>")
     found = frequent_sets(table, max_size=4, min_baskets=3, min_share=Fraction(1, 40))
     expected = [(list(subset), n, n / 200) for subset, n in counts.items() if n >= 5]
     assert_same_rows(rows_of(found), expected)
 
 
+def recording(monkeypatch, module, name: str) -> list:
+    """The results of all later calls of a module's function."""
+    function, results = getattr(module, name), []
+
+    def record(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, record)
+    return results
+
+
+def test_the_sets_of_one_long_basket_grow_in_many_tasks(spark, monkeypatch):
+    levels = recording(monkeypatch, baskets, "_add_later_item")
+    table = small_frame(spark, [([*range(40)],)] * 3, "items array<int>")
+    frequent_sets(table, max_size=4, min_baskets=3, min_share=Fraction(0))
+    by_task = dict(levels[-1].groupBy(F.spark_partition_id()).count().collect())
+    assert sum(by_task.values()) == 91_390 and max(by_task.values()) < 15_000
+
+
+def test_candidates_stay_linear_in_a_crowd_that_shares_most_items(spark, monkeypatch):
+    found = recording(monkeypatch, set_similarity, "_sharing_a_slice")
+    sets = [{*range(14), *range(100 + 6 * n, 106 + 6 * n)} for n in range(600)]
+    assert nearest_sets(members_of(spark, sets), Fraction(4, 5), top=5).isEmpty()
+    assert sum(candidates.count() for candidates in found) <= len(sets)
+
+
 def related_sets(rng: random.Random) -> list[set]:
     """Families of near copies at sizes on both sides of every limit, and many exact copies."""
     sets = [{1, 2, 3, 4}] * 20 + [{1, 2, 3, 4, extra} for extra in range(5, 25)]
