@@ -5,6 +5,7 @@ the text is parsed inside an envelope that closes with a random seal. The seal i
 place only if the text was one whole value.
 """
 
+import re
 import uuid
 
 from pyspark.sql import Column
@@ -17,15 +18,38 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    # The parser would otherwise refuse long strings, long numbers and deep nesting.
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
+# A JSON number that is no integer, and one that a double gives back in the same notation.
+_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+_SHORT_DECIMAL = r"-?(?:[1-9]\d{0,6}\.|0\.[1-9])\d{0,8}[\s,}]"
+
+
+def _text_keys(record: StructType) -> set[str]:
+    nested = [_text_keys(f.dataType) for f in record if isinstance(f.dataType, StructType)]
+    return {f.name for f in record if isinstance(f.dataType, StringType)}.union(*nested)
+
+
+def _with_decimals_quoted(text: Column | str, record: StructType) -> Column:
+    """Quote the long decimals of text fields, which the parser would pass through a double.
+
+    Inside a JSON string every quote is escaped, so a quoted name before a colon is always a key.
+    """
+    keys = "|".join(map(re.escape, sorted(_text_keys(record))))
+    key_end = rf'"(?=\s*+:\s*+-?\d++[.eE])(?<="(?:{keys})")\s*+:\s*+'
+    return F.regexp_replace(text, f"({key_end})(?!{_SHORT_DECIMAL})({_DECIMAL})", '$1"$2"')
+
 
 def parse_array(text: Column | str, element: StructType | StringType) -> Column:
     """``text`` as an array of ``element``; null unless all of it is valid and has that shape.
 
     A string element takes any JSON value as text. A struct element must begin with a text field.
     """
-    first_field = element.names[0] if isinstance(element, StructType) else "seal"
+    first_field = "seal"
+    if isinstance(element, StructType):
+        first_field, text = element.names[0], _with_decimals_quoted(text, element)
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',[{{"{first_field}":"{_SEAL}"}}]]}}'))
     schema = StructType(
         [StructField(_SEAL, ArrayType(ArrayType(element))), StructField("damage", StringType())]

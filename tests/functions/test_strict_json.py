@@ -3,8 +3,9 @@
 import json
 import random
 
-from studbook.functions.strict_json import array_length, is_json
-from tests.comparing import assert_maps
+from studbook.functions.strict_json import array_length, is_json, parse_array
+from studbook.sources.schemas import RECORD
+from tests.comparing import apply_to, assert_maps
 
 MALFORMED = [None, "", " ", "[1] junk", "[1] [2]", "[1]]", "[1],", "[1],[2]", "1],[2"]
 MALFORMED += ["[{'a': 1}]", "[{a: 1}]", "[01]", "[1.]", '["a\tb"]', "\ufeff[1]", "[1]\x0c", '["a']
@@ -21,6 +22,19 @@ def test_array_length_counts_any_elements(spark):
     assert_maps(spark, array_length, arrays | dict.fromkeys([*MALFORMED, "null", "{}", '""', "3"]))
 
 
+def test_very_long_strings_and_numbers_are_valid(spark):
+    texts = [f'["{"x" * 20_100_000}"]', f"[{'7' * 1200}, 0.{'7' * 1200}]"]
+    assert apply_to(spark, array_length, texts) == [1, 2]
+
+
+def test_bare_decimals_keep_their_value(spark):
+    numbers = ["12345678.0", "9007199254740993.0", "1e400", "-1.5E-9", "0.00001", "7.5"]
+    cases = {f'[{{"id" : {number}}}]': number for number in numbers}
+    cases |= {json.dumps([{"id": '"id": 1e5'}]): '"id": 1e5', '[{"id": {"id": 1.5}}]': '{"id":1.5}'}
+    cases |= dict.fromkeys(f'[{{"id": {text}}}]' for text in ["01.5e3", "1e5x", "1.e5", "1e5.5"])
+    assert_maps(spark, lambda text: parse_array(text, RECORD)[0]["id"], cases)
+
+
 def test_damaged_documents_get_the_verdict_of_pythons_parser(spark):
     rng = random.Random(0)
     document = '[{"id": 1, "w": {"m": "2-4"}}, [true, -1.5e3], "a\\"b", null]'
