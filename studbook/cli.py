@@ -21,9 +21,9 @@ from studbook.jobs.views import register_views
 from studbook.plans import marts
 from studbook.plans.fetching import MIN_RECORDS
 from studbook.queries.registry import QUERIES
-from studbook.session import apply_defaults, session_builder
+from studbook.session import session_builder
 from studbook.sources import inputs
-from studbook.sources.raw_folder import RawFolder
+from studbook.sources.raw_folder import RawFolder, SnapshotFiles, UnshardedFolders
 from studbook.sources.warehouse import DEFAULT_TARGET, LAYER_OF, NotBuiltError, Warehouse
 from studbook.streaming import files, records, responses
 
@@ -59,10 +59,10 @@ def ingest(spark: SparkSession, args: Arguments) -> bool:
 
 def build(spark: SparkSession, args: Arguments) -> bool:
     """Rebuild and check landing, staging and marts from the raw folder."""
-    warehouse, raw = _warehouse(spark, args), RawFolder(spark, args.raw)
+    warehouse, raw = _warehouse(spark, args), _snapshots(spark, args)
     if args.incremental:
         return _passed(update_warehouse(raw, warehouse), warehouse, args)
-    return _passed(build_warehouse(raw.read(), warehouse), warehouse, args)
+    return _passed(build_warehouse(raw.read(), warehouse, raw.layout), warehouse, args)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> bool:
@@ -90,7 +90,7 @@ def deploy(spark: SparkSession, args: Arguments) -> bool:
 
 def merge(spark: SparkSession, args: Arguments) -> bool:
     """Merge new and rewritten raw files into the landing table."""
-    result = merge_landing(RawFolder(spark, args.raw), _warehouse(spark, args))
+    result = merge_landing(_snapshots(spark, args), _warehouse(spark, args))
     print(f"Files merged: {result.merged.count()}; broken: {result.n_broken}")
     return not result.n_broken
 
@@ -151,6 +151,8 @@ def stream(spark: SparkSession, args: Arguments) -> bool:
         else:
             running = responses.start_fetch_health(arriving, warehouse, args.every)
     running.awaitTermination()
+    if args.name == "staging":
+        print(f"Broken files so far: {files.broken_files(warehouse).count()}")
     return True
 
 
@@ -167,6 +169,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.target)
 
 
+def _snapshots(spark: SparkSession, args: Arguments) -> SnapshotFiles:
+    return UnshardedFolders(spark, args.unsharded) if args.unsharded else RawFolder(spark, args.raw)
+
+
 def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
     return inputs.API_RESPONSES.read_path(spark, args.responses)
 
@@ -215,13 +221,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         return command
 
+    def either_layout(command: argparse.ArgumentParser) -> None:
+        layouts = command.add_mutually_exclusive_group(required=True)
+        layouts.add_argument("--raw", help=OPTIONS["--raw"]["help"])
+        layouts.add_argument("--unsharded", nargs="+", help="folders of raw/run_date=D/breeds.json")
+
     target = ("--warehouse", "--target")
     add(ingest, "--responses", "--raw", *target, "--min-records")
-    add(build, "--raw", *target, "--incremental")
+    either_layout(add(build, *target, "--incremental"))
     add(refresh, "--responses", "--raw", *target, "--min-records", "--incremental")
     add(check, *target)
     add(deploy, "--raw", "--warehouse")
-    add(merge, "--raw", *target)
+    either_layout(add(merge, *target))
     add(past, "--raw", "--warehouse", "--as-of")
     add(report, *target)
     add(unused, *target)
@@ -250,7 +261,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("studbook").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    apply_defaults(spark)
     try:
         return 0 if args.run(spark, args) else 1
     except (NotBuiltError, inputs.MissingInputError) as error:

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(values: list, data_type: str) -> Column:
-    """A constant array of any depth, handed to Spark in one call and not in one per element."""
+def constant(values: list | dict, data_type: str) -> Column:
+    """A constant array or map, handed to Spark in one call and not in one per element."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 

@@ -1,4 +1,6 @@
-"""The naming scheme of snapshot files: ``raw/shard=S/run_date=D/breeds.json``."""
+"""The naming schemes of snapshot files."""
+
+from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,25 +9,31 @@ RAW_PREFIX = "raw/"
 SNAPSHOT_NAME = "breeds.json"
 
 SHARD_NAME = r"\A[A-Za-z0-9]+\z"
-SNAPSHOT_PATH = r"\Araw/shard=([A-Za-z0-9]+)/run_date=[0-9-]+/breeds\.json\z"
 
 # The day in any path, snapshot or not.
 RUN_DATE = r"run_date=([0-9-]+)"
 
 
+class Layout(Enum):
+    """The pattern of a snapshot's path, which captures its shard."""
+
+    SHARDED = r"\Araw/shard=([A-Za-z0-9]+)/run_date=[0-9-]+/breeds\.json\z"
+    UNSHARDED = r"\A([A-Za-z0-9]+)/raw/run_date=[0-9-]+/breeds\.json\z"
+
+
 def snapshot_path(shard: Column | str, run_date: Column | str) -> Column:
     """Where a shard's snapshot of one day is kept."""
     return F.format_string(f"{RAW_PREFIX}shard=%s/run_date=%s/{SNAPSHOT_NAME}", shard, run_date)
 
 
-def is_snapshot(path: Column | str) -> Column:
+def is_snapshot(path: Column | str, layout: Layout = Layout.SHARDED) -> Column:
     """False for temporary files, notes and anything else that strays into the raw folder."""
-    return F.rlike(path, F.lit(SNAPSHOT_PATH))
+    return F.rlike(path, F.lit(layout.value))
 
 
-def shard_of(path: Column | str) -> Column:
+def shard_of(path: Column | str, layout: Layout = Layout.SHARDED) -> Column:
     """The shard of a snapshot file."""
-    return F.regexp_extract(path, SNAPSHOT_PATH, 1)
+    return F.regexp_extract(path, layout.value, 1)
 
 
 def run_date_of(path: Column | str) -> Column:

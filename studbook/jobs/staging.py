@@ -1,12 +1,13 @@
 """Writing the staged tables outside a full build."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from studbook.operators.changes import daily_states
 from studbook.operators.snapshots import snapshot_of, snapshots_of
 from studbook.plans import quality
-from studbook.plans.history import merged_dimension
-from studbook.plans.staging import stage_records
+from studbook.plans.history import STATE, day_digests, merged_dimension
+from studbook.plans.staging import is_unreadable, stage_records
 from studbook.sources.warehouse import Warehouse
 
 
@@ -16,10 +17,14 @@ def replace_staging(newest: DataFrame, warehouse: Warehouse) -> DataFrame:
     They replace ``stage_breeds`` unless an integer in them cannot be read. In that case the audit
     table ``unreadable_integers`` says which values in which files are to blame.
     """
-    staged = stage_records(newest)
-    if warehouse.report("unreadable_integers", quality.unreadable_integers(newest)):
-        return staged
-    return warehouse.replace("stage_breeds", staged)
+    seen = Observation()
+    watched = newest.observe(seen, F.count_if(is_unreadable()).alias("n_unreadable"))
+    draft = warehouse.table("stage_breeds").draft(stage_records(watched))
+    # The records are read a second time only if the write has met an unreadable one.
+    suspects = newest if seen.get.get("n_unreadable") else newest.limit(0)
+    if not warehouse.report("unreadable_integers", quality.unreadable_integers(suspects)):
+        draft.publish()
+    return draft.read()
 
 
 def replace_history(records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -46,19 +51,25 @@ def publish_last_good_day(records: DataFrame, warehouse: Warehouse) -> DataFrame
 def merge_dimension(records: DataFrame, warehouse: Warehouse, days: list[str]) -> DataFrame:
     """Merge whole ``days`` of ``records`` into ``breed_dimension``: insert, update, mark withdrawn.
 
-    The list of merged days is published together with the rows, and a listed day is skipped. So
-    a day counts once, however often it is offered and wherever a run was stopped.
+    A digest of each merged day is published together with the rows, and a day that still has its
+    digest is skipped. So a day counts once, however often it is offered and wherever a run was
+    stopped. Each breed's state of each day is kept in ``breed_sightings``. If a late or rewritten
+    file changes a merged day, that day's sightings are replaced and the dimension is summed anew.
     """
-    table = warehouse.table("breed_dimension")
-    current = table.current()
-    merged_days = current.notes["days"] if current else []
-    new_days = sorted(set(days) - set(merged_days))
-    if current and not new_days:
+    table, sightings = warehouse.table("breed_dimension"), warehouse.table("breed_sightings")
+    current, seen = table.current(), sightings.current()
+    merged = current.notes.get("digests", {}) if current else {}
+    offered = day_digests(snapshots_of(records, days))
+    due = sorted(day for day, digest in offered.items() if digest != merged.get(day))
+    if current and not due:
         return current.read()
-    all_days = sorted(merged_days + new_days)
-    dimension = merged_dimension(
-        current.read() if current else None,
-        stage_records(snapshots_of(records, new_days)),
-        newest=max(all_days, default=None),
-    )
-    return table.draft(dimension, days=all_days).publish().read()
+
+    states = daily_states(stage_records(snapshots_of(records, due)), "breed_id", STATE)
+    seen = (seen.revised(states, due) if seen else sightings.draft(states)).publish()
+    digests = merged | offered
+    newest = max(digests, default=None)
+    if merged and merged.keys().isdisjoint(due):
+        dimension = merged_dimension(current.read(), seen.read(due), newest)
+    else:
+        dimension = merged_dimension(None, seen.read(digests), newest)
+    return table.draft(dimension, digests=digests).publish().read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studbook.functions.hashing import value_hash
+from studbook.operators.rows import complete_cases
 from studbook.operators.snapshots import Calendar
 
 # A set of days is kept as the bits of a long: one for each day of a block, and bit 0 for the last
@@ -19,7 +20,7 @@ def daily_states(history: DataFrame, key: str, columns: Sequence[str]) -> DataFr
     After this a key has at most one row a day, so windows over a key are safe however hot it was.
     """
     return (
-        history.where(F.isnotnull(key))
+        complete_cases(history, key)
         .groupBy(key, "run_date")
         .agg(F.max(F.struct(*columns)).alias("state"))
     )
@@ -69,7 +70,7 @@ def change_feed(
     # A constant beside the tracked values comes and goes exactly when the key does.
     hashes = F.array(*map(value_hash, tracked), F.lit(0).cast("long"))
     values = (
-        variants.where(F.isnotnull(key))
+        complete_cases(variants, key)
         .select(key, "block", "days", F.posexplode(hashes).alias("column_no", "hash"))
         .groupBy(key, "block", "column_no", "hash")
         .agg(F.bit_or("days").alias("days"))
@@ -109,11 +110,16 @@ def _with_day_bits(rows: DataFrame, calendar: Calendar) -> DataFrame:
 def _arrivals_and_departures(values: DataFrame, n_days: int) -> DataFrame:
     """A row per ``day_no``, the first apart, on which a value ``arrives`` or else departs."""
     first_of_block = F.col("block") * DAYS_PER_BLOCK
-    bits = F.sequence(F.lit(1), F.least(F.lit(DAYS_PER_BLOCK), n_days - first_of_block).cast("int"))
-    today, day_before = F.getbit("days", "bit"), F.getbit("days", F.col("bit") - 1)
+    first_bit = F.when(F.col("block") == 0, 2).otherwise(1)
+    last_bit = F.least(F.lit(DAYS_PER_BLOCK), n_days - first_of_block).cast("int")
+    # Most values never come or go. Their bits equal their neighbours', and they are not exploded.
+    flips = F.col("days").bitwiseXOR(F.shiftleft("days", 1))
+    from_first = F.call_function("shiftleft", F.lit(-1).cast("long"), first_bit)
+    to_last = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), 63 - last_bit)
     return (
-        values.where(first_of_block < n_days)
-        .withColumn("bit", F.explode(bits))
-        .withColumns({"day_no": first_of_block + F.col("bit") - 1, "arrives": today == 1})
-        .where((today != day_before) & (F.col("day_no") > 0))
+        values.where(flips.bitwiseAND(from_first).bitwiseAND(to_last) != 0)
+        .withColumn("bit", F.explode(F.sequence(first_bit, last_bit)))
+        .where(F.getbit(flips, "bit") == 1)
+        .withColumn("day_no", first_of_block + F.col("bit") - 1)
+        .withColumn("arrives", F.getbit("days", "bit") == 1)
     )

@@ -20,16 +20,6 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
-def prefiltered(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The rows that have one of ``keys`` if those can be broadcast, and otherwise all rows.
-
-    It saves work on wide rows that a later join would drop, and never shuffles them to do so.
-    """
-    if keys.count() > max_rows:
-        return rows
-    return join_lookup(rows, F.broadcast(keys), keys.columns, "left_semi")
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -53,18 +43,18 @@ def unmatched_keys(sides: DataFrame, key: str, groups: Sequence[str] = ()) -> Da
     ``sides`` holds the rows of two sides, told apart by the boolean ``is_left``. The result has
     each unmatched key with ``is_left`` and ``n_rows``. As in SQL, a null key could be any key, so
     one null on a side hides every finding about the other side. ``NOT IN`` itself would broadcast
-    a whole side; this needs one shuffle of key counts.
+    a whole side; this needs one pass and one shuffle of key counts.
     """
-    tallies = sides.groupBy(*groups, key).agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-    )
+    counts = F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
+    tallies = sides.groupBy(*groups, key).agg(*counts)
     on_left, on_right = F.col("n_left") > 0, F.col("n_right") > 0
+    tallies = checkpointed(tallies.where(F.isnull(key) | (on_left != on_right)))
     nulls = tallies.groupBy(*groups).agg(
         F.bool_or(F.isnull(key) & on_left).alias("null_on_left"),
         F.bool_or(F.isnull(key) & on_right).alias("null_on_right"),
     )
     return (
-        join_lookup(tallies.where(F.isnotnull(key) & (on_left != on_right)), nulls, groups)
+        join_lookup(tallies.where(F.isnotnull(key)), nulls, groups)
         .where(~F.when(on_left, F.col("null_on_right")).otherwise(F.col("null_on_left")))
         .select(
             *groups, key, on_left.alias("is_left"), F.greatest("n_left", "n_right").alias("n_rows")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from studbook.functions.evaluation import computed_once
 from studbook.functions.hashing import fingerprint
 
 COPIES_PER_CHUNK = 100_000
@@ -22,7 +23,8 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
 
 
 def complete_cases(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of ``columns`` is null."""
+    """The rows in which none of ``columns`` is null. A parsed column is not parsed again."""
+    rows = rows.withColumns({name: computed_once(F.col(name)) for name in columns})
     return rows.where(reduce(lambda a, b: a & b, map(F.isnotnull, columns)))
 
 

@@ -45,7 +45,8 @@ def country_group_rollup(staged: DataFrame) -> DataFrame:
         *(F.lit("country"), "country_code", summed_over),
         *(F.lit("total"), summed_over, summed_over),
     )
-    rows = staged.select(grains.alias(*key), "breed_id", WEIGHT, LIFE_SPAN)
+    breeds = checkpointed(staged.select(*key[1:], "breed_id", WEIGHT, LIFE_SPAN))
+    rows = breeds.select(grains.alias(*key), "breed_id", WEIGHT, LIFE_SPAN)
     totals = rows.groupBy(*key).agg(
         F.count("*").alias("n_records"),
         F.count_distinct("breed_id").alias("n_breeds"),

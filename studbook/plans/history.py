@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studbook.functions.hashing import value_hash
+from studbook.functions.paths import run_date_of
 from studbook.functions.statistics import intercept, pearson, slope
 from studbook.operators.changes import (
     change_feed,
@@ -23,6 +24,7 @@ from studbook.plans.staging import (
     with_clean_texts,
     with_numbers,
 )
+from studbook.session import scratch_table
 
 # What versions and dimensions record of a breed. Of conflicting rows, the greatest tuple counts.
 STATE = ["breed_name", "breed_group", LIFE_SPAN, WEIGHT, HEIGHT]
@@ -63,13 +65,20 @@ def latest_known_states(history: DataFrame) -> DataFrame:
     return _latest_states(identified, "run_date", "run_date", "n_records", F.count("*"))
 
 
-def merged_dimension(stored: DataFrame | None, history: DataFrame, newest: str | None) -> DataFrame:
-    """The dimension ``stored`` with the days of ``history``, which it must not yet include.
+def day_digests(records: DataFrame) -> dict[str, str]:
+    """For each day, a text that changes if a record comes, goes or changes its id or ``STATE``."""
+    fields = ["id", "name", "breed_group", "life_span", "weight.metric", "height.metric"]
+    digest = F.sum(value_hash(*fields).cast("decimal(28,0)")).cast("string")
+    return dict(records.groupBy(run_date_of("source_file")).agg(digest).collect())
+
+
+def merged_dimension(stored: DataFrame | None, states: DataFrame, newest: str | None) -> DataFrame:
+    """The dimension ``stored`` with the ``daily_states`` of days that it must not yet include.
 
     Every column is a least value, a greatest value or a sum, so days may come in any order. A
     breed is active if it was last seen on ``newest``.
     """
-    sightings = daily_states(history, "breed_id", STATE).select(
+    sightings = states.select(
         "breed_id",
         "state.*",
         F.col("run_date").alias("first_seen"),
@@ -118,6 +127,7 @@ def weight_class_transitions(history: DataFrame, calendar: Calendar) -> DataFram
 def life_span_rank_moves(history: DataFrame) -> DataFrame:
     """Each breed's first, last, best and worst daily rank by life span."""
     spans = complete_cases(history.select("breed_id", "run_date", LIFE_SPAN), LIFE_SPAN)
+    spans = scratch_table(spans)
     daily = (
         complete_cases(rank_by(spans, LIFE_SPAN, "rank", ["run_date"]), "breed_id")
         .groupBy("breed_id", "run_date")

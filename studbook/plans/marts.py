@@ -16,6 +16,10 @@ HEIGHT, WEIGHT, LIFE_SPAN = "height_avg_cm", "weight_avg_kg", "life_span_avg_yea
 SOURCE_COLUMNS = ["run_date", "breed_id", "breed_name", "breed_group", "weight_class"]
 SOURCE_COLUMNS += [HEIGHT, WEIGHT, LIFE_SPAN, *RANGES["life_span"], *RANGES["weight.metric"]]
 
+# What the life-span ranking tells about a breed.
+RANKED_COLUMNS = ["breed_name", "breed_group", "weight_class"]
+RANKED_COLUMNS += [LIFE_SPAN, *RANGES["life_span"], WEIGHT]
+
 
 def weight_class_totals(staged: DataFrame) -> DataFrame:
     """Statistics per day and weight class, null included; also works on a stream."""
@@ -53,17 +57,7 @@ def weight_distribution(staged: DataFrame) -> DataFrame:
 def longest_lived_ranking(staged: DataFrame) -> DataFrame:
     """Every breed that has a life span, ranked within its day by the midpoint."""
     ranked = rank_by(complete_cases(staged, LIFE_SPAN), LIFE_SPAN, "life_span_rank", ["run_date"])
-    return ranked.select(
-        "breed_name",
-        "breed_group",
-        "weight_class",
-        LIFE_SPAN,
-        "life_span_min_years",
-        "life_span_max_years",
-        WEIGHT,
-        "life_span_rank",
-        "run_date",
-    )
+    return ranked.select(*RANKED_COLUMNS, "life_span_rank", "run_date")
 
 
 def joint_longest_lived(staged: DataFrame) -> DataFrame:

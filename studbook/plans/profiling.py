@@ -72,17 +72,20 @@ def column_profile(records: DataFrame) -> DataFrame:
         "n_padded": F.count_if((cleaned != "") & (cleaned != value)),
     }
     dated = records.withColumn("run_date", run_date_of("source_file"))
-    per_value = (
-        dated.select("run_date", F.posexplode(F.array(*LEAF_FIELDS)).alias("field_no", "value"))
-        .withColumn("cleaned", trim_spaces("value"))
-        .groupBy("run_date", "field_no", F.when(cleaned != "", fingerprint(cleaned)).alias("key"))
-        .agg(*(c.alias(n) for n, c in counters.items()), F.max(F.length(value)).alias("length"))
+    values = dated.select(
+        "run_date", F.posexplode(F.array(*LEAF_FIELDS)).alias("field_no", "value")
+    ).withColumn("cleaned", trim_spaces("value"))
+    cell = ["run_date", "field_no"]
+    totals = values.groupBy(*cell).agg(
+        *(c.alias(n) for n, c in counters.items()), F.max(F.length(value)).alias("max_length")
     )
+    # Only the hashes of distinct values are shuffled; the counters need no more than a row a task.
+    hashes = values.select(*cell, F.when(cleaned != "", fingerprint(cleaned)).alias("key"))
+    n_distinct = F.count_distinct("key.high", "key.low").alias("n_distinct")
+    distinct = hashes.groupBy(*cell).agg(n_distinct)
     field_name = F.get(F.lit(LEAF_FIELDS), "field_no").alias("field_name")
-    return per_value.groupBy("run_date", field_name).agg(
-        *(F.sum(name).alias(name) for name in counters),
-        F.count("key").alias("n_distinct"),
-        F.max("length").alias("max_length"),
+    return totals.join(distinct, cell).select(
+        "run_date", field_name, *counters, "n_distinct", "max_length"
     )
 
 

@@ -3,28 +3,28 @@
 ``records`` are landing rows and ``history`` is staged rows, both of any number of days.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studbook.functions.hashing import fingerprint
 from studbook.functions.paths import run_date_of
+from studbook.functions.statistics import varies
 from studbook.functions.text import blank_to_null
 from studbook.operators.checks import any_inverted, pass_or_fail
-from studbook.operators.joins import join_lookup, prefiltered, unmatched_keys
+from studbook.operators.joins import broadcast_if_small, join_lookup, unmatched_keys
 from studbook.operators.rows import complete_cases, repeat_rows, stacked
 from studbook.operators.snapshots import Calendar
 from studbook.plans.staging import (
     RANGES,
-    breed_id,
+    STAGED_COLUMNS,
+    is_unreadable,
     range_midpoint,
     stage_records,
     trait_mentions,
     unreadable_fields,
 )
-from studbook.session import checkpointed
-from studbook.sources.schemas import TEXT_FIELDS
+from studbook.session import scratch_table
+from studbook.sources.schemas import LANDING, TEXT_FIELDS
 
 # Kilograms to the pound and centimetres to the inch.
 METRIC_PER_IMPERIAL = {"weight": 0.45359237, "height": 2.54}
@@ -40,6 +40,8 @@ FAULTS = {
 
 TALLIES = ["n_rows", "null_names", "inverted_rows", "unreadable_rows"]
 
+ACCEPTED = "accepted"
+
 
 def _is_inverted() -> Column:
     """Only a life span can be. Staging takes the other bounds as least and greatest number."""
@@ -72,24 +74,67 @@ def inverted_ranges(history: DataFrame) -> DataFrame:
     )
 
 
+def _variant() -> Column:
+    """Equal for staged rows that differ in nothing but their file."""
+    return fingerprint(*(name for name in STAGED_COLUMNS if name != "source_file"))
+
+
 def duplicate_ids(records: DataFrame) -> DataFrame:
-    """The ids that come more than once in a day, with their numbers of files and of variants.
+    """The ids that come more than once in a day, with their numbers of files and of variants."""
+    key = ["run_date", "breed_id"]
+    staged = stage_records(records).select(*key, "source_file", _variant().alias("variant"))
+    return (
+        complete_cases(staged, "breed_id")
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_distinct("source_file").alias("n_files"),
+            F.count_distinct("variant.high", "variant.low").alias("n_variants"),
+        )
+        .where(F.col("n_records") > 1)
+    )
 
-    The ids are found first, from two columns, so that other records need not be staged in full.
+
+def record_verdicts(records: DataFrame) -> DataFrame:
+    """Each landing record with its ``verdict``: ``accepted``, or why it is set aside.
+
+    A record is first judged alone: ``unreadable``, ``missing_id``, ``missing_name`` or
+    ``inverted_range``. The others are compared per day and id. If they differ, all are a
+    ``conflict``. If not, one from the least file is accepted and each of the rest is a ``copy``.
     """
     key = ["run_date", "breed_id"]
-    keyed = records.withColumns({"run_date": run_date_of("source_file"), "breed_id": breed_id()})
-    repeated = checkpointed(
-        keyed.groupBy(*key)
+    kept = {"record": F.struct(*LANDING.names), "is_unreadable": is_unreadable()}
+    fault = (
+        F.when(F.col("is_unreadable"), "unreadable")
+        .when(F.isnull("breed_id"), "missing_id")
+        .when(F.isnull("breed_name"), "missing_name")
+        .when(_is_inverted(), "inverted_range")
+    )
+    # Once written, the numbers tell exact copies apart for good.
+    place = F.struct("source_file", F.monotonically_increasing_id().alias("number"))
+    judged = scratch_table(
+        stage_records(records.withColumns(kept), keep=list(kept)).select(
+            "record", *key, fault.alias("fault"), _variant().alias("variant"), place.alias("place")
+        )
+    )
+    repeated = (
+        judged.where(F.isnull("fault"))
+        .groupBy(*key)
         .agg(
-            F.count("breed_id").alias("n_records"), F.count_distinct("source_file").alias("n_files")
+            F.count("*").alias("n"),
+            varies(F.col("variant")).alias("in_conflict"),
+            F.min("place").alias("first_place"),
         )
-        .where(F.col("n_records") > 1)
+        .where(F.col("n") > 1)
+    )
+    compared = (
+        F.when(F.col("in_conflict"), "conflict")
+        .when(F.col("place") != F.col("first_place"), "copy")
+        .otherwise(ACCEPTED)
+    )
+    return join_lookup(judged, broadcast_if_small(repeated), key, "left").select(
+        "record.*", F.coalesce("fault", compared).alias("verdict")
     )
-    suspects = stage_records(prefiltered(keyed, repeated.select(*key)))
-    variant = fingerprint(*suspects.drop(*key, "source_file").columns)
-    variants = suspects.groupBy(*key).agg(F.count_distinct(variant).alias("n_variants"))
-    return repeated.join(variants, key)
 
 
 def unaccepted_values(records: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -166,8 +211,7 @@ def unit_mismatches(history: DataFrame, tolerance: float = 0.25) -> DataFrame:
 
 def fault_flags(records: DataFrame) -> DataFrame:
     """Each record's day, id and ``TALLIES``, which are 0 or 1; also works on a stream."""
-    is_unreadable = reduce(lambda a, b: a | b, unreadable_fields().values())
-    staged = stage_records(records.withColumn("is_unreadable", is_unreadable), ["is_unreadable"])
+    staged = stage_records(records.withColumn("is_unreadable", is_unreadable()), ["is_unreadable"])
     return staged.select(
         "run_date",
         "breed_id",
@@ -183,13 +227,17 @@ def id_tallies(flags: DataFrame) -> DataFrame:
     return flags.groupBy("run_date", "breed_id").agg(*(F.sum(n).alias(n) for n in TALLIES))
 
 
-def daily_faults(tallies: DataFrame) -> DataFrame:
-    """Per day, ``n_rows`` and the count of each of the ``FAULTS``."""
-    has_id = F.isnotnull("breed_id")
+def daily_faults(tallies: DataFrame, earlier_rows: Column | int = 0) -> DataFrame:
+    """Per day, ``n_rows`` and the count of each of the ``FAULTS``.
+
+    Where an id has had ``earlier_rows`` that day, the result is what ``tallies`` add to the counts.
+    """
+    has_id, earlier = F.isnotnull("breed_id"), F.lit(earlier_rows)
+    turns_repeated = has_id & (earlier <= 1) & (earlier + F.col("n_rows") > 1)
     days = tallies.groupBy("run_date").agg(
         *(F.sum(name).alias(name) for name in TALLIES),
         F.sum(F.when(has_id, 0).otherwise(F.col("n_rows"))).alias("null_ids"),
-        F.count_if(has_id & (F.col("n_rows") > 1)).alias("repeated_ids"),
+        F.count_if(turns_repeated).alias("repeated_ids"),
     )
     return days.select("run_date", "n_rows", *FAULTS.values())
 
@@ -204,6 +252,15 @@ def fault_report(faults: DataFrame) -> DataFrame:
     )
 
 
+def summed_reports(reports: DataFrame) -> DataFrame:
+    """The ``fault_report`` of all rows, from reports of what each batch of them added."""
+    return (
+        reports.groupBy("run_date", "check_name")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("failures").alias("failures"))
+        .withColumn("status", pass_or_fail(F.col("failures")))
+    )
+
+
 def publish_decisions(faults: DataFrame) -> DataFrame:
     """``daily_faults`` with whether each day is published, and which day is served after it.
 

@@ -1,7 +1,7 @@
 """From all-text landing records to typed breeds, their traits and their ranges by sex."""
 
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 from pyspark import SparkContext
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studbook.functions.bands import Bands
-from studbook.functions.evaluation import compiled_apart, computed_once
+from studbook.functions.evaluation import compiled_apart
 from studbook.functions.numbers import (
     envelope,
     extract_numbers,
@@ -128,12 +128,7 @@ def _expressions(_context: SparkContext) -> _Expressions:
     bounds["life_span"] = tuple(map(F.col, RANGES["life_span"]))
     derived |= {name: midpoint(*bounds[field]) for name, field in MIDPOINTS.items()}
     derived["weight_class"] = WEIGHT_CLASSES.label_of(derived["weight_avg_kg"])
-    return _Expressions(texts, {name: computed_once(c) for name, c in parsed.items()}, derived)
-
-
-def breed_id() -> Column:
-    """The staged id of a landing record."""
-    return read_integer(F.col("id"), "bigint")
+    return _Expressions(texts, parsed, derived)
 
 
 def range_midpoint(field: str) -> Column:
@@ -152,6 +147,11 @@ def unreadable_fields() -> dict[str, Column]:
     return tests | {"life_span": life_span.isNotNull() & (lower.isNull() | upper.isNull())}
 
 
+def is_unreadable() -> Column:
+    """Whether any of a landing record's integers cannot be read."""
+    return reduce(lambda a, b: a | b, unreadable_fields().values())
+
+
 def trait_list() -> Column:
     """A row's distinct traits: the pieces of ``temperament`` that are neither empty nor prose."""
     tokens = comma_tokens("temperament")

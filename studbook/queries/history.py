@@ -23,7 +23,7 @@ def upsert_breed_dimension(
 ) -> DataFrame:
     """One stored row for every breed ever listed; withdrawn breeds are marked and kept.
 
-    The dimension first catches up on the earlier days that it lacks, then takes in the newest.
+    The dimension first catches up on new or changed earlier days, then takes in the newest.
     """
     warehouse, records = or_scratch(warehouse, spark), BREED_RECORDS.read(spark, data)
     days = Calendar.of(records).days

@@ -6,8 +6,9 @@ from studbook.jobs import landing as landing_jobs
 from studbook.jobs.ingest import ingest_responses
 from studbook.operators.rows import flatten_structs
 from studbook.plans import fetching, landing
+from studbook.plans.layer_drift import layer_drift
 from studbook.queries.shared import or_scratch, unpacked_raw_folder, with_landing_table
-from studbook.sources.inputs import API_RESPONSES, RAW_FILES, Data
+from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES, Data
 from studbook.sources.raw_folder import PackedFolder, RawFolder
 from studbook.sources.warehouse import Warehouse
 
@@ -72,3 +73,17 @@ def incremental_landing(
     warehouse = with_landing_table(spark, data, warehouse)
     raw = PackedFolder(RAW_FILES.read(spark, data))
     return landing_jobs.merge_landing(raw, warehouse).by_file()
+
+
+def audit_layer_drift(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """For each snapshot, whether the raw file is the fetched one and landing holds its records.
+
+    The report is kept as ``layer_drift``, and the records that differ as ``drifted_records``.
+    """
+    warehouse = or_scratch(warehouse, spark)
+    layers = (table.read(spark, data) for table in (API_RESPONSES, RAW_FILES, BREED_RECORDS))
+    drift = layer_drift(*layers)
+    warehouse.replace("drifted_records", drift.records)
+    return warehouse.replace("layer_drift", drift.report)

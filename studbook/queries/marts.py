@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studbook.jobs import dashboard
 from studbook.plans import marts
 from studbook.queries.shared import current_breeds, or_scratch
+from studbook.session import checkpointed
 from studbook.sources.inputs import Data
 from studbook.sources.warehouse import Warehouse
 
@@ -26,7 +27,8 @@ def longest_lived_ranking(
     spark: SparkSession, data: Data, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """All breeds from the longest life span to the shortest; equal ones share a rank."""
-    mart = marts.longest_lived_ranking(current_breeds(spark, data))
+    breeds = checkpointed(current_breeds(spark, data).select(*marts.RANKED_COLUMNS, "run_date"))
+    mart = marts.longest_lived_ranking(breeds)
     return _publish("longest_lived_ranking", mart, warehouse)
 
 

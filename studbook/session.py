@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,8 +18,8 @@ _OWN_FOLDER = f"studbook-{uuid.uuid4().hex}"
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Applied to a session only where its owner has not set the key.
-DEFAULTS = {
+# Settings for large JSON payloads and wide records. A session of your own may want them too.
+TUNING = {
     # Snapshots are half a megabyte each and compress thirtyfold. Spark's assumed cost of 4 MB a
     # file would give one task 120 MB of JSON while other cores stand idle.
     "spark.sql.files.openCostInBytes": "131072",
@@ -26,8 +27,6 @@ DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # The JVM only interprets longer methods, such as the one that fingerprints a whole record.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The last of two equal JSON keys wins, as it does when a snapshot is loaded.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -35,6 +34,7 @@ def session_builder(app_name: str = "studbook") -> SparkSession.Builder:
     """A session builder with the settings the jobs are tuned for; the master is left open."""
     return (
         SparkSession.builder.appName(app_name)
+        .config(map=TUNING)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
@@ -47,11 +47,17 @@ def session_builder(app_name: str = "studbook") -> SparkSession.Builder:
     )
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Fill in ``DEFAULTS`` without overriding anything the session already sets."""
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """A context in which the session has other settings. The earlier ones come back afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
             spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,6 +1,7 @@
 """Listings and small control files on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -32,10 +33,23 @@ class Folder:
 
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        path = self._child(subfolder)
-        if not self._files.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        return sorted(self.each_name(subfolder))
+
+    def each_name(self, subfolder: str = ".") -> Iterator[str]:
+        """The names in a subfolder, fetched page by page and in no order."""
+        if self.exists(subfolder):
+            entries = self._files.listStatusIterator(self._child(subfolder))
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
+
+    def now_ns(self) -> int:
+        """The time by the store's own clock, which dates its files."""
+        probe = self._child(f"_{uuid.uuid4().hex}.tmp")
+        self._files.create(probe).close()
+        try:
+            return self._files.getFileStatus(probe).getModificationTime() * 1_000_000
+        finally:
+            self._files.delete(probe, False)
 
     def read_text(self, name: str) -> str:
         """The whole of a small file."""

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from studbook.session import apply_defaults
 from studbook.sources import schemas
 
 # A stream works off a backlog in batches of this size, so that a failure repeats no more.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# By default a stream skips files that are a week older than its newest, such as restored ones.
+ANY_FILE_AGE = "36500d"
+
 Data = str | Mapping[str, DataFrame]
 """A folder that has each table as ``<name>.parquet``, or the tables themselves by name."""
 
@@ -29,7 +31,6 @@ class InputTable:
 
     def read(self, spark: SparkSession, data: Data) -> DataFrame:
         """All rows of the table."""
-        apply_defaults(spark)
         if isinstance(data, Mapping):
             return self._among(data)
         return self.read_path(spark, f"{data}/{self.name}.parquet")
@@ -40,7 +41,6 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data: Data) -> DataFrame:
         """The rows as their files appear. A table that is given by name must be a stream."""
-        apply_defaults(spark)
         if isinstance(data, Mapping):
             if not self._among(data).isStreaming:
                 raise MissingInputError(f"The query needs {self.name} as a stream.")
@@ -50,7 +50,7 @@ class InputTable:
 
     def stream_path(self, spark: SparkSession, path: str) -> DataFrame:
         """The table as a stream of the Parquet files that appear at ``path``."""
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", ANY_FILE_AGE)
         return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
     def _among(self, tables: Mapping[str, DataFrame]) -> DataFrame:

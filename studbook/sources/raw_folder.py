@@ -1,179 +1,189 @@
-"""The raw folder: one untouched JSON file per shard and day.
+"""Raw folders, which hold one untouched JSON file per shard and day.
 
-Tasks list, read and write the files themselves, through PyArrow. Spark's file sink cannot choose a
-file's name, and its file source would index all of millions of small files on one machine and
-pass over the empty ones, which have to be reported as broken.
+Their files are seen as rows of ``(file_path, written_at, payload)``. ``file_path`` does not say
+where a folder lives, so moving the folder does not change any table.
+
+Spark's file source reads them. It keeps an index of all files of a scan in one process, so a large
+folder is scanned in batches, and each batch but the last is set down as Parquet.
 """
 
-import posixpath
-import sys
-import time
-import uuid
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
-import pyarrow.fs as arrow_fs
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studbook.functions.paths import RAW_PREFIX, SNAPSHOT_NAME, is_snapshot, run_date_of
+from studbook.functions.evaluation import constant
+from studbook.functions.paths import RAW_PREFIX, SNAPSHOT_NAME, Layout, is_snapshot
 from studbook.operators.joins import broadcast_if_small
-from studbook.session import apply_defaults, checkpointed, scratch_folder, scratch_table
+from studbook.operators.rows import small_frame, union_all
+from studbook.session import scratch_folder, scratch_table
 from studbook.sources import schemas
+from studbook.sources.file_writer import write_files
 from studbook.sources.folders import Folder
+from studbook.sources.inputs import ANY_FILE_AGE
 
-# The task functions below travel with the job, so executors need PyArrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FILES_PER_TASK = 1024
+# One scan takes this many shards, of a file a day each, or this many named files.
+SHARDS_PER_SCAN = 2000
+FILES_PER_SCAN = 200_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?+"
+_LISTING = ["file_path", "written_at"]
 
-Batches = Iterator[pa.RecordBatch]
 
+def _literal(uri: str) -> str:
+    """A path with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", uri)
 
-class RawFolder:
-    """A folder of ``shard=S/run_date=D/breeds.json`` files.
 
-    Its files are seen as rows of ``(file_path, written_at, payload)``. ``file_path`` starts with
-    ``raw/`` wherever the folder lives, so moving the folder does not change any table.
-    """
+def sharded_path(uri: Column | str) -> Column:
+    """The ``file_path`` of a file that lies two folders below the top of a raw folder."""
+    return F.concat(F.lit(RAW_PREFIX), F.substring_index(uri, "/", -3))
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        apply_defaults(spark)
-        self.spark = spark
-        self._folder = Folder(spark, path)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "RawFolder":
-        """A new, empty raw folder in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "raw"))
+class SnapshotFiles(ABC):
+    """Snapshot files that are read where they lie. An empty one has no ``written_at``."""
 
-    def listing(self) -> DataFrame:
-        """``file_path`` and ``written_at`` of the snapshot files that exist now."""
-        uri, n_tasks = self._folder.uri, self.spark.sparkContext.defaultParallelism
-        top = self.spark.range(0, 1, numPartitions=1).select(F.lit(RAW_PREFIX).alias("file_path"))
-        shards = top.mapInArrow(partial(_list, uri, deep=False), schemas.FILE_LISTING)
-        files = shards.repartition(n_tasks).mapInArrow(partial(_list, uri), schemas.FILE_LISTING)
-        return scratch_table(files.where(is_snapshot("file_path")))
+    spark: SparkSession
+    layout: Layout
 
-    def with_payloads(self, listing: DataFrame) -> DataFrame:
-        """The listed files with their ``payload``. Those filtered out later are never opened.
+    @abstractmethod
+    def _shard_folders(self) -> Iterable[str]:
+        """For each shard, the folder below which its files lie."""
 
-        Names are dealt out in order of day, so a table can be written by day without a shuffle.
-        """
-        uri, min_tasks = self._folder.uri, self.spark.sparkContext.defaultParallelism
+    @abstractmethod
+    def _file_path(self, uri: Column) -> Column:
+        """The ``file_path`` of a file that was found at ``uri``."""
 
-        @F.arrow_udf("binary")
-        def content(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return _contents(uri, paths)
+    @abstractmethod
+    def _locate(self, file_path: str) -> str:
+        """The inverse of ``_file_path``."""
 
-        n_tasks = max(min_tasks, listing.count() // FILES_PER_TASK)
-        dealt_out = listing.repartitionByRange(n_tasks, run_date_of("file_path"), "file_path")
-        return dealt_out.withColumn("payload", content("file_path").cast("string"))
+    def listing(self) -> DataFrame:
+        """``file_path`` and ``written_at`` of the snapshot files that exist now."""
+        return scratch_table(self._scan_all(self._shard_folders(), SHARDS_PER_SCAN, _LISTING))
 
     def read(self) -> DataFrame:
         """All snapshot files."""
-        return self.with_payloads(self.listing())
+        return self._scan_all(self._shard_folders(), SHARDS_PER_SCAN, ["*"])
+
+    def with_payloads(self, listing: DataFrame) -> DataFrame:
+        """The listed files with their ``payload``. No other file is opened."""
+        names = listing.select("file_path").toLocalIterator()
+        uris = (_literal(self._locate(row.file_path)) for row in names)
+        return self._scan_all(uris, FILES_PER_SCAN, ["*"])
+
+    def _scan_all(self, paths: Iterable[str], batch_size: int, columns: list[str]) -> DataFrame:
+        paths, scans = iter(paths), []
+        while batch := list(islice(paths, batch_size)):
+            scans[-1:] = map(scratch_table, scans[-1:])
+            scans.append(self._scan(batch).select(*columns))
+        return union_all(scans or [small_frame(self.spark, [], schemas.RAW_FILES).select(*columns)])
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=SNAPSHOT_NAME)
+        scan = reader.format("binaryFile").load(paths)
+        file_path = self._file_path(F.col("path")).alias("file_path")
+        micros = F.unix_micros("_metadata.file_modification_time")
+        written_at = F.timestamp_add("MICROSECOND", micros, F.to_timestamp_ntz(F.lit("1970-01-01")))
+        files = scan.select(file_path, written_at, F.col("content").cast("string"))
+
+        # The scan passes over empty files, which must be reported as broken. Its index has them.
+        indexed = small_frame(self.spark, [(uri,) for uri in scan.inputFiles()], "path string")
+        empty = indexed.select(file_path).join(scan.select(file_path), "file_path", "left_anti")
+        both = files.union(empty.select("file_path", F.lit(None), F.lit("")))
+        return both.toDF(*_LISTING, "payload").where(is_snapshot("file_path", self.layout))
+
+
+class RawFolder(SnapshotFiles):
+    """A folder of ``shard=S/run_date=D/breeds.json`` files, whose paths start with ``raw/``."""
+
+    layout = Layout.SHARDED
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._folder = Folder(spark, path)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "RawFolder":
+        """A new, empty raw folder in the session's shared folder."""
+        return cls(spark, scratch_folder(spark, "raw"))
 
     def stream(self, **options: str | int) -> DataFrame:
         """``file_path`` and ``payload`` of each non-empty snapshot file, when it first appears."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=SNAPSHOT_NAME, **options)
-        folder_uri = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{self._folder.depth}}}/"
-        files = reader.load(self._folder.uri).select(
-            F.regexp_replace("path", folder_uri, RAW_PREFIX).alias("file_path"),
-            F.col("content").cast("string").alias("payload"),
-        )
-        return files.where(is_snapshot("file_path"))
+        pattern = f"{_literal(self._folder.uri)}/shard=*/run_date=*/{SNAPSHOT_NAME}"
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **options)
+        files = reader.load(pattern).select(sharded_path("path"), F.col("content").cast("string"))
+        return files.toDF("file_path", "payload").where(is_snapshot("file_path"))
 
     def write(self, files: DataFrame) -> DataFrame:
-        """Store each ``payload`` at its ``file_path``, which must be unique.
+        """Store each ``payload`` whose ``file_path`` names a snapshot; see ``write_files``."""
+        name = F.substr("file_path", F.lit(len(RAW_PREFIX) + 1))
+        return write_files(files.where(is_snapshot("file_path")), self._folder, name)
 
-        Returns the other columns and ``outcome``: ``added``, ``replaced`` or ``unchanged``. Only
-        snapshot paths are written, so no row can reach outside the folder. A file is renamed into
-        place when complete; a task that dies, or runs twice, leaves the last good file behind.
-        """
-        files = files.where(is_snapshot("file_path"))
-        receipts = files.drop("payload").withColumn("outcome", F.lit(None).cast("string"))
-        write = partial(_write, self._folder.uri, time.time_ns())
-        return checkpointed(files.mapInArrow(write, receipts.schema))
+    def _shard_folders(self) -> Iterator[str]:
+        shards = (name for name in self._folder.each_name() if name.startswith("shard="))
+        return (_literal(f"{self._folder.uri}/{shard}") for shard in shards)
 
+    def _file_path(self, uri: Column) -> Column:
+        folder_uri = f"{_SCHEME_AND_HOST}(?:/[^/]+){{{self._folder.depth}}}/"
+        return F.regexp_replace(uri, folder_uri, RAW_PREFIX)
 
-class PackedFolder:
-    """A raw folder that is kept as a table of ``(file_path, written_at, payload)``."""
+    def _locate(self, file_path: str) -> str:
+        return f"{self._folder.uri}/{file_path.removeprefix(RAW_PREFIX)}"
 
-    def __init__(self, files: DataFrame) -> None:
-        self._files = files.where(is_snapshot("file_path"))
 
-    def listing(self) -> DataFrame:
-        """``file_path`` and ``written_at`` of the snapshot files."""
-        return self._files.select("file_path", "written_at")
+class UnshardedFolders(SnapshotFiles):
+    """Folders that each keep one file a day, as ``S/raw/run_date=D/breeds.json``.
 
-    def with_payloads(self, listing: DataFrame) -> DataFrame:
-        """The listed files with their ``payload``."""
-        return self._files.join(broadcast_if_small(listing), "file_path", "left_semi")
+    Each counts as the shard ``S``, the folder's own name.
+    """
 
+    layout = Layout.UNSHARDED
 
-def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
+        self.spark = spark
+        folders = [Folder(spark, path) for path in paths]
+        self._folders = {folder.uri.rpartition("/")[2]: folder for folder in folders}
+        if sum(name.isascii() and name.isalnum() for name in self._folders) < len(folders):
+            raise ValueError("Unsharded folders need different names of ASCII letters and digits.")
 
+    def _shard_folders(self) -> Iterator[str]:
+        present = (folder for folder in self._folders.values() if folder.exists("raw"))
+        return (_literal(f"{folder.uri}/raw") for folder in present)
 
-def _locate(root: str, file_path: pa.StringScalar) -> str:
-    return f"{root}/{file_path.as_py().removeprefix(RAW_PREFIX)}"
+    def _file_path(self, uri: Column) -> Column:
+        depths = constant({name: f.depth for name, f in self._folders.items()}, "map<string, int>")
+        names = F.split(F.regexp_replace(uri, _SCHEME_AND_HOST + "/", ""), "/")
+        is_at_top = F.size(names) - 3 == depths[F.try_element_at(names, F.lit(-4))]
+        return F.when(is_at_top, F.substring_index(uri, "/", -4))
 
+    def _locate(self, file_path: str) -> str:
+        shard, _, rest = file_path.partition("/")
+        return f"{self._folders[shard].uri}/{rest}"
 
-def _list(uri: str, folders: Batches, deep: bool = True) -> Batches:
-    """All files below each folder if ``deep``, else the folders directly in it."""
-    files, root = _connect(uri)
-    for batch in folders:
-        for folder in batch["file_path"]:
-            path = _locate(root, folder)
-            below = arrow_fs.FileSelector(path, allow_not_found=True, recursive=deep)
-            if found := [entry for entry in files.get_file_info(below) if entry.is_file == deep]:
-                paths = [RAW_PREFIX + posixpath.relpath(entry.path, root) for entry in found]
-                micros = [(entry.mtime_ns or 0) // 1000 for entry in found]
-                written_at = pa.array(micros, pa.timestamp("us"))
-                yield pa.record_batch({"file_path": paths, "written_at": written_at})
 
+class PackedFolder:
+    """A raw folder that is kept as a table of ``(file_path, written_at, payload)``."""
 
-def _contents(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The bytes at each path, one file at a time, so that a task holds no more than one."""
-    files, root = _connect(uri)
-    for paths in batches:
-        for path in paths:
-            with files.open_input_file(_locate(root, path)) as stored:
-                yield pa.array([stored.read()], pa.binary())
+    layout = Layout.SHARDED
 
+    def __init__(self, files: DataFrame) -> None:
+        self._files = files.where(is_snapshot("file_path"))
 
-def _write(uri: str, started_ns: int, batches: Batches) -> Batches:
-    files, root = _connect(uri)
-    for batch in batches:
-        outcomes = [
-            store_file(files, _locate(root, path), payload.as_buffer(), started_ns)
-            for path, payload in zip(batch["file_path"], batch["payload"])
-        ]
-        receipts = batch.drop_columns("payload")
-        yield receipts.append_column("outcome", pa.array(outcomes, pa.string()))
+    def listing(self) -> DataFrame:
+        """``file_path`` and ``written_at`` of the snapshot files."""
+        return self._files.select(*_LISTING)
 
+    def with_payloads(self, listing: DataFrame) -> DataFrame:
+        """The listed files with their ``payload``. The scan skips those older than all of them."""
+        oldest = listing.agg(F.min("written_at").cast("string")).first()[0]
+        recent = self._files.where(F.col("written_at") >= F.lit(oldest))
+        return recent.join(broadcast_if_small(listing), "file_path", "left_semi")
 
-def store_file(files: arrow_fs.FileSystem, path: str, content: pa.Buffer, started_ns: int) -> str:
-    """Put ``content`` at ``path`` in one step, unless it is there already; tell the outcome.
 
-    If it has only been there since the job started, a lost attempt of the same task put it there.
-    """
-    earlier = files.get_file_info(path)
-    if earlier.is_file and earlier.size == content.size:
-        with files.open_input_file(path) as stored:
-            if stored.read_buffer().equals(content):
-                return "unchanged" if earlier.mtime_ns < started_ns else "replaced"
-    files.create_dir(posixpath.dirname(path))
-    pending = f"{path}.{uuid.uuid4().hex}.tmp"
-    with files.open_output_stream(pending) as stream:
-        stream.write(content)
-    files.move(pending, path)
-    return "replaced" if earlier.is_file else "added"
+RawSource = SnapshotFiles | PackedFolder

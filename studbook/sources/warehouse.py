@@ -24,6 +24,7 @@ LAYERS = {
         "stage_history": "run_date",
         "breed_version_history": None,
         "breed_dimension": None,
+        "breed_sightings": "run_date",
     },
     "marts": {
         "weight_distribution": None,
@@ -33,13 +34,13 @@ LAYERS = {
         "weight_distribution_by_day": None,
     },
     "live": {
-        "live_responses": "batch_id",
-        "live_attempts": "batch_id",
-        "live_fetch_health": "batch_id",
-        "live_breed_dimension": "batch_id",
+        "live_responses": "part",
+        "live_attempts": "part",
+        "live_fetch_health": "part",
+        "live_breed_dimension": "part",
         "live_weight_distribution": None,
-        "live_id_tallies": "batch_id",
-        "live_quality_counters": "batch_id",
+        "live_id_tallies": "part",
+        "live_quality_counters": "part",
     },
     "audit": {
         "response_verdicts": None,
@@ -49,6 +50,9 @@ LAYERS = {
         "table_results": None,
         "check_results": None,
         "publish_decisions": None,
+        "quarantined_records": "run_date",
+        "layer_drift": None,
+        "drifted_records": None,
         "life_span_model_score": None,
         "breed_group_model_score": None,
     },

@@ -1,16 +1,20 @@
 """A stream from raw files to typed history rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from studbook.functions.paths import is_snapshot
 from studbook.operators.rows import small_frame
 from studbook.plans.landing import broken_files_in, records_in, snapshot_entries
 from studbook.plans.staging import stage_records
 from studbook.sources import schemas
 from studbook.sources.folders import Folder
+from studbook.sources.raw_folder import sharded_path
 from studbook.sources.warehouse import Warehouse
 from studbook.streaming.sinks import stream_writer
 
+_STREAM = "staging"
 _HISTORY = ("live", "live_history")
 
 
@@ -26,7 +30,7 @@ def start_staging(
     Spark's file sink commits a batch as a whole. A broken file is noted in a partition of its own
     in the same commit, and the stream goes on.
     """
-    writer = stream_writer(_staged_entries(files), warehouse, "staging", every).format("parquet")
+    writer = stream_writer(_staged_entries(files), warehouse, _STREAM, every).format("parquet")
     return writer.partitionBy("entry", "run_date").start(warehouse.path(*_HISTORY))
 
 
@@ -41,8 +45,25 @@ def staged_history(warehouse: Warehouse) -> DataFrame:
 
 
 def broken_files(warehouse: Warehouse) -> DataFrame:
-    """The ``source_file`` of each file that ``start_staging`` could not read."""
-    return broken_files_in(_stored_entries(warehouse))
+    """The ``source_file`` of each file that ``start_staging`` could not read.
+
+    A watched file that was empty when it appeared gives the stream no row. It is known by being in
+    the stream's list of finished files without having left any entry.
+    """
+    finished, entries = _finished_files(warehouse), _stored_entries(warehouse)
+    read = entries.select("source_file").distinct()
+    empty = finished.join(read, "source_file", "left_anti")
+    return broken_files_in(entries).union(empty)
+
+
+def _finished_files(warehouse: Warehouse) -> DataFrame:
+    progress = Folder(warehouse.spark, warehouse.path("checkpoints", _STREAM))
+    batches = [int(name) for name in progress.names("commits") if name.isdigit()]
+    if not batches:
+        return small_frame(warehouse.spark, [], "source_file string")
+    taken = warehouse.spark.read.json(f"{progress.uri}/sources/0", "path string, batchId long")
+    files = taken.where(F.col("batchId") <= max(batches)).select(sharded_path("path"))
+    return files.toDF("source_file").where(is_snapshot("source_file")).distinct()
 
 
 def _stored_entries(warehouse: Warehouse) -> DataFrame:

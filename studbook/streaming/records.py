@@ -1,8 +1,10 @@
 """Streams over landing records, which may arrive in any order and split in any way."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from studbook.operators.joins import broadcast_if_small
 from studbook.operators.ranking import joint_greatest
 from studbook.operators.snapshots import distinct_days
 from studbook.plans import quality
@@ -49,7 +51,7 @@ def id_tallies(warehouse: Warehouse) -> BatchLog:
 
 def quality_counters(warehouse: Warehouse) -> BatchLog:
     """The check report that ``start_quality_counters`` keeps."""
-    return BatchLog.upserting(warehouse, "live_quality_counters", ["run_date", "check_name"])
+    return BatchLog(warehouse, "live_quality_counters", quality.summed_reports)
 
 
 def start_quality_counters(
@@ -58,15 +60,22 @@ def start_quality_counters(
     """Keep the staging checks of every day up to date.
 
     Finding an id that is repeated across batches takes a tally of every day and id, for good,
-    since any day may get late rows. The tallies are kept in a table and not as streaming state,
-    and a batch reads back only those of its own days.
+    since any day may get late rows. The tallies are kept in a table and not as streaming state.
+    A batch looks up only its own ids there, and stores what it adds to each counter.
     """
     tallies, report = id_tallies(warehouse), quality_counters(warehouse)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        days = distinct_days(tallies.add(quality.id_tallies(batch), batch_id))
-        faults = quality.daily_faults(tallies.read(days))
-        report.add(quality.fault_report(faults), batch_id)
+        key = ["run_date", "breed_id"]
+        new = tallies.add(quality.id_tallies(batch), batch_id)
+        earlier = (
+            tallies.stored_before(batch_id, distinct_days(new))
+            .join(broadcast_if_small(new.select(*key)), key, "left_semi")
+            .groupBy(*key)
+            .agg(F.sum("n_rows").alias("earlier_rows"))
+        )
+        added = quality.daily_faults(new.join(earlier, key, "left"), F.zeroifnull("earlier_rows"))
+        report.add(quality.fault_report(added), batch_id)
 
     writer = stream_writer(quality.fault_flags(records), warehouse, "quality_counters", every)
     return writer.foreachBatch(count).start()

@@ -1,6 +1,8 @@
 """Starting streams, and storing their batches so that a batch that is run twice counts once."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from studbook.sources.warehouse import Warehouse
 
-# A table of this many batches is folded into one partition before the next is added.
+# When a day has more parts than this, its earlier ones are folded into one.
 FOLD_AFTER_BATCHES = 32
 
 _FOLDED = -1
@@ -26,16 +28,27 @@ def stream_writer(
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+def _in_parts(rows: DataFrame, batch_id: int) -> DataFrame:
+    day = F.col("run_date") if "run_date" in rows.columns else F.lit("")
+    part = F.concat_ws("_", F.lit(batch_id), F.coalesce(day, F.lit("")))
+    return rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "part": part})
+
+
+def _batch_of(part: str) -> int:
+    return int(part.partition("_")[0])
+
+
+def _day_of(part: str) -> str:
+    return part.partition("_")[2]
 
 
 class BatchLog:
-    """A table with one partition per batch, read as the net effect of all batches.
+    """A table with one part per batch and ``run_date``, read as the net effect of all batches.
 
-    A batch costs a write of its own rows, not of the table. Spark repeats only the last batch
-    after a stop, and the repeat replaces its own partition. ``fold`` reduces the rows of several
-    batches, given with ``batch_id``, to rows without it that mean the same.
+    A batch costs a write of its own rows, and the files of days that it does not touch stay in
+    place. Spark repeats only the last batch after a stop, and the repeat replaces its own parts.
+    ``fold`` reduces the rows of several batches, given with ``batch_id``, to rows without it that
+    mean the same.
     """
 
     def __init__(
@@ -56,21 +69,26 @@ class BatchLog:
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch, which need no folding among themselves, and return them."""
         table = self._warehouse.table(self._name)
-        current = table.current()
-        if current and len(current.folders) >= FOLD_AFTER_BATCHES:
-            settled = self._fold(current.read(current.folders.keys() - {str(batch_id)}))
-            if "run_date" in settled.columns:
-                # Lets ``read`` skip the row groups of other days.
-                settled = settled.sortWithinPartitions("run_date")
-            current = table.draft(_numbered(settled, _FOLDED)).publish()
-        batch = _numbered(rows, batch_id)
+        current, batch = table.current(), _in_parts(rows, batch_id)
         draft = current.revised(batch) if current else table.draft(batch)
-        return draft.publish().read([str(batch_id)]).drop("batch_id")
+        own = {part for part in draft.folders if _batch_of(part) == batch_id}
+
+        n_parts = Counter(map(_day_of, draft.folders))
+        earlier = draft.folders.keys() - own
+        if crowded := [part for part in earlier if n_parts[_day_of(part)] > FOLD_AFTER_BATCHES]:
+            settled = _in_parts(self._fold(draft.read(crowded).drop("part")), _FOLDED)
+            draft = replace(draft.revised(settled, crowded), number=draft.number)
+        return draft.publish().read(own).drop("batch_id", "part")
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The net rows, or only those whose ``run_date`` is among ``days``."""
         version = self._warehouse.published(self._name)
-        rows = version.read()
-        if days is not None:
-            rows = rows.where(F.col("run_date").isin(list(days)))
-        return self._fold(rows) if len(version.folders) > 1 else rows.drop("batch_id")
+        parts = [part for part in version.folders if days is None or _day_of(part) in days]
+        rows = version.read(parts).drop("part")
+        return self._fold(rows) if len(set(map(_batch_of, parts))) > 1 else rows.drop("batch_id")
+
+    def stored_before(self, batch_id: int, days: Sequence[str]) -> DataFrame:
+        """The rows that earlier batches have stored for ``days``, not folded."""
+        version = self._warehouse.published(self._name)
+        parts = [p for p in version.folders if _batch_of(p) < batch_id and _day_of(p) in days]
+        return version.read(parts).drop("batch_id", "part")

@@ -1,10 +1,10 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from studbook.session import session_builder
+from studbook.session import session_builder, settings
 from studbook.sources.raw_folder import RawFolder
 from studbook.sources.warehouse import Warehouse
 from tests.samples import write_empty_data, write_odd_data
@@ -30,23 +30,13 @@ def spark():
 @pytest.fixture
 def configured(spark):
     """A context in which the session has other settings."""
-
-    @contextmanager
-    def with_settings(settings: dict[str, str]):
-        earlier = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in earlier.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-    return with_settings
+    return partial(settings, spark)
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -6,13 +6,14 @@ from datetime import timedelta
 import pytest
 
 from studbook.jobs.ingest import ingest_responses
-from studbook.jobs.landing import import_landing, merge_landing
+from studbook.jobs.landing import import_landing, load_landing, merge_landing
 from studbook.jobs.staging import (
     merge_dimension,
     publish_last_good_day,
     replace_history,
     replace_staging,
 )
+from studbook.queries.history import upsert_breed_dimension
 from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES
 from studbook.sources.raw_folder import PackedFolder
 from tests.comparing import rows_of
@@ -81,6 +82,13 @@ def test_merge_takes_only_files_written_since_the_last(raw, raw_dir, warehouse,
     assert merge_landing(raw, warehouse).merged.count() == len(FILES)
 
 
+def test_a_merge_starts_where_a_full_load_ended(raw, raw_dir, warehouse):
+    put_files(raw_dir, raw_file("1", [breed(1)]))
+    load_landing(raw.read(), warehouse)
+    put_files(raw_dir, raw_file("2", [breed(2)]))
+    assert rows_of(merge_landing(raw, warehouse).merged) == [(path_of("2"),)]
+
+
 def test_merge_does_not_open_a_loaded_file_of_the_same_day(raw, raw_dir, warehouse, monkeypatch):
     put_files(raw_dir, raw_file("1", [breed(1)]))
     merge_landing(raw, warehouse)
@@ -135,3 +143,19 @@ def test_the_dimension_takes_each_day_once_in_any_order(spark, warehouse, stoppe
         (1, None, "1", "3", 2, True),
         (2, "Alder", "1", "2", 2, False),
     ]
+
+
+def test_the_dimension_takes_in_late_and_rewritten_files(spark, warehouse):
+    def upsert(rows: list[dict]) -> list[tuple]:
+        data = {"breed_records": frame(spark, BREED_RECORDS, rows)}
+        dimension = upsert_breed_dimension(spark, data, warehouse)
+        return rows_of(dimension, "breed_id", "first_seen", "last_seen", "days_seen", "is_active")
+
+    upsert(landed("1", breed(1), breed(2), breed(9)) + landed("2", breed(1)))
+    now = landed("1", breed(1), breed(2), breed(4)) + landed("2", breed(1))
+    now += landed("2", breed(1), breed(2), breed(3), shard="late")
+    expected = [(1, "1", "2", 2, True), (2, "1", "2", 2, True), (3, "2", "2", 1, True)]
+    assert upsert(now) == [*expected, (4, "1", "1", 1, False)]
+    version = warehouse.published("breed_dimension").number
+    upsert(now)
+    assert warehouse.published("breed_dimension").number == version

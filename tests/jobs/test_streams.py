@@ -1,5 +1,6 @@
 """Streams must end in the batch answer, however their input is split and wherever they stop."""
 
+import os
 import random
 from pathlib import Path
 
@@ -32,14 +33,14 @@ def forget_commit(warehouse, batch_id: int) -> None:
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_order_batching_and_a_repeated_batch_do_not_matter(
+def test_order_batching_file_age_and_a_repeated_batch_do_not_matter(
     spark, odd_data, warehouse, tmp_path, name
 ):
     table, arrived = SOURCES[name], tmp_path / "arrived"
     rows = pq.read_table(odd_data / f"{table.name}.parquet").to_pylist()
     random.Random(7).shuffle(rows)
     for batch_id in range(3):
-        add_rows(arrived, table, rows[batch_id::3])
+        add_rows(arrived, table, rows[batch_id::3], days_old=400 * batch_id)
         result = getattr(streams, name)(spark, str(arrived), warehouse=warehouse)
         if batch_id == 1:
             forget_commit(warehouse, batch_id)
@@ -53,13 +54,24 @@ def test_a_newer_day_supersedes_the_mart_even_if_it_is_unclassified(spark, wareh
     assert streams.stream_weight_distribution(spark, str(tmp_path), warehouse).isEmpty()
 
 
-def test_a_watched_folder_is_staged_past_broken_files(raw, raw_dir, warehouse):
-    on_time, late = [raw_file("2", [breed(1)]), raw_file("3", "{}")], [raw_file("1", [breed(2)])]
-    for new_files in (on_time, late):
-        put_files(raw_dir, *new_files)
-        files.start_staging(raw.stream(maxFilesPerTrigger=1), warehouse).awaitTermination()
+def test_a_watched_folder_is_staged_past_broken_empty_and_restored_files(raw, raw_dir, warehouse):
+    put_files(raw_dir, raw_file("2", [breed(1)]), raw_file("3", "{}"), raw_file("4", ""))
+    files.start_staging(raw.stream(maxFilesPerTrigger=1), warehouse).awaitTermination()
+    put_files(raw_dir, raw_file("1", [breed(2)]), raw_file("5", []))
+    os.utime(raw_dir / "shard=a/run_date=1/breeds.json", (86_400, 86_400))
+    files.start_staging(raw.stream(), warehouse).awaitTermination()
     assert rows_of(files.staged_history(warehouse), "breed_id", "run_date") == [(1, "2"), (2, "1")]
-    assert rows_of(files.broken_files(warehouse)) == [(path_of("3"),)]
+    assert rows_of(files.broken_files(warehouse)) == [(path_of("3"),), (path_of("4"),)]
+
+
+def test_folding_leaves_the_files_of_untouched_days_in_place(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_AFTER_BATCHES", 2)
+    log, quiet_folders = sinks.BatchLog.upserting(warehouse, "live_attempts", ["run_date"]), set()
+    for batch_id, day in enumerate("12222"):
+        log.add(small_frame(spark, [(day, batch_id)], "run_date string, n long"), batch_id)
+        quiet_folders.add(warehouse.published("live_attempts").folders["0_1"])
+    assert rows_of(log.read()) == [("1", 0), ("2", 4)]
+    assert len(quiet_folders) == 1 and len(warehouse.published("live_attempts").folders) == 3
 
 
 def test_folding_old_batches_keeps_totals_when_batches_repeat(spark, warehouse, monkeypatch):

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from studbook.jobs.landing import import_landing
 from studbook.plans import fetching, landing, marts
-from studbook.queries.shared import current_breeds
+from studbook.queries.registry import QUERIES
+from studbook.queries.shared import breed_history, current_breeds
 from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES
 from tests.comparing import executed_plan
 
@@ -57,3 +59,24 @@ def test_payloads_are_dropped_before_the_first_shuffle(spark, odd_data, plan_of)
     for rows in (fetching.run_outcomes(responses), landing.changed_snapshots(files)):
         after_first_shuffle = plan_of(rows).rpartition("Exchange")[0]
         assert after_first_shuffle and not re.search(r"\bpayload#", after_first_shuffle)
+
+
+def test_a_filter_on_the_staged_history_reaches_the_scan(spark, odd_data, plan_of):
+    one_file = breed_history(spark, str(odd_data)).where(F.col("source_file") == "loose")
+    assert "EqualTo(source_file,loose)" in plan_of(one_file)
+
+
+@pytest.mark.parametrize(
+    "name", ["stage_breeds", "longest_lived_ranking", "test_warehouse", "reconcile_breed_keys"]
+)
+def test_the_history_is_read_at_most_twice(spark, data_root, name):
+    records = BREED_RECORDS.read(spark, str(data_root / "sf0.001"))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    QUERIES[name](spark, {"breed_records": records.mapInArrow(counted, records.schema)}).collect()
+    assert rows_read.value <= 2 * records.count()

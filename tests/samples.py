@@ -1,7 +1,9 @@
 """Small inputs. All of it is made up for the tests, the corrupted texts included."""
 
 import json
+import os
 import random
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -77,11 +79,12 @@ def staged(spark: SparkSession, *records: dict) -> DataFrame:
     return stage_records(frame(spark, BREED_RECORDS, landed("2024-01-02", *records)))
 
 
-def add_rows(data_dir: Path, table: InputTable, rows: list[dict]) -> None:
+def add_rows(data_dir: Path, table: InputTable, rows: list[dict], days_old: int = 0) -> None:
     """Add one Parquet file to a table of a data folder. It appears whole, as streams need."""
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(table, rows), pending := folder / "_pending")
+    os.utime(pending, (time.time() - days_old * 86_400,) * 2)
     pending.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
@@ -92,6 +95,12 @@ def put_files(raw_dir: Path, *files: dict) -> None:
         path.write_bytes(file["payload"].encode())
 
 
+def put_unsharded(folder: Path, contents: dict[str, list | str]) -> None:
+    for day, content in contents.items():
+        name = f"run_date={day}/breeds.json"
+        put_files(folder / "raw", raw_file(day, content) | {"file_path": name})
+
+
 ODD_INTEGERS = [None, "", " ", " 7 ", "+7", "007", "6.5", "-2.5", "7.", ".5", "1e3", "n/a", "\t8\n"]
 ODD_INTEGERS += ["\u00a09", "٣", "2147483647.5", "9223372036854775807", "9223372036854775808"]
 ODD_TEXTS = [None, "", "  ", "\u00a0", "\t", " Elm\u3000"]

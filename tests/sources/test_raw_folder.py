@@ -7,9 +7,9 @@ import pyarrow.fs
 import pytest
 from pyspark.sql import functions as F
 
+from studbook.sources.file_writer import store_file
 from studbook.sources.inputs import RAW_FILES
-from studbook.sources.raw_folder import store_file
-from tests.comparing import rows_of
+from tests.comparing import executed_plan, rows_of
 from tests.samples import frame, path_of, put_files, raw_file
 
 
@@ -44,10 +44,22 @@ def test_stray_files_are_not_listed(raw, raw_dir):
 
 def test_files_that_are_filtered_out_are_not_opened(raw, raw_dir):
     put_files(raw_dir, raw_file("1", "[1]"), raw_file("2", "[2]"))
-    files = raw.read()
+    listing = raw.listing()
     (raw_dir / "shard=a/run_date=2/breeds.json").unlink()
-    assert files.select("file_path").count() == 2
-    assert rows_of(files.where(F.col("file_path") == path_of("1")), "payload") == [("[1]",)]
+    assert listing.count() == 2
+    wanted = listing.where(F.col("file_path") == path_of("1"))
+    assert rows_of(raw.with_payloads(wanted), "payload") == [("[1]",)]
+
+
+def test_a_large_folder_is_read_in_batches_by_sparks_own_source(raw, raw_dir, monkeypatch):
+    monkeypatch.setattr("studbook.sources.raw_folder.SHARDS_PER_SCAN", 2)
+    monkeypatch.setattr("studbook.sources.raw_folder.FILES_PER_SCAN", 4)
+    files = [raw_file(day, shard * int(day), shard) for shard in "abcde" for day in "01"]
+    put_files(raw_dir, *files)
+    expected = [(file["file_path"], file["payload"]) for file in files]
+    for found in (raw.read(), raw.with_payloads(raw.listing())):
+        assert rows_of(found, "file_path", "payload") == expected
+        assert "binaryFile" in (plan := executed_plan(found)) and "Arrow" not in plan
 
 
 def test_a_retried_task_still_reports_the_change(tmp_path):

@@ -6,7 +6,8 @@ import pytest
 
 from studbook.jobs.views import register_views
 from studbook.operators.rows import small_frame
-from studbook.session import apply_defaults, shared_folder
+from studbook.queries.ingestion import schema_drift_report
+from studbook.session import shared_folder
 from studbook.sources.tables import Table
 from studbook.sources.warehouse import NotBuiltError
 from tests.comparing import rows_of
@@ -89,7 +90,7 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
-def test_defaults_do_not_override_the_session(spark, configured):
-    with configured({"spark.sql.files.openCostInBytes": "1000"}):
-        apply_defaults(spark)
-        assert spark.conf.get("spark.sql.files.openCostInBytes") == "1000"
+def test_a_query_leaves_the_callers_settings_alone(spark, odd_data):
+    before = spark.conf.getAll
+    schema_drift_report(spark, str(odd_data))
+    assert spark.conf.getAll == before
