@@ -30,7 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     That includes null and empty texts and those without a letter. A document's own ``lang`` does
     not decide and may be null, but if no document has one, no language is known and all go.
     """
-    return _restore(keep_languages(identify_languages(_set_aside(docs), train_language_model(docs))))
+    model = train_language_model(docs)
+    return _restore(keep_languages(identify_languages(_set_aside(docs), model)))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
