@@ -105,7 +105,8 @@ def map_tiles(
 
 
 def _as_batch(results: list[Columns]) -> pa.RecordBatch:
-    return pa.record_batch({name: np.concatenate([r[name] for r in results]) for name in results[0]})
+    columns = {name: np.concatenate([each[name] for each in results]) for name in results[0]}
+    return pa.record_batch(columns)
 
 
 def _leaves(values: pa.Array) -> list[np.ndarray]:
@@ -135,6 +136,12 @@ def matrix_of(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def lists_of(matrix: np.ndarray) -> pa.Array:
+    """The inverse of ``matrix_of``."""
+    rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
+    return rows.cast(pa.list_(rows.type.value_type))
+
+
 def least_reachable(nodes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The least node that each of a tile's nodes reaches by links between the given positions."""
     in_order, ranks = np.unique(nodes, return_inverse=True)

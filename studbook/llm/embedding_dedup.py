@@ -18,6 +18,7 @@ from studbook.llm.buckets import (
     count_stripes,
     each_stripe,
     least_reachable,
+    lists_of,
     map_tiles,
     matrix_of,
     shared_buckets,
@@ -71,7 +72,7 @@ def embedding_duplicates(
         )
     )
 
-    labels = connected_components(verified.select(F.col("root").alias("a"), F.col("node").alias("b")))
+    labels = connected_components(verified.select("root", "node").toDF("a", "b"))
     counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = scratch_table(
         vectors.join(counts.join(labels, "node"), "node", "left").select(
@@ -111,7 +112,7 @@ def _hashed(vectors: DataFrame, min_cosine: float, miss_rate: float) -> DataFram
         cuts = range(_VECTORS_PER_ROTATION, len(salts), _VECTORS_PER_ROTATION)
         units = np.split(unit_rows(matrix_of(embeddings)), cuts)
         found = np.concatenate(list(map(hasher.buckets, units, np.split(salts.to_numpy(), cuts))))
-        return pa.FixedSizeListArray.from_arrays(found.ravel(), found[0].size).cast(pa.list_(pa.int64()))
+        return lists_of(found.reshape(len(found), -1))
 
     zeros = F.array_repeat(F.lit(0).cast("float"), (longest or 1) - F.size("embedding"))
     padded = vectors.withColumn("embedding", F.concat("embedding", zeros))

@@ -77,8 +77,8 @@ def train_language_model(
     usable = labelled.select("lang", "text").where(F.isnotnull("lang"))
     counts = dict(usable.groupBy("lang").count().collect())
     per_language = max(1, max_documents // max(1, len(counts)))
-    lot = uniform("text")
-    is_likely = lot * constant(counts, "map<string, long>")[F.col("lang")] < OVERSAMPLING * per_language
+    lot, n_rows = uniform("text"), constant(counts, "map<string, long>")[F.col("lang")]
+    is_likely = lot * n_rows < OVERSAMPLING * per_language
     likely = usable.where(is_likely & F.col("text").rlike(r"\p{L}")).distinct()
     sample = scratch_table(first_rows(likely, per_language, ["lang"], lot))
 
@@ -89,7 +89,8 @@ def train_language_model(
     if languages:
         basis = _Landmarks([text for _, text in landmarks])
         gram, moments = _normal_equations(sample, basis, languages)
-        weights[basis.slots] = basis.fold(np.linalg.solve(gram + ridge * np.eye(len(gram)), moments))
+        coefficients = np.linalg.solve(gram + ridge * np.eye(len(gram)), moments)
+        weights[basis.slots] = basis.fold(coefficients)
     return LanguageModel(languages, weights)
 
 

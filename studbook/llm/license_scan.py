@@ -47,7 +47,7 @@ def scan_licenses(
 def keep_licensed(
     scanned: DataFrame, allowed: Sequence[str], keep_unmarked: bool = True
 ) -> DataFrame:
-    """The scanned rows whose licences are all ``allowed``, with or without those that state none."""
+    """The scanned rows whose licences are all ``allowed``, perhaps with those that state none."""
     all_allowed = F.forall("licenses", lambda name: name.isin(*allowed))
     return scanned.where(all_allowed & (F.lit(keep_unmarked) | (F.size("licenses") > 0)))
 
@@ -70,16 +70,18 @@ def _normalise(sentence: Column) -> Column:
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The identifiers in a sentence, in order. It has several if it lacks a stop or has clauses."""
-    places = [
-        F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{words})\b")).alias("at"), F.lit(id_).alias("id"))
-        for id_, words in sentences.items()
-    ]
+
+    def locate(identifier: str, words: str) -> Column:
+        at = F.regexp_instr(sentence, F.lit(rf"\b(?:{words})\b"))
+        return F.struct(at.alias("at"), F.lit(identifier).alias("id"))
+
+    places = map(locate, sentences.keys(), sentences.values())
     found = F.array_sort(F.filter(F.array(*places), lambda place: place.at > 0))["id"]
     return let(found, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit(UNKNOWN))))
 
 
 def _apply_rules(sentence_ids: Column, rules: Sequence[Rule]) -> Column:
-    """Rewrite the identifiers rule by rule, each match to ``<licence>``, and gather the licences."""
+    """Rewrite the identifiers rule by rule, each match to ``<licence>``, and gather those."""
     sequence = F.concat(F.lit(" "), F.array_join(sentence_ids, " "), F.lit(" "))
     for rule in rules:
         sequence = F.regexp_replace(sequence, _pattern_of(rule), f" <{rule.license or ''}>")

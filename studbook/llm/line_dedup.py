@@ -70,8 +70,9 @@ def keep_bitmaps(
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % _WORD_BITS)
     word = F.floor(F.col("position") / _WORD_BITS).alias("word")
     words = dropped.groupBy("document", "text_hash", word).agg(F.bit_or(bit).alias("dropped"))
+    entry = F.struct("word", F.bitwise_not("dropped"))
     return words.groupBy("document", "text_hash").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", F.bitwise_not("dropped")))).alias("keep"),
+        F.map_from_entries(F.collect_list(entry)).alias("keep"),
         F.sum(F.bit_count("dropped")).alias("n_dropped"),
     )
 

@@ -17,6 +17,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from studbook.functions.evaluation import constant
 from studbook.llm.batches import bounds_of, run_starts
+from studbook.llm.buckets import lists_of
 
 N_CHUNKS = 16
 CHUNK_SYMBOLS = 8
@@ -64,15 +65,15 @@ def sketch_texts(texts: pa.Array, n_words: int) -> pa.StructArray:
     sets = shingle_sets(texts, n_words)
     minima = np.full((len(sets), N_SYMBOLS), 2**32 - 1, np.uint32)
     for least, shingles in zip(minima, sets):
-        for first in range(0, len(shingles), _SHINGLES_PER_STEP):
-            short = (shingles[first : first + _SHINGLES_PER_STEP] >> np.uint64(32)).astype(np.uint32)
-            np.minimum(least, (_PERMUTATIONS * short).min(axis=1), out=least)
+        halves = (shingles >> np.uint64(32)).astype(np.uint32)
+        for first in range(0, len(halves), _SHINGLES_PER_STEP):
+            permuted = _PERMUTATIONS * halves[first : first + _SHINGLES_PER_STEP]
+            np.minimum(least, permuted.min(axis=1), out=least)
     symbols = (_mix(minima.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
-    chunks = pa.FixedSizeListArray.from_arrays(symbols.view("<i8").ravel(), N_CHUNKS)
     columns = {
         "n_shingles": pa.array(map(len, sets), pa.int64()),
         "digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
-        "signature": chunks.cast(pa.list_(pa.int64())),
+        "signature": lists_of(symbols.view("<i8")),
     }
     return pa.StructArray.from_arrays(columns.values(), list(columns))
 

@@ -10,7 +10,6 @@ cells that its probes can reach. The closer true neighbours are, the smaller the
 less is visited. Vectors without any structure need a radius that reaches all cells.
 """
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,7 +20,14 @@ from pyspark.sql import functions as F
 
 from studbook.functions.evaluation import constant
 from studbook.llm.batches import Batches, bounds_of, ranges
-from studbook.llm.buckets import Columns, count_stripes, each_stripe, map_tiles, matrix_of, stripe_of
+from studbook.llm.buckets import (
+    Columns,
+    count_stripes,
+    each_stripe,
+    map_tiles,
+    matrix_of,
+    stripe_of,
+)
 from studbook.llm.sampling import distinct_sample
 from studbook.llm.vectors import commonest_length, is_usable
 from studbook.operators.ranking import first_rows
@@ -135,8 +141,8 @@ class HammingIndex:
 
     def search(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
         """Each coded query's ``k`` nearest among all rows whose code is within ``radius`` bits."""
-        prefix_bits = min(SUBSTRING_BITS, math.ceil(math.log2(max(1, self.n_rows / self.tile_rows))))
-        prober = _Prober(k, radius, prefix_bits)
+        prefix_bits = ((self.n_rows - 1) // self.tile_rows).bit_length()
+        prober = _Prober(k, radius, min(prefix_bits, SUBSTRING_BITS))
         postings = self.coded.withColumn("cell", F.explode(_cells(prober, [0] * N_SUBSTRINGS)))
         visits = queries.withColumn("cell", F.explode(_cells(prober, prober.reach)))
 
@@ -144,10 +150,13 @@ class HammingIndex:
             return side.groupBy("cell").agg(count_stripes(F.count("*"), self.tile_rows).alias(name))
 
         def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-            dealt = side.join(F.broadcast(cells), "cell").withColumn(other, each_stripe(F.col(other)))
-            dealt = dealt.withColumn(own, stripe_of(F.struct("vec_id", "code"), F.col(own)))
             tile = F.struct("cell", "rows", "queries").alias("tile")
-            return dealt.select(tile, F.lit(own == "queries").alias("is_query"), *self.coded.columns)
+            return (
+                side.join(F.broadcast(cells), "cell")
+                .withColumn(own, stripe_of(F.struct("vec_id", "code"), F.col(own)))
+                .withColumn(other, each_stripe(F.col(other)))
+                .select(tile, F.lit(own == "queries").alias("is_query"), *self.coded.columns)
+            )
 
         # There are at most N_SUBSTRINGS * 2 ** SUBSTRING_BITS cells.
         cells = scratch_table(stripes(postings, "rows").join(stripes(visits, "queries"), "cell"))

@@ -1,6 +1,7 @@
 """Gapless numbering within a few groups, any of which may hold most of the rows."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +34,7 @@ def number_within(
     Equal keys are ordered by the other columns, so a retried task gives the same numbers.
     """
     rows = rows.drop(name)
-    tie_break = [named(c) for c, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    tie_break = [named(c) for c, kind in rows.dtypes if not re.search("map<|variant", kind)]
     lot, cell, before = (unused_name(rows, stem) for stem in ("lot", "cell", "before"))
     cell_rows = max(MIN_CELL_ROWS, math.ceil(sum(sizes) / MAX_CELLS))
     n_cells = constant([math.ceil(size / cell_rows) for size in sizes], "array<int>")

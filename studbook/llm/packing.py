@@ -91,10 +91,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     runs = pieces.sparkSession.createDataFrame(plan).select(F.struct("*").alias(run))
     slots = F.col(run)
     nth = F.col(rank) - slots.first_rank
+    nth_sequence = F.call_function("div", nth, slots.per_sequence)
     is_planned = (F.col("length") == slots.length) & (nth >= 0) & (nth < slots.n_slots)
     return ranked.join(F.broadcast(runs), is_planned).select(
         *map(named, pieces.columns),
-        (slots.first_sequence + F.call_function("div", nth, slots.per_sequence)).alias("sequence_id"),
+        (slots.first_sequence + nth_sequence).alias("sequence_id"),
         (slots.first_offset + nth % slots.per_sequence * slots.length).alias("offset"),
     )
 
@@ -105,12 +106,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     The offsets are the borders that attention must not cross.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -46,7 +46,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     return scanned.select(
         "doc_id",
@@ -57,10 +58,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    encoded = encode_texts(read_documents(spark, data_dir), tokenizer_file(TOKENIZER, tokenizer_dir))
-    pieces = cut_into_pieces(encoded, END_OF_DOCUMENT)
+    path = tokenizer_file(TOKENIZER, tokenizer_dir)
+    pieces = cut_into_pieces(encode_texts(read_documents(spark, data_dir), path), END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -132,10 +135,12 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 # What ``shared_line_removal`` returns, as DuckDB SQL.
 SHARED_LINE_REMOVAL_SQL = r"""
 WITH split AS (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_no, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS (
-    SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM split
+    SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM split
 ), keyed AS (
     SELECT *, translate(
         regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),

@@ -81,8 +81,8 @@ def redact_secrets(scanned: DataFrame, marker: str = MARKER) -> DataFrame:
         reach = running(F.transform(cuts, lambda cut: cut[1]), F.greatest)
         return let(F.encode("text", "UTF-32"), lambda w: let(reach, lambda r: rewrite(w, cuts, r)))
 
-    redacted = let(values(F.col("secrets")), with_cuts)
-    return scanned.withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text")))
+    redacted = F.when(F.size("secrets") > 0, let(values(F.col("secrets")), with_cuts))
+    return scanned.withColumn("text", redacted.otherwise(F.col("text")))
 
 
 def _spans(
