@@ -156,6 +156,7 @@ def _stream_repeats(min_documents: int, batches: Batches) -> Batches:
 
 def _settle_borders(undecided: DataFrame, min_documents: int) -> DataFrame:
     """The undecided occurrences that go. A key has a few documents from each partition here."""
-    holders = F.collect_set("document").over(Window.partitionBy("high", "low"))
-    goes = (F.size(holders) >= min_documents) & (F.col("document") < F.array_max(holders))
-    return undecided.withColumn("decided", goes).where("decided")
+    same_key = Window.partitionBy("high", "low")
+    ranked = undecided.withColumn("nth", F.dense_rank().over(same_key.orderBy(F.desc("document"))))
+    goes = (F.col("nth") > 1) & (F.max("nth").over(same_key) >= min_documents)
+    return ranked.withColumn("decided", goes).where("decided").drop("nth")
