@@ -19,7 +19,7 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_TOKENS = 20_000
 
 _N_CODES = 128
-_TOKEN_START = 0
+_TOKEN_START = b"\0"
 _NATS_PER_LEVEL = 0.125
 _ZERO_LEVEL = 64
 
@@ -56,7 +56,7 @@ class SecretModel:
         table = F.lit(bytes(min(max(level, 0), _N_CODES - 1) for level in levels))
 
         def add(total: Column, step: Column) -> Column:
-            return total + F.ascii(F.substring(table, step + 1, 1).cast("string")) - _ZERO_LEVEL
+            return total + _byte_at(table, step) - _ZERO_LEVEL
 
         return F.aggregate(_transitions(token), F.lit(0).cast("long"), add) * _NATS_PER_LEVEL
 
@@ -105,16 +105,20 @@ def labelled_samples(
 
 
 def _transitions(token: Column) -> Column:
-    """The index of each step of a token, from its start. All beyond ASCII counts as one code."""
+    """The index of each step of a token, from its start. Bytes beyond ASCII share one code."""
 
-    def steps(codes: Column) -> Column:
-        def step(code: Column, at: Column) -> Column:
-            return F.coalesce(F.get(codes, at - 1), F.lit(_TOKEN_START)) * _N_CODES + code
+    def steps(spelled: Column) -> Column:
+        def code(at: Column) -> Column:
+            return F.least(_byte_at(spelled, at), F.lit(_N_CODES - 1))
 
-        return F.transform(codes, step)
+        one_per_byte = F.array_repeat(F.lit(None), F.length(spelled) - 1)
+        return F.transform(one_per_byte, lambda _, at: code(at) * _N_CODES + code(at + 1))
 
-    characters = F.regexp_extract_all(token, F.lit("(?s)."), 0)
-    return let(F.transform(characters, lambda c: F.least(F.ascii(c), F.lit(_N_CODES - 1))), steps)
+    return let(F.concat(F.lit(_TOKEN_START), token.cast("binary")), steps)
+
+
+def _byte_at(binary: Column, at: Column) -> Column:
+    return F.ascii(F.substring(binary, at + 1, 1).cast("string"))
 
 
 def _one_of(choices: list[Column], key: Column) -> Column:
