@@ -34,6 +34,10 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return result
 
 
+def _padded(length: int) -> int:
+    return max(_MIN_WIDTH, 1 << (length - 1).bit_length())
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1 in double precision, without overflow or underflow."""
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
@@ -42,9 +46,8 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytopeHasher:
-    """``n_tables`` tables of ``n_hashes`` hashes each, for vectors of at most ``width``."""
+    """``n_tables`` tables of ``n_hashes`` hashes each."""
 
-    width: int
     n_hashes: int
     n_tables: int
 
@@ -56,8 +59,8 @@ class CrossPolytopeHasher:
 
         The chance that one table finds such a pair is measured on random pairs.
         """
-        width = max(_MIN_WIDTH, 1 << (length - 1).bit_length())
-        one_table = cls(width, math.ceil(math.log(max(1, n_vectors) / _MAX_LOAD, 2 * width)), 1)
+        width = _padded(length)
+        one_table = cls(math.ceil(math.log(max(1, n_vectors) / _MAX_LOAD, 2 * width)), 1)
         first, other = np.random.default_rng(0).standard_normal((2, _TRIAL_PAIRS, width))
         first = unit_rows(first)
         aside = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
@@ -73,7 +76,7 @@ class CrossPolytopeHasher:
 
         Vectors with different salts have unrelated buckets.
         """
-        columns = np.zeros((self.width, len(units)), np.float32)
+        columns = np.zeros((_padded(units.shape[1]), len(units)), np.float32)
         columns[: units.shape[1]] = units.T
         return np.stack([self._probes(columns, salts, t) for t in range(self.n_tables)], axis=1)
 
@@ -91,7 +94,7 @@ class CrossPolytopeHasher:
 
     def _nearest_axes(self, columns: np.ndarray, seed: tuple) -> tuple[np.ndarray, np.ndarray]:
         """The nearest signed axes after one rotation, and how far each falls behind the first."""
-        for signs in np.random.default_rng(seed).choice(np.float32([-1, 1]), (3, self.width, 1)):
+        for signs in np.random.default_rng(seed).choice(np.float32([-1, 1]), (3, len(columns), 1)):
             columns = hadamard(columns * signs)
         sizes = np.abs(columns.T, order="C")
         rows = np.arange(len(sizes))

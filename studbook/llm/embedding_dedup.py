@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studbook.functions.hashing import fingerprint
+from studbook.llm.batches import bounded_ranges
 from studbook.llm.buckets import (
     Columns,
     count_stripes,
@@ -26,7 +27,7 @@ from studbook.llm.buckets import (
     tile_of,
 )
 from studbook.llm.cross_polytope import N_PROBES, TABLE_SHIFT, CrossPolytopeHasher, meet, unit_rows
-from studbook.llm.vectors import is_usable
+from studbook.llm.vectors import commonest_length, is_usable
 from studbook.operators.components import connected_components
 from studbook.operators.joins import join_lookup
 from studbook.session import scratch_table
@@ -35,7 +36,7 @@ MIN_COSINE = 0.93
 MISS_RATE = 1e-5
 STRIPE_ROWS = 512
 
-_VECTORS_PER_ROTATION = 1024
+_COMPONENTS_PER_ROTATION = 2**16
 
 
 def embedding_duplicates(
@@ -103,20 +104,21 @@ def _distinct_vectors(keyed: DataFrame) -> DataFrame:
 
 
 def _hashed(vectors: DataFrame, min_cosine: float, miss_rate: float) -> DataFrame:
-    """Add ``buckets``. Short vectors are padded with zeros, and their salt keeps them apart."""
-    n_vectors, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    hasher = CrossPolytopeHasher.tuned(longest or 1, n_vectors, min_cosine, miss_rate)
+    """Add ``buckets``: table by table, a vector's home bucket and then its other probes."""
+    hasher = CrossPolytopeHasher.tuned(*commonest_length(vectors), min_cosine, miss_rate)
 
     @F.arrow_udf("array<long>")
     def buckets(embeddings: pa.Array, salts: pa.Array) -> pa.Array:
-        cuts = range(_VECTORS_PER_ROTATION, len(salts), _VECTORS_PER_ROTATION)
-        units = np.split(unit_rows(matrix_of(embeddings)), cuts)
-        found = np.concatenate(list(map(hasher.buckets, units, np.split(salts.to_numpy(), cuts))))
+        found = np.empty((len(salts), hasher.n_tables, N_PROBES), np.int64)
+        lengths = embeddings.value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for part in bounded_ranges(lengths[alike], _COMPONENTS_PER_ROTATION):
+                units = unit_rows(matrix_of(embeddings.take(alike[part])))
+                found[alike[part]] = hasher.buckets(units, salts.to_numpy()[alike[part]])
         return lists_of(found.reshape(len(found), -1))
 
-    zeros = F.array_repeat(F.lit(0).cast("float"), (longest or 1) - F.size("embedding"))
-    padded = vectors.withColumn("embedding", F.concat("embedding", zeros))
-    return scratch_table(padded.withColumn("buckets", buckets("embedding", "salt")))
+    return scratch_table(vectors.withColumn("buckets", buckets("embedding", "salt")))
 
 
 def _tiles(vectors: DataFrame, stripe_rows: int) -> DataFrame:
