@@ -82,6 +82,7 @@ def train_language_model(
     likely = usable.where(is_likely & F.col("text").rlike(r"\p{L}")).distinct()
     sample = scratch_table(first_rows(likely, per_language, ["lang"], lot))
 
+    # A landmark is only a point of reference, so one passage of a text will do for it.
     chosen = sample.where(F.col("place") <= max(1, n_landmarks // max(1, len(counts))))
     landmarks = sorted(chosen.select("lang", F.left("text", F.lit(PASSAGE_CHARS // 2))).collect())
     languages = tuple(sorted({lang for lang, _ in landmarks}))

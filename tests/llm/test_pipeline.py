@@ -7,6 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from studbook.llm.__main__ import main
+from studbook.llm.queries import read_documents
 from studbook.operators.rows import small_frame
 from tests.comparing import rows_of
 from tests.llm.corpora import assert_extra_columns_survive, random_words, with_clashing_columns
@@ -50,3 +52,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, tokenizer
 def test_an_empty_table_passes_through(spark, stage):
     apply = dict(corpus_pipeline.STAGES)[stage]
     assert apply(spark, small_frame(spark, [], DOCUMENTS), "").isEmpty()
+
+
+def test_a_query_is_written_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["document_shards", corpus_dir, str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.count() == read_documents(spark, corpus_dir).count()
