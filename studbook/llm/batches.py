@@ -46,6 +46,7 @@ def map_slabs(
         for batch in batches:
             for rows in slabs(batch, limit):
                 yield function(batch[rows])
+                pa.default_memory_pool().release_unused()
 
     # Spark would otherwise run the function again for each filter on its result.
     return by_slab.asNondeterministic()(values)

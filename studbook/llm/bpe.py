@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with a ``tokenizers`` JSON file, without a shuffle.
 
 Texts are cut into phrases, mostly a word and the space before it. A worker encodes only phrases
-that it has not met yet: their distinct words go through one trie (see ``merges``). The file's own
+that it has not met yet: their distinct words go through a trie (see ``merges``). The file's own
 normaliser and word splitter are used, so the ids equal the library's for any Unicode text.
 
 Ids are binary values of little-endian unsigned 32-bit integers, as training loaders read them.
@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from studbook.llm.batches import broadcast_model, map_slabs, pack_bytes, unpack_bytes
-from studbook.llm.columns import text_or_empty
+from studbook.llm.batches import broadcast_model, map_slabs, pack_bytes, slabs, unpack_bytes
+from studbook.llm.columns import text_or_empty, unused_name
 from studbook.llm.merges import MergeTable
 
 ID_BYTES = 4
 
 # A worker that remembers more than this forgets the later half of the phrases that it met.
-MEMORY_BYTES = 48 * 1024**2
+MEMORY_BYTES = 40 * 1024**2
 
-_ENCODE_SLAB_BYTES = 8 * 1024**2
+_ENCODE_SLAB_BYTES = 4 * 1024**2
+_TRIE_BYTES = 128 * 1024
 
 # The word splitters under which no word spans two phrases: this one, and ByteLevel's own.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -80,6 +81,23 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.withColumn("decoded", decoded)
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, with one Python worker per task instead of two."""
+    definition = _read_definition(tokenizer_path)
+    coders = broadcast_model(docs.sparkSession, (_Encoder(definition), _Decoder(definition)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders.value
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    name, schema = unused_name(docs, "coded"), "ids binary, decoded string"
+    coded = map_slabs(there_and_back, text_or_empty(), schema, _ENCODE_SLAB_BYTES)
+    ids = F.col(name).ids
+    results = {"ids": ids, "n_tokens": count_ids(ids), "decoded": F.col(name).decoded}
+    return docs.withColumn(name, coded).withColumns(results).drop(name)
+
+
 def count_ids(ids: Column) -> Column:
     """How many ids a binary value holds."""
     return (F.length(ids) / ID_BYTES).cast("long")
@@ -167,15 +185,20 @@ class _Encoder:
         wanted_as = pc.index_in(self._phrases, phrases).fill_null(-1).to_numpy()
         places = np.full(len(phrases), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = phrases.filter(places < 0)
-        places[places < 0] = len(self._phrases) + np.arange(len(new))
-        new_ids = self._encode_phrases(new.to_numpy(zero_copy_only=False))
+
+        # In sorted order, phrases with a common prefix get into the same small trie.
+        unmet = np.flatnonzero(places < 0)
+        unmet = unmet[pc.sort_indices(phrases.take(unmet)).to_numpy()]
+        new = phrases.take(unmet)
+        places[unmet] = len(self._phrases) + np.arange(len(new))
+        new_ids = [self._encode_phrases(new[part]) for part in slabs(new, _TRIE_BYTES)]
         self._phrases = pa.concat_arrays([self._phrases, new])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
-    def _encode_phrases(self, phrases: np.ndarray) -> pa.Array:
-        split = [self._words(phrase.decode(errors="replace")) for phrase in phrases]
+    def _encode_phrases(self, phrases: pa.Array) -> pa.Array:
+        spellings = phrases.to_numpy(zero_copy_only=False)
+        split = [self._words(phrase.decode(errors="replace")) for phrase in spellings]
         words = {word for phrase in split for word in phrase} - self._added.keys()
         ids = self._table.encode(words) | self._added
         return pa.array([b"".join([ids[word] for word in phrase]) for phrase in split], pa.binary())

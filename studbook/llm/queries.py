@@ -7,7 +7,7 @@ digests, so that two runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studbook.llm.bpe import decode_ids, encode_texts, tokenizer_file
+from studbook.llm.bpe import encode_texts, round_trip, tokenizer_file
 from studbook.llm.columns import text_or_empty
 from studbook.llm.embedding_dedup import embedding_duplicates
 from studbook.llm.language import identify_languages, train_language_model
@@ -72,7 +72,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     path = tokenizer_file(TOKENIZER, tokenizer_dir)
-    return decode_ids(encode_texts(read_documents(spark, data_dir), path), path).select(
+    return round_trip(read_documents(spark, data_dir), path).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -10,7 +10,7 @@ from struct import pack
 import pytest
 from tokenizers import Tokenizer, models
 
-from studbook.llm.bpe import decode_ids, encode_texts, tokenizer_file
+from studbook.llm.bpe import decode_ids, encode_texts, round_trip, tokenizer_file
 from studbook.llm.merges import MergeTable, build_trie
 from studbook.llm.queries import read_documents, token_round_trip
 from studbook.operators.rows import small_frame
@@ -43,6 +43,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, name):
     found = decode_ids(encode_texts(numbered(spark, texts).coalesce(2), path), path)
     expected = list(zip(itertools.count(), map(packed, ids), map(len, ids), decoded))
     assert rows_of(found, "doc_id", "ids", "n_tokens", "decoded") == expected
+    assert rows_of(round_trip(numbered(spark, texts).coalesce(2), path).drop("text")) == expected
     assert name.startswith("word") or decoded == [text or "" for text in texts]
 
 
