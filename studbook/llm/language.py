@@ -17,12 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studbook.functions.evaluation import constant
 from studbook.llm.batches import Batches, bounds_of, broadcast_model, map_slabs, ranges
-from studbook.llm.columns import text_or_empty, uniform, unused_name
-from studbook.llm.sampling import OVERSAMPLING
-from studbook.operators.ranking import first_rows
-from studbook.session import scratch_table
+from studbook.llm.columns import text_or_empty, unused_name
+from studbook.llm.sampling import distinct_sample
 
 UNDETERMINED = "und"
 
@@ -74,16 +71,12 @@ def train_language_model(
     equally among the languages, of which each gets at least one. Executors sum the normal
     equations, so only the landmarks and one square matrix of their number are collected.
     """
-    usable = labelled.select("lang", "text").where(F.isnotnull("lang"))
-    counts = dict(usable.groupBy("lang").count().collect())
-    per_language = max(1, max_documents // max(1, len(counts)))
-    lot, n_rows = uniform("text"), constant(counts, "map<string, long>")[F.col("lang")]
-    is_likely = lot * n_rows < OVERSAMPLING * per_language
-    likely = usable.where(is_likely & F.col("text").rlike(r"\p{L}")).distinct()
-    sample = scratch_table(first_rows(likely, per_language, ["lang"], lot))
+    examples = labelled.select("lang", "text").where(F.isnotnull("lang"))
+    sample = distinct_sample(examples, max_documents, F.col("text").rlike(r"\p{L}"), "lang")
+    n_languages = sample.where(F.col("place") == 1).count()
 
     # A landmark is only a point of reference, so one passage of a text will do for it.
-    chosen = sample.where(F.col("place") <= max(1, n_landmarks // max(1, len(counts))))
+    chosen = sample.where(F.col("place") <= max(1, n_landmarks // max(1, n_languages)))
     landmarks = sorted(chosen.select("lang", F.left("text", F.lit(PASSAGE_CHARS // 2))).collect())
     languages = tuple(sorted({lang for lang, _ in landmarks}))
     weights = np.zeros((2**_SLOT_BITS, len(languages)), np.float32)

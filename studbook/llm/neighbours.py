@@ -131,8 +131,7 @@ class HammingIndex:
 
         The true neighbours are found by brute force, in one pass over all rows.
         """
-        pilots = distinct_sample(self.coded, n_pilots, self.n_rows).toArrow().combine_chunks()
-        pilots = pa.concat_batches(pilots.to_batches())
+        pilots = pa.concat_batches(distinct_sample(self.coded, n_pilots).toArrow().to_batches())
         closest = self.coded.mapInArrow(
             lambda batches: _brute_force(pilots, k, batches), "pilot long, gap double, bits long"
         )
@@ -174,8 +173,8 @@ def build_index(
     if not n_rows:
         return None
     vectors = _usable(rows).where(F.size("embedding") == length)
-    sample = distinct_sample(vectors, sample_rows, n_rows).toArrow()["embedding"].combine_chunks()
-    coder = BinaryCoder.fit(matrix_of(sample).astype(np.float64))
+    sample = distinct_sample(vectors, sample_rows).toArrow().sort_by("place")["embedding"]
+    coder = BinaryCoder.fit(matrix_of(sample.combine_chunks()).astype(np.float64))
     return HammingIndex(coder, scratch_table(coder.with_codes(vectors)), n_rows, tile_rows)
 
 

@@ -1,21 +1,33 @@
 """Bounded, repeatable samples to fit models on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studbook.functions.evaluation import constant
 from studbook.llm.columns import named, uniform
+from studbook.operators.ranking import first_rows
+from studbook.session import scratch_table
 
-# More rows than needed pass the filter, so that copies and chance seldom leave a sample short.
-OVERSAMPLING = 2
 
+def distinct_sample(
+    values: DataFrame, limit: int, usable: Column | bool = True, stratum: str | None = None
+) -> DataFrame:
+    """At most ``limit`` distinct ``usable`` rows, those of least hash, with their ``place`` from 1.
 
-def distinct_sample(values: DataFrame, limit: int, n_rows: int | None = None) -> DataFrame:
-    """At most ``limit`` distinct rows of the ``n_rows`` given: those with the least hashes.
-
-    The draw depends on the values alone, not on partitioning. A filter on the hash runs in the
-    scan, so only about twice ``limit`` rows are shuffled however large the table is.
+    The values of the text column ``stratum`` share the limit equally, with one row each at least.
+    The draw does not depend on partitioning. A filter on the hash runs in the scan, so only about
+    twice ``limit`` rows are shuffled. It is widened if copies or unusable rows leave too few.
     """
-    n_rows = values.count() if n_rows is None else n_rows
-    lot = uniform(F.lit("sample"), *map(named, values.columns))
-    likely = values.where(lot * n_rows < OVERSAMPLING * limit)
-    return likely.distinct().orderBy(lot).limit(limit)
+    strata = [stratum] if stratum else []
+    group, lot = F.concat_ws("", *strata), uniform(F.lit("sample"), *map(named, values.columns))
+    sizes = dict(values.groupBy(group).count().collect())
+    quota = max(1, limit // max(1, len(sizes)))
+    reach = {name: 2 * quota / size for name, size in sizes.items()}
+    while True:
+        likely = values.where((lot < constant(reach, "map<string, double>")[group]) & usable)
+        sample = scratch_table(first_rows(likely.distinct(), quota, strata, lot))
+        drawn = dict(sample.groupBy(group).count().collect())
+        short = [name for name in reach if reach[name] < 1 and 2 * drawn.get(name, 0) < quota]
+        if not short:
+            return sample
+        reach |= {name: 16 * reach[name] for name in short}
