@@ -43,6 +43,12 @@ from studbook.operators.components import connected_components
 from studbook.operators.joins import broadcast_if_small, join_lookup
 from studbook.session import scratch_table
 
+# A longer text takes up several rows' worth of a block.
+_SHINGLES_PER_ROW = 2048
+
+# Comparing this many times more signatures is cheaper than shuffling them once per bucket.
+_MAX_EXTRA_PAIRS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,10 +72,6 @@ class Similarity:
         return max(guaranteed, plausible_distance(self.min_percent / 100))
 
 
-# A longer text takes up several rows' worth of a block.
-_SHINGLES_PER_ROW = 2048
-
-
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the least id reached) and ``kept`` of each row.
 
@@ -87,13 +89,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     judged = scratch_table(_judge_rows(docs, similarity).where(F.isnotnull("label")))
     keepers = judged.where("kept").groupBy("label").agg(F.count("*").alias("n_kept"))
-    contested = join_lookup(judged, keepers, ["label"]).where(~F.col("kept") | (F.col("n_kept") > 1))
     name = unused_name(docs, "verdict")
-    verdicts = broadcast_if_small(contested.select(F.struct("row", "label", "kept").alias(name)).distinct())
     verdict = F.col(name)
+    verdicts = broadcast_if_small(
+        join_lookup(judged, keepers, ["label"])
+        .where(~F.col("kept") | (F.col("n_kept") > 1))
+        .select(F.struct("row", "label", "kept").alias(name))
+        .distinct()
+    )
     undisputed = docs.join(verdicts, _row_key() == verdict.row, "left_anti")
-    tied = docs.join(verdicts.where(verdict.kept), _row_key() == verdict.row)
-    return undisputed.union(tied.withColumn(name, verdict.label).dropDuplicates([name]).drop(name))
+    if (ties := verdicts.where(verdict.kept)).isEmpty():
+        return undisputed
+    tied = docs.join(ties, _row_key() == verdict.row).withColumn(name, verdict.label)
+    return undisputed.union(tied.dropDuplicates([name]).drop(name))
 
 
 def _row_key() -> Column:
@@ -138,7 +146,8 @@ def _judge_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _label_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``label`` for each ``node`` that has a candidate, equal exactly within a component."""
     members = shared_buckets(index_entries(nodes, similarity.chunk_errors))
-    blocked = _deal_into_blocks(members, nodes, similarity.block_rows)
+    sketched = nodes.select("node", "row", "n_shingles", "signature", F.col("node").alias("label"))
+    blocked = _deal_into_blocks(sketched, _usual_leaders(members), similarity.block_rows)
     texts = scratch_table(
         docs.select(_row_key().alias("row"), "text")
         .join(broadcast_if_small(blocked.select("row", "node")), "row")
@@ -155,58 +164,97 @@ def _label_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
         relabelled = join_lookup(labelled, merged, ["label"], "left")
         return relabelled.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
-    anchors = blocked.select(F.col("block.anchor").alias("node"), "block").distinct()
-    in_blocks = blocked.select("node", "block").union(anchors).toDF("node", "tile")
-    alone = blocked.select("node", "block", "signature", F.col("node").alias("label"))
-    labelled = scratch_table(merge(alone, in_blocks.withColumn("label", F.col("node"))))
+    anchors = blocked.select("block.anchor", "block.anchor", "block").distinct()
+    in_blocks = blocked.select("node", "label", F.col("block").alias("tile")).union(anchors)
+    labelled = scratch_table(merge(blocked.drop("row", "block"), in_blocks))
     return merge(labelled, _open_meetings(members, labelled, comparer)).select("node", "label")
 
 
-def _deal_into_blocks(members: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
-    """The nodes that have a candidate, each with a ``block`` of nodes that follow one anchor."""
+def _usual_leaders(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``anchor``: the other node that leads most of its buckets, if any."""
     votes = members.groupBy("node", "leader").agg(F.sum("weight").alias("votes"))
     preference = F.struct(F.col("leader") != F.col("node"), "votes", -F.col("leader"))
-    anchors = votes.groupBy("node").agg(F.max_by("leader", preference).alias("anchor"))
-    followers = scratch_table(nodes.select("node", "row", "n_shingles", "signature").join(anchors, "node"))
+    return votes.groupBy("node").agg(F.max_by("leader", preference).alias("anchor"))
+
+
+def _deal_into_blocks(nodes: DataFrame, anchors: DataFrame, block_rows: int) -> DataFrame:
+    """The nodes that have an anchor, each with a ``block`` of nodes that have the same."""
+    followers = nodes.join(scratch_table(anchors), "node")
     load = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1)))
     stripes = followers.groupBy("anchor").agg(count_stripes(load, block_rows).alias("n_stripes"))
     block = F.struct("anchor", stripe_of(F.col("node"), F.col("n_stripes")).alias("stripe"))
-    return scratch_table(join_lookup(followers, stripes, ["anchor"]).withColumn("block", block))
+    dealt = join_lookup(followers, stripes, ["anchor"])
+    return scratch_table(dealt.select(*nodes.columns, block.alias("block")))
 
 
-def _open_meetings(members: DataFrame, labelled: DataFrame, comparer: "_Comparer") -> DataFrame:
-    """For each pair of blocks with candidates in different components, the nodes concerned.
+def _open_groups(members: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The nodes of buckets that hold several components, by ``group``, as guests or hosts.
 
-    A bucket's largest component gets the last stripes, and those do not meet each other.
+    A bucket's ``home`` is the largest component that reaches into it, and its other nodes are
+    guests. A crowd fills many buckets with much the same nodes, so a home and all its guests are
+    one group, unless that makes many more pairs than its buckets have. Then each bucket is one.
     """
-    entries = members.select("bucket", "node").join(labelled, "node")
-    stripe_rows = 2 * comparer.similarity.block_rows
-    mixed = (
-        entries.groupBy("bucket", "label")
+    sizes = labelled.groupBy("label").count()
+    components = join_lookup(labelled, sizes, ["label"]).select(
+        "node", F.struct("count", "label").alias("component")
+    )
+    entries = scratch_table(members.select("bucket", "node", "size").join(components, "node"))
+    mixed = scratch_table(
+        entries.groupBy("bucket", "size", "component")
         .count()
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("n_labels"),
-            F.max_by("label", F.struct("count", "label")).alias("largest"),
-            count_stripes(F.sum("count") - F.max("count"), stripe_rows).alias("n_first"),
-            count_stripes(F.max("count"), stripe_rows).alias("n_last"),
-        )
-        .where(F.col("n_labels") > 1)
+        .groupBy("bucket", "size")
+        .agg(F.max("component").alias("home"), F.max_by("count", "component").alias("n_hosts"))
+        .select("bucket", "home", (F.col("size") - F.col("n_hosts")).alias("n_guests"), "n_hosts")
+        .where(F.col("n_guests") > 0)
     )
-    node, n_first, n_last = F.col("node"), F.col("n_first"), F.col("n_last")
-    in_largest = F.col("label") == F.col("largest")
-    stripe = F.when(in_largest, n_first + stripe_of(node, n_last)).otherwise(stripe_of(node, n_first))
-    other = each_stripe(F.when(in_largest, n_first).otherwise(n_first + n_last))
-    dealt = join_lookup(entries, mixed, ["bucket"]).withColumns({"stripe": stripe, "other": other})
-    tile = tile_of(F.col("bucket"), F.col("stripe"), F.col("other")).alias("tile")
-    visits = map_tiles(
-        dealt.select(tile, "stripe", *labelled.columns),
-        comparer.blocks_to_meet,
-        "node long, anchor long, stripe int",
+    is_guest = (F.col("component") != F.col("home")).alias("is_guest")
+    guests = scratch_table(
+        join_lookup(entries, mixed, ["bucket"])
+        .where(is_guest)
+        .groupBy("home", "node", "component")
+        .agg(F.sum("size").alias("n_pairs"))
     )
-    blocks = F.col("block"), F.struct("anchor", "stripe")
+    dense = (
+        guests.groupBy("home")
+        .agg(F.count("*").alias("n_guests"), F.avg("n_pairs").alias("n_pairs"))
+        .withColumn("n_hosts", F.col("home.count"))
+        .where(F.col("n_guests") + F.col("n_hosts") <= _MAX_EXTRA_PAIRS * F.col("n_pairs"))
+    )
+
+    def described(rows: DataFrame, bucket: Column) -> DataFrame:
+        group = F.struct("home", bucket.alias("bucket")).alias("group")
+        return rows.select(group, "node", is_guest, "n_guests", "n_hosts")
+
+    hosts = components.withColumn("home", F.col("component"))
+    by_home = join_lookup(hosts.unionByName(guests.drop("n_pairs")), dense, ["home"])
+    by_bucket = join_lookup(entries, join_lookup(mixed, dense, ["home"], "left_anti"), ["bucket"])
+    return described(by_home, F.lit(0).cast("long")).union(described(by_bucket, F.col("bucket")))
+
+
+def _open_meetings(members: DataFrame, labelled: DataFrame, comparer: "_Comparer") -> DataFrame:
+    """For each pair of blocks with candidates in different components, the nodes concerned.
+
+    Blocks are dealt anew around homes. A group's hosts get its last stripes, which do not meet.
+    """
+    block_rows = comparer.similarity.block_rows
+    groups = scratch_table(_open_groups(members, labelled))
+    homes = groups.groupBy("node").agg(F.max("group.home")["label"].alias("anchor"))
+    blocked = _deal_into_blocks(labelled, homes, block_rows)
+
+    block, is_guest = F.col("block"), F.col("is_guest")
+    n_first, n_last = (count_stripes(F.col(n), 2 * block_rows) for n in ("n_guests", "n_hosts"))
+    first, last = stripe_of(block, n_first), n_first + stripe_of(block, n_last)
+    tile = tile_of(F.col("group"), F.col("stripe"), F.col("other")).alias("tile")
+    tiles = (
+        groups.join(blocked, "node")
+        .withColumn("stripe", F.when(is_guest, first).otherwise(last))
+        .withColumn("other", each_stripe(F.when(is_guest, n_first + n_last).otherwise(n_first)))
+        .select(tile, "stripe", "node", "label", "block", "signature")
+    )
+    visits = map_tiles(tiles, comparer.blocks_to_meet, "node long, anchor long, stripe int")
+    blocks = block, F.struct("anchor", "stripe")
     meeting = F.struct(F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high"))
-    return visits.distinct().join(labelled, "node").select("node", "label", meeting.alias("tile"))
+    return visits.distinct().join(blocked, "node").select("node", "label", meeting.alias("tile"))
 
 
 @dataclass(frozen=True)
@@ -235,7 +283,8 @@ class _Comparer:
         anchors, block_stripes = (field.to_numpy() for field in tile["block"].flatten())
         numbers = np.unique(anchors, return_inverse=True)[1] << 32 | block_stripes
         _, examples, blocks = np.unique(numbers, return_index=True, return_inverse=True)
-        visitors, hosts = np.divmod(np.unique(first * len(tile) + examples[blocks[second]]), len(tile))
+        visits = np.unique(first * len(tile) + examples[blocks[second]])
+        visitors, hosts = np.divmod(visits, len(tile))
         nodes = tile["node"].to_numpy()
         return {"node": nodes[visitors], "anchor": anchors[hosts], "stripe": block_stripes[hosts]}
 
@@ -251,17 +300,19 @@ class _Comparer:
     def confirm_links(self, tile: pa.RecordBatch) -> Columns | None:
         """Links between a tile's labels. Candidates that are already connected are skipped."""
         is_candidate = np.triu(self._candidates(tile, tile))
+        if not is_candidate.any():
+            return None
         labels = tile["label"].to_numpy().copy()
-        shingles = tile["shingles"].flatten().to_numpy()
+        distinct, shingles = np.unique(tile["shingles"].flatten().to_numpy(), return_inverse=True)
+        last_holder = np.full(len(distinct), -1, np.int32)
         sizes = np.diff(tile["shingles"].offsets.to_numpy())
         starts = bounds_of(sizes)
         for at in np.flatnonzero(is_candidate.any(axis=1)):
             others = np.flatnonzero(is_candidate[at] & (labels != labels[at]))
             if len(others):
-                own = shingles[starts[at] : starts[at + 1]]
-                theirs = shingles[ranges(starts[others], sizes[others])]
-                is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-                shared = np.diff(bounds_of(is_shared)[bounds_of(sizes[others])])
+                last_holder[shingles[starts[at] : starts[at + 1]]] = at
+                is_shared = last_holder[shingles[ranges(starts[others], sizes[others])]] == at
+                shared = np.add.reduceat(is_shared, bounds_of(sizes[others])[:-1], dtype=np.int64)
                 union = sizes[at] + sizes[others] - shared
                 linked = others[100 * shared >= self.similarity.min_percent * union]
                 joined = labels[np.append(linked, at)]
