@@ -61,7 +61,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, and ``n_tokens``.
 
     Nothing is added, padded or cut off. A special token that is spelled out in a text gets its
-    id. A null or empty text has no ids. Each row is encoded on its own, repeated or not.
+    id. A null or empty text has no ids. Each row is encoded on its own, repeated or not. Other
+    columns stay unless they have an output's name, and no rows give no rows.
     """
     encoder = broadcast_model(docs.sparkSession, _Encoder(_read_definition(tokenizer_path)))
     ids = map_slabs(

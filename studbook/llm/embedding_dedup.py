@@ -54,7 +54,8 @@ def embedding_duplicates(
 
     A vector that is null, zero or not finite links with nothing, nor do vectors of different
     lengths. Repeated rows link with each other and get the same result. A row without ``vec_id``
-    links like any other but is kept only if its component has no id at all.
+    links like any other but is kept only if its component has no id at all. Other columns are
+    ignored, and no rows give no rows.
     """
     group = F.lit(0) if within is None else F.col(within)
     usable = is_usable(F.col("embedding")) & group.isNotNull()

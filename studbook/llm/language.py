@@ -93,7 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the whole ``text`` decides, so repeated rows agree, and a tie goes to the first language
     by name. The result is ``und`` with score 0 if the text is null or has no letter, or if the
-    model was trained on nothing.
+    model was trained on nothing. Other columns stay unless they have an output's name, and no rows
+    give no rows.
     """
     shared = broadcast_model(docs.sparkSession, model)
     verdict = map_slabs(

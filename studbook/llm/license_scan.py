@@ -29,7 +29,8 @@ def scan_licenses(
 
     ``sentence_ids`` has the identifiers of the legal sentences in order, with ``unknown`` for one
     that is not recognised. ``licenses`` has the distinct results of the rules in order of
-    appearance. Both are empty for a null or empty text. Each row is scanned on its own.
+    appearance. Both are empty for a null or empty text. Each row is scanned on its own, repeated or
+    not. Other columns stay unless they have an output's name, and no rows give no rows.
     """
     pieces = F.transform(F.split(text_or_empty(), _SENTENCE_END), _plain_words)
     legal = F.filter(pieces, lambda sentence: sentence.rlike("|".join(LEGAL_STEMS)))

@@ -43,7 +43,8 @@ def dedup_lines(
     documents hold stays, as often as it occurs, only in the one with the largest ``doc_id``.
 
     Every row is returned. A null or empty text is one empty line and stays as it is. Rows with
-    the same ``doc_id`` count as one document, and a null id is the smallest of all.
+    the same ``doc_id`` count as one document, and a null id is the smallest of all. Other columns
+    stay unless they have an output's name, and no rows give no rows.
     """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents))
 

@@ -77,7 +77,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     Whole texts are compared. One that is null or has no word is linked with nothing. Repeated rows
     get the same result, and different texts under one id are judged apart. A row without ``doc_id``
-    links like any other but is kept only if its component has no id at all.
+    links like any other but is kept only if its component has no id at all. Other columns are
+    ignored, and no rows give no rows.
     """
     return _judge_rows(docs, similarity).select("row.doc_id", "n_shingles", "component_id", "kept")
 

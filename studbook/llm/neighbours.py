@@ -63,7 +63,8 @@ def nearest_neighbours(
 
     Rows and queries take no part if the id is null, or if the vector is null, zero, not finite or
     of another length than most rows. Rows that repeat an id are separate candidates, while queries
-    that repeat one are asked once, with the least of their vectors.
+    that repeat one are asked once, with the least of their vectors. Other columns are ignored, and
+    the result is empty if either table is.
     """
     index = build_index(rows, sample_rows, tile_rows)
     if index is None:

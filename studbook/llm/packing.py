@@ -77,7 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
 
     Every row gets a slot of its own, also a repeated one or one without ``doc_id``. Pieces of
     equal length take their slots in the order of a hash. A ``length`` that is null or outside 1 to
-    ``capacity`` is an error, since such a piece has no place.
+    ``capacity`` is an error, since such a piece has no place. Other columns stay unless they have
+    an output's name, and no rows give no rows.
     """
     pieces = scratch_table(pieces.drop("sequence_id", "offset"))
     counts = group_sizes(pieces, "length", capacity + 1)

@@ -40,7 +40,8 @@ def scan_secrets(
 
     A span has a ``kind``, a ``start``, an exclusive ``end`` and a ``value_start``, which lies after
     the name in an assignment. All count code points. Spans of different kinds may overlap. A null
-    or empty text has none, and each row is scanned on its own, repeated or not.
+    or empty text has none, and each row is scanned on its own, repeated or not. Other columns stay
+    unless they have the output's name, and no rows give no rows.
     """
     text = text_or_empty()
 

@@ -47,7 +47,8 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id") -> DataF
 
     Only the key decides, so copies of a text spread like any other rows, and null, empty or long
     texts make no difference. Slots follow a hash of the key, which shuffles each shard for
-    training. Rows with the same key, null included, share a shard and get adjacent slots.
+    training. Rows with the same key, null included, share a shard and get adjacent slots. Other
+    columns stay unless they have an output's name, and no rows give no rows.
     """
     placed = rows.withColumn("shard", shard_of(named(key), shards))
     sizes = group_sizes(placed, "shard", len(_weights(shards)))
