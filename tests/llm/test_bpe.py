@@ -22,7 +22,8 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
-FRAGMENTS = [*"aaabehtsS'.,;:!?\")|<>1٣éÉßÿ×İΣǰJ中😀 \n\t\r\x00\x1c\x85\xa0 　́̌"]
+FRAGMENTS = [*"aaabehtsS'.,;:!?\")|<>1٣éÉßÿ×İΣǰJ中😀"]
+FRAGMENTS += [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u0301\u030c"]
 FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", " the", "'re", "  "]
 
 
