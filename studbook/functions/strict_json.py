@@ -39,7 +39,10 @@ def _with_decimals_quoted(text: Column | str, record: StructType) -> Column:
     """
     keys = "|".join(map(re.escape, sorted(_text_keys(record))))
     key_end = rf'"(?=\s*+:\s*+-?\d++[.eE])(?<="(?:{keys})")\s*+:\s*+'
-    return F.regexp_replace(text, f"({key_end})(?!{_SHORT_DECIMAL})({_DECIMAL})", '$1"$2"')
+    long_decimal = rf"(?=[-\d])(?!{_SHORT_DECIMAL})({_DECIMAL})(?=\s*+[,}}])"
+    quoted = F.regexp_replace(text, f"({key_end}){long_decimal}", '$1"$2"')
+    # Few payloads have such a number, and looking for one costs less than copying the text.
+    return F.coalesce(F.when(F.rlike(text, F.lit(rf":\s*+{long_decimal}")), quoted), text)
 
 
 def parse_array(text: Column | str, element: StructType | StringType) -> Column:
