@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from studbook.functions.evaluation import constant
 from studbook.llm.columns import named, uniform, unused_name
+from studbook.session import scratch_table
 
-# With one more for each group, this bounds the table of offsets that is broadcast.
+# With one more for each group and shuffle partition, this bounds the tables that are broadcast.
 MAX_CELLS = 200_000
 MIN_CELL_ROWS = 64
 
+# Chance does not fill a cell this many times over, but a much repeated key does.
+_CROWDED = 4
+
 
 def group_sizes(rows: DataFrame, group: str, n_groups: int) -> list[int]:
     """The number of rows in each group from 0 to ``n_groups - 1``. Any other group is an error."""
@@ -31,24 +35,44 @@ def number_within(
 
     ``sizes`` comes from ``group_sizes``. Each group's hash range is cut into cells in proportion
     to its size. Rows are numbered within their cell, and the sizes of earlier cells are added.
-    Equal keys are ordered by the other columns, so a retried task gives the same numbers.
+    A cell that a repeated key crowds is cut further, into stripes. Equal keys are ordered by the
+    other columns, so a retried task gives the same numbers.
     """
     rows = rows.drop(name)
     tie_break = [named(c) for c, kind in rows.dtypes if not re.search("map<|variant", kind)]
-    lot, cell, before = (unused_name(rows, stem) for stem in ("lot", "cell", "before"))
+    stems = "lot", "cell", "stripe", "before"
+    lot, cell, stripe, before = (unused_name(rows, stem) for stem in stems)
+    order, place = [F.col(lot), F.xxhash64(*tie_break)], [group, cell, stripe]
     cell_rows = max(MIN_CELL_ROWS, math.ceil(sum(sizes) / MAX_CELLS))
     n_cells = constant([math.ceil(size / cell_rows) for size in sizes], "array<int>")
-    placed = rows.withColumn(lot, uniform(F.lit(name), *keys)).withColumn(
-        cell, F.floor(F.col(lot) * F.get(n_cells, named(group).cast("int")))
+    placed = rows.withColumn(lot, uniform(F.lit(name), *keys)).withColumns(
+        {cell: F.floor(F.col(lot) * F.get(n_cells, named(group).cast("int"))), stripe: F.lit(0)}
     )
 
-    earlier = Window.partitionBy(group).orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        placed.groupBy(group, cell)
-        .agg(F.count("*").alias(before))
-        .withColumn(before, F.coalesce(F.sum(before).over(earlier), F.lit(0)))
-    )
-    in_cell = F.row_number().over(Window.partitionBy(group, cell).orderBy(lot, *tie_break))
-    return placed.join(F.broadcast(offsets), [group, cell]).select(
-        *map(named, rows.columns), (F.col(before) + in_cell - 1).alias(name)
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*place).agg(F.count("*").alias(before))
+
+    counts, is_crowded = scratch_table(counted(placed)), F.col(before) > _CROWDED * cell_rows
+    if not counts.where(is_crowded).isEmpty():
+        crowded = F.broadcast(counts.where(is_crowded))
+        cut = _cut_evenly(placed.join(crowded, place, "left_semi"), [named(group), *order], stripe)
+        placed = placed.join(crowded, place, "left_anti").unionByName(cut)
+        counts = counts.where(~is_crowded).unionByName(counted(cut))
+
+    in_group = Window.partitionBy(group).orderBy(cell, stripe)
+    offsets = counts.withColumn(before, F.sum(before).over(in_group) - F.col(before))
+    in_stripe = F.row_number().over(Window.partitionBy(*place).orderBy(*order, *tie_break))
+    return placed.join(F.broadcast(offsets), place).select(
+        *map(named, rows.columns), (F.col(before) + in_stripe - 1).alias(name)
     )
+
+
+def _cut_evenly(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Set ``name`` to numbers that rise with ``order`` and split even identical rows evenly.
+
+    Identical rows are told apart by a serial number. It is written before it decides a shuffle,
+    because a retried task might otherwise deal its rows differently.
+    """
+    serial = scratch_table(rows.withColumn(name, F.monotonically_increasing_id()))
+    ranges = serial.repartitionByRange(*order, name)
+    return scratch_table(ranges.withColumn(name, F.spark_partition_id()))

@@ -11,9 +11,9 @@ from studbook.operators.rows import small_frame
 
 # Names that the operators use for their own working and output columns, and two awkward ones.
 CLASHING_NAMES = """
-    _lot _cell _before _rank _run _bitmap _verdict bucket code count decoded document given ids keep
-    kept key label lang_pred licenses n_dropped n_lines n_tokens node offset position query_id rank
-    row score secrets sentence_ids sequence_id Shard slot tile a.b a`b
+    _lot _cell _stripe _before _rank _run _bitmap _verdict bucket code count decoded document given
+    ids keep kept key label lang_pred licenses n_dropped n_lines n_tokens node offset position
+    query_id rank row score secrets sentence_ids sequence_id Shard slot tile a.b a`b
 """.split()
 
 

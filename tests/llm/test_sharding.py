@@ -49,6 +49,23 @@ def test_a_group_with_all_rows_is_numbered_by_many_tasks(keys, in_small_pieces):
     assert max(Counter(task for _, task in found).values()) < 6000
 
 
+def test_a_key_with_half_of_all_rows_is_numbered_by_many_tasks(keys, in_small_pieces):
+    doc_id = F.col("doc_id")
+    mostly_equal = F.greatest(doc_id % 100, F.lit(95)).cast("string").alias("text")
+    rows = with_clashing_columns(keys.select(F.when(doc_id % 2 == 0, doc_id), mostly_equal))
+    rows = rows.toDF("doc_id", *rows.columns[1:])
+    assigned = assign_shards(rows, 3)
+    found = sorted(assigned.select("shard", "slot", "doc_id", F.spark_partition_id()).collect())
+    assert_gapless([(shard, slot) for shard, slot, _, _ in found])
+    slots, tasks = zip(*((slot, task) for _, slot, key, task in found if key is None))
+    assert slots == tuple(range(slots[0], slots[0] + 10_000))
+    assert max(Counter(tasks).values()) < 7000
+    assert_extra_columns_survive(assigned, "shard", "slot")
+
+    columns = "shard", "slot", "doc_id", "text"
+    assert rows_of(assign_shards(rows.repartition(3), 3), *columns) == rows_of(assigned, *columns)
+
+
 def test_odd_rows(spark):
     rows = [(None, "a"), (None, None), (1, ""), (1, ""), (1, "x" * 1_000_000), (2, "b")]
     assigned = assign_shards(with_clashing_columns(documents(spark, rows)), 3)
