@@ -10,13 +10,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from studbook.llm.batches import Batches, run_starts, slabs
 from studbook.llm.columns import text_or_empty, unused_name
-from studbook.operators.joins import MAX_BROADCAST_ROWS
+from studbook.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from studbook.session import scratch_table
 
 MIN_CHARS = 40
@@ -58,10 +58,10 @@ def keep_bitmaps(
     """
     texts = docs.select(*_row_key(), text_or_empty().alias("text"))
     occurrences = scratch_table(texts.mapInArrow(partial(_hash_lines, min_chars), _OCCURRENCE))
-    order = ["high", "low", F.desc("document")]
+    order = ["high", "low", F.desc("document"), "position", "text_hash"]
     streamed = scratch_table(
         occurrences.repartitionByRange(*order)
-        .sortWithinPartitions(*order, "position")
+        .sortWithinPartitions(*order)
         .mapInArrow(partial(_stream_repeats, min_documents), f"{_OCCURRENCE}, decided boolean")
     )
     dropped = streamed.where("decided").unionByName(
@@ -126,38 +126,33 @@ def _hash_lines(min_chars: int, batches: Batches) -> Batches:
 
 
 def _stream_repeats(min_documents: int, batches: Batches) -> Batches:
-    """The occurrences of a sorted partition that go, and those that it cannot decide alone.
+    """The occurrences of a sorted partition that go, and those that a batch cannot decide alone.
 
-    Only a key's first ``min_documents`` documents are ever in doubt. They are held back until the
-    key ends. The partition's first and last key may continue in a neighbour, so theirs are passed
-    on undecided.
+    A batch's first and last key may continue in a neighbour. Only their first ``min_documents``
+    documents are in doubt, and those are passed on undecided, so nothing is held in memory.
     """
 
     def marked(rows: pa.RecordBatch, decided: bool) -> pa.RecordBatch:
         return rows.append_column("decided", pa.repeat(decided, len(rows)))
 
-    held, holds_first_key = None, True
     for batch in batches:
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        new_key = run_starts(rows["high"].to_numpy(), rows["low"].to_numpy())
+        new_key = run_starts(batch["high"].to_numpy(), batch["low"].to_numpy())
         key, key_starts = np.cumsum(new_key) - 1, np.flatnonzero(new_key)
-        documents_seen = np.cumsum(new_key | run_starts(rows["document"].to_numpy()))
+        documents_seen = np.cumsum(new_key | run_starts(batch["document"].to_numpy()))
         nth_document = documents_seen - documents_seen[key_starts][key]
         is_common = np.maximum.reduceat(nth_document, key_starts)[key] + 1 >= min_documents
 
-        in_doubt = nth_document < min_documents
-        waits = in_doubt & (key == key[-1])
-        at_border = in_doubt & (key == 0) & holds_first_key & ~waits
-        yield marked(rows.filter(is_common & (nth_document > 0) & ~waits & ~at_border), True)
-        yield marked(rows.filter(at_border), False)
-        held, holds_first_key = rows.filter(waits), holds_first_key and key[-1] == 0
-    if held is not None:
-        yield marked(held, False)
+        in_doubt = (nth_document < min_documents) & ((key == 0) | (key == key[-1]))
+        yield marked(batch.filter(is_common & (nth_document > 0) & ~in_doubt), True)
+        yield marked(batch.filter(in_doubt), False)
 
 
 def _settle_borders(undecided: DataFrame, min_documents: int) -> DataFrame:
-    """The undecided occurrences that go. A key has a few documents from each partition here."""
-    same_key = Window.partitionBy("high", "low")
-    ranked = undecided.withColumn("nth", F.dense_rank().over(same_key.orderBy(F.desc("document"))))
-    goes = (F.col("nth") > 1) & (F.max("nth").over(same_key) >= min_documents)
-    return ranked.withColumn("decided", goes).where("decided").drop("nth")
+    """The undecided occurrences that go. A key has a few documents from each batch here."""
+    common = (
+        undecided.groupBy("high", "low")
+        .agg(F.count_distinct("document").alias("n_documents"), F.max("document").alias("keeper"))
+        .where(F.col("n_documents") >= min_documents)
+    )
+    repeats = join_lookup(undecided, common, ["high", "low"])
+    return repeats.where(F.col("document") != F.col("keeper")).select(*undecided.columns)

@@ -59,6 +59,13 @@ def test_a_line_that_spans_partitions_is_counted_whole(spark, in_small_pieces):
     assert [row.n_dropped for row in found.orderBy("doc_id").collect()] == [1, 1, 1, 1, 0]
 
 
+@pytest.mark.parametrize("n_others", [3, 4])
+def test_one_id_that_fills_many_batches_is_one_document(spark, in_small_pieces, n_others):
+    rows = [(0, f"{n}\n{FOOTER}") for n in range(60)] + [(0, "\n".join([FOOTER] * 200))]
+    rows += [(1 + n, FOOTER) for n in range(n_others)]
+    assert Counter(rows_of(dedup_lines(documents(spark, rows)))) == by_brute_force(rows, 40, 5)
+
+
 def test_a_bitmap_leaves_out_the_words_in_which_all_lines_stay(spark):
     docs = numbered(spark, ["\n" * 1_000_003 + FOOTER] + [FOOTER] * 4)
     bitmaps = {row.document: row.keep for row in keep_bitmaps(docs).collect()}
