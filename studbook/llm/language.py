@@ -31,6 +31,9 @@ MIN_SCORE = 0.5
 # Presence says less and less as a text grows, so a text is judged in passages of this length.
 PASSAGE_CHARS = 4096
 
+# Unicode gives most scripts whole blocks of this many code points.
+_BLOCK_SIZE = 128
+
 _LONGEST_GRAM = 4
 _SLOT_BITS = 15
 _PASSAGES_PER_PRODUCT = 32
@@ -39,10 +42,11 @@ _MIXER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, and the weight of each n-gram slot for each of them."""
+    """The languages, each n-gram slot's weight for each, and the code-point blocks they use."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    blocks: tuple[int, ...]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The best ``lang`` of each text and its ``score``, from passages weighted by length."""
@@ -55,9 +59,18 @@ class LanguageModel:
             best[has_letter] = 1 + votes[has_letter, 1:].argmax(axis=1)
         support = votes.clip(min=0)
         scores = support[np.arange(len(texts)), best] / support.sum(axis=1).clip(min=1e-12)
+        scores *= 1 - self._foreign_shares(texts)
         names = pa.array([UNDETERMINED, *self.languages]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
+    def _foreign_shares(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's letters from other blocks, of which the kernel knows nothing."""
+        known = "".join(rf"\x{{{at:x}}}-\x{{{at + _BLOCK_SIZE - 1:x}}}" for at in self.blocks)
+        shares = pc.count_substring_regex(texts, rf"[^\PL{known}]").to_numpy().astype(float)
+        foreign = np.flatnonzero(shares)
+        shares[foreign] /= pc.count_substring_regex(texts.take(foreign), r"\pL").to_numpy()
+        return shares
+
 
 def train_language_model(
     labelled: DataFrame,
@@ -85,12 +98,16 @@ def train_language_model(
         gram, moments = _normal_equations(sample, basis, languages)
         coefficients = np.linalg.solve(gram + ridge * np.eye(len(gram)), moments)
         weights[basis.slots] = basis.fold(coefficients)
-    return LanguageModel(languages, weights)
+    seen = {character for _, text in landmarks for character in text + text.swapcase()}
+    blocks = {ord(letter) // _BLOCK_SIZE * _BLOCK_SIZE for letter in seen if letter.isalpha()}
+    return LanguageModel(languages, weights, tuple(sorted(blocks)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its share from 0 to 1 of the support for all languages.
 
+    The score shrinks, down to 0, with the share of letters in scripts that were not learned.
+
     Only the whole ``text`` decides, so repeated rows agree, and a tie goes to the first language
     by name. The result is ``und`` with score 0 if the text is null or has no letter, or if the
     model was trained on nothing. Other columns stay unless they have an output's name, and no rows

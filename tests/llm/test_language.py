@@ -76,6 +76,15 @@ def test_unclear_and_unwanted_texts_are_not_kept(spark, model):
     assert rows_of(keep_languages(identified, ["el"]), "doc_id") == [(1,)]
 
 
+def test_a_script_that_was_not_learned_is_not_kept(spark, model):
+    foreign = " ".join(random_words(RNG, 200, "абвгдежз"))
+    texts = [foreign, f"{foreign} {prose('aa', 20)}", f"{prose('aa', 200)} {foreign[:40]}"]
+    identified = identify_languages(numbered(spark, texts), model)
+    scores = [score for _, score in rows_of(identified, "doc_id", "score")]
+    assert scores[0] == 0 and scores[1] < 0.15 and scores[2] > 0.8
+    assert rows_of(keep_languages(identified), "doc_id") == [(2,)]
+
+
 def test_odd_rows(spark, model):
     rows = [(None, None), (1, ""), (2, " 12 \n😀!"), (3, "α"), (3, "α")]
     found = identify_languages(with_clashing_columns(documents(spark, rows).coalesce(1)), model)
