@@ -28,23 +28,6 @@ LEGAL_STEMS = [
     "gpl",
 ]
 
-# Spellings that mean the same, each with the form that the patterns below use.
-EQUIVALENT_PHRASES = {
-    r"\blicenc": "licens",
-    r"\b([al]?gpl)v?(?=\d)": "$1 ",
-    r"\b(?:version|ver|v) ?(?=\d)": "",
-    r"\b(?:gnu )?(?:(?:lesser|library) general public license|lgpl)\b": "lgpl",
-    r"\b(?:gnu )?(?:affero general public license|agpl)\b": "agpl",
-    r"\b(?:gnu )?(?:general public license|gpl)\b": "gpl",
-    r" as published by the free software foundation(?: either)?": "",
-    r"\bcreative commons attribution\b": "cc by",
-    r"\bnon ?commercial\b": "nc",
-    r"\bshare ?alike\b": "sa",
-    r"\bno ?deriv(?:ative)?s\b": "nd",
-    r"\b(?:(?:licensed|released|distributed|available|published|provided|modify it) under"
-    r"|spdx license identifier)(?: the terms of)?(?: (?:the|an|a)\b)?": "licensed under",
-}
-
 # The versions of the GNU licences, and the variants and versions of the Creative Commons licences.
 _GNU = ["GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]
 _CREATIVE_COMMONS = [
@@ -64,6 +47,7 @@ def _spoken(spdx_id: str) -> str:
 _GRANTED_BY_NAME = {
     "Apache-2.0": "apache(?: software)?(?: license)? 2",
     "MIT": "(?:mit|expat)(?! 0)",
+    "MIT-0": "mit 0",
     "ISC": "isc",
     "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd",
     "BSD-3-Clause": "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd",
@@ -76,9 +60,56 @@ _GRANTED_BY_NAME = {
     **{spdx_id: _spoken(spdx_id) for spdx_id in _GNU + _CREATIVE_COMMONS},
 }
 
+_ANY_NAME = rf"(?:{'|'.join(_GRANTED_BY_NAME.values())})\b"
+_DENIAL = "(?:not|never|no longer|isn t|aren t)(?: be)?"
+_NAME_ENDING = r"(?:0|licenses?|only|or later|with .{1,30}? (?:exception(?: \d)?|note))"
+
+# The headings of whole licence texts.
+_TITLES = {
+    "Apache-2.0": "apache license 2 0 january 2004",
+    "GPL-2.0-only": "gpl 2 june 1991",
+    "GPL-3.0-only": "gpl 3 29 june 2007",
+    "LGPL-2.0-only": "lgpl 2 june 1991",
+    "LGPL-2.1-only": "lgpl 2 1 february 1999",
+    "LGPL-3.0-only": "lgpl 3 29 june 2007",
+    "AGPL-3.0-only": "agpl 3 19 november 2007",
+}
+
+# Punctuation that has a meaning, put into words before all punctuation is removed.
+SPOKEN_MARKS = {
+    r"spdx-license-identifier:[ (]*[\w.+-]+": "$0 license",
+    r"""\blicen[cs]e["']? ?[:=]""": "$0 licensed under ",
+    r"(?<=\d)\+": " or later ",
+}
+
+# Spellings that mean the same, each with the form that the patterns below use.
+EQUIVALENT_PHRASES = {
+    r"\blicenc": "licens",
+    r"\b([al]?gpl)v?(?=\d)": "$1 ",
+    r"\b(?:version|ver|v) ?(?=\d)": "",
+    r"\b(?:gnu )?(?:(?:lesser|library) general public license|lgpl)\b": "lgpl",
+    r"\b(?:gnu )?(?:affero general public license|agpl)\b": "agpl",
+    r"\b(?:gnu )?(?:general public license|gpl)\b": "gpl",
+    r" as published by the free software foundation(?: either)?": "",
+    r"\bcreative commons attribution\b": "cc by",
+    r"\bnon ?commercial\b": "nc",
+    r"\bshare ?alike\b": "sa",
+    r"\bno ?deriv(?:ative)?s\b": "nd",
+    r"\b(?:(?:licensed|released|distributed|available|published|provided|modify it) under"
+    r"|spdx license identifier)(?: the terms of)?(?: (?:either|both)(?: of)?)?"
+    r"(?: (?:the|an|a)\b)?": "licensed under",
+    # In a list such as "MIT, ISC or Apache-2.0", each name gets its own grant, unless denied.
+    rf"((?:licensed (?<!{_DENIAL} licensed )under |\G(?!^))"
+    rf"{_ANY_NAME}(?: {_NAME_ENDING}){{0,5}} )"
+    rf"(?:(?:or|and|at your option|under|the) ){{0,5}}(?={_ANY_NAME})": "$1licensed under ",
+}
+
 # Each sentence's identifier, and the words by which it is recognised.
 SENTENCES = {
     **{f"grant:{name}": f"licensed under (?:{said})" for name, said in _GRANTED_BY_NAME.items()},
+    "grant:other": rf"licensed under (?!{_ANY_NAME}|(?:this|that|same|following|https?)\b)"
+    r"(?:(?:\w+ ){1,5}license|[al]?gpl|bsd|cc by)",
+    **{f"title:{name}": heading for name, heading in _TITLES.items()},
     "or_later": "or (?:at your option )?(?:any later version|later)",
     "copyright": r"copyright (?:c )?\d{4}",
     "all_rights": "all rights reserved",
@@ -107,7 +138,7 @@ SENTENCES = {
     "mpl_terms": "is subject to the terms of the mozilla public license 2",
     "unencumbered": "free and unencumbered software",
     "public_domain": "(?:released|placed|dedicated) (?:in|into|to) the public domain",
-    "denial": "(?:not|never|no longer|isn t|aren t)(?: be)?(?= licensed under)",
+    "denial": f"{_DENIAL}(?= licensed under)",
 }
 
 
@@ -141,5 +172,7 @@ RULES = [
     Rule("LicenseRef-Public-Domain", "public_domain"),
     *(Rule(f"{name}-or-later", f"grant:{name} or_later") for name in _GNU),
     *(Rule(name + "-only" * (name in _GNU), f"grant:{name}") for name in _GRANTED_BY_NAME),
+    *(Rule(name, f"title:{name}") for name in _TITLES),
+    Rule("LicenseRef-Unknown", "grant:other"),
     Rule("LicenseRef-All-Rights-Reserved", "all_rights"),
 ]

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studbook.llm.columns import let, text_or_empty
-from studbook.llm.license_rules import EQUIVALENT_PHRASES, LEGAL_STEMS, RULES, SENTENCES, Rule
+from studbook.llm.license_rules import (
+    EQUIVALENT_PHRASES,
+    LEGAL_STEMS,
+    RULES,
+    SENTENCES,
+    SPOKEN_MARKS,
+    Rule,
+)
 
 UNKNOWN = "unknown"
 
@@ -29,8 +36,11 @@ def scan_licenses(
 
     ``sentence_ids`` has the identifiers of the legal sentences in order, with ``unknown`` for one
     that is not recognised. ``licenses`` has the distinct results of the rules in order of
-    appearance. Both are empty for a null or empty text. Each row is scanned on its own, repeated or
-    not. Other columns stay unless they have an output's name, and no rows give no rows.
+    appearance. It holds every licence of a list, even if the list offers a choice, and
+    ``LicenseRef-Unknown`` for a grant whose licence or version is not recognised.
+
+    Both are empty for a null or empty text. Each row is scanned on its own, repeated or not. Other
+    columns stay unless they have an output's name, and no rows give no rows.
     """
     pieces = F.transform(F.split(text_or_empty(), _SENTENCE_END), _plain_words)
     legal = F.filter(pieces, lambda sentence: sentence.rlike("|".join(LEGAL_STEMS)))
@@ -60,7 +70,10 @@ def _has_legal_word(lower_text: Column) -> Column:
 
 def _plain_words(sentence: Column) -> Column:
     """Lower-case words and numbers. Comment marks and line breaks go with the punctuation."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    sentence = F.lower(sentence)
+    for mark, words in SPOKEN_MARKS.items():
+        sentence = F.regexp_replace(sentence, mark, words)
+    return F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
 
 
 def _normalise(sentence: Column) -> Column:

@@ -49,6 +49,25 @@ CASES = {
         "CC-BY-NC-SA-4.0"
     ],
     "Licensed under CC BY 4.0\nWords | released under the MIT licence": ["CC-BY-4.0", "MIT"],
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["MIT", "GPL-3.0-only"],
+    "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT-0": [
+        "GPL-2.0-or-later",
+        "MIT-0",
+    ],
+    "Available under the ISC, LGPL-2.1 or MIT licences.": ["ISC", "LGPL-2.1-only", "MIT"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license.": ["Apache-2.0", "MIT"],
+    "Licensed under the Apache License 2.0 by people at MIT.": ["Apache-2.0"],
+    "Licensed under the MIT license: https://example.org/mit-license": ["MIT"],
+    "Licensed under MIT" + " license or" * 20_000 + " only" * 20_000: ["MIT"],
+    '{"name": "kennel", "license": "BSD-3-Clause"}': ["BSD-3-Clause"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["LGPL-3.0-only"],
+    "Apache License\n   Version 2.0, January 2004": ["Apache-2.0"],
+    "Released under the Example Kennels Public Licence.": ["LicenseRef-Unknown"],
+    "SPDX-License-Identifier: Kennel-1.0": ["LicenseRef-Unknown"],
+    "Released under the GPL.": ["LicenseRef-Unknown"],
+    'Software distributed under the License is distributed on an "AS IS" BASIS.': [],
+    "The gas is released under pressure.": [],
+    "This page is not licensed under the MIT, ISC or Zlib licences.": [],
     "This page is not licensed under the MIT License.": [],
     "She studied at MIT and has a driving licence.": [],
     "ALL RIGHTS RESERVED. All rights reserved.": [RESERVED],
