@@ -1,7 +1,10 @@
 """The documents here, and the password in one of them, are made up for the tests."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from struct import pack
+from threading import Event
 
 import pytest
 from tokenizers import Tokenizer
@@ -21,7 +24,35 @@ def prose(n_words: int = 80) -> str:
     return " ".join(random_words(RNG, n_words))
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, tokenizer_path):
+@contextmanager
+def losing_shuffles(spark):
+    """Again and again, make Spark forget all shuffle output, as it does when an executor dies.
+
+    No job is hit twice, since Spark gives up on a stage that keeps failing.
+    """
+    tracker = spark.sparkContext.statusTracker()
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    others, hit, is_over = set(tracker.getActiveJobsIds()), set(), Event()
+
+    def strike() -> None:
+        while not is_over.wait(0.01):
+            if (running := set(tracker.getActiveJobsIds()) - others) and not running & hit:
+                outputs.removeOutputsOnExecutor("driver")
+                hit.update(running)
+
+    with ThreadPoolExecutor() as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            is_over.set()
+        striking.result()
+    stages = {stage for job in hit for stage in tracker.getJobInfo(job).stageIds}
+    assert any(info and info.currentAttemptId for info in map(tracker.getStageInfo, stages))
+
+
+@pytest.mark.parametrize("trouble", [nullcontext, losing_shuffles])
+def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, tokenizer_path, trouble):
     bodies, footer = [prose() for _ in range(9)] + [prose(5000)], prose(12)
     texts = [(n, f"{bodies[n]}\n{footer}") for n in range(5)]
     texts += [(5, bodies[5]), (5, bodies[5]), (6, bodies[0] + " more"), (None, bodies[6])]
@@ -31,7 +62,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, tokenizer
     docs = with_clashing_columns(small_frame(spark, rows, DOCUMENTS)).coalesce(2)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    with trouble(spark):
+        pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert [stage.count() for stage in stages[:-1]] == [11, 11, 9, 9]
     assert all(stage.dtypes == docs.dtypes for stage in stages[:-1])
