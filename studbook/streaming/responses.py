@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from studbook.operators.joins import broadcast_if_small
 from studbook.operators.snapshots import distinct_days
 from studbook.plans import fetching
 from studbook.sources.raw_folder import RawFolder
@@ -45,7 +46,7 @@ def attempt_log(warehouse: Warehouse) -> BatchLog:
 
 def fetch_health(warehouse: Warehouse) -> BatchLog:
     """The table of hours that ``start_fetch_health`` keeps."""
-    return BatchLog.upserting(warehouse, "live_fetch_health", ["hour_start"])
+    return BatchLog(warehouse, "live_fetch_health", fetching.summed_health)
 
 
 def start_fetch_health(
@@ -54,13 +55,17 @@ def start_fetch_health(
     """Keep the successes, retries and failures of every hour up to date.
 
     A response counts once however late it is delivered again, so no watermark could bound the
-    state. The attempts are kept in a table instead, and a batch counts its own days anew.
+    state. The attempts are kept in a table instead. A batch looks up only its own ids there, and
+    stores what its new attempts add to each hour.
     """
     attempts, hours = attempt_log(warehouse), fetch_health(warehouse)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        days = distinct_days(attempts.add(batch.distinct(), batch_id))
-        hours.add(fetching.hourly_health(attempts.read(days)), batch_id)
+        key = "response_id"
+        arrived = attempts.add(batch.distinct(), batch_id)
+        earlier = attempts.stored_before(batch_id, distinct_days(arrived))
+        repeated = earlier.join(broadcast_if_small(arrived.select(key)), key, "left_semi")
+        hours.add(fetching.hourly_health(arrived.join(repeated, key, "left_anti")), batch_id)
 
     writer = stream_writer(fetching.timed_attempts(responses), warehouse, "fetch_health", every)
     return writer.foreachBatch(count).start()

@@ -47,6 +47,15 @@ def test_order_batching_file_age_and_a_repeated_batch_do_not_matter(
     assert_matches_definition(result, name, odd_data)
 
 
+def test_a_batch_of_responses_that_were_all_seen_adds_nothing(spark, odd_data, warehouse, tmp_path):
+    rows = pq.read_table(odd_data / f"{API_RESPONSES.name}.parquet").to_pylist()
+    for _ in range(2):
+        add_rows(tmp_path, API_RESPONSES, rows)
+        result = streams.stream_fetch_health(spark, str(tmp_path), warehouse)
+    assert_matches_definition(result, "stream_fetch_health", odd_data)
+    assert warehouse.read("live_fetch_health").where("batch_id > 0").isEmpty()
+
+
 def test_a_newer_day_supersedes_the_mart_even_if_it_is_unclassified(spark, warehouse, tmp_path):
     add_rows(tmp_path, BREED_RECORDS, landed("1", breed(1)))
     assert streams.stream_weight_distribution(spark, str(tmp_path), warehouse).count() == 1
