@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studbook.llm.batches import small_batches
 from studbook.llm.bpe import encode_texts, tokenizer_file
 from studbook.llm.columns import named
 from studbook.llm.language import identify_languages, keep_languages, train_language_model
@@ -36,12 +37,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that five or more documents share. Every row stays, even if it is left empty."""
-    return _restore(dedup_lines(_set_aside(docs)), recount=True)
+    with small_batches(spark):
+        return _restore(dedup_lines(_set_aside(docs)), recount=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of near-duplicates. Wordless rows all stay."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +56,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row with their ids, sequence and offset. No text is just the end id."""
     encoded = encode_texts(docs.select("doc_id", "text"), tokenizer_file(TOKENIZER))
-    return pack_pieces(cut_into_pieces(encoded, END_OF_DOCUMENT))
+    with small_batches(spark):
+        return pack_pieces(cut_into_pieces(encoded, END_OF_DOCUMENT))
 
 
 STAGES = [

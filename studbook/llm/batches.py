@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
@@ -11,12 +12,28 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from studbook.session import settings
+
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some twenty times the bytes of the text that they are made from.
 SLAB_BYTES = 2 * 1024**2
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A context in which jobs hand Python a few slabs at a time.
+
+    A batch is held both by the worker and outside the executor's heap, where nothing can spill.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLAB_BYTES)})
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A process otherwise stays as large as its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes sum to at most ``limit``; a larger item stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -47,6 +64,7 @@ def map_slabs(
             for rows in slabs(batch, limit):
                 yield function(batch[rows])
                 pa.default_memory_pool().release_unused()
+        release_memory()
 
     # Spark would otherwise run the function again for each filter on its result.
     return by_slab.asNondeterministic()(values)
@@ -94,4 +112,6 @@ class _WithCode:
 
 def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
     """Send a model of fixed size to each worker once, together with the code of its class."""
-    return spark.sparkContext.broadcast(_WithCode(model))
+    shared = spark.sparkContext.broadcast(_WithCode(model))
+    release_memory()
+    return shared

@@ -11,6 +11,7 @@ import json
 import os
 import re
 from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -108,9 +109,19 @@ def _steps(component: dict | None, members: str) -> list[dict]:
     return component.get(members, [component]) if component else []
 
 
+def _with_defaults(stored: dict) -> dict:
+    """A file's settings as the library completes them, without loading its large tables there."""
+    model = stored["model"]
+    emptied = {"vocab": {}, "merges": []} if "merges" in model else {}
+    bare = Tokenizer.from_str(json.dumps(stored | {"model": model | emptied}))
+    completed = json.loads(bare.to_str())
+    completed["model"] |= {name: model[name] for name in emptied}
+    return completed | {"added_tokens": stored.get("added_tokens", [])}
+
+
 def _read_definition(path: str) -> dict:
     """The tokenizer's settings, provided that encoding phrase by phrase is exact for them."""
-    definition = json.loads(Tokenizer.from_file(path).to_str())
+    definition = _with_defaults(json.loads(Path(path).read_bytes()))
     model = definition["model"]
     splitters = [
         (step["type"], step.get("use_regex") or step.get("pattern", {}).get("Regex"))
@@ -157,7 +168,7 @@ class _Encoder:
 
     def __init__(self, definition: dict) -> None:
         model = definition["model"]
-        self._table = MergeTable(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
+        self._model_json = json.dumps(model)
         self._added = {
             token["content"]: token["id"].to_bytes(ID_BYTES, "little")
             for token in definition["added_tokens"]
@@ -171,6 +182,13 @@ class _Encoder:
         self._plain_symbols = {ord(letter): "".join(self._words(letter)) for letter in plain}
         self._phrases = self._ids = pa.array([], pa.binary())
 
+    @cached_property
+    def _table(self) -> MergeTable:
+        """Built where it is used, since it is many times larger than its text."""
+        model = json.loads(self._model_json)
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        return MergeTable(model["vocab"], merges, model["end_of_word_suffix"] or "")
+
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = unpack_bytes(texts)
         phrase_bounds = _phrase_bounds(data, text_bounds)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studbook.llm.batches import Batches, run_starts
+from studbook.llm.batches import Batches, release_memory, run_starts
 from studbook.operators.joins import join_lookup
 from studbook.session import scratch_table
 
@@ -100,6 +100,7 @@ def map_tiles(
                 results, n_rows = [], 0
         if results:
             yield _as_batch(results)
+        release_memory()
 
     return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare_all, schema)
 
