@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume-from EARLIER_OUTPUT_DIR]
 
 Each stage's result is written as Parquet and read again by the next, so a lost executor repeats
 part of one stage at most. All stages but the last return exactly the columns that they were given,
@@ -23,6 +23,7 @@ from studbook.llm.queries import END_OF_DOCUMENT, TOKENIZER, read_documents
 from studbook.llm.secret_model import labelled_samples, train_secret_model
 from studbook.llm.secret_scan import redact_secrets, scan_secrets
 from studbook.session import scratch_folder, session_builder
+from studbook.sources.folders import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,20 +70,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_from: str | None = None
+) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents and return the last stage's rows.
 
     Each stage writes a new subfolder of ``output_dir``, by default of the session's shared folder.
+    ``resume_from`` is the ``output_dir`` of an interrupted run over the same documents. It is only
+    read, and just the stages after the last one that finished there are run.
     """
     output_dir = output_dir or scratch_folder(spark, "pipeline")
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    n_finished = _count_finished(Folder(spark, resume_from)) if resume_from else 0
+    if n_finished:
+        docs = spark.read.parquet(f"{resume_from}/{STAGES[n_finished - 1][0]}")
+    else:
+        docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES[n_finished:]:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
 
 
+def _count_finished(earlier: Folder) -> int:
+    """How far a run came. Spark marks a folder once all of its files are committed."""
+    if not earlier.exists():
+        raise FileNotFoundError(f"There is no run to resume in {earlier.uri}.")
+    finished = [n for n, (name, _) in enumerate(STAGES, 1) if earlier.exists(f"{name}/_SUCCESS")]
+    return max(finished, default=0)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Put all other columns where no operator's output can replace them."""
     fields = [F.lit(0).alias(name) if name == "text" else named(name) for name in docs.columns]
@@ -102,9 +119,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder, which gets one subfolder per stage")
+    parser.add_argument("--resume-from", help="the output folder of an interrupted run")
     arguments = parser.parse_args()
     spark = session_builder("corpus-pipeline").getOrCreate()
-    pieces = run(spark, arguments.data_dir, arguments.output_dir)
+    pieces = run(spark, arguments.data_dir, arguments.output_dir, arguments.resume_from)
     n_tokens, last = pieces.agg(F.zeroifnull(F.sum("length")), F.max("sequence_id")).first()
     print(f"{n_tokens} tokens in {0 if last is None else last + 1} sequences")
 

@@ -7,6 +7,7 @@ from struct import pack
 from threading import Event
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -86,6 +87,37 @@ def test_an_empty_table_passes_through(spark, stage):
     assert apply(spark, small_frame(spark, [], DOCUMENTS), "").isEmpty()
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, failing = [], {"b", "c"}
+
+    def appending(letter):
+        def stage(spark, docs, sf_dir):
+            started.append(letter)
+            ending = F.raise_error("interrupted") if letter in failing else F.lit(letter)
+            failing.discard(letter)
+            return docs.withColumn("text", F.concat("text", ending))
+
+        return letter, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending(letter) for letter in "abc"])
+    docs = small_frame(spark, [(1, "")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def attempt(output, earlier=None):
+        resume_from = earlier and str(tmp_path / earlier)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / output), resume_from)
+
+    with pytest.raises(Exception, match="interrupted"):
+        attempt("first")
+    with pytest.raises(Exception, match="interrupted"):
+        attempt("second", "first")
+    assert rows_of(attempt("third", "second"), "doc_id", "text") == [(1, "abc")]
+    assert rows_of(attempt("fourth", "third"), "doc_id", "text") == [(1, "abc")]
+    assert started == ["a", "b", "b", "c", "c"]
+    with pytest.raises(FileNotFoundError):
+        attempt("fifth", "mistyped")
+
+
 def test_a_query_is_written_from_the_command_line(spark, corpus_dir, tmp_path):
     main(["document_shards", corpus_dir, str(tmp_path / "out")])
     written = spark.read.parquet(str(tmp_path / "out"))
