@@ -1,16 +1,33 @@
 """Multinomial naive Bayes as counts, a join and a sum, for any number of labels and tokens."""
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studbook.operators.joins import broadcast_if_small, join_lookup
-from studbook.operators.ranking import first_rows
 from studbook.session import checkpointed
 
+# The task functions below travel with the job, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Each label also gets this many tokens in the proportions of all labels together. Smoothing evenly
 # instead would let tokens that every row has speak for the larger labels.
 PRIOR_TOKENS = 100.0
 
+# Every task holds the weights of the commonest tokens, up to this many. All others are joined.
+MAX_SHARED_WEIGHTS = 2**20
+
+# A task scores so few examples at a time that they have about this many scores between them.
+SCORES_AT_A_TIME = 2**16
+
 
 def likeliest_labels(training: DataFrame, examples: DataFrame) -> DataFrame:
     """The ``label`` of each example ``(id, tokens)``, learned from all rows ``(label, tokens)``.
@@ -18,27 +35,94 @@ def likeliest_labels(training: DataFrame, examples: DataFrame) -> DataFrame:
     The model is a table with a row per label and token that occur together. An example is scored
     for the labels with which it shares a token, so one that shares none has no row. Ties go to the
     first label.
+
+    Nearly every example has the common tokens, and nearly every label. Their weights are therefore
+    added up where an example lies, and no row per example, common token and label is ever made.
     """
+    spark = examples.sparkSession
+    model, n_labels = _model(training)
+    # Shares add up to one, so this bounds the common tokens times the labels.
+    is_common = F.col("share") >= n_labels / MAX_SHARED_WEIGHTS
+    common = model.where(is_common).select("token", "weights").toArrow()
+    numbers = pa.table({"token": common["token"], "token_no": np.arange(len(common))})
+
+    tokens = examples.select("id", F.explode("tokens").alias("token"))
+    tokens = join_lookup(tokens, F.broadcast(spark.createDataFrame(numbers)), ["token"], "left")
+    rare = join_lookup(tokens.where(F.isnull("token_no")), model.where(~is_common), ["token"])
+    clues = (
+        tokens.where(F.isnotnull("token_no"))
+        .unionByName(rare, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("n"),
+            F.collect_list("token_no").alias("common"),
+            F.flatten(F.collect_list("weights")).alias("rare"),
+        )
+    )
+    shared = spark.sparkContext.broadcast(common["weights"].combine_chunks())
+    choose = partial(_choose_labels, shared, max(1, SCORES_AT_A_TIME // max(1, n_labels)))
+    schema = StructType([examples.schema["id"], training.schema["label"]]).toNullable()
+    return clues.mapInArrow(choose, schema)
+
+
+def _model(training: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``token`` with its ``share`` and its labels' ``weights``, and the number of labels."""
     mentions = training.select("label", F.explode("tokens").alias("token"))
     counts = checkpointed(mentions.groupBy("token", "label").count())
     share = F.sum("count") / (counts.agg(F.sum("count")).first()[0] or 1)
     known = broadcast_if_small(counts.groupBy("token").agg(share.alias("share")))
     gain = F.log1p(F.col("count") / (PRIOR_TOKENS * F.col("share"))).alias("gain")
-    model = join_lookup(counts, known, ["token"]).select("token", "label", gain)
     unseen = PRIOR_TOKENS / (F.sum(F.size("tokens")) + PRIOR_TOKENS)
-    labels = training.groupBy("label").agg(
-        F.log(F.count("*")).alias("log_prior"), F.log(unseen).alias("log_unseen")
+    labels = broadcast_if_small(
+        training.groupBy("label").agg(
+            F.log(F.count("*")).alias("log_prior"), F.log(unseen).alias("log_unseen")
+        )
     )
+    weights = F.collect_list(F.struct("label", "log_prior", "log_unseen", gain)).alias("weights")
+    pairs = join_lookup(join_lookup(counts, known, ["token"]), labels, ["label"])
+    return checkpointed(pairs.groupBy("token", "share").agg(weights)), labels.count()
+
+
+def _choose_labels(
+    shared: Broadcast, step: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    weights = shared.value.flatten()
+    labels, label_no = _distinct_labels(weights)
+    gains = np.zeros((len(shared.value), len(labels)))
+    gains[_owners(shared.value), label_no] = weights.field("gain").to_numpy()
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            clues = batch.slice(start, step)
+            yield pa.record_batch({"id": clues["id"], "label": _best_labels(clues, labels, gains)})
+
+
+def _best_labels(
+    clues: pa.RecordBatch, common_labels: pa.StructArray, common_gains: np.ndarray
+) -> pa.Array:
+    rare = clues["rare"].flatten()
+    labels, label_no = _distinct_labels(pa.concat_arrays([common_labels.cast(rare.type), rare]))
+    common_no, rare_no = np.split(label_no, [len(common_labels)])
+
+    gains = np.zeros((len(clues), len(labels)))
+    owners, starts = np.unique(_owners(clues["common"]), return_index=True)
+    by_token = common_gains[clues["common"].flatten().to_numpy()]
+    gains[np.ix_(owners, common_no)] = np.add.reduceat(by_token, starts)
+    np.add.at(gains, (_owners(clues["rare"]), rare_no), rare.field("gain").to_numpy())
 
     # Every known token counts as unseen at first, and those that a label has seen add their gain.
-    tokens = examples.select("id", F.explode("tokens").alias("token"))
-    tokens = join_lookup(tokens, known, ["token"], "left_semi")
-    tokens = tokens.withColumn("n", F.count("*").over(Window.partitionBy("id")))
-    gains = (
-        join_lookup(tokens, broadcast_if_small(model), ["token"])
-        .groupBy("id", "n", "label")
-        .agg(F.sum("gain").alias("gain"))
-    )
-    score = F.round(F.col("log_prior") + F.col("n") * F.col("log_unseen") + F.col("gain"), 9)
-    scored = join_lookup(gains, broadcast_if_small(labels), ["label"]).withColumn("score", score)
-    return first_rows(scored, 1, ["id"], F.desc("score"), "label").select("id", "label")
+    unseen = np.outer(clues["n"].to_numpy(), labels.field("log_unseen").to_numpy())
+    scores = np.round(labels.field("log_prior").to_numpy() + unseen + gains, 9)
+    return labels.field("label").take(np.where(gains > 0, scores, -np.inf).argmax(axis=1))
+
+
+def _distinct_labels(weights: pa.StructArray) -> tuple[pa.StructArray, np.ndarray]:
+    """One of the weights for each label, in the labels' order, and each weight's place there."""
+    names = pc.unique(weights.field("label"))
+    ordered = pa.concat_arrays([pa.nulls(names.null_count, names.type), names.drop_null().sort()])
+    places = pc.index_in(weights.field("label"), ordered).to_numpy()
+    return weights.take(np.unique(places, return_index=True)[1]), places
+
+
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    """For each element of the lists, the number of its list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())

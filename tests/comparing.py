@@ -73,3 +73,18 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(frame: DataFrame, column: str | None = None) -> int:
+    """How many rows the final plan shuffles in all, or only in shuffles that carry ``column``."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        counts = node.nodeName() == "Exchange" and (column or "") in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)

@@ -33,6 +33,14 @@ def configured(spark):
     return partial(settings, spark)
 
 
+@pytest.fixture
+def large_lookups(configured, monkeypatch):
+    """Every counted lookup is taken to be too large to broadcast."""
+    monkeypatch.setattr("studbook.operators.joins.broadcast_if_small.__defaults__", (0,))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
