@@ -3,7 +3,9 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +18,10 @@ from studbook.sources.folders import Folder
 
 _OWN_FOLDER = f"studbook-{uuid.uuid4().hex}"
 
+# How many open ``default_settings`` contexts rely on each session's setting.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_lock = threading.Lock()
+
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Settings for large JSON payloads and wide records. A session of your own may want them too.
@@ -60,6 +66,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """A context with ``values`` for the settings that the session leaves open.
+
+    Contexts of several threads may overlap. A setting lasts until the last of them ends.
+    """
+    with _default_lock:
+        held = [k for k in values if _default_users[spark, k] or spark.conf.get(k, None) is None]
+        for key in held:
+            spark.conf.set(key, values[key])
+            _default_users[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _default_lock:
+            for key in held:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

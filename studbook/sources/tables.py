@@ -20,11 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studbook.operators.rows import small_frame
+from studbook.session import TUNING, default_settings
 from studbook.sources.folders import Folder
 
 # Spark's folder name for an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_PARTITIONED_WRITE = {
+    # Spark would sort each task's rows by partition, which spills them to disk at several times
+    # their stored size. With a file open per partition, it sorts only once this many are open.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # Every task writes to every partition, so small input files should share a task.
+    "spark.sql.files.openCostInBytes": TUNING["spark.sql.files.openCostInBytes"],
+}
+
+# Each open file holds a row group, and a page and a dictionary per column, in the task's memory.
+_SMALL_BUFFERS = {
+    "parquet.block.size": 4 * 1024**2,
+    "parquet.page.size": 64 * 1024,
+    "parquet.dictionary.page.size": 64 * 1024,
+}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -94,7 +110,7 @@ class Table:
     def draft(self, rows: DataFrame, **notes) -> Version:
         """Write ``rows`` where no reader of the table sees them until they are published."""
         number, write = self._last_number() + 1, f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder.uri}/{write}", partitionBy=self.partition_by)
+        self._write(rows, f"{self.folder.uri}/{write}")
         return Version(self, rows.schema, self._folders_of(write), number, write, notes)
 
     def unused_folders(self) -> list[str]:
@@ -105,6 +121,13 @@ class Table:
         folders = [folder for write in writes for folder in self._folders_of(write).values()]
         return [f"{self.folder.uri}/{folder}" for folder in folders if folder not in used]
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.partition_by:
+            with default_settings(rows.sparkSession, _PARTITIONED_WRITE):
+                rows.write.options(**_SMALL_BUFFERS).parquet(path, partitionBy=self.partition_by)
+        else:
+            rows.write.parquet(path)
+
     def _last_number(self) -> int:
         """Found by bisection, because a stream publishes far too many versions to list."""
 

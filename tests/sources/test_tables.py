@@ -1,13 +1,15 @@
+import time
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from studbook.jobs.views import register_views
 from studbook.operators.rows import small_frame
 from studbook.queries.ingestion import schema_drift_report
-from studbook.session import shared_folder
+from studbook.session import default_settings, shared_folder
 from studbook.sources.tables import Table
 from studbook.sources.warehouse import NotBuiltError
 from tests.comparing import rows_of
@@ -94,3 +96,30 @@ def test_a_query_leaves_the_callers_settings_alone(spark, odd_data):
     before = spark.conf.getAll
     schema_drift_report(spark, str(odd_data))
     assert spark.conf.getAll == before
+
+
+def test_days_are_written_as_their_rows_arrive_and_not_sorted_first(spark, tmp_path):
+    def mixed_days(_batches):
+        for _ in range(4):
+            yield pa.record_batch({"run_date": ["1", "2"] * 50_000, "n": [0] * 100_000})
+        deadline = time.monotonic() + 20
+        while len(list(tmp_path.rglob("*.parquet"))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"run_date": ["3"], "n": [len(list(tmp_path.rglob("*.parquet")))]})
+
+    before = spark.conf.getAll
+    rows = spark.range(1, numPartitions=1).mapInArrow(mixed_days, "run_date string, n long")
+    version = Table(spark, str(tmp_path), "run_date").draft(rows)
+    assert rows_of(version.read_last_partition()) == [("3", 2)]
+    assert spark.conf.getAll == before
+
+
+def test_default_settings_yield_to_the_session_and_last_while_needed(spark, configured):
+    values = {"studbook.open": "default", "studbook.chosen": "default"}
+    first = default_settings(spark, values)
+    with configured({"studbook.chosen": "own"}):
+        first.__enter__()
+        with default_settings(spark, values):
+            first.__exit__(None, None, None)
+            assert [spark.conf.get(key) for key in values] == ["default", "own"]
+        assert [spark.conf.get(key, None) for key in values] == [None, "own"]
