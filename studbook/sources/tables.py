@@ -32,6 +32,8 @@ _PARTITIONED_WRITE = {
     "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Every task writes to every partition, so small input files should share a task.
     "spark.sql.files.openCostInBytes": TUNING["spark.sql.files.openCostInBytes"],
+    # Within one day hardly a text repeats, so the codec decides the size of a history.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 # Each open file holds a row group, and a page and a dictionary per column, in the task's memory.

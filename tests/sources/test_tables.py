@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from studbook.jobs.views import register_views
@@ -123,3 +124,14 @@ def test_default_settings_yield_to_the_session_and_last_while_needed(spark, conf
             first.__exit__(None, None, None)
             assert [spark.conf.get(key) for key in values] == ["default", "own"]
         assert [spark.conf.get(key, None) for key in values] == [None, "own"]
+
+
+def test_a_history_is_stored_with_zstd_unless_the_session_has_chosen(spark, tmp_path, configured):
+    def codec_of_write(folder: Path) -> str:
+        Table(spark, str(folder), "run_date").draft(days(spark, ("1", 1)))
+        return pq.read_metadata(next(folder.rglob("*.parquet"))).row_group(0).column(0).compression
+
+    with configured({"spark.sql.parquet.compression.codec": "gzip"}):
+        assert codec_of_write(tmp_path / "chosen") == "GZIP"
+        spark.conf.unset("spark.sql.parquet.compression.codec")
+        assert codec_of_write(tmp_path / "open") == "ZSTD"
