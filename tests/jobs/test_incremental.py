@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from studbook.jobs.ingest import ingest_responses
 from studbook.jobs.landing import import_landing, load_landing, merge_landing
@@ -69,6 +70,22 @@ def test_merge_replaces_rows_by_file_and_rewrites_only_their_days(spark, warehou
     assert rows_of(warehouse.read("broken_files")) == [(path_of("1"),)]
 
 
+def test_merge_writes_the_records_of_whole_days_once(spark, warehouse, archived, monkeypatch):
+    import_landing(archived, warehouse)
+    paths, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, path, **options):
+        paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    files = [raw_file("3", [breed(7)]), raw_file("4", [breed(8)])]
+    merge = merge_landing(PackedFolder(frame(spark, RAW_FILES, files)), warehouse)
+    written = spark.read.schema("id string").parquet(*paths, recursiveFileLookup=True)
+    assert rows_of(written.dropna()) == [("7",), ("8",)]
+    assert rows_of(merge.after.read(), "id") == [("1",), ("2",), ("3",), ("7",), ("8",)]
+
+
 def test_merge_takes_only_files_written_since_the_last(raw, raw_dir, warehouse, archived):
     put_files(raw_dir, *FILES)
     first = merge_landing(raw, warehouse)
