@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studbook.functions.hashing import value_hash
 from studbook.session import checkpointed
 
 # At a few hundred bytes a row, well under 100 MB.
@@ -37,6 +39,42 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+class KeyFilter:
+    """Splits rows, without shuffling them, into those whose key a lookup may have and the rest.
+
+    The lookup is broadcast as a Bloom filter of at most ``n_words`` longs, however large it is. A
+    larger lookup only lets more rows pass as ``possible``, and those still need an exact join.
+    Rows with equal keys always go the same way, and null is a key like any other.
+    """
+
+    def __init__(
+        self, lookup: DataFrame, keys: Sequence[str], n_words: int = MAX_BROADCAST_ROWS
+    ) -> None:
+        self._keys, self._n_words = keys, n_words
+        words = self._with_bits(lookup).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+        self._words = F.broadcast(checkpointed(words))
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is in the lookup, and some others."""
+        return self._side(rows, is_possible=True)
+
+    def excluded(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not ``possible``. None of their keys is in the lookup."""
+        return self._side(rows, is_possible=False)
+
+    def _side(self, rows: DataFrame, is_possible: bool) -> DataFrame:
+        all_set = F.coalesce("_set", F.lit(0)).bitwiseAND(F.col("_bits")) == F.col("_bits")
+        probed = self._with_bits(rows).join(self._words, "_word", "left")
+        return probed.where(all_set == is_possible).select(*rows.columns)
+
+    def _with_bits(self, rows: DataFrame) -> DataFrame:
+        places = (F.shiftright("_hash", shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+        each = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        bits = reduce(lambda a, b: a.bitwiseOR(b), each)
+        hashed = rows.withColumn("_hash", value_hash(*self._keys))
+        return hashed.withColumns({"_word": F.pmod("_hash", F.lit(self._n_words)), "_bits": bits})
+
+
 def unmatched_keys(sides: DataFrame, key: str, groups: Sequence[str] = ()) -> DataFrame:
     """SQL's ``NOT IN`` in both directions at once, within each group.
 
