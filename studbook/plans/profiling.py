@@ -13,7 +13,7 @@ from studbook.functions.numbers import envelope, extract_numbers, integer_range,
 from studbook.functions.paths import is_snapshot, run_date_of, shard_of
 from studbook.functions.text import blank_to_null, comma_tokens, trim_spaces
 from studbook.operators.distributions import ks_distance
-from studbook.operators.joins import join_lookup
+from studbook.operators.joins import broadcast_if_small, join_lookup
 from studbook.operators.ranking import histogram
 from studbook.operators.rows import complete_cases, stacked
 from studbook.operators.sketches import approximate_quantiles, distinct_sketches
@@ -23,6 +23,9 @@ from studbook.sources.schemas import LEAF_FIELDS, MEASURE_FIELDS
 
 DOG_SPECIES_ID = "2"
 
+# A set of days is kept as the bits of a long, with one long for each block of this many days.
+_DAYS_PER_LONG = 64
+
 
 def _spellings(records: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
     """``n_records`` per field and cleaned text. Counting comes first, so each is cleaned once."""
@@ -72,20 +75,45 @@ def column_profile(records: DataFrame) -> DataFrame:
         "n_padded": F.count_if((cleaned != "") & (cleaned != value)),
     }
     dated = records.withColumn("run_date", run_date_of("source_file"))
-    values = dated.select(
-        "run_date", F.posexplode(F.array(*LEAF_FIELDS)).alias("field_no", "value")
-    ).withColumn("cleaned", trim_spaces("value"))
-    cell = ["run_date", "field_no"]
+    day_no = F.row_number().over(Window.orderBy("run_date")) - 1
+    days = broadcast_if_small(dated.select("run_date").distinct().withColumn("day_no", day_no))
+    values = (
+        dated.join(days, "run_date")
+        .select("day_no", F.posexplode(F.array(*LEAF_FIELDS)).alias("field_no", "value"))
+        .withColumn("cleaned", trim_spaces("value"))
+    )
+    cell = ["day_no", "field_no"]
     totals = values.groupBy(*cell).agg(
         *(c.alias(n) for n, c in counters.items()), F.max(F.length(value)).alias("max_length")
     )
     # Only the hashes of distinct values are shuffled; the counters need no more than a row a task.
     hashes = values.select(*cell, F.when(cleaned != "", fingerprint(cleaned)).alias("key"))
-    n_distinct = F.count_distinct("key.high", "key.low").alias("n_distinct")
-    distinct = hashes.groupBy(*cell).agg(n_distinct)
+    n_distinct = F.zeroifnull("n_distinct").alias("n_distinct")
     field_name = F.get(F.lit(LEAF_FIELDS), "field_no").alias("field_name")
-    return totals.join(distinct, cell).select(
-        "run_date", field_name, *counters, "n_distinct", "max_length"
+    return (
+        totals.join(_distinct_keys(hashes), cell, "left")
+        .join(days, "day_no")
+        .select("run_date", field_name, *counters, n_distinct, "max_length")
+    )
+
+
+def _distinct_keys(hashes: DataFrame) -> DataFrame:
+    """``n_distinct``, the number of different non-null ``key`` per ``day_no`` and ``field_no``.
+
+    A value is shuffled once with the set of its days, and not once for each day that has it.
+    """
+    day_no = F.col("day_no")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day_no % _DAYS_PER_LONG)
+    block = F.floor(day_no / _DAYS_PER_LONG).alias("block")
+    return (
+        hashes.groupBy("field_no", block, "key.high", "key.low")
+        .agg(F.bit_or(bit).alias("days"))
+        .groupBy("field_no", "block", "days")
+        .agg(F.count("high").alias("n_values"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_LONG - 1))))
+        .where(F.getbit("days", "bit") == 1)
+        .groupBy((F.col("block") * _DAYS_PER_LONG + F.col("bit")).alias("day_no"), "field_no")
+        .agg(F.sum("n_values").alias("n_distinct"))
     )
 
 
