@@ -62,6 +62,20 @@ def test_a_large_folder_is_read_in_batches_by_sparks_own_source(raw, raw_dir, mo
         assert "binaryFile" in (plan := executed_plan(found)) and "Arrow" not in plan
 
 
+def test_files_are_not_looked_up_by_a_task_each(spark, raw, raw_dir):
+    context, n_files = spark.sparkContext, 40 + 4 * spark.sparkContext.defaultParallelism
+    put_files(raw_dir, *(raw_file(str(day), "[]") for day in range(n_files)))
+    listing, tracker = raw.listing(), context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "lookup")
+    try:
+        files = raw.with_payloads(listing)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert files.count() == n_files
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("lookup"))
+    assert max(tracker.getStageInfo(n).numTasks for job in jobs for n in job.stageIds) < n_files / 2
+
+
 def test_a_retried_task_still_reports_the_change(tmp_path):
     arguments = pyarrow.fs.LocalFileSystem(), str(tmp_path / "breeds.json"), pa.py_buffer(b"[1]")
     assert [store_file(*arguments, started_ns=0) for _ in range(2)] == ["added", "replaced"]
