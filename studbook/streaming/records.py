@@ -1,5 +1,6 @@
 """Streams over landing records, which may arrive in any order and split in any way."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,7 +68,11 @@ def start_quality_counters(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         key = ["run_date", "breed_id"]
-        new = tallies.add(quality.id_tallies(batch), batch_id)
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            new = tallies.add(quality.id_tallies(batch, batch.count()), batch_id)
+        finally:
+            batch.unpersist()
         earlier = (
             tallies.stored_before(batch_id, distinct_days(new))
             .join(broadcast_if_small(new.select(*key)), key, "left_semi")
