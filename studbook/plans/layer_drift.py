@@ -1,6 +1,7 @@
 """Where the fetch log, the raw folder and the landing table disagree about a snapshot.
 
-Payloads and records are compared by digest, so only the records that differ are ever shuffled.
+Payloads and records are compared by digest. A record that differs is shuffled only if it may have
+copies, of which one must be chosen.
 """
 
 from typing import NamedTuple
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from studbook.functions.hashing import fingerprint
 from studbook.functions.paths import is_snapshot
-from studbook.operators.joins import broadcast_if_small, join_lookup
+from studbook.operators.joins import KeyFilter, broadcast_if_small, join_lookup
 from studbook.plans.fetching import latest_accepted, response_verdicts
 from studbook.plans.landing import A_RECORD, BROKEN_FILE, file_digests, records_in, snapshot_entries
 from studbook.session import scratch_table
 from studbook.sources.schemas import LANDING, LEAF_FIELDS
 
+_RECORD_KEY = ["source_file", "content"]
+
 
 class LayerDrift(NamedTuple):
     """A ``report`` with a row per snapshot, and the ``records`` that only one side has.
@@ -37,11 +40,15 @@ def layer_drift(responses: DataFrame, files: DataFrame, landing: DataFrame) -> L
         )
     )
     sound = broadcast_if_small(raw.where(~F.col("is_broken")).select("source_file"))
-    records = _unmatched(records_in(entries), landing.join(sound, "source_file", "left_semi"))
+    comparable = landing.join(sound, "source_file", "left_semi")
+    both = _signed(records_in(entries), 1).union(_signed(comparable, -1))
+    tallies = scratch_table(
+        both.groupBy(*_RECORD_KEY).agg(F.sum("sign").alias("surplus"), F.count("*").alias("n"))
+    )
 
-    sides = {"only_in_raw": "raw", "only_in_landing": "landing"}
-    surpluses = records.groupBy("source_file").agg(
-        *(F.sum(F.when(F.col("side") == s, F.col("n_rows"))).alias(n) for n, s in sides.items())
+    sides = {"only_in_raw": F.col("surplus"), "only_in_landing": -F.col("surplus")}
+    surpluses = tallies.groupBy("source_file").agg(
+        *(F.sum(F.greatest(surplus, F.lit(0))).alias(name) for name, surplus in sides.items())
     )
     landed = landing.groupBy("source_file").count().where(is_snapshot("source_file"))
     raw_state = (
@@ -65,7 +72,7 @@ def layer_drift(responses: DataFrame, files: DataFrame, landing: DataFrame) -> L
             *(F.when(~F.col("is_broken"), F.zeroifnull(n)).alias(n) for n in ["raw_rows", *sides]),
         )
     )
-    return LayerDrift(report, records)
+    return LayerDrift(report, _unmatched(both, tallies))
 
 
 def _fetched(responses: DataFrame) -> DataFrame:
@@ -75,19 +82,20 @@ def _fetched(responses: DataFrame) -> DataFrame:
     return winners.join(digests.dropDuplicates(["response_id"]), "response_id")
 
 
-def _unmatched(raw: DataFrame, landing: DataFrame) -> DataFrame:
-    """Each distinct record of a file of which one side has more copies than the other."""
+def _signed(records: DataFrame, sign: int) -> DataFrame:
+    content = fingerprint(*LEAF_FIELDS).alias("content")
+    return records.select(*LANDING.names, content, F.lit(sign).cast("long").alias("sign"))
 
-    def signed(records: DataFrame, sign: int) -> DataFrame:
-        content = fingerprint(*LEAF_FIELDS).alias("content")
-        return records.select(*LANDING.names, content, F.lit(sign).alias("sign"))
 
-    key, surplus = ["source_file", "content"], F.col("surplus")
-    both = signed(raw, 1).union(signed(landing, -1))
-    uneven = both.groupBy(*key).agg(F.sum("sign").alias("surplus")).where(surplus != 0)
+def _unmatched(both: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Each distinct record of a file of which one side has more copies than the other."""
+    key, surplus = _RECORD_KEY, F.col("surplus")
+    repeated = KeyFilter(tallies.where(F.col("n") > 1), key)
+    lone = repeated.excluded(both).withColumn("surplus", F.col("sign"))
+
+    uneven = broadcast_if_small(repeated.possible(tallies.where(surplus != 0)).drop("n"))
+    copies = join_lookup(KeyFilter(uneven, key).possible(both), uneven, key)
     is_on_fuller_side = surplus * F.col("sign") > 0
-    differing = join_lookup(both, broadcast_if_small(uneven), key).where(is_on_fuller_side)
+    chosen = copies.where(is_on_fuller_side).dropDuplicates(key)
     side = F.when(surplus > 0, "raw").otherwise("landing").alias("side")
-    return scratch_table(
-        differing.dropDuplicates(key).select(*LANDING.names, side, F.abs(surplus).alias("n_rows"))
-    )
+    return lone.unionByName(chosen).select(*LANDING.names, side, F.abs(surplus).alias("n_rows"))

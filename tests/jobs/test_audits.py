@@ -4,6 +4,7 @@ import pytest
 
 from studbook.jobs.landing import import_snapshots
 from studbook.jobs.quarantine import build_leniently, lenient_target
+from studbook.plans.layer_drift import layer_drift
 from studbook.plans.quality import record_verdicts
 from studbook.queries.ingestion import audit_layer_drift
 from studbook.sources.inputs import API_RESPONSES, BREED_RECORDS, RAW_FILES
@@ -80,6 +81,16 @@ def test_each_snapshot_is_traced_through_the_layers(spark, warehouse):
     ]
 
 
+def test_drifted_records_without_copies_are_not_shuffled(spark, large_lookups, monkeypatch):
+    monkeypatch.setattr("studbook.plans.layer_drift.scratch_table", lambda rows: rows)
+    files = frame(spark, RAW_FILES, [raw_file("1", [*map(breed, range(200)), breed(7)])])
+    landing = frame(spark, BREED_RECORDS, landed("1", breed(0), breed(200)))
+    records = layer_drift(frame(spark, API_RESPONSES, []), files, landing).records
+    assert shuffled_rows(records, "history") <= 4
+    expected = [("landing", 1, 1), ("raw", 1, 198), ("raw", 2, 1)]
+    assert rows_of(records.groupBy("side", "n_rows").count()) == expected
+
+
 def test_unsharded_folders_are_imported_in_place_past_broken_files(spark, warehouse, tmp_path):
     old, new = tmp_path / "old", tmp_path / "some where" / "new"
     put_unsharded(old, {"1": [breed(1), breed(1), breed(2, kg=None)], "2": "", "3": []})
