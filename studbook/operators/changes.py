@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studbook.functions.hashing import value_hash
+from studbook.operators.grouping import fold_in_portions
 from studbook.operators.rows import complete_cases
 from studbook.operators.snapshots import Calendar
+from studbook.session import checkpointed
 
 # A set of days is kept as the bits of a long: one for each day of a block, and bit 0 for the last
 # day of the block before, so that every day lies beside the day it is compared with.
@@ -69,11 +71,14 @@ def change_feed(
     """
     # A constant beside the tracked values comes and goes exactly when the key does.
     hashes = F.array(*map(value_hash, tracked), F.lit(0).cast("long"))
-    values = (
-        complete_cases(variants, key)
-        .select(key, "block", "days", F.posexplode(hashes).alias("column_no", "hash"))
-        .groupBy(key, "block", "column_no", "hash")
-        .agg(F.bit_or("days").alias("days"))
+    hashed = checkpointed(
+        complete_cases(variants, key).select(key, "block", "days", hashes.alias("hashes"))
+    )
+    values = fold_in_portions(
+        hashed.select(key, "block", "days", F.posexplode("hashes").alias("column_no", "hash")),
+        hashed.count() * (len(tracked) + 1),
+        [key, "block", "column_no", "hash"],
+        F.bit_or("days").alias("days"),
     )
     column_no = F.col("column_no")
     changes = (

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import pytest
 
@@ -12,7 +13,7 @@ from studbook.operators.changes import (
 )
 from studbook.operators.rows import small_frame
 from studbook.operators.snapshots import Calendar
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, executed_plan, rows_of
 
 SCHEMA = "key int, run_date string, a string, b int"
 
@@ -51,3 +52,14 @@ def test_change_feed_matches_comparing_sets_day_by_day(spark, n_days):
     variants = distinct_over_days(small_frame(spark, rows, SCHEMA), calendar)
     feed = change_feed(variants, calendar, "key", ["b", "a"])
     assert_same_rows(rows_of(feed), expected)
+
+
+def test_change_feed_spreads_values_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr("studbook.operators.grouping.ROWS_PER_TASK", 100)
+    rows = [(key, day, "x", 1) for key in range(1000) for day in "12"] + [(5, "2", "x", 2)]
+    calendar = Calendar(spark, ["1", "2"])
+    variants = distinct_over_days(small_frame(spark, rows, SCHEMA), calendar)
+    feed = change_feed(variants, calendar, "key", ["a", "b"])
+    n_tasks = re.findall(r"hashpartitioning\([^)]*\bhash#[^)]*, (\d+)\)", executed_plan(feed))
+    assert min(map(int, n_tasks)) >= 30
+    assert rows_of(feed) == [("2", 5, "changed", "b")]
