@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studbook.functions.hashing import value_hash
@@ -54,18 +54,27 @@ class KeyFilter:
         words = self._with_bits(lookup).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
         self._words = F.broadcast(checkpointed(words))
 
-    def possible(self, rows: DataFrame) -> DataFrame:
-        """All rows whose key is in the lookup, and some others."""
-        return self._side(rows, is_possible=True)
+    def possible(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
+        """All rows whose key is in the lookup, and some others.
+
+        With ``also``, the same pass keeps the rows for which that holds, and the added column
+        ``is_possible`` is false for those that are kept for no other reason.
+        """
+        if also is None:
+            return self._side(rows, is_possible=True)
+        return self._probed(rows, "is_possible").where(F.col("is_possible") | also)
 
     def excluded(self, rows: DataFrame) -> DataFrame:
         """The rows that are not ``possible``. None of their keys is in the lookup."""
         return self._side(rows, is_possible=False)
 
     def _side(self, rows: DataFrame, is_possible: bool) -> DataFrame:
+        return self._probed(rows, "_found").where(F.col("_found") == is_possible).drop("_found")
+
+    def _probed(self, rows: DataFrame, name: str) -> DataFrame:
         all_set = F.coalesce("_set", F.lit(0)).bitwiseAND(F.col("_bits")) == F.col("_bits")
         probed = self._with_bits(rows).join(self._words, "_word", "left")
-        return probed.where(all_set == is_possible).select(*rows.columns)
+        return probed.select(*rows.columns, all_set.alias(name))
 
     def _with_bits(self, rows: DataFrame) -> DataFrame:
         places = (F.shiftright("_hash", shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))

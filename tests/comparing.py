@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from studbook.operators.rows import small_frame
@@ -69,6 +70,18 @@ def assert_maps(
     assert dict(zip(cases, apply_to(spark, function, cases, data_type))) == cases
 
 
+def with_read_count(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them any plan has read so far."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), rows_read
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     frame.collect()

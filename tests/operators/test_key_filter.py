@@ -12,3 +12,9 @@ def test_even_an_overfull_filter_loses_no_key_and_no_row(spark, n_words, most_po
     possible = rows_of(known.possible(rows))
     assert set(rows_of(lookup)) <= set(possible) and len(possible) <= most_possible
     assert rows_of(known.possible(rows).union(known.excluded(rows))) == rows_of(rows)
+
+
+def test_rows_that_are_also_wanted_are_told_from_possible_ones(spark):
+    rows = spark.range(5).selectExpr("id key")
+    picked = KeyFilter(rows.where("key < 2"), ["key"]).possible(rows, also=rows.key.isin(1, 4))
+    assert rows_of(picked) == [(0, True), (1, True), (4, False)]
