Halve the passes over each layer in audit_layer_drift

Symptom: audit_layer_drift scanned the landing table four times, and the payloads of the raw folder and of the fetch log twice each.
Evidence: At sf0.1 the landing scans were 1,238,724 of 1,889,549 rows read; payloads were read again only to be hashed, and each raw record was fingerprinted in three passes.
Fix: Take digests and row counts in the passes that already parse and compare, and pick the landing table's surplus records out once for both of their uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1502 -> 1399 s, shuffle 0.37 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 6.00 GB, longest task 27 -> 40 s, peak JVM execution memory of a task 169 -> 168 MB; at 6 GB of input CPU 7329 -> 6662 s, shuffle 28.72 -> 28.74 GB, spill 0.00 -> 0.00 GB, read 58.49 -> 40.13 GB, longest task 50 -> 56 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1692 -> 1394 s, shuffle 0.33 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 6.05 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 169 -> 168 MB.

@@ -1,12 +1,13 @@
 """Where the fetch log, the raw folder and the landing table disagree about a snapshot.
 
 Payloads and records are compared by digest. A record that differs is shuffled only if it may have
-copies, of which one must be chosen.
+copies, of which one must be chosen. Payloads are read once. The landing table is read once to
+compare it and once to pick out the records that differ.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studbook.functions.hashing import fingerprint
@@ -18,6 +19,7 @@ from studbook.session import scratch_table
 from studbook.sources.schemas import LANDING, LEAF_FIELDS
 
 _RECORD_KEY = ["source_file", "content"]
+_SIGNED = [*LANDING.names, "content", "sign"]
 
 
 class LayerDrift(NamedTuple):
@@ -32,25 +34,25 @@ class LayerDrift(NamedTuple):
 
 def layer_drift(responses: DataFrame, files: DataFrame, landing: DataFrame) -> LayerDrift:
     """Compare each snapshot's latest accepted response, its raw file and its landing rows."""
-    entries = scratch_table(snapshot_entries(files))
-    raw = scratch_table(
-        entries.groupBy("source_file").agg(
-            F.bool_or(F.col("entry") == BROKEN_FILE).alias("is_broken"),
-            F.count_if(F.col("entry") == A_RECORD).alias("raw_rows"),
-        )
-    )
-    sound = broadcast_if_small(raw.where(~F.col("is_broken")).select("source_file"))
-    comparable = landing.join(sound, "source_file", "left_semi")
-    both = _signed(records_in(entries), 1).union(_signed(comparable, -1))
+    entries = scratch_table(_signed(_digested_entries(files), 1, F.col("entry") == A_RECORD))
+    raw = scratch_table(_stored_files(entries))
+    sound = broadcast_if_small(raw.where(~F.col("is_broken")).select("source_file").distinct())
+    landed = landing.join(sound.withColumn("is_sound", F.lit(True)), "source_file", "left")
+    landed = _signed(landed, -1, F.col("is_sound"))
+    in_raw = records_in(entries).select(*_SIGNED)
+    both = in_raw.union(landed.select(*_SIGNED))
     tallies = scratch_table(
-        both.groupBy(*_RECORD_KEY).agg(F.sum("sign").alias("surplus"), F.count("*").alias("n"))
-    )
+        both.groupBy(*_RECORD_KEY).agg(
+            F.count_if(F.col("sign") > 0).alias("n_raw"),
+            F.count_if(F.col("sign") < 0).alias("n_landing"),
+        )
+    ).withColumn("surplus", F.col("n_raw") - F.col("n_landing"))
 
     sides = {"only_in_raw": F.col("surplus"), "only_in_landing": -F.col("surplus")}
-    surpluses = tallies.groupBy("source_file").agg(
-        *(F.sum(F.greatest(surplus, F.lit(0))).alias(name) for name, surplus in sides.items())
+    counts = tallies.groupBy("source_file").agg(
+        F.sum("n_landing").alias("landing_rows"),
+        *(F.sum(F.greatest(surplus, F.lit(0))).alias(name) for name, surplus in sides.items()),
     )
-    landed = landing.groupBy("source_file").count().where(is_snapshot("source_file"))
     raw_state = (
         F.when(F.isnull("is_broken"), "missing")
         .when(F.col("is_broken"), "broken")
@@ -59,42 +61,70 @@ def layer_drift(responses: DataFrame, files: DataFrame, landing: DataFrame) -> L
         .otherwise("different")
     )
     report = (
-        raw.join(landed, "source_file", "full")
-        .join(surpluses, "source_file", "left")
+        raw.join(counts.where(is_snapshot("source_file")), "source_file", "full")
         .withColumnRenamed("source_file", "file_path")
-        .join(file_digests(files), "file_path", "left")
         .join(_fetched(responses), "file_path", "full")
         .select(
             "file_path",
             "response_id",
             raw_state.alias("raw_state"),
-            F.zeroifnull("count").alias("landing_rows"),
+            F.zeroifnull("landing_rows").alias("landing_rows"),
             *(F.when(~F.col("is_broken"), F.zeroifnull(n)).alias(n) for n in ["raw_rows", *sides]),
         )
     )
-    return LayerDrift(report, _unmatched(both, tallies))
+    in_landing = landed.where("is_sound").select(*_SIGNED)
+    return LayerDrift(report, _unmatched(in_raw, in_landing, tallies.where(F.isnotnull("content"))))
+
+
+def _digested_entries(files: DataFrame) -> DataFrame:
+    """``snapshot_entries`` with the ``file_no`` and ``sha256`` of the file that each came from."""
+    digested = file_digests(files, keep=["payload"])
+    numbered = digested.withColumn("file_no", F.monotonically_increasing_id())
+    return snapshot_entries(numbered, keep=["file_no", "sha256"])
+
+
+def _stored_files(entries: DataFrame) -> DataFrame:
+    """A row per raw file. Should two have one path, their records are taken together."""
+    files = entries.groupBy("source_file", "file_no", "sha256").agg(
+        F.bool_or(F.col("entry") == BROKEN_FILE).alias("is_broken"),
+        F.count_if(F.col("entry") == A_RECORD).alias("raw_rows"),
+    )
+    same_path = Window.partitionBy("source_file")
+    return files.select(
+        "source_file",
+        "sha256",
+        F.bool_or("is_broken").over(same_path).alias("is_broken"),
+        F.sum("raw_rows").over(same_path).alias("raw_rows"),
+    )
 
 
 def _fetched(responses: DataFrame) -> DataFrame:
     """The response that belongs at each ``file_path``, with the digest of its payload."""
-    winners = latest_accepted(response_verdicts(responses)).select("file_path", "response_id")
-    digests = responses.select("response_id", F.sha2("payload", 256).alias("fetched_sha256"))
-    return winners.join(digests.dropDuplicates(["response_id"]), "response_id")
+    digest = "fetched_sha256"
+    digested = responses.withColumn(digest, F.sha2("payload", 256))
+    winners = latest_accepted(response_verdicts(digested, keep=[digest]), keep=[digest])
+    return winners.where(F.isnotnull("response_id")).select("file_path", "response_id", digest)
 
 
-def _signed(records: DataFrame, sign: int) -> DataFrame:
-    content = fingerprint(*LEAF_FIELDS).alias("content")
-    return records.select(*LANDING.names, content, F.lit(sign).cast("long").alias("sign"))
+def _signed(rows: DataFrame, sign: int, is_compared: Column) -> DataFrame:
+    """Add ``sign`` and the digest ``content``, which is null for a row that is only counted."""
+    content = F.when(is_compared, fingerprint(*LEAF_FIELDS))
+    return rows.withColumns({"content": content, "sign": F.lit(sign).cast("long")})
 
 
-def _unmatched(both: DataFrame, tallies: DataFrame) -> DataFrame:
+def _unmatched(in_raw: DataFrame, in_landing: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each distinct record of a file of which one side has more copies than the other."""
     key, surplus = _RECORD_KEY, F.col("surplus")
-    repeated = KeyFilter(tallies.where(F.col("n") > 1), key)
+    repeated = KeyFilter(tallies.where(F.col("n_raw") + F.col("n_landing") > 1), key)
+    differing = tallies.where(surplus != 0).select(*key, "surplus")
+    uneven = broadcast_if_small(repeated.possible(differing, also=surplus < 0))
+    # This filter has every surplus of the landing table, so one pass serves both uses below.
+    sought = KeyFilter(uneven, key)
+    both = in_raw.union(scratch_table(sought.possible(in_landing)))
     lone = repeated.excluded(both).withColumn("surplus", F.col("sign"))
 
-    uneven = broadcast_if_small(repeated.possible(tallies.where(surplus != 0)).drop("n"))
-    copies = join_lookup(KeyFilter(uneven, key).possible(both), uneven, key)
+    surpluses = uneven.where("is_possible").drop("is_possible")
+    copies = join_lookup(repeated.possible(sought.possible(both)), surpluses, key)
     is_on_fuller_side = surplus * F.col("sign") > 0
     chosen = copies.where(is_on_fuller_side).dropDuplicates(key)
     side = F.when(surplus > 0, "raw").otherwise("landing").alias("side")

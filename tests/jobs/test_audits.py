@@ -126,6 +126,50 @@ def test_drifted_records_without_copies_are_not_shuffled(spark, large_lookups, m
     assert rows_of(records.groupBy("side", "n_rows").count()) == expected
 
 
+def test_an_audit_reads_payloads_once_and_the_landing_table_twice(spark, warehouse):
+    full, day = [breed(n) for n in range(500)], "2024-01-02"
+    layers = [
+        (API_RESPONSES, [response(1, full)], 1),
+        (RAW_FILES, [raw_file(day, full)], 1),
+        (BREED_RECORDS, landed(day, *full[1:], full[1], breed(500)), 2),
+    ]
+    data, rows_read = {}, {}
+    for table, rows, _ in layers:
+        data[table.name], rows_read[table.name] = with_read_count(frame(spark, table, rows))
+    report = audit_layer_drift(spark, data, warehouse)
+    assert rows_of(report) == [(path_of(day), 1, "current", 501, 500, 1, 2)]
+    for table, rows, passes in layers:
+        assert rows_read[table.name].value <= passes * len(rows)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_rows_without_a_sound_file_are_only_counted(spark, warehouse, request, is_large):
+    if is_large:
+        request.getfixturevalue("large_lookups")
+    files = [raw_file("1", [{}, breed(1), breed(2)]), raw_file("1", [breed(1)])]
+    files += [raw_file("2", "") | {"payload": None}, raw_file("4", []) | {"file_path": None}]
+    records = landed("1", {}, {}, {}, breed(1), breed(2), breed(None), *[breed(3)] * 2)
+    records += landed("2", breed(1)) + landed("3", breed(1), breed(1), breed(2))
+    records += [breed(1) | {"source_file": file} for file in (None, "loose")]
+    responses = [response(1, None), response(2, [{}] * 500) | {"response_id": None}]
+    data = {
+        "api_responses": frame(spark, API_RESPONSES, responses),
+        "raw_files": frame(spark, RAW_FILES, files),
+        "breed_records": frame(spark, BREED_RECORDS, records),
+    }
+    assert rows_of(audit_layer_drift(spark, data, warehouse)) == [
+        *[(path_of("1"), None, "unlogged", 8, 4, 1, 5)] * 2,
+        (path_of("2"), None, "broken", 1, None, None, None),
+        (path_of("3"), None, "missing", 3, None, None, None),
+    ]
+    assert rows_of(warehouse.read("drifted_records"), "side", "id", "name", "n_rows") == [
+        ("landing", "3", "Alder", 2),
+        ("landing", None, "Alder", 1),
+        ("landing", None, None, 2),
+        ("raw", "1", "Alder", 1),
+    ]
+
+
 def test_unsharded_folders_are_imported_in_place_past_broken_files(spark, warehouse, tmp_path):
     old, new = tmp_path / "old", tmp_path / "some where" / "new"
     put_unsharded(old, {"1": [breed(1), breed(1), breed(2, kg=None)], "2": "", "3": []})
