@@ -78,12 +78,20 @@ def sorted_evenly(stored: DataFrame, *keys: Column) -> DataFrame:
 
 
 def count_differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: how many rows either side has beyond the other. Repeats count; nulls are equal."""
+    """One row: how many rows either side has beyond the other. Repeats count; nulls are equal.
+
+    Equal tables are known by the sums of their fingerprints, for which no row is shuffled. Only
+    tables that differ are read again and tallied row by row.
+    """
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         flat = flatten_structs(rows)
         return flat.select(fingerprint(*flat.columns).alias("row"), F.lit(sign).alias("sign"))
 
     both = signed(left, 1).unionByName(signed(right.select(*left.columns), -1))
+    halves = (F.col("row")[half].cast("decimal(20,0)") for half in ("high", "low"))
+    balances = both.agg(F.sum("sign"), *(F.sum(half * F.col("sign")) for half in halves)).first()
+    if not any(balances):
+        return small_frame(left.sparkSession, [(0,)], "differing_rows bigint")
     surplus = both.groupBy("row").agg(F.abs(F.sum("sign")).alias("surplus"))
     return surplus.agg(F.zeroifnull(F.sum("surplus")).alias("differing_rows"))

@@ -1,5 +1,6 @@
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from studbook.operators.joins import broadcast_if_small, join_lookup, unmatched_keys
@@ -10,7 +11,7 @@ from studbook.operators.rows import (
     small_frame,
     sorted_evenly,
 )
-from tests.comparing import executed_plan, rows_of
+from tests.comparing import executed_plan, rows_of, shuffled_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -47,6 +48,29 @@ def test_differing_rows_count_repeats_and_equate_nulls(spark):
     assert rows_of(count_differing_rows(left, left)) == [(0,)]
 
 
+def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
+    rows = spark.range(1000)
+    differing = count_differing_rows(rows, rows.selectExpr("999 - id id"))
+    assert shuffled_rows(differing) == 0
+    assert (differing.dtypes, rows_of(differing)) == ([("differing_rows", "bigint")], [(0,)])
+
+
+@pytest.mark.parametrize(
+    "left, right, expected",
+    [
+        ([], [], 0),
+        ([None], [], 1),
+        ([None, 1, 1], [1, None, 1], 0),
+        ([1, 1], [2, 2], 4),
+        ([1, 4], [2, 3], 4),
+        ([1, 1, 2], [1, 2, 2], 2),
+    ],
+)
+def test_differences_do_not_cancel_out(spark, left, right, expected):
+    sides = (small_frame(spark, [(value,) for value in side], "a int") for side in (left, right))
+    assert rows_of(count_differing_rows(*sides)) == [(expected,)]
+
+
 def test_null_is_a_key_like_any_other(spark):
     rows = small_frame(spark, [(None,), (1,), (2,)], "key int")
     lookup = small_frame(spark, [(None, "none"), (1, "one")], "key int, name string")
